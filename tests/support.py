@@ -23,14 +23,18 @@ def sample_dir(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def arrow_table(name: str, rows: Sequence[tuple]) -> pa.Table:
+    """``rows`` with the declared schema of the raw table ``name``."""
+    schema = to_arrow_schema(SCHEMAS[name])
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def add_files(data_dir: Path | str, tables: Tables) -> str:
     """Add one Parquet file with the given rows to each named raw table."""
     for name, rows in tables.items():
-        schema = to_arrow_schema(SCHEMAS[name])
-        records = [dict(zip(schema.names, row, strict=True)) for row in rows]
         folder = Path(data_dir) / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{uuid.uuid4()}.parquet")
+        pq.write_table(arrow_table(name, rows), folder / f"{uuid.uuid4()}.parquet")
     return str(data_dir)
 
 

@@ -6,18 +6,22 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_CENT = Decimal("0.01")
+
 
 def rounded_ratio(numerator: Column, denominator: Column, precision: int = 21) -> Column:
     """The exact quotient of integers or decimals, rounded half away from zero to 2 decimals.
 
-    Null if either side is null or the denominator is 0. Doubles miss exact halves such as
-    201 / 200, and a decimal division rounds once by itself. So the quotient is first cut off
-    after the third decimal, which is exact and decides the rounding.
+    Null if either side is null or the denominator is 0. Doubles would miss exact halves such as
+    201 / 200. A decimal division rounds once by itself, which can lift a quotient from just below
+    a half onto it; multiplying back finds and undoes that.
     """
-    dividend = numerator.cast("decimal(34,6)")
-    divisor = F.nullif(denominator.cast("decimal(28,3)"), F.lit(0))
-    excess = dividend % (divisor * F.lit(Decimal("0.001")))
-    return ((dividend - excess) / divisor).cast(f"decimal({precision},2)")
+    result = f"decimal({precision},2)"
+    dividend, divisor = numerator.cast("decimal(33,6)"), denominator.cast("decimal(26,3)")
+    rounded = F.try_divide(dividend, divisor).cast(result)
+    lifted = (F.abs(rounded) - _CENT / 2) * F.abs(divisor) > F.abs(dividend)
+    excess = F.when(~lifted, 0).when(rounded > 0, _CENT).otherwise(-_CENT)
+    return (rounded - excess).cast(result)
 
 
 def percentage(part: Column, whole: Column, precision: int = 21) -> Column:
@@ -30,6 +34,11 @@ def speed_per_hour(distance: Column, minutes: Column) -> Column:
     return rounded_ratio(distance * 60, minutes, precision=18)
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """``value`` held between ``low`` and ``high``; null becomes ``low``."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def value_for(key: Column, values: Mapping, default: object) -> Column:
     """The entry of a small table of settings for ``key``; ``default`` for null and other keys."""
     return F.coalesce(

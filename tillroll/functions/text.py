@@ -17,8 +17,11 @@ def is_missing(text: Column) -> Column:
 
 def split_list(text: Column) -> Column:
     """The entries of a packed list as written, in order; empty if the text is missing."""
-    return F.when(is_missing(text), F.array().cast("array<string>")).otherwise(
-        F.split(text, LIST_SEPARATOR)
+    # Most lists have one entry, and need no pattern matching.
+    return (
+        F.when(is_missing(text), F.array().cast("array<string>"))
+        .when(text.contains(LIST_SEPARATOR), F.split(text, LIST_SEPARATOR))
+        .otherwise(F.array(text))
     )
 
 

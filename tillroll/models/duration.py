@@ -1,66 +1,81 @@
 """Predicting at pickup how long a ride will take."""
 
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.relational import skew_join
+from tillroll.operators.relational import computed_once, skew_join
 from tillroll.sources.workspace import materialize
 
-# Used only while there is no ride to learn from: 20 km/h.
-DEFAULT_MINUTES_PER_KM = 3.0
+# The guess for every ride as long as there is none to learn from.
+DEFAULT_MINUTES = 20.0
 
 
-def delivery_duration_model(deliveries: DataFrame, cutoff: date, shrinkage: float = 2) -> DataFrame:
-    """Actual and predicted minutes of every measured ride picked up from ``cutoff`` on.
+@dataclass(frozen=True)
+class DurationModel:
+    """Distance, rush hours and a runner's pace multiply, so the model is linear in logarithms:
 
-    Distance, rush hours and a runner's pace multiply, so the model works on logarithms: a linear
-    regression on distance and hour of day, plus the runner's mean residual. That mean is taken as
-    if the runner had ``shrinkage`` more rides at the usual pace, so a new runner is an average one.
+    ``ln(minutes) = slope * ln(1 + km) + by_hour[hour of pickup] + the runner's pace``
     """
-    trips = materialize(
-        deliveries.where((F.col("distance_km") > 0) & (F.col("duration_min") > 0))
-        .dropna(subset=["pickup_time"])
-        .select("order_id", "runner_id", "pickup_time", "distance_km", "duration_min"),
-        "measured-trips",
-    )
+
+    slope: float
+    by_hour: Sequence[float]
+    paces: DataFrame
+
+    @classmethod
+    def fit(cls, trips: DataFrame, shrinkage: float = 2.0) -> Self:
+        """Fit slope and hours by least squares, and each runner's pace as their mean residual.
+
+        That mean is taken as if the runner had ``shrinkage`` more rides at the usual pace.
+        """
+        x, y = F.log1p("distance_km"), F.log("duration_min")
+        hours = (
+            trips.groupBy(F.hour("pickup_time").alias("hour"))
+            .agg(
+                F.avg(x).alias("x"),
+                F.avg(y).alias("y"),
+                F.regr_sxx(y, x).alias("sxx"),
+                F.regr_sxy(y, x).alias("sxy"),
+            )
+            .collect()
+        )
+        # The added 1 is a slight penalty that keeps the slope tame if distances barely vary.
+        slope = sum(hour.sxy for hour in hours) / (sum(hour.sxx for hour in hours) + 1)
+        levels = {hour.hour: hour.y - slope * hour.x for hour in hours}
+        usual = sum(levels.values()) / len(levels) if levels else math.log(DEFAULT_MINUTES)
+        by_hour = [levels.get(hour, usual) for hour in range(24)]
+        pace = F.sum(y - _typical(slope, by_hour)) / (F.count("*") + shrinkage)
+        paces = trips.dropna(subset=["runner_id"]).groupBy("runner_id").agg(pace.alias("pace"))
+        return cls(slope, by_hour, paces)
+
+    def predict(self, trips: DataFrame) -> DataFrame:
+        """Add ``predicted_minutes``. An unknown runner is taken to ride at the usual pace."""
+        minutes = F.exp(_typical(self.slope, self.by_hour) + F.zeroifnull("pace"))
+        paced = skew_join(trips, self.paces, "runner_id", how="left")
+        return paced.withColumn("predicted_minutes", minutes).drop("pace")
+
+
+def delivery_duration_model(deliveries: DataFrame, cutoff: date) -> DataFrame:
+    """Actual and predicted minutes of every measured ride picked up from ``cutoff`` on."""
+    columns = ("order_id", "runner_id", "pickup_time", "distance_km", "duration_min")
+    measured = (F.col("distance_km") > 0) & (F.col("duration_min") > 0)
+    trips = materialize(computed_once(deliveries, *columns).where(measured), "measured-trips")
     earlier = F.col("pickup_time").cast("date") < cutoff
-    history, later = trips.where(earlier), trips.where(~earlier)
-    if history.isEmpty():
-        scored = later.withColumn("minutes", F.col("distance_km") * DEFAULT_MINUTES_PER_KM)
-    else:
-        scored = _predict(_examples(history), _examples(later), shrinkage)
-    return scored.select(
+    model = DurationModel.fit(trips.where(earlier))
+    return model.predict(trips.where(~earlier)).select(
         "order_id",
         "runner_id",
         "distance_km",
         F.col("duration_min").alias("actual_minutes"),
-        F.col("minutes").alias("predicted_minutes"),
+        "predicted_minutes",
     )
 
 
-def _examples(trips: DataFrame) -> DataFrame:
-    hours = ((F.col("hour") == hour).cast("double") for hour in range(1, 24))
-    return trips.withColumn("hour", F.hour("pickup_time")).withColumns(
-        {
-            "features": array_to_vector(F.array(F.log1p("distance_km"), *hours)),
-            "label": F.log("duration_min"),
-        }
-    )
-
-
-def _predict(history: DataFrame, later: DataFrame, shrinkage: float) -> DataFrame:
-    # The slight penalty keeps the equations solvable when some hour has no rides.
-    typical = LinearRegression(solver="normal", regParam=1e-6).fit(history)
-    residual = F.col("label") - F.col("prediction")
-    paces = (
-        typical.transform(history.dropna(subset=["runner_id"]))
-        .groupBy("runner_id")
-        .agg((F.sum(residual) / (F.count("*") + shrinkage)).alias("pace"))
-    )
-    scored = typical.transform(later).drop("features")
-    minutes = F.exp(F.col("prediction") + F.zeroifnull("pace"))
-    return skew_join(scored, paces, "runner_id", how="left").withColumn("minutes", minutes)
+def _typical(slope: float, by_hour: Sequence[float]) -> Column:
+    """The logarithm of a trip's minutes at the usual pace."""
+    return slope * F.log1p("distance_km") + F.get(F.lit(list(by_hour)), F.hour("pickup_time"))

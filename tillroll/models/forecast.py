@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import week_start
+from tillroll.functions.numbers import clamp
+from tillroll.operators.relational import computed_once
 
 _SERIES = ("region", "platform")
 _YEAR_DAYS = 52 * 7
@@ -25,14 +27,15 @@ def weekly_sales_forecast(sales: DataFrame, cutoff: date, season_weeks: int = 3)
     """
     day, actual = F.col("day"), F.col("actual_sales")
     weeks = (
-        sales.dropna(subset=["week_date", *_SERIES, "sales"])
+        computed_once(sales, *_SERIES, "week_date", "sales")
+        .dropna()
         .groupBy(*_SERIES, week_start(F.col("week_date")).alias("week_start"))
         .agg(F.sum("sales").alias("actual_sales"))
         .withColumn("day", F.datediff("week_start", F.lit(cutoff)))
     )
     year_before = Window.partitionBy(*_SERIES).orderBy(day).rangeBetween(-_YEAR_DAYS, -_YEAR_DAYS)
     change = F.when(day < 0, F.log(actual) - F.log(F.max(actual).over(year_before)))
-    growth = F.least(F.greatest(F.median("change"), F.lit(-_MAX_LOG_GROWTH)), F.lit(_MAX_LOG_GROWTH))
+    growth = clamp(F.median("change"), -_MAX_LOG_GROWTH, _MAX_LOG_GROWTH)
     series = (
         weeks.withColumn("change", change)
         .groupBy(*_SERIES)

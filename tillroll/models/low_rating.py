@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import minutes_between
+from tillroll.functions.numbers import clamp
 from tillroll.operators.orders import order_sizes
 from tillroll.operators.ratings import FIVE_STARS
 from tillroll.sources.workspace import materialize
@@ -68,5 +69,4 @@ def _examples(lines: DataFrame, deliveries: DataFrame, ratings: DataFrame, low:
 
 def _minutes_features(minutes: Column) -> tuple[Column, Column]:
     """The minutes held within bounds, and whether they are unknown."""
-    bounded = F.least(F.greatest(minutes, F.lit(0.0)), F.lit(LONGEST_MINUTES))
-    return bounded, minutes.isNull().cast("double")
+    return clamp(minutes, 0.0, LONGEST_MINUTES), minutes.isNull().cast("double")

@@ -27,19 +27,17 @@ def product_recommendations(
 ) -> DataFrame:
     """The best untried menu products of each customer who bought before ``cutoff``.
 
-    Tastes are learned for the ``model_size`` products with the most buyers, which bounds the
-    matrix that is broadcast (8 MB by default). Any further products rank after those, by their
-    number of buyers, so a customer gets fewer suggestions only if the menu has no more to offer.
+    Tastes are learned for the ``model_size`` best-selling products, which bounds the matrix that
+    is broadcast (8 MB by default). Any further products rank after those, by their sales, so a
+    customer gets fewer suggestions only if the menu has no more to offer.
     """
-    history = (
-        purchases.where(F.col("customer_id").isNotNull() & (F.col("order_date") < cutoff))
-        .groupBy("customer_id", "product_id")
-        .agg(F.log1p(F.count("*")).alias("liking"))
-    )
+    history = purchases.where(F.col("customer_id").isNotNull() & (F.col("order_date") < cutoff))
     catalogue = materialize(_by_popularity(menu, history), "catalogue")
     size = min(catalogue.count(), model_size)
     profiles = materialize(
         history.join(catalogue, "product_id")
+        .groupBy("customer_id", "slot")
+        .agg(F.log1p(F.count("*")).alias("liking"))
         .groupBy("customer_id")
         .agg(F.collect_list(F.struct("slot", "liking")).alias("tried")),
         "taste-profiles",
@@ -56,10 +54,10 @@ def product_recommendations(
 
 
 def _by_popularity(menu: DataFrame, history: DataFrame) -> DataFrame:
-    """The menu's products numbered from 0 in ``slot``, those with the most buyers first."""
-    buyers = history.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    slot = F.row_number().over(Window.orderBy(F.desc("buyers"), "product_id")) - 1
-    return menu.join(buyers, "product_id", "left").select("product_id", slot.alias("slot"))
+    """The menu's products numbered from 0 in ``slot``, the best-selling first."""
+    sold = history.groupBy("product_id").agg(F.count("*").alias("sold"))
+    slot = F.row_number().over(Window.orderBy(F.desc("sold"), "product_id")) - 1
+    return menu.join(sold, "product_id", "left").select("product_id", slot.alias("slot"))
 
 
 def _rank_untried(profiles: DataFrame, size: int, penalty: float, best: int) -> DataFrame:

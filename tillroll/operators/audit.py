@@ -14,9 +14,10 @@ from tillroll.functions.dates import parse_timestamp
 from tillroll.functions.text import NULL_TEXT, split_list
 from tillroll.operators.cleansing import DeliveryRule
 from tillroll.operators.ingredients import topping_entries
+from tillroll.operators.lookups import ListTranslator
 from tillroll.operators.orders import order_sizes
 from tillroll.operators.ratings import FIVE_STARS
-from tillroll.operators.relational import skew_join, translate_lists
+from tillroll.operators.relational import skew_join
 
 RULES = (
     "unknown_pizza",
@@ -57,7 +58,8 @@ def offending_lines(
     """Order lines with an unknown pizza or topping, or whose order was never dispatched."""
     listed = F.concat(split_list(F.col("exclusions")), split_list(F.col("extras")))
     rows = customer_orders.withColumn("listed", listed).withColumn("known", F.col("listed"))
-    rows = translate_lists(rows, ["known"], topping_entries(toppings).select("entry", "entry"))
+    known_entries = ListTranslator(topping_entries(toppings).select("entry", "entry"))
+    rows = known_entries.translate(rows, "known")
     rows = rows.join(names.select("pizza_id", F.lit(True).alias("named")), "pizza_id", "left")
     return _offenders(
         skew_join(rows, suspects, "order_id", how="left"),

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.text import LIST_SEPARATOR
 from tillroll.operators.ingredients import topping_entries
-from tillroll.operators.relational import translate_lists
+from tillroll.operators.lookups import ListTranslator
+from tillroll.operators.relational import computed_once
 
 
 def products_bought_together(purchases: DataFrame, menu: DataFrame) -> DataFrame:
@@ -47,9 +48,9 @@ def frequent_extra_sets(
     lines: DataFrame, toppings: DataFrame, min_share: float = 0.005
 ) -> DataFrame:
     """Every set of toppings added together on ``min_share`` of the pizzas with a known extra."""
-    known = topping_entries(toppings).select("entry", "entry")
+    known_entries = ListTranslator(topping_entries(toppings).select("entry", "entry"))
     baskets = (
-        translate_lists(lines.select("extras").where(F.size("extras") > 0), ["extras"], known)
+        computed_once(known_entries.translate(lines, "extras"), "extras")
         .where(F.size("extras") > 0)
         .select(F.array_distinct("extras").cast("array<long>").alias("items"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
 from tillroll.functions.text import is_missing
+from tillroll.operators.relational import computed_once
 
 ALL_TIME = "all"
 
@@ -48,7 +49,8 @@ def approx_duration_quantiles(deliveries: DataFrame, rank_error: float = 0.001)
         "duration_min", [percent / 100 for percent in percents], ceil(1 / rank_error)
     )
     return (
-        deliveries.dropna(subset=["pickup_time", "duration_min"])
+        computed_once(deliveries, "pickup_time", "duration_min")
+        .dropna()
         .groupBy(F.hour("pickup_time").alias("pickup_hour"))
         .agg(F.count("*").alias("trips"), quantiles.alias("quantiles"))
         .select(
@@ -67,8 +69,8 @@ def approx_frequent_customisations(
     None with that share is missed, none below ``min_share - tolerance`` is reported, and the
     counts are off by less than ``tolerance`` of the customised lines.
     """
-    if not 0 < tolerance < min_share:
-        raise ValueError("tolerance must lie between 0 and min_share")
+    if not 0 < tolerance <= min_share / 2:
+        raise ValueError("tolerance must lie between 0 and half of min_share")
     changes = {
         name: F.when(is_missing(F.col(name)), "").otherwise(F.col(name))
         for name in ("exclusions", "extras")
@@ -79,10 +81,9 @@ def approx_frequent_customisations(
         .select("pizza_id", "exclusions", "extras")
     )
     # A sketch that tracks n items is off by at most 3.5 / n of the rows: half the tolerance.
-    cut = min_share - tolerance / 2
-    sketch = F.call_function(
-        "approx_top_k", F.to_json(F.struct("*")), F.lit(ceil(1 / (min_share - tolerance))), F.lit(ceil(7 / tolerance))
-    )
+    tracked, cut = F.lit(ceil(7 / tolerance)), min_share - tolerance / 2
+    most_possible = F.lit(ceil(1 / (min_share - tolerance)))
+    sketch = F.call_function("approx_top_k", F.to_json(F.struct("*")), most_possible, tracked)
     return (
         variants.agg(sketch.alias("top"), F.count("*").alias("customised"))
         .select(F.inline("top"), "customised")

@@ -2,7 +2,7 @@
 
 List entries match toppings as text, so a malformed entry such as ``'03'`` or ``'2,7'`` matches
 nothing and is ignored. Lines are counted per distinct pizza and changes before any recipe is
-expanded.
+expanded. ``dispatched`` is the result of ``orders.dispatched_lines``.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,28 +10,29 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import week_start
 from tillroll.functions.text import join_list, split_list
-from tillroll.operators.orders import delivered_lines
 from tillroll.operators.relational import top_names
 
-_VARIANT = ("pizza_id", "exclusions", "extras")
-
 
 def topping_entries(toppings: DataFrame) -> DataFrame:
     """The toppings, each with the list ``entry`` that stands for it."""
     return toppings.withColumn("entry", F.col("topping_id").cast("string"))
 
 
+def recipe_lists(recipes: DataFrame) -> DataFrame:
+    """Each pizza's ``recipe`` as a list of entries."""
+    return recipes.select("pizza_id", split_list(F.col("toppings")).alias("recipe"))
+
+
 def recipe_entries(names: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """One row per known pizza and entry of its recipe that is a topping, repeats included."""
-    entries = recipes.select("pizza_id", F.explode(split_list(F.col("toppings"))).alias("entry"))
+    entries = recipe_lists(recipes).select("pizza_id", F.explode("recipe").alias("entry"))
     return entries.join(names, "pizza_id").join(topping_entries(toppings), "entry")
 
 
 def line_portions() -> Column:
     """What goes on a line joined to its recipe: the recipe less the exclusions, plus all extras."""
-    recipe = split_list(F.col("toppings"))
-    kept = F.filter(recipe, lambda entry: ~F.array_contains("exclusions", entry))
-    return F.concat(kept, F.col("extras"))
+    kept = F.filter("recipe", lambda entry: ~F.array_contains("exclusions", entry))
+    return F.concat(F.when(F.size("exclusions") > 0, kept).otherwise(F.col("recipe")), "extras")
 
 
 def standard_ingredients(names: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
@@ -51,19 +52,17 @@ def top_exclusions(lines: DataFrame, toppings: DataFrame, k: int = 1) -> DataFra
     return _most_listed(lines, "exclusions", toppings, "exclusion_count", k)
 
 
-def ingredient_usage(
-    lines: DataFrame, deliveries: DataFrame, recipes: DataFrame, toppings: DataFrame
-) -> DataFrame:
+def ingredient_usage(dispatched: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """Recipe entries plus extras less exclusions over all picked-up pizzas, most used first.
 
     The subtraction is made on the totals, so an exclusion can cancel another pizza's topping.
     Toppings that end at 0 or below are left out.
     """
     # Exclusions are listed first, so an entry's place tells whether it is taken away.
-    listed = F.concat("exclusions", "extras", split_list(F.col("toppings")))
+    listed = F.concat("exclusions", "extras", "recipe")
     sign = F.when(F.col("place") < F.size("exclusions"), -1).otherwise(1)
     balances = (
-        _picked_up_variants(lines, deliveries, recipes)
+        _picked_up_variants(dispatched, recipes, F.sum("picked_up"))
         .select("exclusions", "pizzas", F.posexplode(listed).alias("place", "entry"))
         .groupBy("entry")
         .agg(F.sum(sign * F.col("pizzas")).alias("portions"))
@@ -72,27 +71,23 @@ def ingredient_usage(
 
 
 def ingredient_usage_by_line(
-    lines: DataFrame, deliveries: DataFrame, recipes: DataFrame, toppings: DataFrame
+    dispatched: DataFrame, recipes: DataFrame, toppings: DataFrame
 ) -> DataFrame:
     """Portions really used on picked-up pizzas: an exclusion acts only on its own recipe."""
-    return _most_used_first(_portions(_picked_up_variants(lines, deliveries, recipes)), toppings)
+    variants = _picked_up_variants(dispatched, recipes, F.sum("picked_up"))
+    return _most_used_first(_portions(variants), toppings)
 
 
 def weekly_ingredient_demand(
-    lines: DataFrame, deliveries: DataFrame, recipes: DataFrame, toppings: DataFrame
+    dispatched: DataFrame, recipes: DataFrame, toppings: DataFrame
 ) -> DataFrame:
     """Portions of each topping per week of ordering, and over the last four calendar weeks.
 
     A picked-up pizza is made once, so here several dispatch rows do not multiply it.
     """
-    week = week_start(F.col("order_time")).alias("week_start")
-    dated = lines.dropna(subset=["order_time"])
-    variants = (
-        delivered_lines(dated, deliveries, "picked_up", week, *_VARIANT)
-        .groupBy("week_start", *_VARIANT)
-        .agg(F.sum("lines").alias("pizzas"))
-        .join(recipes, "pizza_id", "left")
-    )
+    dated = dispatched.dropna(subset=["order_time"])
+    dated = dated.withColumn("week_start", week_start(F.col("order_time")))
+    variants = _picked_up_variants(dated, recipes, F.count("*"), "week_start")
     by_day = Window.partitionBy("topping_id").orderBy(F.unix_date("week_start"))
     four_weeks = F.sum("portions").over(by_day.rangeBetween(-3 * 7, Window.currentRow))
     return (
@@ -110,13 +105,16 @@ def _most_listed(
     return top_names(counts.join(topping_entries(toppings), "entry"), "topping_name", count, k)
 
 
-def _picked_up_variants(lines: DataFrame, deliveries: DataFrame, recipes: DataFrame) -> DataFrame:
-    """Picked-up ``pizzas`` per pizza and changes, with the recipe if there is one."""
+def _picked_up_variants(
+    dispatched: DataFrame, recipes: DataFrame, pizzas: Column, *by: str
+) -> DataFrame:
+    """The number of picked-up ``pizzas`` per pizza and changes, with a recipe that may be empty."""
     return (
-        delivered_lines(lines, deliveries, "picked_up", *_VARIANT)
-        .groupBy(*_VARIANT)
-        .agg(F.sum("pizzas").alias("pizzas"))
-        .join(recipes, "pizza_id", "left")
+        dispatched.where(F.col("picked_up") > 0)
+        .groupBy(*by, "pizza_id", "exclusions", "extras")
+        .agg(pizzas.alias("pizzas"))
+        .join(recipe_lists(recipes), "pizza_id", "left")
+        .withColumn("recipe", F.coalesce("recipe", F.array()))
     )
 
 

@@ -3,9 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import LIST_SEPARATOR, join_list
-from tillroll.operators.ingredients import line_portions, recipe_entries, topping_entries
-from tillroll.operators.relational import skew_join, translate_lists
+from tillroll.functions.text import LIST_SEPARATOR
+from tillroll.operators.ingredients import (
+    line_portions,
+    recipe_entries,
+    recipe_lists,
+    topping_entries,
+)
+from tillroll.operators.lookups import ListTranslator, inline_if_small
+from tillroll.operators.orders import is_customised
+from tillroll.operators.relational import skew_join
 
 # The fixed wording of labels and ingredient lists.
 EXCLUDE_HEADING = " - Exclude "
@@ -16,8 +23,8 @@ TIMES = "x"
 
 def line_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """A label such as ``Garden - Exclude Fig - Extra Egg, Kale`` for every known pizza ordered."""
-    named = _name_toppings(lines.join(names, "pizza_id"), toppings, "exclusions", "extras")
-    return named.select("order_id", _label())
+    named = _topping_names(toppings).translate(lines, "exclusions", "extras")
+    return named.join(names, "pizza_id").select("order_id", _label())
 
 
 def order_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
@@ -43,19 +50,20 @@ def line_ingredient_lists(
     lines: DataFrame, names: DataFrame, recipes: DataFrame, toppings: DataFrame
 ) -> DataFrame:
     """All that goes on each pizza ordered, such as ``Garden: Egg, 3xFig, Kale``."""
-    portions = F.col("portions")
-
-    def with_quantity(name: Column) -> Column:
-        quantity = F.size(portions) - F.size(F.array_remove(portions, name))
-        return F.concat_ws(TIMES, F.nullif(quantity, F.lit(1)).cast("string"), name)
-
-    made = lines.join(names.join(recipes, "pizza_id"), "pizza_id").select(
-        "order_id", "pizza_name", line_portions().alias("portions")
+    topping_names = _topping_names(toppings)
+    # Many pizzas are ordered as they are. Their list is worked out once, beside the recipe.
+    standard = recipe_lists(recipes).withColumn("portions", F.col("recipe"))
+    standard = topping_names.translate(standard, "portions").select(
+        "pizza_id", "recipe", _with_quantities(F.col("portions")).alias("standard")
     )
-    return (
-        _name_toppings(made, toppings, "portions")
-        .withColumn("labels", F.transform(F.array_distinct(portions), with_quantity))
-        .select("order_id", _ingredients_list())
+    made = (
+        lines.join(names, "pizza_id")
+        .join(standard, "pizza_id")
+        .withColumn("portions", F.when(is_customised(), line_portions()).otherwise(F.array()))
+    )
+    listed = F.when(is_customised(), _with_quantities(F.col("portions")))
+    return topping_names.translate(made, "portions").select(
+        "order_id", _ingredients_list(listed.otherwise(F.col("standard")))
     )
 
 
@@ -65,51 +73,59 @@ def order_ingredient_lists(
     """The recipe toppings of all lines of an order with the same pizza name, as one list.
 
     A recipe topping that is also an extra is marked ``2x``, even if it is excluded as well.
-    Extras outside the recipe do not appear. Lines that change their recipe alike are counted
-    first, so what is gathered per order is bounded by the recipes and not by the order's size.
+    Extras outside the recipe do not appear. So the recipes fix which labels a list can hold and
+    in which order, and an order of any size needs only a counter for each.
     """
-    entries = recipe_entries(names, recipes, toppings).dropna(subset=["topping_name"])
-    pizzas = entries.groupBy("pizza_id", "pizza_name").agg(F.collect_set("entry").alias("recipe"))
-    cookbook = entries.groupBy("pizza_name").agg(
-        F.collect_list(F.struct("pizza_id", "entry", "topping_name")).alias("entries")
-    )
-    ordered = (
+    cookbook = inline_if_small(_possible_labels(names, recipes, toppings))
+    (longest,) = cookbook.agg(F.max(F.size("labels"))).first()
+    labels = [F.get("labels", place) for place in range(longest or 1)]
+
+    def applies(label: Column) -> Column:
+        entry, doubled = label["entry"], label["doubled"]
+        as_usual = ~doubled & ~F.array_contains("exclusions", entry)
+        fits = F.when(F.array_contains("extras", entry), doubled).otherwise(as_usual)
+        return (label["pizza_id"] == F.col("pizza_id")) & fits
+
+    pizzas = cookbook.withColumn("pizza_id", F.explode(F.array_distinct("labels.pizza_id")))
+    counted = (
         lines.join(pizzas, "pizza_id")
-        .groupBy(
-            "order_id",
-            "pizza_name",
-            "pizza_id",
-            F.array_intersect("recipe", "extras").alias("doubled"),
-            F.array_intersect("recipe", "exclusions").alias("removed"),
-        )
-        .agg(F.count("*").cast("int").alias("lines"))
         .groupBy("order_id", "pizza_name")
-        .agg(F.collect_list(F.struct("pizza_id", "doubled", "removed", "lines")).alias("kinds"))
+        .agg(F.array(*(F.count_if(applies(label)) for label in labels)).alias("times"))
+        .withColumn("times", F.col("times").cast("array<int>"))
     )
+    times = F.col("times")
+    repeated = (F.array_repeat(label["text"], times[place]) for place, label in enumerate(labels))
+    listed = F.when(F.array_max(times) > 0, F.concat_ws(LIST_SEPARATOR, *repeated))
+    return skew_join(counted, cookbook, "pizza_name").select("order_id", _ingredients_list(listed))
 
-    def labels_of(kind: Column) -> Column:
-        def shown(e: Column) -> Column:
-            return (e.pizza_id == kind.pizza_id) & (
-                F.array_contains(kind.doubled, e.entry) | ~F.array_contains(kind.removed, e.entry)
-            )
 
-        def label(e: Column) -> Column:
-            mark = F.when(F.array_contains(kind.doubled, e.entry), "2")
-            text = F.concat_ws(TIMES, mark, e.topping_name)
-            return F.struct(e.topping_name.alias("name"), text.alias("text"), kind.lines.alias("n"))
+def _possible_labels(names: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
+    """Per pizza name, the plain and the doubled label of every recipe entry, in listing order."""
+    text = F.concat_ws(TIMES, F.when(F.col("doubled"), "2"), "topping_name").alias("text")
+    label = F.struct("topping_name", text, "pizza_id", "entry", "doubled")
+    return (
+        recipe_entries(names, recipes, toppings)
+        .dropna(subset=["topping_name"])
+        .withColumn("doubled", F.explode(F.lit([False, True])))
+        .groupBy("pizza_name")
+        .agg(F.sort_array(F.collect_list(label)).alias("labels"))
+    )
 
-        return F.transform(F.filter("entries", shown), label)
 
-    labels = F.transform(
-        F.sort_array(F.flatten(F.transform("kinds", labels_of))),
-        lambda label: F.array_join(F.array_repeat(label.text, label.n), LIST_SEPARATOR),
-    )
-    listed = skew_join(ordered, cookbook, "pizza_name").withColumn("labels", labels)
-    return listed.select("order_id", _ingredients_list())
+def _topping_names(toppings: DataFrame) -> ListTranslator:
+    return ListTranslator(topping_entries(toppings).select("entry", "topping_name"))
+
+
+def _with_quantities(names: Column) -> Column:
+    """Sorted names as one text in which repeats are counted: ``Egg, 3xFig``; null if empty."""
 
+    def counted(name: Column) -> Column:
+        quantity = F.size(names) - F.size(F.array_remove(names, name))
+        return F.when(quantity > 1, F.concat_ws(TIMES, quantity, name)).otherwise(name)
 
-def _name_toppings(rows: DataFrame, toppings: DataFrame, *columns: str) -> DataFrame:
-    return translate_lists(rows, columns, topping_entries(toppings).select("entry", "topping_name"))
+    distinct = F.array_distinct(names)
+    labels = F.when(F.size(distinct) < F.size(names), F.transform(distinct, counted))
+    return F.when(F.size(names) > 0, F.array_join(labels.otherwise(names), LIST_SEPARATOR))
 
 
 def _label() -> Column:
@@ -123,7 +139,6 @@ def _label() -> Column:
     return F.concat("pizza_name", *sections).alias("order_item")
 
 
-def _ingredients_list() -> Column:
-    """``pizza_name`` followed by the ``labels``; null without a name or without labels."""
-    listed = F.concat("pizza_name", F.lit(INGREDIENTS_HEADING), join_list(F.col("labels")))
-    return listed.alias("ingredients_list")
+def _ingredients_list(listed: Column) -> Column:
+    """``pizza_name`` followed by the ``listed`` toppings; null if either is."""
+    return F.concat("pizza_name", F.lit(INGREDIENTS_HEADING), listed).alias("ingredients_list")

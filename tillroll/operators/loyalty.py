@@ -16,7 +16,7 @@ from tillroll.functions.dates import month_start
 from tillroll.functions.numbers import percentage, value_for
 from tillroll.operators.relational import skew_join, top_names
 
-_MEASURES = ("items", "spend", "points", "welcome_points", "welcome_points_unstacked")
+_MEASURES = ("items", "priced_items", "spend", "points", "welcome_stacked", "welcome_unstacked")
 
 
 @dataclass(frozen=True)
@@ -38,7 +38,7 @@ class PointsScheme:
         Unless ``stacked``, only the larger of the product's and the welcome factor applies.
         """
         welcome = _days_since_joining().between(0, self.welcome_days - 1)
-        raised = "welcome_points" if stacked else "welcome_points_unstacked"
+        raised = "welcome_stacked" if stacked else "welcome_unstacked"
         return F.when(welcome, F.col(raised)).otherwise(F.col("points"))
 
 
@@ -50,9 +50,9 @@ def priced_purchases(
 ) -> DataFrame:
     """Every purchase with measures that can be summed.
 
-    ``items`` is 1 for a product on the menu and 0 for any other. ``spend`` is its price,
-    ``points`` what it ordinarily earns, and the two ``welcome_points`` columns what it would earn
-    in a welcome period. All but ``items`` are null without a price.
+    ``items`` is 1, and ``priced_items`` too if the product has a price. ``spend`` is that price,
+    ``points`` what it ordinarily earns, and the two ``welcome_`` columns what it would earn in a
+    welcome period. All are null for a product that is not on the menu.
     """
     base = F.col("price").cast("long") * scheme.rate
     factor = value_for(F.col("product_name"), scheme.bonus, 1)
@@ -60,12 +60,13 @@ def priced_purchases(
     products = menu.select(
         "product_id",
         F.lit(1).alias("items"),
+        F.col("price").isNotNull().cast("int").alias("priced_items"),
         F.col("price").alias("spend"),
         (base * factor).alias("points"),
-        (base * factor * welcome).alias("welcome_points"),
-        (base * F.greatest(factor, welcome)).alias("welcome_points_unstacked"),
+        (base * factor * welcome).alias("welcome_stacked"),
+        (base * F.greatest(factor, welcome)).alias("welcome_unstacked"),
     )
-    priced = purchases.join(products, "product_id", "left").fillna(0, "items")
+    priced = purchases.join(products, "product_id", "left")
     return priced.select("customer_id", "order_date", *_MEASURES)
 
 
@@ -119,18 +120,18 @@ def first_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 
 def first_purchase_as_member(
-    purchases: DataFrame, menu: DataFrame, members: DataFrame
+    visits: DataFrame, members: DataFrame, purchases: DataFrame, menu: DataFrame
 ) -> DataFrame:
-    """What each member bought on their first day from the join date on."""
-    days = _member_days(purchases, members).where(_days_since_joining() >= 0)
+    """What each member bought on their first visit from the join date on."""
+    days = visits.join(members, "customer_id").where(_days_since_joining() >= 0)
     return _bought_on(F.min, days, purchases, menu).select("customer_id", "product_name")
 
 
 def last_purchase_before_joining(
-    purchases: DataFrame, menu: DataFrame, members: DataFrame
+    visits: DataFrame, members: DataFrame, purchases: DataFrame, menu: DataFrame
 ) -> DataFrame:
-    """What each member bought on their last day before the join date."""
-    days = _member_days(purchases, members).where(_days_since_joining() < 0)
+    """What each member bought on their last visit before the join date."""
+    days = visits.join(members, "customer_id").where(_days_since_joining() < 0)
     return _bought_on(F.max, days, purchases, menu).select("customer_id", "product_name")
 
 
@@ -182,19 +183,29 @@ def points_ledger(
 
 
 def points_balances(
-    priced: DataFrame, members: DataFrame, scheme: PointsScheme = STANDARD_SCHEME
+    visits: DataFrame,
+    members: DataFrame,
+    earlier: DataFrame | None = None,
+    scheme: PointsScheme = STANDARD_SCHEME,
 ) -> DataFrame:
-    """Each customer's priced items, points and latest day. ``priced`` may be a stream."""
-    return (
-        priced.dropna(subset=["customer_id", "points"])
+    """Each customer's priced items, points and latest day, added to any ``earlier`` balances."""
+    parts = (
+        visits.dropna(subset=["customer_id", "points"])
         .join(members, "customer_id", "left")
-        .groupBy("customer_id")
-        .agg(
-            F.count("*").alias("total_items"),
-            F.sum(scheme.earned()).alias("total_points"),
-            F.max("order_date").alias("last_order_date"),
+        .select(
+            "customer_id",
+            F.col("priced_items").alias("total_items"),
+            scheme.earned().alias("total_points"),
+            F.col("order_date").alias("last_order_date"),
         )
     )
+    if earlier is not None:
+        parts = parts.unionByName(earlier)
+    return parts.groupBy("customer_id").agg(
+        F.sum("total_items").alias("total_items"),
+        F.sum("total_points").alias("total_points"),
+        F.max("last_order_date").alias("last_order_date"),
+    )
 
 
 def membership_effect(visits: DataFrame, members: DataFrame, days: int = 28) -> DataFrame:
@@ -220,13 +231,13 @@ def membership_effect(visits: DataFrame, members: DataFrame, days: int = 28) ->
     )
 
 
-def member_cohort_retention(purchases: DataFrame, members: DataFrame) -> DataFrame:
+def member_cohort_retention(visits: DataFrame, members: DataFrame) -> DataFrame:
     """The share of each month's new members who buy in that month and in each later one."""
     cohort = month_start(F.col("join_date"))
     months = F.months_between(month_start(F.col("order_date")), cohort).cast("int")
     sizes = members.groupBy(cohort.alias("cohort_month")).agg(F.count("*").alias("cohort_size"))
     active = (
-        _member_days(purchases, members)
+        visits.join(members, "customer_id")
         .where(_days_since_joining() >= 0)
         .groupBy(cohort.alias("cohort_month"), months.alias("months_since_joining"))
         .agg(F.count_distinct("customer_id").alias("active_members"))
@@ -245,11 +256,6 @@ def _days_since_joining() -> Column:
     return F.datediff("order_date", "join_date")
 
 
-def _member_days(purchases: DataFrame, members: DataFrame) -> DataFrame:
-    """The distinct days on which each member bought anything, with their ``join_date``."""
-    return purchases.select("customer_id", "order_date").distinct().join(members, "customer_id")
-
-
 def _bought_on(
     choose: Callable[[str], Column], days: DataFrame, purchases: DataFrame, menu: DataFrame
 ) -> DataFrame:

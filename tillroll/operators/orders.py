@@ -1,10 +1,12 @@
 """How many pizzas were ordered and delivered, by whom and when.
 
 An order may have many lines and several dispatch rows, and a line counts once for each dispatch
-row that qualifies. Those pairs are never built: both feeds are counted per order, and the counts
-are multiplied.
+row that qualifies. Those pairs are never built: :func:`dispatched_lines` counts the dispatch rows
+per order, and the reports that take its result, ``dispatched``, use the counts as weights.
 """
 
+from typing import get_args
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,11 @@ from tillroll.operators.cleansing import DeliveryRule
 from tillroll.operators.relational import skew_join
 
 
+def is_customised() -> Column:
+    """True for a line with any exclusion or extra."""
+    return F.size("exclusions") + F.size("extras") > 0
+
+
 def order_sizes(lines: DataFrame) -> DataFrame:
     """One row per order: its number of ``pizzas`` and its earliest ``order_time``."""
     return lines.groupBy("order_id").agg(
@@ -20,16 +27,12 @@ def order_sizes(lines: DataFrame) -> DataFrame:
     )
 
 
-def delivered_lines(
-    lines: DataFrame, deliveries: DataFrame, rule: DeliveryRule, *by: str | Column
-) -> DataFrame:
-    """The lines of delivered orders, counted per order and ``by``.
+def dispatched_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Every line with a column per delivery rule: how many of its order's dispatch rows meet it.
 
-    ``lines`` counts each line once, ``pizzas`` once per dispatch row that meets ``rule``.
+    The counts are null for an order that was never dispatched.
     """
-    counted = lines.groupBy("order_id", *by).agg(F.count("*").alias("lines"))
-    delivered = skew_join(counted, _dispatches(deliveries, rule), "order_id")
-    return delivered.withColumn("pizzas", F.col("lines") * F.col("dispatches")).drop("dispatches")
+    return skew_join(lines, _dispatch_counts(deliveries), "order_id", how="left")
 
 
 def items_ordered(lines: DataFrame) -> DataFrame:
@@ -51,18 +54,19 @@ def largest_delivered_order(
     lines: DataFrame, deliveries: DataFrame, rule: DeliveryRule = "picked_up"
 ) -> DataFrame:
     """The most pizzas in one delivered order, however often it was dispatched."""
-    delivered = order_sizes(lines).join(_dispatches(deliveries, rule), "order_id", "left_semi")
-    return delivered.agg(F.max("pizzas").alias("max_pizzas_in_order"))
+    delivered = _dispatch_counts(deliveries).where(F.col(rule) > 0)
+    sizes = order_sizes(lines).join(delivered, "order_id", "left_semi")
+    return sizes.agg(F.max("pizzas").alias("max_pizzas_in_order"))
 
 
 def delivered_by_product(
-    lines: DataFrame, deliveries: DataFrame, names: DataFrame, rule: DeliveryRule = "ok_strict"
+    dispatched: DataFrame, names: DataFrame, rule: DeliveryRule = "ok_strict"
 ) -> DataFrame:
     """How many of each known pizza were delivered."""
     return (
-        delivered_lines(lines, deliveries, rule, "pizza_id")
+        dispatched.where(F.col(rule) > 0)
         .groupBy("pizza_id")
-        .agg(F.sum("pizzas").alias("pizzas_delivered"))
+        .agg(F.sum(rule).alias("pizzas_delivered"))
         .join(names, "pizza_id")
         .select("pizza_id", "pizza_name", "pizzas_delivered")
     )
@@ -74,33 +78,23 @@ def customer_product_mix(lines: DataFrame, names: DataFrame) -> DataFrame:
     return named.groupBy("customer_id", "pizza_name").agg(F.count("*").alias("pizzas_ordered"))
 
 
-def customisation_counts(
-    lines: DataFrame, deliveries: DataFrame, rule: DeliveryRule = "ok_strict"
-) -> DataFrame:
+def customisation_counts(dispatched: DataFrame, rule: DeliveryRule = "ok_strict") -> DataFrame:
     """Each customer's delivered pizzas with any exclusion or extra, and with none."""
-    changed = (F.size("exclusions") + F.size("extras") > 0).alias("changed")
-
-    def pizzas_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("pizzas")).otherwise(0))
-
+    changed = F.sum(F.when(is_customised(), F.col(rule)).otherwise(0))
     return (
-        delivered_lines(lines, deliveries, rule, "customer_id", changed)
+        dispatched.where(F.col(rule) > 0)
         .groupBy("customer_id")
         .agg(
-            pizzas_where(F.col("changed")).alias("pizzas_with_changes"),
-            pizzas_where(~F.col("changed")).alias("pizzas_without_changes"),
+            changed.alias("pizzas_with_changes"),
+            (F.sum(rule) - changed).alias("pizzas_without_changes"),
         )
     )
 
 
-def fully_customised_count(
-    lines: DataFrame, deliveries: DataFrame, rule: DeliveryRule = "ok_strict"
-) -> DataFrame:
+def fully_customised_count(dispatched: DataFrame, rule: DeliveryRule = "ok_strict") -> DataFrame:
     """The number of delivered pizzas with both an exclusion and an extra."""
-    customised = lines.where((F.size("exclusions") > 0) & (F.size("extras") > 0))
-    pizzas = F.coalesce(F.sum(F.col("pizzas") * F.col("dispatches")), F.lit(0))
-    delivered = order_sizes(customised).join(_dispatches(deliveries, rule), "order_id")
-    return delivered.agg(pizzas.alias("pizzas_with_both_changes"))
+    customised = dispatched.where((F.size("exclusions") > 0) & (F.size("extras") > 0))
+    return customised.agg(F.zeroifnull(F.sum(rule)).alias("pizzas_with_both_changes"))
 
 
 def volume_by_hour(lines: DataFrame) -> DataFrame:
@@ -128,12 +122,12 @@ def hourly_order_volume(lines: DataFrame) -> DataFrame:
         lines.groupBy(F.window("order_time", "1 hour"))
         .agg(
             F.count("*").alias("pizzas_ordered"),
-            F.count_if(F.size("exclusions") + F.size("extras") > 0).alias("pizzas_with_changes"),
+            F.count_if(is_customised()).alias("pizzas_with_changes"),
         )
         .select(F.col("window.start").alias("hour_start"), "pizzas_ordered", "pizzas_with_changes")
     )
 
 
-def _dispatches(deliveries: DataFrame, rule: DeliveryRule) -> DataFrame:
-    """One row per order that has dispatch rows meeting ``rule``, with their number."""
-    return deliveries.where(F.col(rule)).groupBy("order_id").agg(F.count("*").alias("dispatches"))
+def _dispatch_counts(deliveries: DataFrame) -> DataFrame:
+    counts = (F.count_if(rule).alias(rule) for rule in get_args(DeliveryRule))
+    return deliveries.groupBy("order_id").agg(*counts)

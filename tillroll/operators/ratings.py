@@ -59,9 +59,11 @@ def rating_changes(
 ) -> DataFrame:
     """The ratings of ``batch`` that are an order's first or that beat its ``current`` one."""
     held = F.col("held")
+    candidates = latest_ratings(batch, scale)
+    # Cut down to the batch's orders first, the table need not be shuffled for a small batch.
+    rivals = current.join(candidates, "order_id", "left_semi")
     return (
-        latest_ratings(batch, scale)
-        .join(current.select("order_id", _precedence().alias("held")), "order_id", "left")
+        candidates.join(rivals.select("order_id", _precedence().alias("held")), "order_id", "left")
         .where(held.isNull() | (_precedence() > held))
         .drop("held")
     )

@@ -1,15 +1,11 @@
 """Steps that several analyses share, written to hold up when one key owns much of the data."""
 
-import json
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most entries that a dictionary may have to be sent to every task as a constant.
-INLINE_DICTIONARY_ROWS = 500
-
 
 def skew_join(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution can split over many tasks. Null matches null.
@@ -25,6 +21,17 @@ def skew_join(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner")
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def computed_once(rows: DataFrame, *columns: str | Column) -> DataFrame:
+    """Like ``select``, but later filters test the computed columns instead of computing them anew.
+
+    Catalyst pushes a filter below a projection by copying the projection's expressions into it.
+    For parsed text that doubles the work and skips no data. For an aggregate that is used twice,
+    it makes the two copies differ, so that they cannot share a scan and a shuffle. Filters do not
+    pass a generator.
+    """
+    return rows.select(F.inline(F.array(F.struct(*columns))))
+
+
 def top_names(counts: DataFrame, name: str, count: str, k: int) -> DataFrame:
     """The ``k`` names with the largest summed count. Ties go by name, null last."""
     totals = counts.groupBy(name).agg(F.sum(count).alias(count))
@@ -36,36 +43,3 @@ def side_by_side(reports: Sequence[DataFrame], *key: str) -> DataFrame:
     stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reports)
     values = (F.max(name).alias(name) for name in stacked.columns if name not in key)
     return stacked.groupBy(*key).agg(*values)
-
-
-def translate_lists(rows: DataFrame, columns: Sequence[str], dictionary: DataFrame) -> DataFrame:
-    """Replace each list in ``columns`` by the sorted translations of its entries.
-
-    ``dictionary`` has two text columns: a unique entry and its translation. Repeats are kept, and
-    entries without a non-null translation are dropped. A small dictionary becomes a constant in
-    the plan, so ``rows`` are not shuffled; a larger one is joined to the distinct lists.
-    """
-    dictionary = dictionary.toDF("_entry", "_translation").dropna()
-    head = dictionary.take(INLINE_DICTIONARY_ROWS + 1)
-    if len(head) <= INLINE_DICTIONARY_ROWS:
-        inline = F.from_json(F.lit(json.dumps(dict(head))), "map<string,string>")
-        return rows.withColumns(
-            {
-                column: F.sort_array(F.array_compact(F.transform(column, lambda e: inline[e])))
-                for column in columns
-            }
-        )
-
-    translated = rows
-    for column in columns:
-        lists = (
-            rows.select(column)
-            .distinct()
-            .withColumn("_entry", F.explode_outer(column))
-            .join(dictionary, "_entry", "left")
-            .groupBy(column)
-            .agg(F.sort_array(F.collect_list("_translation")).alias("_translations"))
-        )
-        translated = skew_join(translated, lists, column)
-        translated = translated.withColumn(column, F.col("_translations")).drop("_translations")
-    return translated

@@ -9,7 +9,7 @@ from tillroll.functions.text import MEASURE_TYPE
 from tillroll.operators.cleansing import DeliveryRule
 from tillroll.operators.pricing import STANDARD_TARIFF, Tariff
 from tillroll.operators.ratings import FIVE_STARS
-from tillroll.operators.relational import skew_join
+from tillroll.operators.relational import computed_once, skew_join
 
 
 def weekly_signups(runners: DataFrame) -> DataFrame:
@@ -138,7 +138,8 @@ def duration_spread(deliveries: DataFrame) -> DataFrame:
 def delivery_speed(deliveries: DataFrame) -> DataFrame:
     """The speed of every ride with a distance and a duration; null for zero minutes."""
     speed = speed_per_hour(F.col("distance_km"), F.col("duration_min"))
-    measured = deliveries.dropna(subset=["distance_km", "duration_min"])
+    rides = computed_once(deliveries, "runner_id", "order_id", "distance_km", "duration_min")
+    measured = rides.dropna(subset=["distance_km", "duration_min"])
     return measured.select("runner_id", "order_id", speed.alias("speed_km_per_hour"))
 
 
@@ -147,7 +148,8 @@ def runner_speed_trend(deliveries: DataFrame) -> DataFrame:
     by_month = Window.partitionBy("runner_id").orderBy("pickup_month")
     speed = F.col("speed_km_per_hour")
     return (
-        deliveries.dropna(subset=["runner_id", "pickup_time", "distance_km"])
+        computed_once(deliveries, "runner_id", "pickup_time", "distance_km", "duration_min")
+        .dropna()
         .where(F.col("duration_min") > 0)
         .groupBy("runner_id", month_start(F.col("pickup_time")).alias("pickup_month"))
         .agg(

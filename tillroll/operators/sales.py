@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import week_block, week_start, weekday_name
 from tillroll.functions.numbers import percentage, rounded_ratio
+from tillroll.operators.relational import computed_once
 
 MAIN_PLATFORMS = ("Retail", "Shopify")
 
@@ -114,7 +115,11 @@ def sales_by_week_block(sales: DataFrame) -> DataFrame:
 def monthly_platform_totals(sales: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
     """Rows, transactions and sales per month and platform, added to any ``earlier`` totals."""
     group = ("calendar_year", "month_number", "platform")
-    measures = {"loaded_rows": F.lit(1), "total_transactions": F.col("transactions"), "total_sales": F.col("sales")}
+    measures = {
+        "loaded_rows": F.lit(1),
+        "total_transactions": F.col("transactions"),
+        "total_sales": F.col("sales"),
+    }
     parts = sales.select(*group, *(value.alias(name) for name, value in measures.items()))
     if earlier is not None:
         parts = parts.unionByName(earlier)
@@ -126,9 +131,11 @@ def sales_year_over_year(sales: DataFrame) -> DataFrame:
     same_month = Window.partitionBy("region", "platform", "month_number").orderBy("calendar_year")
     total, prior = F.col("total_sales"), F.col("prior_year_sales")
     growth = percentage(total.cast("decimal(20,0)") - prior, prior)
+    group = ("region", "platform", "calendar_year", "month_number")
     return (
-        sales.dropna(subset=["calendar_year"])
-        .groupBy("region", "platform", "calendar_year", "month_number")
+        computed_once(sales, *group, "sales")
+        .dropna(subset=["calendar_year"])
+        .groupBy(*group)
         .agg(_total("sales"))
         .withColumn("prior_year_sales", F.sum(total).over(same_month.rangeBetween(-1, -1)))
         .withColumn("growth_percentage", F.when(prior > 0, growth))
@@ -146,7 +153,7 @@ def sales_subtotals(sales: DataFrame) -> DataFrame:
     depth = (len(levels) - F.bit_count(F.grouping_id())).alias("depth")
     subtotals = finest.groupingSets([levels, levels[:2], levels[:1]], *levels).agg(depth, *totals)
     # Unlike an empty grouping set, a plain aggregate gives its row for an empty table too.
-    grand_total = sales.agg(F.lit(0).alias("depth"), *totals)
+    grand_total = finest.agg(F.lit(0).alias("depth"), *totals)
     size = rounded_ratio(F.col("total_sales"), F.col("total_transactions"))
     return subtotals.unionByName(grand_total, allowMissingColumns=True).select(
         "depth", *levels, "total_sales", "total_transactions", size.alias("transaction_size")
@@ -156,25 +163,27 @@ def sales_subtotals(sales: DataFrame) -> DataFrame:
 def region_reporting_gaps(sales: DataFrame) -> DataFrame:
     """Runs of weeks, between a region's first and last, in which only others sent sales."""
     reported = sales.select("region", week_start(F.col("week_date")).alias("week")).distinct()
-    reported = reported.where(F.col("week").isNotNull())
+    reported = computed_once(reported, "*").dropna(subset=["week"])
     # Two-digit years span a century, so the calendar has some 5,200 rows at most.
     in_order = Window.orderBy("week")
-    calendar = reported.select("week").distinct().select(
-        "week",
-        F.row_number().over(in_order).alias("number"),
-        F.lag("week").over(in_order).alias("week_before"),
-        F.lead("week").over(in_order).alias("week_after"),
+    calendar = (
+        reported.select("week")
+        .distinct()
+        .withColumn("number", F.row_number().over(in_order))
+        .withColumn("week_before", F.lag("week").over(in_order))
+        .withColumn("week_after", F.lead("week").over(in_order))
     )
     own_weeks = Window.partitionBy("region").orderBy("number")
     return (
-        reported.join(calendar, "week")
+        reported.dropna(subset=["region"])
+        .join(F.broadcast(calendar), "week")
         .select(
             "region",
             F.lag("week_after").over(own_weeks).alias("first_missing"),
             F.col("week_before").alias("last_missing"),
             (F.col("number") - F.lag("number").over(own_weeks) - 1).alias("weeks_missing"),
         )
-        .where(F.col("region").isNotNull() & (F.col("weeks_missing") > 0))
+        .where(F.col("weeks_missing") > 0)
     )
 
 

@@ -9,7 +9,7 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.relational import skew_join
+from tillroll.operators.relational import computed_once, skew_join
 
 
 def sequence_statistics(seqs: DataFrame, max_prime: int = 9) -> DataFrame:
@@ -122,7 +122,7 @@ def _with_starts(runs: DataFrame, key_bits: int, block_bits: int) -> DataFrame:
 
     if key_bits <= block_bits:
         return runs.withColumn("start", before("seq_id"))
-    runs = runs.withColumn("block", F.shiftright("key", block_bits))
+    runs = computed_once(runs, "*", F.shiftright("key", block_bits).alias("block"))
     blocks = runs.groupBy("seq_id", F.col("block").alias("key")).agg(
         F.sum("length").alias("length")
     )

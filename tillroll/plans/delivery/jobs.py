@@ -106,13 +106,13 @@ def delivery_reports_job(
     """Store the cleansed feeds and the 27 delivery reports, and return the six headline numbers.
 
     All inputs are checked before anything is written. The feeds' text is parsed only once: every
-    report reads the stored tables ``order_lines``, ``deliveries`` and ``ratings``.
+    report reads the stored tables ``dispatched_lines``, ``deliveries`` and ``ratings``.
     """
     output_dir = output_dir or new_folder(spark, "delivery-reports")
     feeds = Feeds(spark, data_dir)
     names, recipes, toppings, staff = feeds.names, feeds.recipes, feeds.toppings, feeds.runners
     cleansed = {
-        "order_lines": feeds.lines,
+        "dispatched_lines": feeds.dispatched,
         "deliveries": feeds.deliveries,
         "ratings": _storable_ratings(feeds),
     }
@@ -123,7 +123,7 @@ def delivery_reports_job(
         "items_ordered": orders.items_ordered(lines),
         "distinct_orders": orders.distinct_orders(lines),
         "largest_order": orders.largest_order(lines),
-        "fully_customised_count": orders.fully_customised_count(lines, deliveries),
+        "fully_customised_count": orders.fully_customised_count(lines),
         "duration_spread": runners.duration_spread(deliveries),
         "base_revenue": pricing.base_revenue(takings),
     }
@@ -131,7 +131,7 @@ def delivery_reports_job(
         "delivery_report": ratings.delivery_report(lines, deliveries, rated),
         "order_ingredient_lists": labels.order_ingredient_lists(lines, names, recipes, toppings),
         "order_labels": labels.order_labels(lines, names, toppings),
-        "ingredient_usage": ingredients.ingredient_usage(lines, deliveries, recipes, toppings),
+        "ingredient_usage": ingredients.ingredient_usage(lines, recipes, toppings),
         "standard_ingredients": ingredients.standard_ingredients(names, recipes, toppings),
         "top_extras": ingredients.top_extras(lines, toppings),
         "top_exclusions": ingredients.top_exclusions(lines, toppings),
@@ -142,9 +142,9 @@ def delivery_reports_job(
         "deliveries_by_runner": runners.deliveries_by_runner(deliveries),
         "runner_success_rate": runners.runner_success_rate(deliveries),
         "weekly_signups": runners.weekly_signups(staff),
-        "delivered_by_product": orders.delivered_by_product(lines, deliveries, names),
+        "delivered_by_product": orders.delivered_by_product(lines, names),
         "customer_product_mix": orders.customer_product_mix(lines, names),
-        "customisation_counts": orders.customisation_counts(lines, deliveries),
+        "customisation_counts": orders.customisation_counts(lines),
         "volume_by_hour": orders.volume_by_hour(lines),
         "volume_by_weekday": orders.volume_by_weekday(lines),
         "revenue_with_extras": pricing.revenue_with_extras(takings),

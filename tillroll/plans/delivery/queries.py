@@ -50,7 +50,7 @@ def delivered_by_product(
 ) -> DataFrame:
     """How many of each pizza were delivered."""
     feeds = Feeds(spark, data_dir)
-    return orders.delivered_by_product(feeds.lines, feeds.deliveries, feeds.names, rule)
+    return orders.delivered_by_product(feeds.dispatched, feeds.names, rule)
 
 
 def customer_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,16 +63,14 @@ def customisation_counts(
     spark: SparkSession, data_dir: str, rule: DeliveryRule = "ok_strict"
 ) -> DataFrame:
     """Each customer's delivered pizzas with and without changes."""
-    feeds = Feeds(spark, data_dir)
-    return orders.customisation_counts(feeds.lines, feeds.deliveries, rule)
+    return orders.customisation_counts(Feeds(spark, data_dir).dispatched, rule)
 
 
 def fully_customised_count(
     spark: SparkSession, data_dir: str, rule: DeliveryRule = "ok_strict"
 ) -> DataFrame:
     """The number of delivered pizzas with both exclusions and extras."""
-    feeds = Feeds(spark, data_dir)
-    return orders.fully_customised_count(feeds.lines, feeds.deliveries, rule)
+    return orders.fully_customised_count(Feeds(spark, data_dir).dispatched, rule)
 
 
 def volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,25 +204,19 @@ def line_ingredient_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toppings on picked-up pizzas: all recipes plus all extras less all exclusions."""
     feeds = Feeds(spark, data_dir)
-    return ingredients.ingredient_usage(
-        feeds.lines, feeds.deliveries, feeds.recipes, feeds.toppings
-    )
+    return ingredients.ingredient_usage(feeds.dispatched, feeds.recipes, feeds.toppings)
 
 
 def ingredient_usage_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toppings really used on picked-up pizzas, with exclusions acting on their own pizza."""
     feeds = Feeds(spark, data_dir)
-    return ingredients.ingredient_usage_by_line(
-        feeds.lines, feeds.deliveries, feeds.recipes, feeds.toppings
-    )
+    return ingredients.ingredient_usage_by_line(feeds.dispatched, feeds.recipes, feeds.toppings)
 
 
 def weekly_ingredient_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Portions of each topping per week, with a four-week total for purchasing."""
     feeds = Feeds(spark, data_dir)
-    return ingredients.weekly_ingredient_demand(
-        feeds.lines, feeds.deliveries, feeds.recipes, feeds.toppings
-    )
+    return ingredients.weekly_ingredient_demand(feeds.dispatched, feeds.recipes, feeds.toppings)
 
 
 def frequent_extra_sets(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:

@@ -4,7 +4,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleansing, loyalty
+from tillroll.operators import cleansing, loyalty, orders
 from tillroll.sources.inputs import read_input
 
 
@@ -48,6 +48,10 @@ class Feeds:
     def deliveries(self) -> DataFrame:
         return cleansing.clean_deliveries(self.runner_orders)
 
+    @cached_property
+    def dispatched(self) -> DataFrame:
+        return orders.dispatched_lines(self.lines, self.deliveries)
+
     @cached_property
     def sales(self) -> DataFrame:
         return cleansing.clean_weekly_sales(self.weekly_sales)

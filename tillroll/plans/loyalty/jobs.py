@@ -29,9 +29,11 @@ def loyalty_reports_job(
         "top_products": loyalty.top_products(purchases, menu),
         "customer_favourites": loyalty.customer_favourites(purchases, menu),
         "first_purchases": loyalty.first_purchases(purchases, menu),
-        "first_purchase_as_member": loyalty.first_purchase_as_member(purchases, menu, members),
+        "first_purchase_as_member": loyalty.first_purchase_as_member(
+            visits, members, purchases, menu
+        ),
         "last_purchase_before_joining": loyalty.last_purchase_before_joining(
-            purchases, menu, members
+            visits, members, purchases, menu
         ),
     }
     stored = store_tables(spark, output_dir, reports)

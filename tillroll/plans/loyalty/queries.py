@@ -48,13 +48,17 @@ def customer_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_purchase_as_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each member bought first on or after joining."""
     feeds = Feeds(spark, data_dir)
-    return loyalty.first_purchase_as_member(feeds.purchases, feeds.menu, feeds.members)
+    return loyalty.first_purchase_as_member(
+        feeds.visits, feeds.members, feeds.purchases, feeds.menu
+    )
 
 
 def last_purchase_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each member bought last before joining."""
     feeds = Feeds(spark, data_dir)
-    return loyalty.last_purchase_before_joining(feeds.purchases, feeds.menu, feeds.members)
+    return loyalty.last_purchase_before_joining(
+        feeds.visits, feeds.members, feeds.purchases, feeds.menu
+    )
 
 
 def spend_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +88,7 @@ def membership_effect(spark: SparkSession, data_dir: str, days: int = 28) -> Dat
 def member_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each month's new members who still buy in later months."""
     feeds = Feeds(spark, data_dir)
-    return loyalty.member_cohort_retention(feeds.purchases, feeds.members)
+    return loyalty.member_cohort_retention(feeds.visits, feeds.members)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:

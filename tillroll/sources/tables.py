@@ -106,6 +106,8 @@ class Table:
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned rows."""
         live = self._live()
+        if live[-1].version == 0:
+            return self._scan(live).drop(_VERSION).limit(0)
         upserts = [commit for commit in live if commit.mode == "upsert"]
         if not upserts:
             return self._scan(live).drop(_VERSION)

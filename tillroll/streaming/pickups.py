@@ -14,6 +14,7 @@ from tillroll.operators.pickups import (
     shift_changes,
     work_spells,
 )
+from tillroll.operators.relational import computed_once
 from tillroll.sources.inputs import stream_input
 from tillroll.sources.tables import Table
 from tillroll.sources.workspace import new_folder
@@ -36,24 +37,18 @@ def stream_order_pickup_match(
     output_dir = output_dir or new_folder(spark, "pickup-matches")
     lines = stream_input(spark, data_dir, "customer_orders", files_per_batch)
     pickups = clean_deliveries(stream_input(spark, data_dir, "runner_orders", files_per_batch))
-    moment = F.coalesce("order_time", "pickup_time")
-    arrivals = (
-        lines.select("order_id", "pizza_id", "order_time")
-        .unionByName(pickups.select("order_id", "runner_id", "pickup_time"), True)
-        .where(moment.isNotNull())
-        .withColumns({"day": moment.cast("date"), "month": month_start(moment), "batch": F.lit(0)})
-    )
-    history = Table(spark, f"{output_dir}/pickup_arrivals", partition_by=["month"])
-    history.create(arrivals.schema)
+    arrivals = _as_one_feed(lines, pickups)
+    history = Table(spark, f"{output_dir}/pickup_arrivals", partition_by=["feed", "month"])
+    history.create(arrivals.withColumn("batch", F.lit(0)).schema)
     matches = Table(spark, f"{output_dir}/pickup_matches")
     matches.create(match_pickups(lines, pickups).schema)
 
     def store(batch: DataFrame, number: int) -> None:
         new = history.append(batch.withColumn("batch", F.lit(number)), batch_label(number))
-        found = match_pickups(new, new)
+        found = _matches(new, new)
         if number > 0:
             old = _within_reach(history.read().where(F.col("batch") < number), new)
-            found = found.union(match_pickups(new, old)).union(match_pickups(old, new))
+            found = found.unionByName(_matches(new, old)).unionByName(_matches(old, new))
         matches.append(found, batch_label(number))
 
     run_stream(arrivals, store, output_dir, "pickup_matches", interval)
@@ -85,6 +80,25 @@ def stream_runner_shifts(
     return shifts.read()
 
 
+def _as_one_feed(lines: DataFrame, pickups: DataFrame) -> DataFrame:
+    """The timed rows of both feeds, each with its ``feed``, ``day`` and ``month``."""
+    lines = lines.select("order_id", "pizza_id", "order_time", F.lit("lines").alias("feed"))
+    pickups = computed_once(
+        pickups, "order_id", "runner_id", "pickup_time", F.lit("pickups").alias("feed")
+    )
+    moment = F.coalesce("order_time", "pickup_time")
+    return (
+        lines.unionByName(pickups, allowMissingColumns=True)
+        .where(moment.isNotNull())
+        .withColumns({"day": moment.cast("date"), "month": month_start(moment)})
+    )
+
+
+def _matches(lines_from: DataFrame, pickups_from: DataFrame) -> DataFrame:
+    feed = F.col("feed")
+    return match_pickups(lines_from.where(feed == "lines"), pickups_from.where(feed == "pickups"))
+
+
 def _within_reach(history: DataFrame, new: DataFrame) -> DataFrame:
     """The ``history`` of the days on which a partner of a ``new`` row could lie.
 

@@ -1,11 +1,15 @@
 """Running totals: pizzas per hour and points per customer."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillroll.operators import cleansing, loyalty, orders
 from tillroll.sources.inputs import read_input, stream_input
+from tillroll.sources.tables import Table
 from tillroll.sources.workspace import new_folder
-from tillroll.streaming.batches import FILES_PER_BATCH, keep_current
+from tillroll.streaming.batches import FILES_PER_BATCH, batch_label, run_stream
+
+_BALANCES = "customer_id string, total_items bigint, total_points bigint, last_order_date date"
 
 
 def stream_hourly_order_volume(
@@ -19,7 +23,14 @@ def stream_hourly_order_volume(
     output_dir = output_dir or new_folder(spark, "hourly-order-volume")
     feed = stream_input(spark, data_dir, "customer_orders", files_per_batch)
     volume = orders.hourly_order_volume(cleansing.clean_order_lines(feed))
-    return keep_current(volume, ["hour_start"], output_dir, "hourly_order_volume", interval)
+    table = Table(spark, f"{output_dir}/hourly_order_volume").create(volume.schema)
+
+    def store(changed_hours: DataFrame, _: int) -> None:
+        # These are totals, not increments, so a replayed batch can simply be written again.
+        table.upsert(changed_hours, ["hour_start"])
+
+    run_stream(volume, store, output_dir, "hourly_order_volume", interval, mode="update")
+    return table.read()
 
 
 def stream_loyalty_points(
@@ -31,10 +42,21 @@ def stream_loyalty_points(
 ) -> DataFrame:
     """Keep every customer's points in ``points_balances``.
 
-    Purchases are valued by the menu and the members as they stand when the job starts.
+    Purchases are valued by the menu and the members as they stand when the purchases arrive.
+    A batch is summed to visits before it meets the members, which tames the busiest cards; a
+    streaming aggregate would have to join first.
     """
     output_dir = output_dir or new_folder(spark, "points-balances")
     purchases = stream_input(spark, data_dir, "purchases", files_per_batch)
-    priced = loyalty.priced_purchases(purchases, read_input(spark, data_dir, "menu"))
-    balances = loyalty.points_balances(priced, read_input(spark, data_dir, "loyalty_members"))
-    return keep_current(balances, ["customer_id"], output_dir, "points_balances", interval)
+    balances = Table(spark, f"{output_dir}/points_balances").create(StructType.fromDDL(_BALANCES))
+
+    def store(batch: DataFrame, number: int) -> None:
+        menu, members = (read_input(spark, data_dir, name) for name in ("menu", "loyalty_members"))
+        visits = loyalty.daily_visits(loyalty.priced_purchases(batch, menu))
+        buyers = batch.select("customer_id").distinct()
+        earlier = balances.read().join(buyers, "customer_id", "left_semi")
+        changed = loyalty.points_balances(visits, members, earlier)
+        balances.upsert(changed, ["customer_id"], batch_label(number))
+
+    run_stream(purchases, store, output_dir, "points_balances", interval)
+    return balances.read()
