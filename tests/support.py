@@ -3,8 +3,10 @@
 import math
 import os
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from tillroll.crosscheck import duckdb_sql
 from tillroll.sources.schemas import SCHEMAS
+from tillroll.sources.tables import Table
 
 Tables = Mapping[str, Sequence[tuple]]
 
@@ -78,6 +81,24 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     assert_same_rows(result, zip(*expected.to_pydict().values(), strict=True))
 
 
+class Stopped(Exception):
+    """Stands for a job that dies."""
+
+
+@contextmanager
+def stop_before_commit(table: str) -> Iterator[None]:
+    """Writes to the named table die after their files are written, but before they count."""
+    publish = Table._publish
+
+    def stop_or_publish(self: Table, commit, *details) -> None:
+        if Path(self.path).name == table and commit.version > 0:
+            raise Stopped(table)
+        publish(self, commit, *details)
+
+    with patch.object(Table, "_publish", stop_or_publish):
+        yield
+
+
 def _close(found: object, wanted: object) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)

@@ -36,5 +36,8 @@ def customer_segments(priced: DataFrame, segments: int = 5, seed: int = 0) -> Da
     points = customers.withColumn("traits", array_to_vector(F.array(*map(F.log1p, _TRAITS))))
     scaler = StandardScaler(inputCol="traits", outputCol="features", withMean=True)
     points = scaler.fit(points).transform(points)
-    clusters = KMeans(k=segments, seed=seed, maxIter=100, tol=0.005, predictionCol="segment")
+    # The block solver fails when there are fewer distinct points than clusters.
+    clusters = KMeans(
+        k=segments, seed=seed, maxIter=100, tol=0.005, solver="row", predictionCol="segment"
+    )
     return clusters.fit(points).transform(points).select("customer_id", *_TRAITS, "segment")

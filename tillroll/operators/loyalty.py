@@ -1,11 +1,11 @@
 """Spend, visits and points in the restaurant's loyalty scheme.
 
-A shared counter card can hold a large part of all purchases. So purchases are summed to *visits*,
-one row per customer and day, before anything is joined or windowed by customer: however busy a
-card is, it then has no more rows than the calendar has days.
+A shared counter card can hold a large part of all purchases. So before anything is joined or
+windowed by customer, purchases are summed to *visits*, one row per customer and day, or counted
+per visit and product. However busy a card is, the calendar and the menu then bound its rows.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
 from tillroll.functions.numbers import percentage, value_for
-from tillroll.operators.relational import skew_join, top_names
+from tillroll.operators.relational import repeat_rows, top_names
 
 _MEASURES = ("items", "priced_items", "spend", "points", "welcome_stacked", "welcome_unstacked")
 
@@ -113,26 +113,24 @@ def customer_favourites(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def first_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Everything on the menu that each customer bought on their first day."""
-    days = purchases.dropna(subset=["customer_id", "order_date"])
-    return _bought_on(F.min, days, purchases, menu).select(
-        "customer_id", "order_date", "product_id", "product_name"
-    )
+    dated = _units(purchases).dropna(subset=["customer_id", "order_date"])
+    return _bought_first(dated, F.asc("order_date"), menu)
 
 
 def first_purchase_as_member(
-    visits: DataFrame, members: DataFrame, purchases: DataFrame, menu: DataFrame
+    purchases: DataFrame, menu: DataFrame, members: DataFrame
 ) -> DataFrame:
     """What each member bought on their first visit from the join date on."""
-    days = visits.join(members, "customer_id").where(_days_since_joining() >= 0)
-    return _bought_on(F.min, days, purchases, menu).select("customer_id", "product_name")
+    since = _units(purchases).join(members, "customer_id").where(_days_since_joining() >= 0)
+    return _bought_first(since, F.asc("order_date"), menu).select("customer_id", "product_name")
 
 
 def last_purchase_before_joining(
-    visits: DataFrame, members: DataFrame, purchases: DataFrame, menu: DataFrame
+    purchases: DataFrame, menu: DataFrame, members: DataFrame
 ) -> DataFrame:
     """What each member bought on their last visit before the join date."""
-    days = visits.join(members, "customer_id").where(_days_since_joining() < 0)
-    return _bought_on(F.max, days, purchases, menu).select("customer_id", "product_name")
+    before = _units(purchases).join(members, "customer_id").where(_days_since_joining() < 0)
+    return _bought_first(before, F.desc("order_date"), menu).select("customer_id", "product_name")
 
 
 def spend_before_joining(visits: DataFrame, members: DataFrame) -> DataFrame:
@@ -256,14 +254,23 @@ def _days_since_joining() -> Column:
     return F.datediff("order_date", "join_date")
 
 
-def _bought_on(
-    choose: Callable[[str], Column], days: DataFrame, purchases: DataFrame, menu: DataFrame
-) -> DataFrame:
-    """All menu purchases on the one day that ``choose`` picks among each customer's ``days``.
+def _units(purchases: DataFrame) -> DataFrame:
+    """The distinct purchases, each with its number of ``units``."""
+    equal = purchases.groupBy("customer_id", "order_date", "product_id")
+    return equal.agg(F.count("*").alias("units"))
+
+
+def _bought_first(units: DataFrame, day_order: Column, menu: DataFrame) -> DataFrame:
+    """One row per unit of a menu product bought on a customer's first day in ``day_order``.
 
     The day is picked before the menu is joined, so a day of unknown products gives no rows
     instead of giving way to another day.
     """
-    chosen = days.groupBy("customer_id").agg(choose("order_date").alias("order_date"))
-    on_that_day = skew_join(purchases, chosen, "customer_id", "order_date", how="left_semi")
-    return on_that_day.join(menu, "product_id")
+    place = F.rank().over(Window.partitionBy("customer_id").orderBy(day_order))
+    bought = (
+        units.withColumn("place", place)
+        .where(F.col("place") == 1)
+        .join(menu, "product_id")
+        .select("customer_id", "order_date", "product_id", "product_name", "units")
+    )
+    return repeat_rows(bought, "units").drop("copy")

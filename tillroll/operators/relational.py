@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most copies of a row that are made in one go.
+PIECE_ROWS = 100_000
+
 
 def skew_join(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution can split over many tasks. Null matches null.
@@ -32,6 +35,22 @@ def computed_once(rows: DataFrame, *columns: str | Column) -> DataFrame:
     return rows.select(F.inline(F.array(F.struct(*columns))))
 
 
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says, at least once, numbered from 0 in ``copy``.
+
+    This undoes the counting of equal rows. A large count is cut into pieces for many tasks.
+    """
+    first, last = F.col("_first"), F.col(times) - 1
+    pieces = rows.withColumn("_first", F.explode(F.sequence(F.lit(0), last, F.lit(PIECE_ROWS))))
+    # Pieces are small until they are written out, so their size must not set the number of tasks.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        pieces.repartition(tasks, *pieces.columns)
+        .withColumn("copy", F.explode(F.sequence(first, F.least(first + PIECE_ROWS - 1, last))))
+        .drop("_first", times)
+    )
+
+
 def top_names(counts: DataFrame, name: str, count: str, k: int) -> DataFrame:
     """The ``k`` names with the largest summed count. Ties go by name, null last."""
     totals = counts.groupBy(name).agg(F.sum(count).alias(count))

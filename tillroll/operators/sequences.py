@@ -9,7 +9,10 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.relational import computed_once, skew_join
+from tillroll.operators.relational import computed_once, repeat_rows, skew_join
+
+# No window of the sort sees more than 2 ** BLOCK_BITS rows, however long a sequence is.
+BLOCK_BITS = 16
 
 
 def sequence_statistics(seqs: DataFrame, max_prime: int = 9) -> DataFrame:
@@ -62,29 +65,18 @@ def sequence_mode(seqs: DataFrame) -> DataFrame:
     )
 
 
-def sequence_sort(seqs: DataFrame, block_bits: int = 22, chunk: int = 100_000) -> DataFrame:
+def sequence_sort(seqs: DataFrame) -> DataFrame:
     """Every sequence in ascending order, numbered anew from 0.
 
     This is a counting sort. Equal values collapse into a run, each run learns how many elements
-    come before it, and runs are written out again in pieces of at most ``chunk`` elements. No
-    window sees more than ``2 ** block_bits`` rows, whatever the length and values of a sequence.
+    come before it, and the runs are written out again. The range of the values, which is looked
+    up at once, decides only how many steps that takes: one for every ``BLOCK_BITS`` bits.
     """
-    start, length = F.col("start"), F.col("length")
-    runs = seqs.groupBy("seq_id", F.col("value").cast("long").alias("key")).agg(
-        F.count("*").alias("length")
-    )
-    last = start + length - 1
-    pieces = _with_starts(runs, 64, block_bits).select(
-        "seq_id",
-        F.col("key").alias("value"),
-        last.alias("last"),
-        F.explode(F.sequence(start, last, F.lit(chunk))).alias("first"),
-    )
-    # Pieces are small until they are written out, so their size must not set the number of tasks.
-    tasks = int(seqs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    positions = F.sequence("first", F.least(F.col("first") + chunk - 1, "last"))
-    return pieces.repartition(tasks, "seq_id", "first").select(
-        "seq_id", F.explode(positions).alias("pos"), "value"
+    extremes = seqs.agg(F.min("value"), F.max("value")).first()
+    key_bits = 1 + max((extreme or 0).bit_length() for extreme in extremes)
+    runs = seqs.groupBy("seq_id", F.col("value").alias("key")).agg(F.count("*").alias("length"))
+    return repeat_rows(_with_starts(runs, key_bits), "length").select(
+        "seq_id", (F.col("start") + F.col("copy")).alias("pos"), F.col("key").alias("value")
     )
 
 
@@ -108,7 +100,7 @@ def sequence_insert_each(seqs: DataFrame, edits: DataFrame) -> DataFrame:
     return _insert(seqs, _in_range(edits, seqs))
 
 
-def _with_starts(runs: DataFrame, key_bits: int, block_bits: int) -> DataFrame:
+def _with_starts(runs: DataFrame, key_bits: int) -> DataFrame:
     """Add ``start`` to ``(seq_id, key, length)``: the sequence's elements with a smaller key.
 
     Keys that share their high bits form a block. A run starts where its block starts, plus the
@@ -120,13 +112,13 @@ def _with_starts(runs: DataFrame, key_bits: int, block_bits: int) -> DataFrame:
         so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum("length").over(so_far) - F.col("length")
 
-    if key_bits <= block_bits:
+    if key_bits <= BLOCK_BITS:
         return runs.withColumn("start", before("seq_id"))
-    runs = computed_once(runs, "*", F.shiftright("key", block_bits).alias("block"))
+    runs = computed_once(runs, "*", F.shiftright("key", BLOCK_BITS).alias("block"))
     blocks = runs.groupBy("seq_id", F.col("block").alias("key")).agg(
         F.sum("length").alias("length")
     )
-    block_starts = _with_starts(blocks, key_bits - block_bits, block_bits).select(
+    block_starts = _with_starts(blocks, key_bits - BLOCK_BITS).select(
         "seq_id", F.col("key").alias("block"), F.col("start").alias("block_start")
     )
     start = F.col("block_start") + before("seq_id", "block")

@@ -3,7 +3,7 @@ WITH ratings AS (
 ), combined AS (
     SELECT customer_id, order_id, runner_id, rating, order_time, pickup_time,
         wait_micros, distance_km, duration_min, count(pizza_id) AS total_pizzas
-    FROM ${dispatched_lines} LEFT JOIN ratings USING (order_id)
+    FROM ${line_dispatch_pairs} LEFT JOIN ratings USING (order_id)
     WHERE picked_up
     GROUP BY ALL
 )

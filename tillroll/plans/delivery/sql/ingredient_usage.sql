@@ -1,5 +1,5 @@
 WITH pizzas AS (
-    SELECT * FROM ${dispatched_lines} LEFT JOIN pizza_recipes USING (pizza_id) WHERE picked_up
+    SELECT * FROM ${line_dispatch_pairs} LEFT JOIN pizza_recipes USING (pizza_id) WHERE picked_up
 ), movements AS (
     SELECT unnest(list_concat(string_split(toppings, ', '), extras)) AS entry, 1 AS amount
     FROM pizzas

@@ -1,6 +1,6 @@
 WITH batches AS (
     SELECT order_id, pickup_time, order_time, wait_micros, count(pizza_id) AS pizza_count
-    FROM ${dispatched_lines}
+    FROM ${line_dispatch_pairs}
     WHERE picked_up
     GROUP BY ALL
 )
