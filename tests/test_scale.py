@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Iterator
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 from pyspark.sql import DataFrame
@@ -15,6 +17,8 @@ from tillroll.sources.inputs import read_input
 from tillroll.sources.schemas import SCHEMAS
 
 EXACT_QUERIES = [name for name in QUERIES if name in sql_files()]
+# The JVM only ever interprets a method with more bytes than this.
+LARGEST_COMPILED_METHOD = 8000
 
 
 def plan_of(result: DataFrame) -> str:
@@ -85,9 +89,14 @@ def as_if_huge(set_conf, monkeypatch) -> None:
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_plans_have_only_equi_joins_and_no_python(spark, name):
-    plan = plan_of(QUERIES[name](spark, sample_dir("sf0.001")))
-    assert not re.search("CartesianProduct|NestedLoop|Python|InPandas|InArrow", plan)
+def test_plans_are_equi_joins_and_code_that_the_jvm_will_compile(spark, name):
+    result = QUERIES[name](spark, sample_dir("sf0.001"))
+    result.collect()
+    assert not re.search("CartesianProduct|NestedLoop|Python|InPandas|InArrow", plan_of(result))
+    with redirect_stdout(StringIO()) as generated:
+        result.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", generated.getvalue())
+    assert 0 < max(map(int, sizes)) <= LARGEST_COMPILED_METHOD
 
 
 @pytest.mark.parametrize("name", EXACT_QUERIES)

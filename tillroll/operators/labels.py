@@ -77,26 +77,27 @@ def order_ingredient_lists(
     in which order, and an order of any size needs only a counter for each.
     """
     cookbook = inline_if_small(_possible_labels(names, recipes, toppings))
-    (longest,) = cookbook.agg(F.max(F.size("labels"))).first()
-    labels = [F.get("labels", place) for place in range(longest or 1)]
+    (longest,) = cookbook.agg(F.zeroifnull(F.max(F.size("labels")))).first()
 
-    def applies(label: Column) -> Column:
+    def counter(place: int) -> Column:
+        label = F.get("labels", place)
         entry, doubled = label["entry"], label["doubled"]
         as_usual = ~doubled & ~F.array_contains("exclusions", entry)
         fits = F.when(F.array_contains("extras", entry), doubled).otherwise(as_usual)
-        return (label["pizza_id"] == F.col("pizza_id")) & fits
+        # With count_if, all the conditions would share one method that is too long to be compiled.
+        return F.count(F.when((label["pizza_id"] == F.col("pizza_id")) & fits, 1))
 
     pizzas = cookbook.withColumn("pizza_id", F.explode(F.array_distinct("labels.pizza_id")))
     counted = (
         lines.join(pizzas, "pizza_id")
         .groupBy("order_id", "pizza_name")
-        .agg(F.array(*(F.count_if(applies(label)) for label in labels)).alias("times"))
-        .withColumn("times", F.col("times").cast("array<int>"))
+        .agg(F.array(*map(counter, range(longest))).cast("array<int>").alias("times"))
     )
-    times = F.col("times")
-    repeated = (F.array_repeat(label["text"], times[place]) for place, label in enumerate(labels))
-    listed = F.when(F.array_max(times) > 0, F.concat_ws(LIST_SEPARATOR, *repeated))
-    return skew_join(counted, cookbook, "pizza_name").select("order_id", _ingredients_list(listed))
+    separated = F.transform("labels.text", lambda text: F.concat(F.lit(LIST_SEPARATOR), text))
+    texts = cookbook.select("pizza_name", separated.alias("texts"))
+    repeated = F.array_join(F.zip_with("texts", "times", F.repeat), "")
+    listed = F.when(F.array_max("times") > 0, F.substr(repeated, F.lit(len(LIST_SEPARATOR) + 1)))
+    return skew_join(counted, texts, "pizza_name").select("order_id", _ingredients_list(listed))
 
 
 def _possible_labels(names: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
