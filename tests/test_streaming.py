@@ -1,5 +1,6 @@
 """The streams give the batch answer however files are cut, delayed or replayed."""
 
+import os
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -76,6 +77,19 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path, name):
     assert bag(STREAMS[name](spark, str(tmp_path))) == []
 
 
+def test_a_file_that_was_written_long_before_it_arrives_counts(spark, tmp_path):
+    def ratings_after(order_id: int, written: datetime) -> list[tuple]:
+        before = set(tmp_path.glob("rating_feed.parquet/*"))
+        data_dir = add_files(tmp_path, {"rating_feed": [(order_id, 5, None, None)]})
+        (added,) = set(tmp_path.glob("rating_feed.parquet/*")) - before
+        os.utime(added, (written.timestamp(), written.timestamp()))
+        ratings = loads.stream_ratings_ingest(spark, data_dir, str(tmp_path / "out"))
+        return bag(ratings.select("order_id"))
+
+    assert ratings_after(1, written=datetime(2021, 6, 1)) == [(1,)]
+    assert ratings_after(2, written=datetime(2021, 1, 1)) == [(1,), (2,)]
+
+
 def test_the_weekly_load_stores_every_cleansed_row(spark, tmp_path):
     data_dir = deliver(tmp_path / "in", 0, 1, 2)
     loads.stream_weekly_sales_load(spark, data_dir, str(tmp_path), files_per_batch=2)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import bag
 from tillroll.sources.inputs import SchemaError
-from tillroll.sources.tables import DELETED, Table, store_tables
+from tillroll.sources.tables import Table, store_tables
 
 COLUMNS = "name string, amount int"
 
@@ -71,10 +71,11 @@ def test_a_failed_write_leaves_the_earlier_table(table, rows, write):
 
 
 @pytest.mark.parametrize("compact_after", [2, 16])
-def test_upserts_insert_update_and_delete(table, rows, compact_after):
+def test_upserts_insert_update_and_delete(table, rows, monkeypatch, compact_after):
+    monkeypatch.setattr("tillroll.sources.tables.COMPACT_AFTER", compact_after)
+
     def upsert(*changes: tuple) -> None:
-        marked = rows(*changes).withColumn(DELETED, F.col("amount") == 0)
-        table.upsert(marked, ["name"], compact_after=compact_after)
+        table.upsert(rows(*changes), ["name"], delete_where=F.col("amount") == 0)
 
     upsert(("a", 1), ("b", 1), (None, 1), ("z", 0))
     upsert(("a", 2), ("c", 2), (None, 2))

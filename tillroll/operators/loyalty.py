@@ -2,7 +2,7 @@
 
 A shared counter card can hold a large part of all purchases. So before anything is joined or
 windowed by customer, purchases are summed to *visits*, one row per customer and day, or counted
-per visit and product. However busy a card is, the calendar and the menu then bound its rows.
+as *units* per visit and product. The calendar and the menu then bound the rows of any card.
 """
 
 from collections.abc import Collection, Mapping
@@ -77,6 +77,12 @@ def daily_visits(priced: DataFrame) -> DataFrame:
     )
 
 
+def purchase_units(purchases: DataFrame) -> DataFrame:
+    """The distinct purchases, each with its number of ``units``."""
+    equal = purchases.groupBy("customer_id", "order_date", "product_id")
+    return equal.agg(F.count("*").alias("units"))
+
+
 def customer_spend(priced: DataFrame) -> DataFrame:
     """What each customer has spent, from priced purchases or visits."""
     return priced.groupBy("customer_id").agg(F.sum("spend").alias("total_revenue"))
@@ -111,25 +117,23 @@ def customer_favourites(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
-def first_purchases(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+def first_purchases(units: DataFrame, menu: DataFrame) -> DataFrame:
     """Everything on the menu that each customer bought on their first day."""
-    dated = _units(purchases).dropna(subset=["customer_id", "order_date"])
+    dated = units.dropna(subset=["customer_id", "order_date"])
     return _bought_first(dated, F.asc("order_date"), menu)
 
 
-def first_purchase_as_member(
-    purchases: DataFrame, menu: DataFrame, members: DataFrame
-) -> DataFrame:
+def first_purchase_as_member(units: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """What each member bought on their first visit from the join date on."""
-    since = _units(purchases).join(members, "customer_id").where(_days_since_joining() >= 0)
+    since = units.join(members, "customer_id").where(_days_since_joining() >= 0)
     return _bought_first(since, F.asc("order_date"), menu).select("customer_id", "product_name")
 
 
 def last_purchase_before_joining(
-    purchases: DataFrame, menu: DataFrame, members: DataFrame
+    units: DataFrame, menu: DataFrame, members: DataFrame
 ) -> DataFrame:
     """What each member bought on their last visit before the join date."""
-    before = _units(purchases).join(members, "customer_id").where(_days_since_joining() < 0)
+    before = units.join(members, "customer_id").where(_days_since_joining() < 0)
     return _bought_first(before, F.desc("order_date"), menu).select("customer_id", "product_name")
 
 
@@ -254,12 +258,6 @@ def _days_since_joining() -> Column:
     return F.datediff("order_date", "join_date")
 
 
-def _units(purchases: DataFrame) -> DataFrame:
-    """The distinct purchases, each with its number of ``units``."""
-    equal = purchases.groupBy("customer_id", "order_date", "product_id")
-    return equal.agg(F.count("*").alias("units"))
-
-
 def _bought_first(units: DataFrame, day_order: Column, menu: DataFrame) -> DataFrame:
     """One row per unit of a menu product bought on a customer's first day in ``day_order``.
 

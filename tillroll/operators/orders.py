@@ -55,7 +55,7 @@ def largest_delivered_order(
 ) -> DataFrame:
     """The most pizzas in one delivered order, however often it was dispatched."""
     delivered = _dispatch_counts(deliveries).where(F.col(rule) > 0)
-    sizes = order_sizes(lines).join(delivered, "order_id", "left_semi")
+    sizes = order_sizes(lines).join(delivered, "order_id")
     return sizes.agg(F.max("pizzas").alias("max_pizzas_in_order"))
 
 

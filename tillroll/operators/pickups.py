@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import minutes_between, time_slot
-from tillroll.sources.tables import DELETED
 
 LONGEST_WAIT_MINUTES = 120
 LONGEST_PAUSE_MINUTES = 120
@@ -68,7 +67,7 @@ def shift_changes(
     """The upserts that work new ``spells`` into the known ``shifts``.
 
     A shift ends at a pause of more than ``break_minutes``. A late spell may start a shift, extend
-    one at either end or join several; a known shift that loses its start is marked as deleted.
+    one at either end or join several; a known shift that loses its start is ``superseded``.
     """
     pause = timedelta(minutes=break_minutes)
     start, end, opens, new = F.col("shift_start"), F.col("shift_end"), F.col("opens"), F.col("new")
@@ -93,9 +92,9 @@ def shift_changes(
                 "pickups": F.sum("pickups").over(whole_shift),
                 "total_km": F.sum("total_km").over(whole_shift).cast(_KM_TYPE),
                 "changed": F.max(new).over(whole_shift),
-                DELETED: ~new & (start != F.col("opened")),
+                "superseded": ~new & (start != F.col("opened")),
             }
         )
-        .where(F.col("changed") & (opens | F.col(DELETED)))
-        .select(*shifts.columns, DELETED)
+        .where(F.col("changed") & (opens | F.col("superseded")))
+        .select(*shifts.columns, "superseded")
     )

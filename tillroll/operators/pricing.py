@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import value_for
+from tillroll.operators.relational import computed_once
 
 MONEY_TYPE = "decimal(28,5)"
 
@@ -75,7 +76,8 @@ def daily_delivery_profit(
     # The running total sees one row per calendar day, whatever the size of the feeds.
     so_far = Window.orderBy("pickup_date")
     return (
-        trips.dropna(subset=["pickup_date"])
+        computed_once(trips, "*")
+        .dropna(subset=["pickup_date"])
         .join(_order_prices(lines, names, tariff), "order_id")
         .groupBy("pickup_date")
         .agg(

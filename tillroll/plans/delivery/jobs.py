@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import audit, ingredients, labels, orders, pricing, ratings, runners
 from tillroll.operators.relational import side_by_side
-from tillroll.plans.delivery.rating_tables import merge_batch, ratings_table
+from tillroll.plans.delivery.rating_tables import append_batch, merge_batch, ratings_table
 from tillroll.plans.feeds import Feeds
 from tillroll.sources.tables import Table, store_tables
 from tillroll.sources.workspace import materialize, new_folder
@@ -49,7 +49,7 @@ def append_ratings(
     rejected = ratings.rejected_batches(feed)
     rejections = Table(spark, f"{output_dir}/rejected_batches").create(rejected.schema)
     rejected = rejections.append(rejected, load_id)
-    table.append(ratings.accepted_ratings(feed, rejected), load_id)
+    append_batch(table, ratings.accepted_ratings(feed, rejected), load_id)
     if not rejected.isEmpty():
         log.warning("Some batches of ratings were rejected; see %s", rejections.path)
     return table.read()

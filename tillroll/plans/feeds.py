@@ -40,6 +40,10 @@ class Feeds:
     def visits(self) -> DataFrame:
         return loyalty.daily_visits(self.priced_purchases)
 
+    @cached_property
+    def units(self) -> DataFrame:
+        return loyalty.purchase_units(self.purchases)
+
     @cached_property
     def lines(self) -> DataFrame:
         return cleansing.clean_order_lines(self.customer_orders)

@@ -19,7 +19,7 @@ def loyalty_reports_job(
     output_dir = output_dir or new_folder(spark, "loyalty-reports")
     feeds = Feeds(spark, data_dir)
     purchases, menu, members = feeds.purchases, feeds.menu, feeds.members
-    visits = materialize(feeds.visits, "visits")
+    visits, units = materialize(feeds.visits, "visits"), materialize(feeds.units, "units")
     reports = {
         "customer_spend": loyalty.customer_spend(visits),
         "visit_days": loyalty.visit_days(visits),
@@ -28,11 +28,9 @@ def loyalty_reports_job(
         "promo_points": loyalty.promo_points(visits, members, until),
         "top_products": loyalty.top_products(purchases, menu),
         "customer_favourites": loyalty.customer_favourites(purchases, menu),
-        "first_purchases": loyalty.first_purchases(purchases, menu),
-        "first_purchase_as_member": loyalty.first_purchase_as_member(purchases, menu, members),
-        "last_purchase_before_joining": loyalty.last_purchase_before_joining(
-            purchases, menu, members
-        ),
+        "first_purchases": loyalty.first_purchases(units, menu),
+        "first_purchase_as_member": loyalty.first_purchase_as_member(units, menu, members),
+        "last_purchase_before_joining": loyalty.last_purchase_before_joining(units, menu, members),
     }
     stored = store_tables(spark, output_dir, reports)
     summary = [stored[name] for name in ("customer_spend", "visit_days", "loyalty_points")]

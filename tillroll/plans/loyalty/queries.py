@@ -30,7 +30,7 @@ def loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each customer bought on their first day."""
     feeds = Feeds(spark, data_dir)
-    return loyalty.first_purchases(feeds.purchases, feeds.menu)
+    return loyalty.first_purchases(feeds.units, feeds.menu)
 
 
 def top_products(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
@@ -48,13 +48,13 @@ def customer_favourites(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_purchase_as_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each member bought first on or after joining."""
     feeds = Feeds(spark, data_dir)
-    return loyalty.first_purchase_as_member(feeds.purchases, feeds.menu, feeds.members)
+    return loyalty.first_purchase_as_member(feeds.units, feeds.menu, feeds.members)
 
 
 def last_purchase_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each member bought last before joining."""
     feeds = Feeds(spark, data_dir)
-    return loyalty.last_purchase_before_joining(feeds.purchases, feeds.menu, feeds.members)
+    return loyalty.last_purchase_before_joining(feeds.units, feeds.menu, feeds.members)
 
 
 def spend_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:

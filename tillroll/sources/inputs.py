@@ -44,6 +44,8 @@ def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    # By default Spark would skip a file that was written a week before the newest one.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

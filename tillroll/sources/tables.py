@@ -19,15 +19,16 @@ from typing import NamedTuple, Self
 from urllib.parse import quote, unquote
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.sources.folders import Folder
 from tillroll.sources.inputs import check_schema
 
-DELETED = "_deleted"
+COMPACT_AFTER = 16
 
+_DELETED = "_deleted"
 _VERSION = "version"
 _COMMITS = "_commits"
 
@@ -81,22 +82,26 @@ class Table:
         return self._write(rows.select(schema.names), "append", label)
 
     def upsert(
-        self, changes: DataFrame, key: Sequence[str], label: str = "", compact_after: int = 16
+        self,
+        changes: DataFrame,
+        key: Sequence[str],
+        label: str = "",
+        delete_where: Column | bool = False,
     ) -> None:
-        """Insert or update one row per ``key``; a row marked in ``DELETED`` removes its key.
+        """Insert or update one row per ``key``; a row that meets ``delete_where`` removes it.
 
         Only the changes are written. Readers lay them over the older rows, until
-        ``compact_after`` sets of changes have piled up and the table is rewritten as one.
+        ``COMPACT_AFTER`` sets of changes have piled up and the table is rewritten as one.
         """
         live = self._live()
         schema = self._schema(live[0])
         check_schema(self.path, changes.schema, schema)
-        deleted = F.col(DELETED) if DELETED in changes.columns else F.lit(False)
+        deleted = F.lit(delete_where).eqNullSafe(True)
         if live[-1].version == 0:
             self.replace(changes.where(~deleted).select(schema.names), label)
             return
-        self._write(changes.select(*schema.names, deleted.alias(DELETED)), "upsert", label, key)
-        if len(live) >= compact_after:
+        self._write(changes.select(*schema.names, deleted.alias(_DELETED)), "upsert", label, key)
+        if len(live) >= COMPACT_AFTER:
             self.compact()
 
     def compact(self) -> None:
@@ -107,6 +112,7 @@ class Table:
         """The table as it is now; later writes do not change the returned rows."""
         live = self._live()
         if live[-1].version == 0:
+            # Told that a new table is empty, the optimizer drops joins to it.
             return self._scan(live).drop(_VERSION).limit(0)
         upserts = [commit for commit in live if commit.mode == "upsert"]
         if not upserts:
@@ -167,7 +173,7 @@ def _overlay(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFra
     newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
     same_key = [rows[name].eqNullSafe(changes[name]) for name in key]
     return rows.join(changes, same_key, "left_anti").unionByName(
-        newest.where(~F.col(DELETED).eqNullSafe(True)).select(rows.columns)
+        newest.where(~F.col(_DELETED).eqNullSafe(True)).select(rows.columns)
     )
 
 

@@ -74,7 +74,7 @@ def stream_runner_shifts(
 
     def store(batch: DataFrame, number: int) -> None:
         changes = shift_changes(shifts.read(), work_spells(batch))
-        shifts.upsert(changes, SHIFT_KEY, batch_label(number))
+        shifts.upsert(changes, SHIFT_KEY, batch_label(number), delete_where=F.col("superseded"))
 
     run_stream(pickups, store, output_dir, "runner_shifts", interval)
     return shifts.read()
