@@ -55,7 +55,8 @@ PIZZA_TOPPINGS = [
 LISTS = [None, None, "", "null", "NULL", " ", "1", "2", "5", "8", "03", "2,7", "9, ", ", ", "99"]
 LISTS += ["1, 2", "2, 1", "4, 3", "2, 2, 2", "6, 7", "10, 9, -1", "1, 2, 3, 4, 5, 6, 7, 8"]
 MEASURES = [None, "null", "", "0", "7", "6.2km", "18 min.", ".8 km", "-4km", "2,5 km", "1.2.0"]
-MEASURES += ["far", ".", "0.0004", "0.0005", "2.01", "120", "999999999.9995", "1000000", "٣", "1e3"]
+MEASURES += ["far", ".", "0.0004", "0.0005", "2.01", "120", "999999999.9995", "1000000"]
+MEASURES += ["٣", "1e3"]
 BAD_PICKUPS = [None, "null", "NULL", "", "pending", "2021-02-30 18:05:00", "2021-03-14T02:30:00"]
 BAD_PICKUPS += ["2021-3-14 02:30:00", "2021-03-14 02:30:00\n", "2021-03-14 24:00:00", "2021-03-14"]
 WEEK_DATES = [None, "", "null", "31/2/20", "29/2/20", "29/2/19", "1/1/70", "31/12/69", "31/12/18"]
@@ -74,7 +75,7 @@ def _draw(random: Random, count: int, *columns: list) -> list[tuple]:
 
 
 def _loyalty(random: Random) -> dict:
-    cards = ["", "a", "A", "A ", *(f"K{number}" for number in range(20))]
+    cards = ["", "a", "A", "A ", *(f"K{n}" for n in range(20)), "k1", " K1 ", "k19"]
     joined = date(2021, 1, 25)
     days = [None, *(joined + timedelta(n) for n in (-29, -28, -1, 0, 1, 6, 7, 27, 28, 40, 365))]
     return {
@@ -149,6 +150,6 @@ def _sequences(random: Random) -> dict:
     values = [*range(-3, 12), 2**22, 2**44 - 1, -(2**44), 2**55, -(2**55)]
     positions = {seq_id: range(seq_id) for seq_id in range(1, 9)}
     positions |= {-1: range(120), 20: [0, 1, 2, 4, 5], 21: [3], 22: [-2, 3, 10]}
-    rows = [(seq, pos, random.choice(values)) for seq, places in positions.items() for pos in places]
+    rows = [(seq, pos, random.choice(values)) for seq in positions for pos in positions[seq]]
     random.shuffle(rows)
     return {"seq_values": rows}

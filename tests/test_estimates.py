@@ -53,7 +53,8 @@ def test_no_frequent_customisation_is_missed_and_no_rare_one_reported(spark, dat
     )
     counts = Counter(line for line in lines.fetchall() if line[1:] != ("", ""))
     total = counts.total()
-    found = {row[:3]: row[3] for row in bag(queries.approx_frequent_customisations(spark, data_dir))}
+    reported = queries.approx_frequent_customisations(spark, data_dir)
+    found = {row[:3]: row[3] for row in bag(reported)}
     assert {variant for variant, count in counts.items() if 200 * count >= total} <= set(found)
     for variant, estimate in found.items():
         assert 250 * counts[variant] >= total

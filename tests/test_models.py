@@ -127,8 +127,10 @@ def test_fewer_customers_than_segments(spark, tmp_path, customers):
 
 
 def products_by_customer(data_dir: str, period: str) -> dict[str, set[int]]:
-    query = f"SELECT customer_id, list(product_id) FROM {BOUGHT} WHERE order_date {period} GROUP BY 1"
-    return {customer: set(products) for customer, products in duck(data_dir).sql(query).fetchall()}
+    bought = duck(data_dir).sql(
+        f"SELECT customer_id, list(product_id) FROM {BOUGHT} WHERE order_date {period} GROUP BY 1"
+    )
+    return {customer: set(products) for customer, products in bought.fetchall()}
 
 
 def checked_suggestions(suggested, data_dir: str) -> dict[str, list[int]]:
@@ -181,8 +183,8 @@ def test_forecasts_beat_the_mean(spark, data_dir, realistic):
     forecasts = sales.weekly_sales_forecast(spark, data_dir).collect()
     weeks = duck(data_dir).sql(
         "SELECT region, platform, date_trunc('week', week_date)::DATE AS monday, sum(sales), "
-        "avg(sum(sales)) FILTER (monday < '2020-10-05') OVER (PARTITION BY region, platform) AS mean "
-        f"FROM ({duckdb_sql('clean_weekly_sales')}) "
+        "avg(sum(sales)) FILTER (monday < '2020-10-05') OVER (PARTITION BY region, platform) "
+        f"AS mean FROM ({duckdb_sql('clean_weekly_sales')}) "
         "WHERE region || platform || sales IS NOT NULL GROUP BY 1, 2, 3 "
         "QUALIFY monday >= '2020-10-05' AND mean IS NOT NULL"
     )
@@ -206,10 +208,8 @@ def test_forecasts_ignore_later_sales(feeds):
 
 def test_steady_growth_is_forecast_despite_a_partly_reported_week(spark, tmp_path):
     amounts = {week: int(1e9 * 1.004**week) for week in range(-110, 4)} | {-52: 5}
-    rows = [
-        (f"{sales.FORECAST_START + timedelta(weeks=week):%d/%m/%y}", "N", "Kiosk", None, None, 1, sold)
-        for week, sold in amounts.items()
-    ]
+    days = {sales.FORECAST_START + timedelta(weeks=week): sold for week, sold in amounts.items()}
+    rows = [(f"{day:%d/%m/%y}", "N", "Kiosk", None, None, 1, sold) for day, sold in days.items()]
     weeks = frame(sales.weekly_sales_forecast(spark, add_files(tmp_path, {"weekly_sales": rows})))
     assert len(weeks) == 4
     assert list(weeks.forecast_sales) == pytest.approx(list(weeks.actual_sales), rel=1e-6)

@@ -156,7 +156,8 @@ def test_columns_and_filters_reach_the_scan(spark, name, expected):
 
 
 @pytest.mark.parametrize(
-    "name", ["line_labels", "line_ingredient_lists", "order_ingredient_lists", "delivery_feed_audit"]
+    "name",
+    ["line_labels", "line_ingredient_lists", "order_ingredient_lists", "delivery_feed_audit"],
 )
 def test_catalogues_too_large_to_inline_give_the_same_rows(
     spark, odd_dir, monkeypatch, set_conf, name

@@ -22,6 +22,7 @@ LAST_TABLE = {
     "stream_hourly_order_volume": "hourly_order_volume",
     "stream_loyalty_points": "points_balances",
     "stream_ratings_ingest": "quarantine",
+    "stream_latest_ratings": "latest_ratings",
     "stream_weekly_sales_load": "monthly_platform_totals",
     "stream_order_pickup_match": "pickup_matches",
     "stream_runner_shifts": "runner_shifts",
@@ -101,7 +102,7 @@ def test_late_pickups_extend_and_join_stored_shifts(spark, tmp_path):
     def shifts_after(*times: str) -> list[tuple]:
         data_dir = add_files(tmp_path, {"runner_orders": [pickup(f"03-14 {t}") for t in times]})
         shifts = pickups.stream_runner_shifts(spark, data_dir, str(tmp_path / "out"))
-        return [(f"{start:%H:%M}", f"{end:%H:%M}", count) for _, start, end, count, _ in bag(shifts)]
+        return [(f"{start:%H:%M}", f"{end:%H:%M}", n) for _, start, end, n, _ in bag(shifts)]
 
     evening = ("20:00", "20:00", 1)
     assert shifts_after("03:30", "07:30", "20:00") == [

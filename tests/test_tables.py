@@ -25,7 +25,8 @@ def table(spark, tmp_path, rows) -> Table:
 
 
 def failing(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("amount", F.when(F.col("amount") < 0, F.raise_error("stop")).otherwise(1))
+    amount = F.col("amount")
+    return rows.withColumn("amount", F.when(amount < 0, F.raise_error("stop")).otherwise(amount))
 
 
 def test_a_missing_table_cannot_be_read(spark, tmp_path):
@@ -111,8 +112,9 @@ def test_obsolete_folders_are_listed_but_left_alone(table, rows):
 
 
 def test_storing_many_tables_reports_a_failure(spark, tmp_path, rows):
+    tables = {"good": rows(("a", 1)), "bad": failing(rows(("a", -1)))}
     with pytest.raises(PySparkException, match="stop"):
-        store_tables(spark, str(tmp_path), {"good": rows(("a", 1)), "bad": failing(rows(("a", -1)))})
+        store_tables(spark, str(tmp_path), tables)
     assert bag(Table(spark, str(tmp_path / "good")).read()) == [("a", 1)]
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path / "bad")).read()

@@ -34,6 +34,11 @@ def speed_per_hour(distance: Column, minutes: Column) -> Column:
     return rounded_ratio(distance * 60, minutes, precision=18)
 
 
+def total_where(condition: Column, column: str) -> Column:
+    """An aggregate: the sum of ``column`` over the rows that meet ``condition``; 0 if none."""
+    return F.zeroifnull(F.sum(F.when(condition, F.col(column))))
+
+
 def clamp(value: Column, low: float, high: float) -> Column:
     """``value`` held between ``low`` and ``high``; null becomes ``low``."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))

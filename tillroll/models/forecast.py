@@ -5,11 +5,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import week_start
 from tillroll.functions.numbers import clamp
-from tillroll.operators.relational import computed_once
+from tillroll.operators.sales import SERIES, weekly_series
 
-_SERIES = ("region", "platform")
 _YEAR_DAYS = 52 * 7
 # Growth is believed only from this many year-on-year comparisons, and up to a factor of e a year.
 _MIN_COMPARISONS = 8
@@ -17,7 +15,7 @@ _MAX_LOG_GROWTH = 1.0
 
 
 def weekly_sales_forecast(sales: DataFrame, cutoff: date, season_weeks: int = 3) -> DataFrame:
-    """Actual and forecast sales for the weeks from ``cutoff`` on, for each series with a history.
+    """Actual and forecast sales of each series with a history, from the Monday ``cutoff`` on.
 
     A series' growth is the median change of its weeks on the year before. A forecast is the median
     of the earlier weeks within ``season_weeks`` of the same time of year, each carried forward by
@@ -27,18 +25,16 @@ def weekly_sales_forecast(sales: DataFrame, cutoff: date, season_weeks: int = 3)
     """
     day, actual = F.col("day"), F.col("actual_sales")
     weeks = (
-        computed_once(sales, *_SERIES, "week_date", "sales")
-        .dropna()
-        .groupBy(*_SERIES, week_start(F.col("week_date")).alias("week_start"))
-        .agg(F.sum("sales").alias("actual_sales"))
+        weekly_series(sales)
+        .withColumnRenamed("total_sales", "actual_sales")
         .withColumn("day", F.datediff("week_start", F.lit(cutoff)))
     )
-    year_before = Window.partitionBy(*_SERIES).orderBy(day).rangeBetween(-_YEAR_DAYS, -_YEAR_DAYS)
+    year_before = Window.partitionBy(*SERIES).orderBy(day).rangeBetween(-_YEAR_DAYS, -_YEAR_DAYS)
     change = F.when(day < 0, F.log(actual) - F.log(F.max(actual).over(year_before)))
     growth = clamp(F.median("change"), -_MAX_LOG_GROWTH, _MAX_LOG_GROWTH)
     series = (
         weeks.withColumn("change", change)
-        .groupBy(*_SERIES)
+        .groupBy(*SERIES)
         .agg(
             F.when(F.count("change") >= _MIN_COMPARISONS, growth).otherwise(0).alias("growth"),
             F.collect_list(F.when(day < 0, F.struct(day, actual))).alias("history"),
@@ -56,10 +52,10 @@ def weekly_sales_forecast(sales: DataFrame, cutoff: date, season_weeks: int = 3)
 
     basis = F.when(F.size("season") > 0, F.col("season")).otherwise(F.col("history"))
     return (
-        series.select(*_SERIES, "growth", "history", F.inline("ahead"))
+        series.select(*SERIES, "growth", "history", F.inline("ahead"))
         .withColumn("season", F.filter("history", in_season))
         .withColumn("estimates", F.sort_array(F.transform(basis, carried_forward)))
-        .select(*_SERIES, "week_start", actual, _middle(F.col("estimates")).alias("forecast_sales"))
+        .select(*SERIES, "week_start", actual, _middle(F.col("estimates")).alias("forecast_sales"))
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
-from tillroll.functions.numbers import percentage, value_for
+from tillroll.functions.numbers import percentage, total_where, value_for
 from tillroll.operators.relational import repeat_rows, top_names
 
 _MEASURES = ("items", "priced_items", "spend", "points", "welcome_stacked", "welcome_unstacked")
@@ -93,9 +93,9 @@ def loyalty_points(priced: DataFrame) -> DataFrame:
     return priced.groupBy("customer_id").agg(F.sum("points").alias("total_points"))
 
 
-def visit_days(visits: DataFrame) -> DataFrame:
-    """On how many days each customer came."""
-    return visits.groupBy("customer_id").agg(F.count("order_date").alias("visit_days"))
+def visit_days(purchases: DataFrame) -> DataFrame:
+    """On how many days each customer came, from purchases or visits."""
+    return purchases.groupBy("customer_id").agg(F.count_distinct("order_date").alias("visit_days"))
 
 
 def top_products(purchases: DataFrame, menu: DataFrame, k: int = 1) -> DataFrame:
@@ -214,10 +214,6 @@ def membership_effect(visits: DataFrame, members: DataFrame, days: int = 28) ->
     """Each dated member's visits and spend in the ``days`` before and from the join date."""
     before = _days_since_joining().between(-days, -1)
     after = _days_since_joining().between(0, days - 1)
-
-    def spend_in(period: Column) -> Column:
-        return F.coalesce(F.sum(F.when(period, F.col("spend"))), F.lit(0))
-
     change = F.col("spend_after") - F.col("spend_before")
     return (
         members.dropna(subset=["join_date"])
@@ -226,20 +222,22 @@ def membership_effect(visits: DataFrame, members: DataFrame, days: int = 28) ->
         .agg(
             F.count_if(before).alias("visits_before"),
             F.count_if(after).alias("visits_after"),
-            spend_in(before).alias("spend_before"),
-            spend_in(after).alias("spend_after"),
+            total_where(before, "spend").alias("spend_before"),
+            total_where(after, "spend").alias("spend_after"),
         )
         .withColumn("spend_change_percentage", percentage(change, F.col("spend_before")))
     )
 
 
-def member_cohort_retention(visits: DataFrame, members: DataFrame) -> DataFrame:
+def member_cohort_retention(purchases: DataFrame, members: DataFrame) -> DataFrame:
     """The share of each month's new members who buy in that month and in each later one."""
     cohort = month_start(F.col("join_date"))
     months = F.months_between(month_start(F.col("order_date")), cohort).cast("int")
     sizes = members.groupBy(cohort.alias("cohort_month")).agg(F.count("*").alias("cohort_size"))
     active = (
-        visits.join(members, "customer_id")
+        purchases.select("customer_id", "order_date")
+        .distinct()
+        .join(members, "customer_id")
         .where(_days_since_joining() >= 0)
         .groupBy(cohort.alias("cohort_month"), months.alias("months_since_joining"))
         .agg(F.count_distinct("customer_id").alias("active_members"))
@@ -254,6 +252,22 @@ def member_cohort_retention(visits: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def miskeyed_cards(priced: DataFrame, members: DataFrame) -> DataFrame:
+    """Ordinary points that members miss because their card was keyed in lower case or with spaces.
+
+    All other reports take such a spelling for a customer of its own.
+    """
+    return (
+        priced.groupBy("customer_id")
+        .agg(F.zeroifnull(F.sum("points")).alias("missed_points"))
+        .select(F.upper(F.trim("customer_id")).alias("member_id"), "*")
+        .where(F.col("member_id") != F.col("customer_id"))
+        .join(members, "customer_id", "left_anti")
+        .join(members.withColumnRenamed("customer_id", "member_id"), "member_id", "left_semi")
+        .select("member_id", F.col("customer_id").alias("keyed_as"), "missed_points")
+    )
+
+
 def _days_since_joining() -> Column:
     return F.datediff("order_date", "join_date")
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import weekday_name
+from tillroll.functions.numbers import total_where
 from tillroll.operators.cleansing import DeliveryRule
 from tillroll.operators.relational import skew_join
 
@@ -80,7 +81,7 @@ def customer_product_mix(lines: DataFrame, names: DataFrame) -> DataFrame:
 
 def customisation_counts(dispatched: DataFrame, rule: DeliveryRule = "ok_strict") -> DataFrame:
     """Each customer's delivered pizzas with any exclusion or extra, and with none."""
-    changed = F.sum(F.when(is_customised(), F.col(rule)).otherwise(0))
+    changed = total_where(is_customised(), rule)
     return (
         dispatched.where(F.col(rule) > 0)
         .groupBy("customer_id")

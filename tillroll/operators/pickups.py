@@ -1,4 +1,4 @@
-"""Pickups on the clock: matching them to the pizzas they collect, and grouping them into shifts."""
+"""Pickups on the clock: the pizzas they collect, the shifts they form, the rides that overlap."""
 
 from datetime import timedelta
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import minutes_between, time_slot
+from tillroll.operators.relational import computed_once
 
 LONGEST_WAIT_MINUTES = 120
 LONGEST_PAUSE_MINUTES = 120
@@ -42,6 +43,40 @@ def match_pickups(
     )
 
 
+def peak_rides_in_progress(deliveries: DataFrame) -> DataFrame:
+    """Per pickup date, the most rides under way at any of its pickups, and when that first was.
+
+    It shows how many runners a day needs. A ride lasts from its pickup for its duration, in whole
+    seconds. Rides are never compared with each other: starts and ends are summed per second and
+    added up within each day, beginning with what the days before it left under way.
+    """
+    start, date, change = F.col("pickup_time"), F.col("pickup_date"), F.col("change")
+    end = start + F.make_dt_interval(secs=F.ceil(F.col("duration_min") * 60))
+    rides = computed_once(deliveries, start, end.alias("end")).where(F.col("end") > start)
+    seconds = (
+        rides.select(F.stack(F.lit(2), start, F.lit(1), "end", F.lit(-1)).alias("moment", "change"))
+        .groupBy("moment")
+        .agg(F.sum(change).alias("change"), F.count_if(change > 0).alias("starts"))
+    )
+    in_day = F.sum(change).over(Window.partitionBy(date).orderBy("moment"))
+    busiest_first = F.struct((-F.col("rise")).alias("fall"), "moment")
+    # This window sees one row per calendar day.
+    carried_over = F.sum(change).over(Window.orderBy(date)) - change
+    return (
+        seconds.withColumn("pickup_date", F.col("moment").cast("date"))
+        .withColumn("rise", in_day)
+        .groupBy(date)
+        .agg(
+            F.sum("starts").alias("rides"),
+            F.sum(change).alias("change"),
+            F.min(F.when(F.col("starts") > 0, busiest_first)).alias("peak"),
+        )
+        .withColumn("peak_rides", carried_over - F.col("peak.fall"))
+        .where(F.col("rides") > 0)
+        .select(date, "rides", "peak_rides", F.col("peak.moment").alias("peak_time"))
+    )
+
+
 def work_spells(deliveries: DataFrame, break_minutes: int = LONGEST_PAUSE_MINUTES) -> DataFrame:
     """Each runner's timed pickups summed per slot of ``break_minutes``, in the shape of shifts.
 

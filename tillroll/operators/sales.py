@@ -5,15 +5,17 @@ rather than the table. Rows with an unreadable date form a null period unless st
 """
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import week_block, week_start, weekday_name
-from tillroll.functions.numbers import percentage, rounded_ratio
+from tillroll.functions.numbers import percentage, rounded_ratio, total_where
 from tillroll.operators.relational import computed_once
 
 MAIN_PLATFORMS = ("Retail", "Shopify")
+SERIES = ("region", "platform")
 
 
 def reporting_weekdays(sales: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def platform_share(sales: DataFrame, platforms: Sequence[str] = MAIN_PLATFORMS)
     """A column for each of ``platforms``: its percentage of the month's sales on all platforms."""
 
     def share(platform: str) -> Column:
-        own = F.zeroifnull(F.sum(F.when(F.col("platform") == platform, F.col("sales"))))
+        own = total_where(F.col("platform") == platform, "sales")
         return percentage(own, F.sum("sales")).alias(f"{platform.lower()}_percentage")
 
     month = ("calendar_year", "month_number")
@@ -187,6 +189,62 @@ def region_reporting_gaps(sales: DataFrame) -> DataFrame:
     )
 
 
+def weekly_series(sales: DataFrame) -> DataFrame:
+    """Sales per region, platform and week from Monday, over the rows that give all four."""
+    week = week_start(F.col("week_date")).alias("week_start")
+    complete = computed_once(sales, *SERIES, week, "sales").dropna()
+    return complete.groupBy(*SERIES, "week_start").agg(_total("sales"))
+
+
+def unusual_sales_weeks(sales: DataFrame, factor: float = 2.0, reach: int = 4) -> DataFrame:
+    """Weeks whose sales are off by more than ``factor``, as when sent in part or sent twice.
+
+    ``typical_sales`` is the lower median of the series from ``reach`` weeks before to as many
+    after. A week is judged only if most of those were reported and the median is positive.
+    """
+    days = Window.partitionBy(*SERIES).orderBy(F.unix_date("week_start"))
+    total, typical, nearby = F.col("total_sales"), F.col("typical_sales"), F.col("nearby")
+    return (
+        weekly_series(sales)
+        .withColumn("nearby", F.collect_list(total).over(days.rangeBetween(-7 * reach, 7 * reach)))
+        .withColumn("typical_sales", F.sort_array(nearby)[F.floor((F.size(nearby) - 1) / 2)])
+        .where((F.size(nearby) > reach) & (typical > 0))
+        .where((total * factor < typical) | (total > typical * factor))
+        .withColumn("percentage_of_typical", percentage(total, typical))
+        .drop("nearby")
+    )
+
+
+def sales_before_after(sales: DataFrame, change: date, weeks: int = 12) -> DataFrame:
+    """Sales in the ``weeks`` before and from the day of a ``change``, to show whom it affected.
+
+    There is one row for every value of every dimension with sales in either period. Weeks may be
+    missing, so ``change_percentage`` compares the sales per reported week.
+    """
+    dimensions = ["region", "platform", "age_band", "demographic", "customer_type"]
+    day, earlier = F.datediff("week_date", F.lit(change)), F.col("earlier")
+    periods = {"before": earlier, "after": ~earlier}
+    before = F.col("sales_before").cast("decimal(19,0)") * F.col("weeks_after")
+    after = F.col("sales_after").cast("decimal(19,0)") * F.col("weeks_before")
+    return (
+        computed_once(sales.dropna(subset=["sales"]), *dimensions, "week_date", "sales")
+        .where(day.between(-7 * weeks, 7 * weeks - 1))
+        .withColumns({"earlier": day < 0, "week": week_start(F.col("week_date"))})
+        .groupBy(*dimensions, "earlier", "week")
+        .agg(F.sum("sales").alias("sales"))
+        .unpivot(["earlier", "week", "sales"], dimensions, "dimension", "value")
+        .groupBy("dimension", "value")
+        .agg(
+            *(total_where(rows, "sales").alias(f"sales_{name}") for name, rows in periods.items()),
+            *(
+                F.size(F.collect_set(F.when(rows, F.col("week")))).alias(f"weeks_{name}")
+                for name, rows in periods.items()
+            ),
+        )
+        .withColumn("change_percentage", F.when(before > 0, percentage(after - before, before)))
+    )
+
+
 def _total(column: str) -> Column:
     return F.sum(column).alias(f"total_{column}")
 

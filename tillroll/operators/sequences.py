@@ -9,6 +9,7 @@ from math import isqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import total_where
 from tillroll.operators.relational import computed_once, repeat_rows, skew_join
 
 # No window of the sort sees more than 2 ** BLOCK_BITS rows, however long a sequence is.
@@ -19,14 +20,10 @@ def sequence_statistics(seqs: DataFrame, max_prime: int = 9) -> DataFrame:
     """Each sequence's sum, sums of its odd values and its primes up to ``max_prime``, and range."""
     value = F.col("value")
     primes = [n for n in range(2, max_prime + 1) if all(n % d for d in range(2, isqrt(n) + 1))]
-
-    def sum_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, value).otherwise(0))
-
     return seqs.groupBy("seq_id").agg(
         F.sum(value).alias("total"),
-        sum_where(value.bitwiseAND(1) == 1).alias("odd_total"),
-        sum_where(value.isin(primes)).alias("prime_total"),
+        total_where(value.bitwiseAND(1) == 1, "value").alias("odd_total"),
+        total_where(value.isin(primes), "value").alias("prime_total"),
         F.min(value).alias("min_value"),
         F.max(value).alias("max_value"),
     )

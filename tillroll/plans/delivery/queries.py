@@ -12,6 +12,7 @@ from tillroll.operators import (
     ingredients,
     labels,
     orders,
+    pickups,
     pricing,
     runners,
 )
@@ -151,6 +152,11 @@ def runner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return runners.runner_scorecard(feeds.runners, feeds.deliveries, feeds.ratings)
 
 
+def peak_rides_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most rides under way at once on each day, for planning how many runners to call in."""
+    return pickups.peak_rides_in_progress(Feeds(spark, data_dir).deliveries)
+
+
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated typical and worst-case ride durations for each hour of the day."""
     return estimates.approx_duration_quantiles(Feeds(spark, data_dir).deliveries)

@@ -19,7 +19,7 @@ def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """On how many days each customer came."""
-    return loyalty.visit_days(Feeds(spark, data_dir).visits)
+    return loyalty.visit_days(Feeds(spark, data_dir).purchases)
 
 
 def loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,13 @@ def membership_effect(spark: SparkSession, data_dir: str, days: int = 28) -> Dat
 def member_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each month's new members who still buy in later months."""
     feeds = Feeds(spark, data_dir)
-    return loyalty.member_cohort_retention(feeds.visits, feeds.members)
+    return loyalty.member_cohort_retention(feeds.purchases, feeds.members)
+
+
+def miskeyed_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points that members miss because their card number was keyed in wrongly."""
+    feeds = Feeds(spark, data_dir)
+    return loyalty.miskeyed_cards(feeds.priced_purchases, feeds.members)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:

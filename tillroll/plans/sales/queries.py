@@ -8,6 +8,7 @@ from tillroll.models import forecast
 from tillroll.operators import sales
 from tillroll.plans.feeds import Feeds
 
+CHANGE_DATE = date(2020, 7, 1)
 FORECAST_START = date(2020, 10, 5)
 
 
@@ -78,6 +79,18 @@ def region_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.region_reporting_gaps(Feeds(spark, data_dir).sales)
 
 
+def unusual_sales_weeks(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
+    """The weeks in which a region's sales on a platform are far from those of the weeks around."""
+    return sales.unusual_sales_weeks(Feeds(spark, data_dir).sales, factor)
+
+
+def sales_before_after(
+    spark: SparkSession, data_dir: str, change: date = CHANGE_DATE, weeks: int = 12
+) -> DataFrame:
+    """Sales before and after a change, for every region, platform and kind of customer."""
+    return sales.sales_before_after(Feeds(spark, data_dir).sales, change, weeks)
+
+
 def weekly_sales_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = FORECAST_START
 ) -> DataFrame:

@@ -9,7 +9,8 @@ SELECT day AS week_date, week(day)::INT AS week_number,
     month(day)::INT AS month_number, year(day)::INT AS calendar_year,
     region, platform, if(segment = 'null', 'unknown', segment) AS segment,
     coalesce(
-        MAP {'1': 'Young Adults', '2': 'Middle Aged', '3': 'Retirees', '4': 'Retirees'}[segment[-1]],
+        MAP {'1': 'Young Adults', '2': 'Middle Aged', '3': 'Retirees', '4': 'Retirees'}
+            [segment[-1]],
         'unknown'
     ) AS age_band,
     coalesce(MAP {'C': 'Couples', 'F': 'Families'}[segment[1]], 'unknown') AS demographic,

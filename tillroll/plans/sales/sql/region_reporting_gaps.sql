@@ -3,7 +3,8 @@ WITH reported AS (
     FROM ${clean_weekly_sales}
     WHERE week_date IS NOT NULL
 ), steps AS (
-    SELECT region, monday AS sent, lead(monday) OVER (PARTITION BY region ORDER BY monday) AS resumed
+    SELECT region, monday AS sent,
+        lead(monday) OVER (PARTITION BY region ORDER BY monday) AS resumed
     FROM reported
     WHERE region IS NOT NULL
 )

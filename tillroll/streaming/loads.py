@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.cleansing import clean_weekly_sales
 from tillroll.operators.ratings import FIVE_STARS
 from tillroll.operators.sales import monthly_platform_totals
-from tillroll.plans.delivery.rating_tables import ratings_table
+from tillroll.plans.delivery.rating_tables import merge_batch, ratings_table
 from tillroll.plans.sales.jobs import sales_table
 from tillroll.sources.inputs import stream_input
 from tillroll.sources.tables import Table
@@ -41,6 +41,25 @@ def stream_ratings_ingest(
     return valid.unionByName(quarantined)
 
 
+def stream_latest_ratings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Keep each order's current rating in ``latest_ratings`` as submissions arrive."""
+    output_dir = output_dir or new_folder(spark, "latest-ratings")
+    feed = stream_input(spark, data_dir, "rating_feed", files_per_batch)
+    table = ratings_table(spark, f"{output_dir}/latest_ratings")
+
+    def store(batch: DataFrame, _: int) -> None:
+        merge_batch(table, batch)
+
+    run_stream(feed, store, output_dir, "latest_ratings", interval)
+    return table.read()
+
+
 def stream_weekly_sales_load(
     spark: SparkSession,
     data_dir: str,
