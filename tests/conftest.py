@@ -16,6 +16,7 @@ def spark() -> Iterator[SparkSession]:
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with clock changes, which wall-clock times must not notice.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()

@@ -92,6 +92,7 @@ def _delivery(random: Random) -> dict:
     # Two of the nights are those on which New York changes its clocks.
     nights = [datetime(2021, 3, 14), datetime(2021, 4, 4, 23), datetime(2021, 11, 7)]
     times = [night + timedelta(minutes=n) for night in nights for n in (30, 90, 150, 270, 391)]
+    times += [datetime(1500, 3, 1), datetime(1969, 12, 31, 23, 30), datetime(9999, 12, 1)]
     fine_times = [None, *times, *(time - timedelta(microseconds=300_000) for time in times[::2])]
     pickups = [*BAD_PICKUPS, *map(str, times * 2)]
     reasons = [None, None, "", "null", "NULL", " ", "cancelled"]

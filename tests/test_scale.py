@@ -128,12 +128,14 @@ def test_a_table_that_is_used_twice_is_read_once(spark, name):
         ("line_labels", 0),
         ("line_ingredient_lists", 0),
         ("delivery_speed", 0),
+        ("sequence_delete_at", 0),
+        ("sequence_insert_at", 0),
         ("order_labels", 1),
         ("order_ingredient_lists", 1),
         ("customer_spend", 1),
     ],
 )
-def test_catalogues_cost_no_shuffle(spark, name, shuffles):
+def test_small_tables_cost_no_shuffle(spark, name, shuffles):
     plan = plan_of(QUERIES[name](spark, sample_dir("sf0.1")))
     assert len(re.findall(r"\bExchange ", plan)) == shuffles
 
@@ -148,7 +150,7 @@ def test_catalogues_cost_no_shuffle(spark, name, shuffles):
         ("visit_days", "ReadSchema: struct<customer_id:string,order_date:date>"),
         ("top_segments", "EqualTo(platform,Retail)"),
         ("promo_points", "LessThanOrEqual(order_date,2021-01-31)"),
-        ("sequence_delete_at", "EqualTo(pos,3)"),
+        ("sequence_sort", "ReadSchema: struct<seq_id:bigint,value:bigint>"),
     ],
 )
 def test_columns_and_filters_reach_the_scan(spark, name, expected):
@@ -157,11 +159,19 @@ def test_columns_and_filters_reach_the_scan(spark, name, expected):
 
 @pytest.mark.parametrize(
     "name",
-    ["line_labels", "line_ingredient_lists", "order_ingredient_lists", "delivery_feed_audit"],
+    [
+        "line_labels",
+        "line_ingredient_lists",
+        "order_ingredient_lists",
+        "delivery_feed_audit",
+        "sequence_delete_at",
+        "sequence_insert_at",
+    ],
 )
-def test_catalogues_too_large_to_inline_give_the_same_rows(
+def test_tables_too_large_to_inline_give_the_same_rows(
     spark, odd_dir, monkeypatch, set_conf, name
 ):
-    monkeypatch.setattr(lookups, "INLINE_ROWS", 2)
+    monkeypatch.setattr(lookups, "INLINE_ROWS", 0)
+    monkeypatch.setattr(lookups, "INLINE_ENTRIES", 0)
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     assert_matches_sql(PLANS[name](spark, odd_dir), name, odd_dir)

@@ -114,7 +114,9 @@ def test_late_pickups_extend_and_join_stored_shifts(spark, tmp_path):
     assert shifts_after("05:30", "09:31") == [("01:30", "07:30", 5), ("09:31", "09:31", 1), evening]
 
 
-def test_either_feed_may_arrive_first_across_a_month_end(spark, tmp_path):
+def test_either_feed_may_arrive_first_across_midnight(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(pickups, "_PERIOD_DAYS", 1)
+
     def waits_after(lines: list[int], picked_up: list[int]) -> list[tuple]:
         tables = {
             "customer_orders": [(n, 1, 1, None, None, datetime(2021, 3, 31, 23)) for n in lines],

@@ -33,9 +33,9 @@ def products_bought_together(purchases: DataFrame, menu: DataFrame) -> DataFrame
         .groupBy(a, b)
         .agg(F.sum(visits).alias("visits"))
     )
-    own_visits = F.max(F.when(a == b, visits))
+    own_visits = F.max(F.when(a == b, visits.cast("double")))
     all_visits = baskets.agg(F.sum(visits)).scalar()
-    lift = (visits / F.col("visits_a")) * (all_visits / F.col("visits_b"))
+    lift = visits.cast("double") * all_visits / (F.col("visits_a") * F.col("visits_b"))
     return (
         shared.withColumn("visits_a", own_visits.over(Window.partitionBy(a)))
         .withColumn("visits_b", own_visits.over(Window.partitionBy(b)))

@@ -1,7 +1,7 @@
-"""Using catalogues, such as toppings and recipes, without shuffling the rows that refer to them.
+"""Using small tables, such as toppings and recipes, without shuffling the rows that refer to them.
 
-A catalogue is expected to be small, but that is checked: beyond the limit it is joined like any
-other table.
+That a table is small is checked at once, by reading it up to a limit. Beyond the limit it is
+joined like any other.
 """
 
 import json
@@ -11,20 +11,22 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.relational import skew_join
 
-# The most rows that a catalogue may have to become a constant in the plan.
-INLINE_ROWS = 500
+# The most rows that a table, and entries that a map, may have to become a constant in the plan.
+# Spark searches a map entry by entry, so it has to be much the smaller.
+INLINE_ROWS = 20_000
+INLINE_ENTRIES = 500
 
 
-def inline_if_small(catalogue: DataFrame) -> DataFrame:
+def inline_if_small(rows: DataFrame) -> DataFrame:
     """The same rows, as a constant of known size if they are few.
 
-    Spark takes the size of a join to be the product of its sides, and so would not think of
-    broadcasting even a tiny table that was made by joining others.
+    Spark overestimates what comes out of joins and aggregates, and starts to shuffle the other
+    side of a join before it finds out that it could have broadcast this one.
     """
-    head = catalogue.limit(INLINE_ROWS + 1).toArrow()
+    head = rows.limit(INLINE_ROWS + 1).toArrow()
     if len(head) > INLINE_ROWS:
-        return catalogue
-    return catalogue.sparkSession.createDataFrame(head, catalogue.schema)
+        return rows
+    return rows.sparkSession.createDataFrame(head, rows.schema)
 
 
 class ListTranslator:
@@ -32,14 +34,14 @@ class ListTranslator:
 
     def __init__(self, dictionary: DataFrame):
         self._dictionary = dictionary.toDF("_entry", "_meaning").dropna()
-        self._head = self._dictionary.take(INLINE_ROWS + 1)
+        self._head = self._dictionary.take(INLINE_ENTRIES + 1)
 
     def translate(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Replace each list in ``columns`` by the sorted meanings of its entries.
 
         Repeats are kept, and entries without a non-null meaning are dropped.
         """
-        if len(self._head) <= INLINE_ROWS:
+        if len(self._head) <= INLINE_ENTRIES:
             return rows.withColumns({column: self._in_place(column) for column in columns})
         translated = rows
         for column in columns:

@@ -66,7 +66,7 @@ def pickup_latency(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     def mean_wait(number: str, seconds: str) -> Column:
         waited = F.col("pickup_seconds") * F.col(number) - F.col(seconds)
         waits = F.when(F.col("pickup_seconds").isNotNull(), F.col(number))
-        return F.try_divide(F.sum(waited).cast("double"), F.sum(waits)) / 60
+        return F.try_divide(F.sum(waited).cast("double"), 60 * F.sum(waits))
 
     return (
         skew_join(pickups, orders, "order_id")
@@ -101,7 +101,7 @@ def prep_time_by_order_size(lines: DataFrame, deliveries: DataFrame) -> DataFram
     picked_up = times_by_size(deliveries.where("picked_up"), "pickup_time", "*", "pickup")
     order_times, pickup_times = F.col("order_times"), F.col("pickup_times")
     waited = F.col("pickup_seconds") * order_times - F.col("order_seconds") * pickup_times
-    minutes = F.try_divide(F.sum(waited).cast("double"), F.sum(order_times * pickup_times)) / 60
+    minutes = F.try_divide(F.sum(waited).cast("double"), 60 * F.sum(order_times * pickup_times))
     return (
         ordered.join(picked_up, "order_id")
         .groupBy((F.col("order_size") * F.col("pickup_size")).alias("pizza_count"))

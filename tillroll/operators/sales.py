@@ -14,6 +14,7 @@ from tillroll.functions.dates import week_block, week_start, weekday_name
 from tillroll.functions.numbers import percentage, rounded_ratio, total_where
 from tillroll.operators.relational import computed_once
 
+# The platforms whose shares are reported, and the columns that identify a series of weeks.
 MAIN_PLATFORMS = ("Retail", "Shopify")
 SERIES = ("region", "platform")
 
@@ -200,7 +201,7 @@ def unusual_sales_weeks(sales: DataFrame, factor: float = 2.0, reach: int = 4) -
     """Weeks whose sales are off by more than ``factor``, as when sent in part or sent twice.
 
     ``typical_sales`` is the lower median of the series from ``reach`` weeks before to as many
-    after. A week is judged only if most of those were reported and the median is positive.
+    after. A week is listed only if most of those were reported and the median is positive.
     """
     days = Window.partitionBy(*SERIES).orderBy(F.unix_date("week_start"))
     total, typical, nearby = F.col("total_sales"), F.col("typical_sales"), F.col("nearby")

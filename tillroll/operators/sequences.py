@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import total_where
+from tillroll.operators.lookups import inline_if_small
 from tillroll.operators.relational import computed_once, repeat_rows, skew_join
 
 # No window of the sort sees more than 2 ** BLOCK_BITS rows, however long a sequence is.
@@ -79,22 +80,22 @@ def sequence_sort(seqs: DataFrame) -> DataFrame:
 
 def sequence_delete_at(seqs: DataFrame, index: int) -> DataFrame:
     """Remove position ``index`` from every sequence that has it, and close the gap."""
-    return _delete(seqs, _having(seqs, index))
+    return _delete(_mark_all(seqs, index))
 
 
 def sequence_insert_at(seqs: DataFrame, index: int, element: int) -> DataFrame:
     """Put ``element`` before position ``index`` in every sequence that has that position."""
-    return _insert(seqs, _having(seqs, index).withColumn("element", F.lit(element)))
+    return _insert(_mark_all(seqs, index).withColumn("element", F.lit(element)))
 
 
 def sequence_delete_each(seqs: DataFrame, edits: DataFrame) -> DataFrame:
     """As :func:`sequence_delete_at`, by at most one row ``(seq_id, idx)`` per sequence."""
-    return _delete(seqs, _in_range(edits, seqs))
+    return _delete(_mark_each(seqs, edits))
 
 
 def sequence_insert_each(seqs: DataFrame, edits: DataFrame) -> DataFrame:
     """As :func:`sequence_insert_at`, by at most one ``(seq_id, idx, element)`` per sequence."""
-    return _insert(seqs, _in_range(edits, seqs))
+    return _insert(_mark_each(seqs, edits))
 
 
 def _with_starts(runs: DataFrame, key_bits: int) -> DataFrame:
@@ -124,27 +125,41 @@ def _with_starts(runs: DataFrame, key_bits: int) -> DataFrame:
     )
 
 
-def _having(seqs: DataFrame, index: int) -> DataFrame:
-    return seqs.where(F.col("pos") == index).select("seq_id", F.col("pos").alias("idx"))
+def _mark_all(seqs: DataFrame, index: int) -> DataFrame:
+    """Add ``idx``: ``index``, or null in a sequence whose positions skip it.
+
+    Such sequences are rare, so looking for them rather than for the others usually leaves the
+    elements where they are, without a shuffle.
+    """
+    skipping = (
+        seqs.where(F.col("pos") >= index)
+        .groupBy("seq_id")
+        .agg(F.min("pos").alias("resumes_at"))
+        .where(F.col("resumes_at") > index)
+    )
+    marked = skew_join(seqs, inline_if_small(skipping), "seq_id", how="left")
+    return marked.withColumn("idx", F.when(F.col("resumes_at").isNull(), index))
 
 
-def _in_range(edits: DataFrame, seqs: DataFrame) -> DataFrame:
-    return edits.join(seqs.withColumnRenamed("pos", "idx"), ["seq_id", "idx"], "left_semi")
+def _mark_each(seqs: DataFrame, edits: DataFrame) -> DataFrame:
+    """Add the columns of each sequence's edit, or nulls if it does not have that position."""
+    in_range = edits.join(seqs.withColumnRenamed("pos", "idx"), ["seq_id", "idx"], "left_semi")
+    return skew_join(seqs, in_range, "seq_id", how="left")
 
 
-def _delete(seqs: DataFrame, edits: DataFrame) -> DataFrame:
-    marked = skew_join(seqs, edits.select("seq_id", "idx"), "seq_id", how="left")
-    return _shift_tail(marked.where(~F.col("pos").eqNullSafe(F.col("idx"))), -1)
+def _delete(marked: DataFrame) -> DataFrame:
+    kept = marked.where(~F.col("pos").eqNullSafe(F.col("idx")))
+    return kept.select("seq_id", (F.col("pos") - _past_edit()).alias("pos"), "value")
 
 
-def _insert(seqs: DataFrame, edits: DataFrame) -> DataFrame:
-    marked = skew_join(seqs, edits.select("seq_id", "idx"), "seq_id", how="left")
-    added = edits.select("seq_id", F.col("idx").alias("pos"), F.col("element").alias("value"))
-    return _shift_tail(marked, 1).unionByName(added)
+def _insert(marked: DataFrame) -> DataFrame:
+    here = F.col("pos") == F.col("idx")
+    values = F.when(here, F.array("element", "value")).otherwise(F.array("value"))
+    spread = marked.select("seq_id", "pos", "idx", F.posexplode(values).alias("offset", "value"))
+    pos = F.col("pos") + _past_edit() + F.col("offset")
+    return spread.select("seq_id", pos.alias("pos"), "value")
 
 
-def _shift_tail(marked: DataFrame, step: int) -> DataFrame:
-    """Move the elements from position ``idx`` on by ``step``; a null ``idx`` moves nothing."""
-    pos = F.col("pos")
-    moved = F.when(pos >= F.col("idx"), pos + step).otherwise(pos)
-    return marked.select("seq_id", moved.alias("pos"), "value")
+def _past_edit() -> Column:
+    """1 for an element after position ``idx``, and 0 for any other or if ``idx`` is null."""
+    return F.when(F.col("pos") > F.col("idx"), 1).otherwise(0)

@@ -15,6 +15,7 @@ from tillroll.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
+# Ratings submitted before this day are the first batch of a merge.
 BACKFILL_END = date(2021, 7, 1)
 
 
@@ -40,7 +41,7 @@ def append_ratings(
     """Append the rating feed's daily batches to the table ``accepted_ratings``, and return it.
 
     A batch with any rating off the scale is left out whole, and listed in the table
-    ``rejected_batches``. All batches are judged in one pass. A load with a ``load_id`` is applied
+    ``rejected_batches``. All batches are checked in one pass. A load with a ``load_id`` is applied
     only once, so it can safely be run again.
     """
     output_dir = output_dir or new_folder(spark, "ratings")
@@ -73,12 +74,13 @@ def latest_ratings_upsert(
 
 
 def delivery_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the table ``ratings``, and report the picked-up orders with their ratings from it."""
+    """Store the table ``ratings``, then ``delivery_report``: picked-up orders with any rating."""
     output_dir = output_dir or new_folder(spark, "delivery-report")
     feeds = Feeds(spark, data_dir)
     lines, deliveries = feeds.lines, feeds.deliveries
     stored = Table(spark, f"{output_dir}/ratings").replace(_storable_ratings(feeds))
-    return ratings.delivery_report(lines, deliveries, stored)
+    report = ratings.delivery_report(lines, deliveries, stored)
+    return Table(spark, f"{output_dir}/delivery_report").replace(report)
 
 
 def delivery_feed_audit(

@@ -19,6 +19,7 @@ from tillroll.operators import (
 from tillroll.operators.cleansing import DeliveryRule
 from tillroll.plans.feeds import Feeds
 
+# The models learn from before this day and score from it on.
 TRAINING_CUTOFF = date(2021, 10, 1)
 
 

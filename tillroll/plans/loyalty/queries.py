@@ -8,6 +8,7 @@ from tillroll.models import recommendations, segments
 from tillroll.operators import baskets, loyalty
 from tillroll.plans.feeds import Feeds
 
+# The last day of the promotion, and the day from which purchases are held out of learning.
 PROMOTION_END = date(2021, 1, 31)
 HISTORY_CUTOFF = date(2021, 5, 1)
 

@@ -8,6 +8,7 @@ from tillroll.models import forecast
 from tillroll.operators import sales
 from tillroll.plans.feeds import Feeds
 
+# The default day of a change to assess, and the first Monday to forecast.
 CHANGE_DATE = date(2020, 7, 1)
 FORECAST_START = date(2020, 10, 5)
 

@@ -9,7 +9,8 @@ class Folder:
     """A folder, reached through Hadoop with the session's own settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -18,7 +19,10 @@ class Folder:
         path = self._hadoop_path(self._root, subfolder)
         if not self._files.exists(path):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(path)]
+        # Joined in the JVM, a long listing takes one call to fetch rather than several per entry.
+        entries = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(path))
+        listing = self._jvm.scala.Predef.genericWrapArray(entries).mkString("\n")
+        return [entry.rpartition("/")[2] for entry in listing.splitlines()]
 
     def read_json(self, name: str) -> dict:
         stream = self._files.open(self._hadoop_path(self._root, name))

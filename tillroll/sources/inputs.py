@@ -30,6 +30,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table with its declared schema; further columns are ignored.
 
     The stored schema is checked first, because Spark would fill a missing column with nulls.
+    In a folder, one file stands for all.
     """
     path = f"{data_dir}/{name}.parquet"
     check_schema(path, spark.read.parquet(path).schema, SCHEMAS[name])

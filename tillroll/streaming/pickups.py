@@ -1,11 +1,10 @@
 """Following the dispatch feed: the wait of every pizza, and the runners' shifts."""
 
-from datetime import timedelta
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import month_start
 from tillroll.operators.cleansing import clean_deliveries
 from tillroll.operators.pickups import (
     LONGEST_WAIT_MINUTES,
@@ -20,6 +19,9 @@ from tillroll.sources.tables import Table
 from tillroll.sources.workspace import new_folder
 from tillroll.streaming.batches import FILES_PER_BATCH, batch_label, run_stream
 
+# The days in one partition of the stored arrivals.
+_PERIOD_DAYS = 32
+
 
 def stream_order_pickup_match(
     spark: SparkSession,
@@ -38,7 +40,7 @@ def stream_order_pickup_match(
     lines = stream_input(spark, data_dir, "customer_orders", files_per_batch)
     pickups = clean_deliveries(stream_input(spark, data_dir, "runner_orders", files_per_batch))
     arrivals = _as_one_feed(lines, pickups)
-    history = Table(spark, f"{output_dir}/pickup_arrivals", partition_by=["feed", "month"])
+    history = Table(spark, f"{output_dir}/pickup_arrivals", partition_by=["feed", "period"])
     history.create(arrivals.withColumn("batch", F.lit(0)).schema)
     matches = Table(spark, f"{output_dir}/pickup_matches")
     matches.create(match_pickups(lines, pickups).schema)
@@ -81,16 +83,16 @@ def stream_runner_shifts(
 
 
 def _as_one_feed(lines: DataFrame, pickups: DataFrame) -> DataFrame:
-    """The timed rows of both feeds, each with its ``feed``, ``day`` and ``month``."""
+    """The timed rows of both feeds, each with its ``feed`` and its ``day`` and ``period`` number."""
     lines = lines.select("order_id", "pizza_id", "order_time", F.lit("lines").alias("feed"))
     pickups = computed_once(
         pickups, "order_id", "runner_id", "pickup_time", F.lit("pickups").alias("feed")
     )
-    moment = F.coalesce("order_time", "pickup_time")
+    day = F.unix_date(F.coalesce("order_time", "pickup_time").cast("date"))
     return (
         lines.unionByName(pickups, allowMissingColumns=True)
-        .where(moment.isNotNull())
-        .withColumns({"day": moment.cast("date"), "month": month_start(moment)})
+        .withColumns({"day": day, "period": F.floor(day / _PERIOD_DAYS)})
+        .dropna(subset=["day"])
     )
 
 
@@ -104,9 +106,8 @@ def _within_reach(history: DataFrame, new: DataFrame) -> DataFrame:
 
     The days, which the calendar bounds, become constants so that they reach the Parquet scan.
     """
-    moment = F.coalesce("order_time", "pickup_time")
-    reach = timedelta(minutes=LONGEST_WAIT_MINUTES)
-    around = F.sequence((moment - reach).cast("date"), (moment + reach).cast("date"))
-    days = [day for (day,) in new.select(F.explode(around)).distinct().collect()]
-    months = list({day.replace(day=1) for day in days})
-    return history.where(F.col("month").isin(months) & F.col("day").isin(days))
+    touched = [day for (day,) in new.select("day").distinct().collect()]
+    reach = math.ceil(LONGEST_WAIT_MINUTES / (24 * 60))
+    days = {day + step for day in touched for step in range(-reach, reach + 1)}
+    periods = {day // _PERIOD_DAYS for day in days}
+    return history.where(F.col("period").isin(periods) & F.col("day").isin(days))
