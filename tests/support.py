@@ -48,7 +48,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
         path = Path(data_dir) / f"{name}.parquet"
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
     return connection
 
 
