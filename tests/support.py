@@ -37,7 +37,9 @@ def add_files(data_dir: Path | str, tables: Tables) -> str:
     for name, rows in tables.items():
         folder = Path(data_dir) / f"{name}.parquet"
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), folder / f"{uuid.uuid4()}.parquet")
+        # Spark skips hidden files, so a running stream never sees one half written.
+        pq.write_table(arrow_table(name, rows), folder / ".arriving")
+        (folder / ".arriving").rename(folder / f"{uuid.uuid4()}.parquet")
     return str(data_dir)
 
 

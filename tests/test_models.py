@@ -1,6 +1,6 @@
 """The models: accuracy on held-out data, no use of that data, and sense on odd or scant rows."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -219,8 +219,8 @@ def directly_solved_ratings(data_dir: str) -> list[tuple]:
     """The adjusted ratings from the dense normal equations."""
     observed = duck(data_dir).sql(
         "SELECT (SELECT min(customer_id) FROM customer_orders WHERE order_id = r.order_id) AS c, "
-        f"(SELECT min(runner_id) FROM {DELIVERIES} WHERE order_id = r.order_id AND picked_up) AS n, "
-        "rating FROM rating_feed AS r WHERE rating BETWEEN 1 AND 5 AND c + n IS NOT NULL"
+        f"(SELECT min(runner_id) FROM {DELIVERIES} WHERE order_id = r.order_id AND picked_up) "
+        "AS n, rating FROM rating_feed AS r WHERE rating BETWEEN 1 AND 5 AND c + n IS NOT NULL"
     )
     customers, runners, stars = np.array(observed.fetchall()).T
     ids = np.unique(runners)

@@ -1,6 +1,9 @@
 """The streams give the batch answer however files are cut, delayed or replayed."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -91,6 +94,41 @@ def test_a_file_that_was_written_long_before_it_arrives_counts(spark, tmp_path):
     assert ratings_after(2, written=datetime(2021, 1, 1)) == [(1,), (2,)]
 
 
+def test_a_stream_refuses_a_table_without_its_checkpoint(spark, raw, tmp_path):
+    Table(spark, str(tmp_path / "ratings")).replace(raw("rating_feed", [(1, 5, None, None)]))
+    with pytest.raises(FileNotFoundError, match="no checkpoint"):
+        loads.stream_ratings_ingest(spark, deliver(tmp_path / "in", 0), str(tmp_path))
+
+
+def test_with_an_interval_a_stream_picks_up_files_until_it_is_stopped(spark, tmp_path):
+    def order_one() -> str:
+        line = (1, 1, 1, None, None, datetime(2021, 5, 1))
+        return add_files(tmp_path / "in", {"customer_orders": [line]})
+
+    def wait_for(pizzas: int) -> None:
+        volume = Table(spark, str(tmp_path / "hourly_order_volume"))
+        for _ in range(600):
+            with suppress(FileNotFoundError):
+                if bag(volume.read().select("pizzas_ordered")) == [(pizzas,)]:
+                    return
+            time.sleep(0.1)
+        pytest.fail(f"The table never showed {pizzas} pizzas")
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(
+            totals.stream_hourly_order_volume, spark, order_one(), str(tmp_path), "1 second"
+        )
+        try:
+            wait_for(1)
+            order_one()
+            wait_for(2)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert bag(running.result()) == [(datetime(2021, 5, 1), 2, 0)]
+
+
 def test_the_weekly_load_stores_every_cleansed_row(spark, tmp_path):
     data_dir = deliver(tmp_path / "in", 0, 1, 2)
     loads.stream_weekly_sales_load(spark, data_dir, str(tmp_path), files_per_batch=2)

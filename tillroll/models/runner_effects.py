@@ -58,48 +58,55 @@ def _solve(
 
     The best customer effects follow from the runner effects, which leaves a linear system in the
     runners alone. Its vectors are columns of a table with one row per runner, stored after every
-    step; only their inner products are collected. Each diagonal entry of the system exceeds the
-    rest of its row by at least ``penalty``, so no effect is further from the truth than the
-    largest residual divided by ``penalty``.
+    step; only their inner products are collected. The system's rows sum to a positive ``margin``
+    and are negative off the diagonal, so the largest residual per margin bounds every error.
     """
     residual, direction, image = F.col("residual"), F.col("direction"), F.col("image")
-    weight = F.col("ratings") + penalty
-    surplus = F.col("stars") - F.col("ratings") * mean
+    ratings = F.col("ratings")
+    weight, surplus = ratings + penalty, F.col("stars") - ratings * mean
 
-    state = _through_customers(pairs, pairs, surplus, penalty).withColumns(
-        {"effect": F.lit(0.0), "residual": surplus - F.col("absorbed")}
+    start = _through_customers(pairs, pairs, penalty, absorbed=surplus, shared=ratings).select(
+        "runner_id",
+        "ratings",
+        "stars",
+        (weight - F.col("shared")).alias("margin"),
+        (surplus - F.col("absorbed")).alias("residual"),
+        F.lit(0.0).alias("effect"),
+        F.lit(0.0).alias("direction"),
     )
-    state = materialize(state.withColumn("direction", residual / weight), "runner-effects")
+    state, last_norm = materialize(start, "runner-effects"), 1.0
     for _ in range(max_steps):
-        moved = skew_join(pairs, state.select("runner_id", direction), "runner_id")
-        echo = _through_customers(pairs, moved, F.col("ratings") * direction, penalty)
-        state = state.drop("absorbed").join(echo.select("runner_id", "absorbed"), "runner_id")
-        state = materialize(
-            state.withColumn("image", weight * direction - F.col("absorbed")), "runner-effects"
-        )
-        largest, norm, curvature, cross, image_norm = state.agg(
-            F.zeroifnull(F.max(F.abs(residual))),
-            F.sum(residual * residual / weight),
-            F.sum(direction * image),
-            F.sum(residual * image / weight),
-            F.sum(image * image / weight),
+        error, norm = state.agg(
+            F.max(F.abs(residual) / F.col("margin")), F.sum(residual * residual / weight)
         ).first()
-        if largest <= tolerance * penalty:
+        if error is None or error <= tolerance:
             return state
-        step = norm / curvature
-        next_norm = norm - 2 * step * cross + step * step * image_norm
+
+        state = state.withColumn("direction", residual / weight + norm / last_norm * direction)
+        moved = skew_join(pairs, state.select("runner_id", direction), "runner_id")
+        echo = _through_customers(pairs, moved, penalty, absorbed=ratings * direction)
+        state = state.join(echo.select("runner_id", "absorbed"), "runner_id")
+        state = state.withColumn("image", weight * direction - F.col("absorbed"))
+        state = materialize(state.drop("absorbed"), "runner-effects")
+
+        (curvature,) = state.agg(F.sum(direction * image)).first()
+        step, last_norm = norm / curvature, norm
         state = state.withColumns(
             {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
-        ).withColumn("direction", residual / weight + next_norm / norm * direction)
+        )
     raise RuntimeError(f"The runner effects did not settle within {max_steps} steps")
 
 
 def _through_customers(
-    pairs: DataFrame, source: DataFrame, amount: Column, penalty: float
+    pairs: DataFrame, source: DataFrame, penalty: float, **amounts: Column
 ) -> DataFrame:
-    """Per runner, how much of the pairs' ``amount`` their customers' effects have ``absorbed``."""
+    """Per runner, how much of each of the ``amounts`` their customers' effects take up.
+
+    ``source`` is ``pairs`` with whatever further columns the amounts need.
+    """
+    weight = F.sum("ratings") + penalty
     customers = source.groupBy("customer_id").agg(
-        (F.sum(amount) / (F.sum("ratings") + penalty)).alias("leaning")
+        *((F.sum(amount) / weight).alias(name) for name, amount in amounts.items())
     )
     return (
         skew_join(pairs, customers, "customer_id")
@@ -107,6 +114,6 @@ def _through_customers(
         .agg(
             F.sum("ratings").alias("ratings"),
             F.sum("stars").alias("stars"),
-            F.sum(F.col("ratings") * F.col("leaning")).alias("absorbed"),
+            *(F.sum(F.col("ratings") * F.col(name)).alias(name) for name in amounts),
         )
     )

@@ -1,5 +1,7 @@
 """The analyses. Each takes DataFrames and returns one, and none reads or writes a path.
 
+They are lazy, except that a few first look at a catalogue or a range to choose their plan.
+
 In the delivery modules, ``lines`` and ``deliveries`` are the cleansed order and dispatch feeds of
 :mod:`tillroll.operators.cleansing`. Feeds are bags: equal rows are separate facts and all count.
 

@@ -53,6 +53,9 @@ class _Commit(NamedTuple):
         return f"{_VERSION}={self.version}"
 
 
+_CREATED = _Commit(0, "replace")
+
+
 class Table:
     """The table stored at ``path``.
 
@@ -68,9 +71,13 @@ class Table:
     def create(self, schema: StructType) -> Self:
         """Make the table, empty, unless it exists."""
         if not self._commits():
-            self._publish(_Commit(0, "replace"), schema)
+            self._publish(_CREATED, schema)
         return self
 
+    def is_new(self) -> bool:
+        """Whether nothing has been written since the table was created."""
+        return self._live() == [_CREATED]
+
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them read back."""
         return self._write(rows, "replace", label)
@@ -97,7 +104,7 @@ class Table:
         schema = self._schema(live[0])
         check_schema(self.path, changes.schema, schema)
         deleted = F.lit(delete_where).eqNullSafe(True)
-        if live[-1].version == 0:
+        if live == [_CREATED]:
             self.replace(changes.where(~deleted).select(schema.names), label)
             return
         self._write(changes.select(*schema.names, deleted.alias(_DELETED)), "upsert", label, key)
@@ -111,7 +118,7 @@ class Table:
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned rows."""
         live = self._live()
-        if live[-1].version == 0:
+        if live == [_CREATED]:
             # Told that a new table is empty, the optimizer drops joins to it.
             return self._scan(live).drop(_VERSION).limit(0)
         upserts = [commit for commit in live if commit.mode == "upsert"]

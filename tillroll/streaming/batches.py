@@ -2,7 +2,10 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.sources.folders import Folder
+from tillroll.sources.tables import Table
 
 FILES_PER_BATCH = 1000
 
@@ -17,13 +20,15 @@ def run_stream(
 ) -> None:
     """Pass every batch of ``rows`` and its number to ``handle``, which must bear a replay.
 
-    With an ``interval`` such as ``'1 minute'`` this runs until it is stopped. Without one it
-    works off the files that have arrived and returns.
+    ``name`` is the main table that ``handle`` writes in ``output_dir``. With an ``interval`` such
+    as ``'1 minute'`` this runs until it is stopped. Without one it works off the files that have
+    arrived and returns.
     """
+    checkpoint = _checkpoint(rows.sparkSession, output_dir, name)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         rows.writeStream.outputMode(mode)
-        .option("checkpointLocation", f"{output_dir}/_checkpoints/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .foreachBatch(handle)
         .start()
@@ -37,3 +42,18 @@ def run_stream(
 def batch_label(number: int) -> str:
     """The label under which a batch is written to a table, so that a replay adds nothing."""
     return f"batch-{number}"
+
+
+def _checkpoint(spark: SparkSession, output_dir: str, name: str) -> str:
+    """The checkpoint folder of the stream that writes the table ``name``.
+
+    Only the checkpoint knows which files the table holds. A stream that lost it would number its
+    batches from 0 again and take them for replays, so it is not allowed to start.
+    """
+    checkpoint = f"{output_dir}/_checkpoints/{name}"
+    if not (Folder(spark, checkpoint).names() or Table(spark, f"{output_dir}/{name}").is_new()):
+        raise FileNotFoundError(
+            f"{output_dir}/{name} has been written to, but there is no checkpoint at {checkpoint}. "
+            "Restore it, or start over in a new output folder."
+        )
+    return checkpoint

@@ -83,7 +83,7 @@ def stream_runner_shifts(
 
 
 def _as_one_feed(lines: DataFrame, pickups: DataFrame) -> DataFrame:
-    """The timed rows of both feeds, each with its ``feed`` and its ``day`` and ``period`` number."""
+    """The timed rows of both feeds, each with its ``feed``, ``day`` and ``period``."""
     lines = lines.select("order_id", "pizza_id", "order_time", F.lit("lines").alias("feed"))
     pickups = computed_once(
         pickups, "order_id", "runner_id", "pickup_time", F.lit("pickups").alias("feed")

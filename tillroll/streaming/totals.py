@@ -53,7 +53,9 @@ def stream_loyalty_points(
     def store(batch: DataFrame, number: int) -> None:
         menu, members = (read_input(spark, data_dir, name) for name in ("menu", "loyalty_members"))
         visits = loyalty.daily_visits(loyalty.priced_purchases(batch, menu))
+        # Cut down to the batch's customers first, neither table is shuffled for a small batch.
         buyers = batch.select("customer_id").distinct()
+        members = members.join(buyers, "customer_id", "left_semi")
         earlier = balances.read().join(buyers, "customer_id", "left_semi")
         changed = loyalty.points_balances(visits, members, earlier)
         balances.upsert(changed, ["customer_id"], batch_label(number))
