@@ -1,5 +1,6 @@
 """The command line."""
 
+import re
 from datetime import date
 
 import pytest
@@ -34,6 +35,12 @@ def test_a_query_is_printed_and_stored(spark, odd_dir, tmp_path, capsys):
     assert Table(spark, str(tmp_path / "top_products")).read().count() == 3
 
 
+def test_printed_rows_can_be_sorted(spark, odd_dir, capsys):
+    main(["runner_success_rate", odd_dir, "--order-by", "runner_id"])
+    runners = re.findall(r"^\| *(\w+)\|", capsys.readouterr().out, re.MULTILINE)
+    assert runners == ["runner_id", "1", "2", "3", "4", "5", "99", "NULL"]
+
+
 def test_a_job_stores_its_tables(spark, odd_dir, tmp_path):
     main(["clean_deliveries", odd_dir, "--output-dir", str(tmp_path), "--show", "0"])
     stored = Table(spark, str(tmp_path / "deliveries")).read()

@@ -4,6 +4,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import add_files, assert_same_rows, bag
 from tillroll.operators import audit, ingredients, labels, orders, pricing, ratings, runners
@@ -153,6 +154,19 @@ def test_an_exclusion_cancels_another_pizzas_topping_only_overall(shop):
     assert by_line == [*most_used, ("Bean", 2), ("Egg", 2)]
 
 
+def test_overall_usage_is_a_bag_difference(spark, odd_dir):
+    odd = Feeds(spark, odd_dir)
+    pizzas = odd.lines.join(odd.deliveries.where("picked_up"), "order_id")
+    pizzas = pizzas.join(ingredients.recipe_lists(odd.recipes), "pizza_id", "left")
+    recipe, extras, exclusions = (
+        pizzas.select(F.explode(name).alias("entry")) for name in ("recipe", "extras", "exclusions")
+    )
+    used = recipe.union(extras).exceptAll(exclusions)
+    counts = used.join(ingredients.topping_entries(odd.toppings), "entry").groupBy("topping_name")
+    usage = ingredients.ingredient_usage(odd.dispatched, odd.recipes, odd.toppings)
+    assert bag(usage) == bag(counts.count())
+
+
 def test_a_trip_is_paid_once(shop):
     takings = pricing.takings(shop.lines, shop.deliveries, shop.names)
     assert bag(pricing.base_revenue(takings)) == [(44,)]

@@ -5,9 +5,11 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import add_files, bag, duck, sample_dir
 from tillroll.crosscheck import duckdb_sql
+from tillroll.operators import estimates
 from tillroll.plans.delivery import queries
 
 
@@ -61,6 +63,21 @@ def test_no_frequent_customisation_is_missed_and_no_rare_one_reported(spark, dat
         assert 1000 * abs(estimate - counts[variant]) <= total
 
 
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_merged_sketches_tell_frequent_from_rare_in_a_long_tail(spark, set_conf, adaptive):
+    set_conf("spark.sql.adaptive.enabled", adaptive)
+    set_conf("spark.sql.shuffle.partitions", 32)
+    number = F.col("id")
+    extras = F.when(number % 200 == 0, "1").when(number % 260 == 1, "2")
+    lines = spark.range(400_000, numPartitions=12).select(
+        F.lit(None).cast("long").alias("pizza_id"),
+        F.lit("null").alias("exclusions"),
+        extras.otherwise(F.concat(F.lit("x"), number)).alias("extras"),
+    )
+    reported = bag(estimates.approx_frequent_customisations(lines))
+    assert reported == [(None, "", "1", pytest.approx(2000, abs=400))]
+
+
 def test_frequent_extra_sets_are_exact(spark, data_dir):
     tables = duck(data_dir)
     known = {str(id_) for (id_,) in tables.sql("SELECT topping_id FROM pizza_toppings").fetchall()}

@@ -10,6 +10,7 @@ from datetime import date
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.catalog import PLANS, QUERIES
 from tillroll.sources.tables import Table
@@ -30,6 +31,9 @@ def build_parser() -> argparse.ArgumentParser:
             "--output-dir", required=name not in QUERIES, help="the folder to store tables in"
         )
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+        command.add_argument(
+            "--order-by", nargs="+", default=[], metavar="COLUMN", help="how to sort printed rows"
+        )
         for parameter in inspect.signature(plan).parameters.values():
             if parameter.name not in ("spark", "data_dir", "output_dir"):
                 _add_option(command, parameter)
@@ -39,13 +43,15 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one query or job in the session that ``spark-submit`` has set up, or a local one."""
     options = vars(build_parser().parse_args(arguments))
-    name, rows_shown = options.pop("name"), options.pop("show")
+    name, rows_shown, order = (options.pop(option) for option in ("name", "show", "order_by"))
     spark = SparkSession.builder.appName(f"tillroll {name}").getOrCreate()
     # Jobs store their own tables; a plain query's result is stored here if that was asked for.
     result_dir = options.pop("output_dir") if name in QUERIES else None
     result = PLANS[name](spark, **options)
     if result_dir:
         result = Table(spark, f"{result_dir}/{name}").replace(result)
+    if order:
+        result = result.orderBy(*map(F.asc_nulls_last, order))
     if rows_shown:
         result.show(rows_shown, truncate=60)
 

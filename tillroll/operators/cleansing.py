@@ -17,6 +17,7 @@ AGE_BANDS = {"1": "Young Adults", "2": "Middle Aged", "3": "Retirees", "4": "Ret
 DEMOGRAPHICS = {"C": "Couples", "F": "Families"}
 UNKNOWN = "unknown"
 
+WeekNumbering = Literal["iso", "blocks"]
 _WEEK_NUMBERINGS = {"iso": F.weekofyear, "blocks": week_block}
 
 
@@ -52,9 +53,7 @@ def clean_deliveries(runner_orders: DataFrame) -> DataFrame:
     )
 
 
-def clean_weekly_sales(
-    weekly_sales: DataFrame, weeks: Literal["iso", "blocks"] = "iso"
-) -> DataFrame:
+def clean_weekly_sales(weekly_sales: DataFrame, weeks: WeekNumbering = "iso") -> DataFrame:
     """Weekly sales with calendar columns, decoded segments and the average transaction.
 
     ``weeks`` chooses between ISO weeks and seven-day blocks from 1 January. Month and year are

@@ -10,6 +10,9 @@ from tillroll.functions.text import is_missing
 from tillroll.operators.relational import computed_once
 
 ALL_TIME = "all"
+# A sketch of frequent items can reach a megabyte, too much for one task to merge for all others.
+# They are first merged in this many groups.
+_MERGERS = 512
 
 
 def approx_monthly_orders(lines: DataFrame, precision: int = 14) -> DataFrame:
@@ -83,10 +86,18 @@ def approx_frequent_customisations(
     # A sketch that tracks n items is off by at most 3.5 / n of the rows: half the tolerance.
     tracked, cut = F.lit(ceil(7 / tolerance)), min_share - tolerance / 2
     most_possible = F.lit(ceil(1 / (min_share - tolerance)))
-    sketch = F.call_function("approx_top_k", F.to_json(F.struct("*")), most_possible, tracked)
+    sketch = F.call_function("approx_top_k_accumulate", F.col("variant"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), most_possible)
     return (
-        variants.agg(sketch.alias("top"), F.count("*").alias("customised"))
-        .select(F.inline("top"), "customised")
+        variants.select(F.to_json(F.struct("*")).alias("variant"))
+        .withColumn("merger", F.spark_partition_id() % _MERGERS)
+        .groupBy("merger")
+        .agg(sketch.alias("sketch"), F.count("*").alias("customised"))
+        # Ungrouped, an empty partition would yield a sketch of nothing, on which Spark fails.
+        .groupBy(F.lit(ALL_TIME))
+        .agg(merged.alias("sketch"), F.sum("customised").alias("customised"))
+        .select(F.inline(top), "customised")
         .where(F.col("count") >= F.col("customised") * cut)
         .select(F.from_json("item", variants.schema).alias("variant"), "count")
         .select("variant.*", F.col("count").alias("approx_lines"))

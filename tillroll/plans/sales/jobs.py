@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import sales
+from tillroll.operators import cleansing, sales
+from tillroll.operators.cleansing import WeekNumbering
 from tillroll.plans.feeds import Feeds
 from tillroll.sources.tables import Table, store_tables
 from tillroll.sources.workspace import new_folder
@@ -15,11 +16,12 @@ def sales_table(spark: SparkSession, output_dir: str) -> Table:
 
 
 def clean_weekly_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, weeks: WeekNumbering = "iso"
 ) -> DataFrame:
     """Store the weekly sales with calendar columns, decoded segments and transaction size."""
     output_dir = output_dir or new_folder(spark, "weekly-sales")
-    return sales_table(spark, output_dir).replace(Feeds(spark, data_dir).sales)
+    cleansed = cleansing.clean_weekly_sales(Feeds(spark, data_dir).weekly_sales, weeks)
+    return sales_table(spark, output_dir).replace(cleansed)
 
 
 def weekly_sales_reports_job(

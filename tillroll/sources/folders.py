@@ -15,14 +15,15 @@ class Folder:
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def names(self, subfolder: str = ".") -> list[str]:
-        """What lies in the folder, or in one below it; nothing if it does not exist."""
+        """What lies in the folder or a subfolder, hidden files aside; nothing if it is absent."""
         path = self._hadoop_path(self._root, subfolder)
         if not self._files.exists(path):
             return []
         # Joined in the JVM, a long listing takes one call to fetch rather than several per entry.
         entries = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(path))
         listing = self._jvm.scala.Predef.genericWrapArray(entries).mkString("\n")
-        return [entry.rpartition("/")[2] for entry in listing.splitlines()]
+        names = (entry.rpartition("/")[2] for entry in listing.splitlines())
+        return [name for name in names if not name.startswith(".")]
 
     def read_json(self, name: str) -> dict:
         stream = self._files.open(self._hadoop_path(self._root, name))
