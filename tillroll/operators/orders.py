@@ -31,9 +31,12 @@ def order_sizes(lines: DataFrame) -> DataFrame:
 def dispatched_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Every line with a column per delivery rule: how many of its order's dispatch rows meet it.
 
-    The counts are null for an order that was never dispatched.
+    The counts are null for an order that was never dispatched. The flags ``customised`` and
+    ``fully_customised`` spare the reports that need no more from shuffling the lists.
     """
-    return skew_join(lines, _dispatch_counts(deliveries), "order_id", how="left")
+    both = (F.size("exclusions") > 0) & (F.size("extras") > 0)
+    flagged = lines.withColumns({"customised": is_customised(), "fully_customised": both})
+    return skew_join(flagged, _dispatch_counts(deliveries), "order_id", how="left")
 
 
 def items_ordered(lines: DataFrame) -> DataFrame:
@@ -81,7 +84,7 @@ def customer_product_mix(lines: DataFrame, names: DataFrame) -> DataFrame:
 
 def customisation_counts(dispatched: DataFrame, rule: DeliveryRule = "ok_strict") -> DataFrame:
     """Each customer's delivered pizzas with any exclusion or extra, and with none."""
-    changed = total_where(is_customised(), rule)
+    changed = total_where(F.col("customised"), rule)
     return (
         dispatched.where(F.col(rule) > 0)
         .groupBy("customer_id")
@@ -94,7 +97,7 @@ def customisation_counts(dispatched: DataFrame, rule: DeliveryRule = "ok_strict"
 
 def fully_customised_count(dispatched: DataFrame, rule: DeliveryRule = "ok_strict") -> DataFrame:
     """The number of delivered pizzas with both an exclusion and an extra."""
-    customised = dispatched.where((F.size("exclusions") > 0) & (F.size("extras") > 0))
+    customised = dispatched.where("fully_customised")
     return customised.agg(F.zeroifnull(F.sum(rule)).alias("pizzas_with_both_changes"))
 
 
