@@ -100,6 +100,16 @@ def test_partitioned_tables_keep_column_order_types_and_nulls(spark, tmp_path, r
     assert bag(Table(spark, str(tmp_path)).read()) == [("01", 1), (None, 2)]
 
 
+def test_reading_some_partitions_opens_only_their_versions(spark, tmp_path, rows):
+    table = Table(spark, str(tmp_path), partition_by=["amount"]).create(rows().schema)
+    for batch in ([("a", 1), ("b", 2)], [("c", 3)], [("d", -1)]):
+        table.append(rows(*batch))
+    some = table.read_partitions({2, -1})
+    assert bag(some) == [("b", 2), ("d", -1)]
+    assert not any("version=2" in path for path in some.inputFiles())
+    assert bag(table.read_partitions(set())) == []
+
+
 def test_obsolete_folders_are_listed_but_left_alone(table, rows):
     notes = Path(table.path) / "notes.txt"
     notes.write_text("not ours")

@@ -1,6 +1,6 @@
 """Loyalty, delivery and weekly sales analytics on PySpark.
 
-* ``functions``: column expressions that read messy text and round exactly.
+* ``functions``: column expressions for messy text, wall-clock times and exact ratios.
 * ``sources``: declared schemas, checked readers and stored tables.
 * ``operators``: the analyses, from DataFrames to a DataFrame.
 * ``models``: analyses that are fitted to the data.

@@ -12,9 +12,11 @@ _CENT = Decimal("0.01")
 def rounded_ratio(numerator: Column, denominator: Column, precision: int = 21) -> Column:
     """The exact quotient of integers or decimals, rounded half away from zero to 2 decimals.
 
-    Null if either side is null or the denominator is 0. Doubles would miss exact halves such as
-    201 / 200. A decimal division rounds once by itself, which can lift a quotient from just below
-    a half onto it; multiplying back finds and undoes that.
+    The numerator may have up to 6 decimals, the denominator up to 3. The result is null if either
+    is null or the denominator is 0.
+
+    Doubles would miss exact halves such as 201 / 200. A decimal quotient is itself rounded, which
+    can lift it from just below a half onto it; multiplying back finds and undoes that.
     """
     result = f"decimal({precision},2)"
     dividend, divisor = numerator.cast("decimal(33,6)"), denominator.cast("decimal(26,3)")

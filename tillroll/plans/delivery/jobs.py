@@ -74,7 +74,7 @@ def latest_ratings_upsert(
 
 
 def delivery_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the table ``ratings``, then ``delivery_report``: picked-up orders with any rating."""
+    """Store the table ``ratings``, then ``delivery_report``: picked-up orders, rated or not."""
     output_dir = output_dir or new_folder(spark, "delivery-report")
     feeds = Feeds(spark, data_dir)
     lines, deliveries = feeds.lines, feeds.deliveries

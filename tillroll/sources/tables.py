@@ -13,8 +13,9 @@ A table is its last ``replace`` and all that follows. Nothing is overwritten or
 stopped job leaves the earlier table readable. A table has one writer at a time.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping, Sequence, Set
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import NamedTuple, Self
 from urllib.parse import quote, unquote
 
@@ -67,6 +68,7 @@ class Table:
         self.path = path
         self.partition_by = list(partition_by)
         self._folder = Folder(spark, path)
+        self._partitions = cache(lambda folder: set(self._folder.names(folder)))
 
     def create(self, schema: StructType) -> Self:
         """Make the table, empty, unless it exists."""
@@ -128,6 +130,17 @@ class Table:
         first = live.index(upserts[0])
         return _overlay(self._scan(live[:first]).drop(_VERSION), self._scan(live[first:]), key)
 
+    def read_partitions(self, numbers: Set[int]) -> DataFrame:
+        """The rows of a table without upserts whose first partition column is in ``numbers``.
+
+        Unlike a filter on :meth:`read`, this lists no files of versions that hold none of them.
+        """
+        column = self.partition_by[0]
+        wanted = {f"{column}={number}" for number in numbers}
+        base, *appends = self._live()
+        holding = [commit for commit in appends if wanted & self._partitions(commit.folder)]
+        return self._scan([base, *holding]).drop(_VERSION).where(F.col(column).isin(*numbers))
+
     def obsolete_folders(self) -> list[str]:
         """Folders that were replaced or never finished, for housekeeping to clear away."""
         live = {commit.version for commit in self._live()}

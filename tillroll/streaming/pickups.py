@@ -40,7 +40,7 @@ def stream_order_pickup_match(
     lines = stream_input(spark, data_dir, "customer_orders", files_per_batch)
     pickups = clean_deliveries(stream_input(spark, data_dir, "runner_orders", files_per_batch))
     arrivals = _as_one_feed(lines, pickups)
-    history = Table(spark, f"{output_dir}/pickup_arrivals", partition_by=["feed", "period"])
+    history = Table(spark, f"{output_dir}/pickup_arrivals", partition_by=["period", "feed"])
     history.create(arrivals.withColumn("batch", F.lit(0)).schema)
     matches = Table(spark, f"{output_dir}/pickup_matches")
     matches.create(match_pickups(lines, pickups).schema)
@@ -49,7 +49,7 @@ def stream_order_pickup_match(
         new = history.append(batch.withColumn("batch", F.lit(number)), batch_label(number))
         found = _matches(new, new)
         if number > 0:
-            old = _within_reach(history.read().where(F.col("batch") < number), new)
+            old = _within_reach(history, new).where(F.col("batch") < number)
             found = found.unionByName(_matches(new, old)).unionByName(_matches(old, new))
         matches.append(found, batch_label(number))
 
@@ -101,7 +101,7 @@ def _matches(lines_from: DataFrame, pickups_from: DataFrame) -> DataFrame:
     return match_pickups(lines_from.where(feed == "lines"), pickups_from.where(feed == "pickups"))
 
 
-def _within_reach(history: DataFrame, new: DataFrame) -> DataFrame:
+def _within_reach(history: Table, new: DataFrame) -> DataFrame:
     """The ``history`` of the days on which a partner of a ``new`` row could lie.
 
     The days, which the calendar bounds, become constants so that they reach the Parquet scan.
@@ -110,4 +110,4 @@ def _within_reach(history: DataFrame, new: DataFrame) -> DataFrame:
     reach = math.ceil(LONGEST_WAIT_MINUTES / (24 * 60))
     days = {day + step for day in touched for step in range(-reach, reach + 1)}
     periods = {day // _PERIOD_DAYS for day in days}
-    return history.where(F.col("period").isin(periods) & F.col("day").isin(days))
+    return history.read_partitions(periods).where(F.col("day").isin(days))
