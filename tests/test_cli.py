@@ -7,10 +7,17 @@ import pytest
 
 from tests.support import assert_matches_sql
 from tillroll.catalog import PLANS
-from tillroll.cli import build_parser, main
+from tillroll.cli import SESSION_DEFAULTS, build_parser, main
 from tillroll.sources.tables import Table
 
 
+@pytest.fixture(autouse=True)
+def restored_session(spark):
+    yield
+    for key in SESSION_DEFAULTS:
+        spark.conf.unset(key)
+
+
 def test_the_help_lists_every_query_and_job():
     assert set(PLANS) <= set(build_parser().format_help().split())
 
@@ -41,6 +48,13 @@ def test_printed_rows_can_be_sorted(spark, odd_dir, capsys):
     assert runners == ["runner_id", "1", "2", "3", "4", "5", "99", "NULL"]
 
 
+def test_session_defaults_yield_to_the_users_settings(spark, odd_dir):
+    chosen, other = SESSION_DEFAULTS
+    spark.conf.set(chosen, "1g")
+    main(["items_ordered", odd_dir])
+    assert (spark.conf.get(chosen), spark.conf.get(other)) == ("1g", SESSION_DEFAULTS[other])
+
+
 def test_a_job_stores_its_tables(spark, odd_dir, tmp_path):
     main(["clean_deliveries", odd_dir, "--output-dir", str(tmp_path), "--show", "0"])
     stored = Table(spark, str(tmp_path / "deliveries")).read()

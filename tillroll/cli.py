@@ -15,6 +15,13 @@ from pyspark.sql import functions as F
 from tillroll.catalog import PLANS, QUERIES
 from tillroll.sources.tables import Table
 
+# Spark looks for hot keys by compressed size, and equal rows compress so well that its default of
+# 256 MB can leave tens of millions of them in one task. These apply unless they are set otherwise.
+SESSION_DEFAULTS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
 _READERS = {int: int, float: float, date: date.fromisoformat}
 
 
@@ -45,6 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name, rows_shown, order = (options.pop(option) for option in ("name", "show", "order_by"))
     spark = SparkSession.builder.appName(f"tillroll {name}").getOrCreate()
+    for key, value in SESSION_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, None) or value)
     # Jobs store their own tables; a plain query's result is stored here if that was asked for.
     result_dir = options.pop("output_dir") if name in QUERIES else None
     result = PLANS[name](spark, **options)

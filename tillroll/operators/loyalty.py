@@ -16,6 +16,9 @@ from tillroll.functions.dates import month_start
 from tillroll.functions.numbers import percentage, total_where, value_for
 from tillroll.operators.relational import repeat_rows, top_names
 
+# The length of the welcome period, which starts on a member's join date.
+WELCOME_DAYS = 7
+
 _MEASURES = ("items", "priced_items", "spend", "points", "welcome_stacked", "welcome_unstacked")
 
 
@@ -24,23 +27,13 @@ class PointsScheme:
     """How purchases earn points.
 
     A unit of price earns ``rate`` points, times the product's factor in ``bonus``, times
-    ``welcome_factor`` during the ``welcome_days`` that start on a member's join date.
+    ``welcome_factor`` during a member's welcome period.
     """
 
     rate: int = 10
     bonus: Mapping[str, int] = field(default_factory=lambda: {"sushi": 2})
-    welcome_days: int = 7
     welcome_factor: int = 2
 
-    def earned(self, stacked: bool = True) -> Column:
-        """The points of a priced purchase or visit that carries its customer's ``join_date``.
-
-        Unless ``stacked``, only the larger of the product's and the welcome factor applies.
-        """
-        welcome = _days_since_joining().between(0, self.welcome_days - 1)
-        raised = "welcome_stacked" if stacked else "welcome_unstacked"
-        return F.when(welcome, F.col(raised)).otherwise(F.col("points"))
-
 
 STANDARD_SCHEME = PointsScheme()
 
@@ -77,10 +70,14 @@ def daily_visits(priced: DataFrame) -> DataFrame:
     )
 
 
-def purchase_units(purchases: DataFrame) -> DataFrame:
-    """The distinct purchases, each with its number of ``units``."""
-    equal = purchases.groupBy("customer_id", "order_date", "product_id")
-    return equal.agg(F.count("*").alias("units"))
+def purchase_units(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """The ``units`` bought per customer, day and product; all products off the menu are null."""
+    known = menu.select("product_id", F.col("product_id").alias("known_id"))
+    return (
+        purchases.join(known, "product_id", "left")
+        .groupBy("customer_id", "order_date", F.col("known_id").alias("product_id"))
+        .agg(F.count("*").alias("units"))
+    )
 
 
 def customer_spend(priced: DataFrame) -> DataFrame:
@@ -152,7 +149,7 @@ def promo_points(
     members: DataFrame,
     until: date,
     customers: Collection[str] | None = None,
-    scheme: PointsScheme = STANDARD_SCHEME,
+    welcome_days: int = WELCOME_DAYS,
 ) -> DataFrame:
     """Members' points through ``until``, with the welcome factor stacked on the bonus and not.
 
@@ -165,21 +162,21 @@ def promo_points(
         .join(members, "customer_id")
         .groupBy("customer_id")
         .agg(
-            F.sum(scheme.earned()).alias("total_points"),
-            F.sum(scheme.earned(stacked=False)).alias("total_points_unstacked"),
+            F.sum(_earned(welcome_days)).alias("total_points"),
+            F.sum(_earned(welcome_days, stacked=False)).alias("total_points_unstacked"),
         )
     )
 
 
 def points_ledger(
-    visits: DataFrame, members: DataFrame, scheme: PointsScheme = STANDARD_SCHEME
+    visits: DataFrame, members: DataFrame, welcome_days: int = WELCOME_DAYS
 ) -> DataFrame:
     """Every customer's points per day, welcome offer included, with the running balance."""
     so_far = Window.partitionBy("customer_id").orderBy("order_date")
     return (
         visits.dropna(subset=["customer_id", "order_date", "points"])
         .join(members, "customer_id", "left")
-        .select("customer_id", "order_date", scheme.earned().alias("points_earned"))
+        .select("customer_id", "order_date", _earned(welcome_days).alias("points_earned"))
         .withColumn("balance", F.sum("points_earned").over(so_far))
     )
 
@@ -188,7 +185,7 @@ def points_balances(
     visits: DataFrame,
     members: DataFrame,
     earlier: DataFrame | None = None,
-    scheme: PointsScheme = STANDARD_SCHEME,
+    welcome_days: int = WELCOME_DAYS,
 ) -> DataFrame:
     """Each customer's priced items, points and latest day, added to any ``earlier`` balances."""
     parts = (
@@ -197,7 +194,7 @@ def points_balances(
         .select(
             "customer_id",
             F.col("priced_items").alias("total_items"),
-            scheme.earned().alias("total_points"),
+            _earned(welcome_days).alias("total_points"),
             F.col("order_date").alias("last_order_date"),
         )
     )
@@ -272,6 +269,16 @@ def _days_since_joining() -> Column:
     return F.datediff("order_date", "join_date")
 
 
+def _earned(welcome_days: int, stacked: bool = True) -> Column:
+    """The points of a visit that carries its customer's ``join_date``.
+
+    Unless ``stacked``, only the larger of the product's and the welcome factor applies.
+    """
+    welcome = _days_since_joining().between(0, welcome_days - 1)
+    raised = "welcome_stacked" if stacked else "welcome_unstacked"
+    return F.when(welcome, F.col(raised)).otherwise(F.col("points"))
+
+
 def _bought_first(units: DataFrame, day_order: Column, menu: DataFrame) -> DataFrame:
     """One row per unit of a menu product bought on a customer's first day in ``day_order``.
 

@@ -42,7 +42,7 @@ class Feeds:
 
     @cached_property
     def units(self) -> DataFrame:
-        return loyalty.purchase_units(self.purchases)
+        return loyalty.purchase_units(self.purchases, self.menu)
 
     @cached_property
     def lines(self) -> DataFrame:
