@@ -20,16 +20,34 @@ def trip(order_id: int, runner_id: int | None, picked_up: object, km: object, mi
     return (order_id, runner_id, str(picked_up), f"{km}km", f"{minutes} mins", None)
 
 
-def test_prep_time_lies_on_a_line(spark, tmp_path):
+@pytest.mark.parametrize("base", [5.0, 3_000_000.1])
+def test_prep_time_lies_on_a_line(spark, tmp_path, base):
     sizes = range(1, 5)
     lines = [line(size, SUMMER) for size in sizes for _ in range(size)]
-    trips = [trip(size, 1, SUMMER + timedelta(minutes=5 + 3 * size), 1, 1) for size in sizes]
+    trips = [trip(size, 1, SUMMER + timedelta(minutes=base + 3 * size), 1, 1) for size in sizes]
     tables = {
         "customer_orders": [*lines, line(9, None)],
         "runner_orders": [*trips, trips[0], trip(9, 1, SUMMER, 1, 1), trip(1, 1, "soon", 1, 1)],
     }
     fitted = delivery.prep_time_regression(spark, add_files(tmp_path, tables))
-    assert_same_rows(fitted, [(5, 3.0, 5.0, 1.0)])
+    assert_same_rows(fitted, [(5, 3.0, base, 1.0)])
+
+
+@pytest.mark.parametrize(
+    ("sizes", "waits", "expected"),
+    [
+        ((3, 3, 3), (1, 2, 7), (None, None, None)),
+        ((1, 2, 3), (0.1, 0.1, 0.1), (0.0, 0.1, None)),
+    ],
+)
+def test_no_line_or_correlation_without_variation(spark, tmp_path, sizes, waits, expected):
+    trips = [trip(n, 1, SUMMER + timedelta(minutes=wait), 1, 1) for n, wait in enumerate(waits)]
+    tables = {
+        "customer_orders": [line(n, SUMMER) for n, size in enumerate(sizes) for _ in range(size)],
+        "runner_orders": trips + [trips[0]] * 4,
+    }
+    fitted = delivery.prep_time_regression(spark, add_files(tmp_path, tables))
+    assert_same_rows(fitted, [(7, *expected)])
 
 
 def test_durations_follow_distance_rush_hour_and_runner(spark, tmp_path):

@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterator
 from contextlib import redirect_stdout
 from io import StringIO
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, sample_dir
 from tillroll.catalog import PLANS, QUERIES
 from tillroll.crosscheck import sql_files
-from tillroll.operators import lookups, sequences
+from tillroll.operators import lookups, relational, sequences
 from tillroll.sources.inputs import read_input
 from tillroll.sources.schemas import SCHEMAS
 
@@ -50,23 +51,10 @@ def lopsided_shuffles(result: DataFrame) -> list[list[int]]:
     return [tasks for tasks in shuffles if max(tasks) > max(sum(tasks) / 4, 1000)]
 
 
-@pytest.fixture(scope="module")
-def hot_dir(spark, tmp_path_factory) -> str:
-    """The sample tables in many files, with a third of each feed's rows given to one key."""
-    data_dir, source = tmp_path_factory.mktemp("hot"), sample_dir("sf0.01")
-    trip = "pickup_time LIKE '2021-06%' AND cancellation IS NULL AND distance LIKE '_._km'"
-    trip = read_input(spark, source, "runner_orders").where(trip).first()
-    visit = read_input(spark, source, "purchases").dropna().first()
-    row_id = F.monotonically_increasing_id()
-    hot_values = {
-        "purchases": {"customer_id": visit.customer_id, "order_date": visit.order_date},
-        "customer_orders": {"order_id": trip.order_id},
-        "runner_orders": {"runner_id": trip.runner_id},
-        "rating_feed": {"order_id": trip.order_id},
-        "seq_values": {"seq_id": -1, "pos": row_id, "value": F.shiftright(F.xxhash64(row_id), 20)},
-    }
+def heated(spark, data_dir: Path, hot_values: dict[str, dict]) -> str:
+    """The sample tables in many files, a third of some tables' rows set to the given values."""
     for name in SCHEMAS:
-        rows = read_input(spark, source, name)
+        rows = read_input(spark, sample_dir("sf0.01"), name)
         if name in hot_values:
             hot, others = rows.randomSplit([1.0, 2.0], seed=1)
             values = {column: F.lit(value) for column, value in hot_values[name].items()}
@@ -75,10 +63,47 @@ def hot_dir(spark, tmp_path_factory) -> str:
     return str(data_dir)
 
 
+def sample_row(spark, name: str, condition: str = "true") -> dict:
+    return read_input(spark, sample_dir("sf0.01"), name).where(condition).dropna().first().asDict()
+
+
+@pytest.fixture(scope="module")
+def trip(spark) -> dict:
+    delivered = "pickup_time LIKE '2021-06%' AND cancellation = '' AND distance LIKE '_._km'"
+    return sample_row(spark, "runner_orders", delivered)
+
+
+@pytest.fixture(scope="module")
+def hot_dir(spark, trip, tmp_path_factory) -> str:
+    """One visit, order, runner and sequence are hot; the other columns still vary."""
+    visit, row_id = sample_row(spark, "purchases"), F.monotonically_increasing_id()
+    hot_values = {
+        "purchases": {"customer_id": visit["customer_id"], "order_date": visit["order_date"]},
+        "customer_orders": {"order_id": trip["order_id"]},
+        "runner_orders": {"runner_id": trip["runner_id"]},
+        "rating_feed": {"order_id": trip["order_id"]},
+        "seq_values": {"seq_id": -1, "pos": row_id, "value": F.shiftright(F.xxhash64(row_id), 20)},
+    }
+    return heated(spark, tmp_path_factory.mktemp("hot"), hot_values)
+
+
+@pytest.fixture(scope="module")
+def copies_dir(spark, trip, tmp_path_factory) -> str:
+    """One purchase, dispatch, sales row and element are repeated over and over."""
+    hot_values = {
+        "purchases": sample_row(spark, "purchases"),
+        "runner_orders": trip,
+        "weekly_sales": sample_row(spark, "weekly_sales"),
+        "seq_values": {"seq_id": -1, "pos": F.monotonically_increasing_id(), "value": 5},
+    }
+    return heated(spark, tmp_path_factory.mktemp("copies"), hot_values)
+
+
 @pytest.fixture
 def as_if_huge(set_conf, monkeypatch) -> None:
-    """Every size limit, Spark's and the sort's, shrunk so that the sample tables exceed it."""
+    """Every size limit, Spark's and the library's, shrunk so that the sample tables exceed it."""
     monkeypatch.setattr(sequences, "BLOCK_BITS", 8)
+    monkeypatch.setattr(relational, "PIECE_ROWS", 100)
     set_conf("spark.sql.autoBroadcastJoinThreshold", "2k")
     set_conf("spark.sql.files.minPartitionNum", 8)
     set_conf("spark.sql.shuffle.partitions", 16)
@@ -106,6 +131,13 @@ def test_no_task_gets_all_of_a_hot_key(spark, hot_dir, as_if_huge, name):
     assert lopsided_shuffles(result) == []
 
 
+@pytest.mark.parametrize("name", EXACT_QUERIES)
+def test_no_task_gets_all_copies_of_a_row(spark, copies_dir, as_if_huge, name):
+    result = QUERIES[name](spark, copies_dir)
+    assert_matches_sql(result, name, copies_dir)
+    assert lopsided_shuffles(result) == []
+
+
 def test_a_plain_join_to_an_aggregate_would_leave_the_hot_key_whole(spark, hot_dir, as_if_huge):
     lines = read_input(spark, hot_dir, "customer_orders")
     plain = lines.join(lines.groupBy("order_id").count(), "order_id")

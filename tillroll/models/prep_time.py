@@ -1,31 +1,75 @@
 """How preparation time depends on the size of an order."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import minutes_between
+from tillroll.functions.dates import clock_seconds
 from tillroll.operators.orders import order_sizes
-from tillroll.operators.relational import skew_join
 
 
 def prep_time_regression(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The least-squares line of minutes from first order to pickup, on the order's pizzas.
 
     Every timed pickup is one observation. The line is null unless the sizes vary, and the
-    correlation unless the minutes do too.
+    correlation unless the minutes do too. Spark's numerically careful moments take no weights, so
+    they are taken over orders with equally many pickups, and those few groups are then pooled.
     """
-    x, y = F.col("pizzas"), F.col("minutes")
-    observations = skew_join(deliveries, order_sizes(lines), "order_id").select(
-        x, minutes_between(F.col("order_time"), F.col("pickup_time")).alias("minutes")
+    by_weight = _order_waits(lines, deliveries).groupBy("pickups")
+    groups = by_weight.agg(
+        F.sum("pickups").alias("n"),
+        F.avg("pizzas").alias("x"),
+        F.avg("mean_minutes").alias("y"),
+        F.var_pop("pizzas").alias("xx"),
+        F.covar_pop("pizzas", "mean_minutes").alias("xy"),
+        (F.var_pop("mean_minutes") + F.avg("variance")).alias("yy"),
+        F.min("shortest").alias("shortest"),
+        F.max("longest").alias("longest"),
     )
+    n, x, y, dx, dy = map(F.col, ("n", "x", "y", "dx", "dy"))
 
-    def varies(column: Column) -> Column:
-        return F.min(column) < F.max(column)
+    def mean(value: Column) -> Column:
+        return F.sum(n * value) / F.sum(n)
 
-    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return observations.dropna().agg(
-        F.count("*").alias("observations"),
-        F.when(varies(x), F.regr_slope(y, x)).alias("minutes_per_pizza"),
-        F.when(varies(x), F.regr_intercept(y, x)).alias("base_minutes"),
-        F.when(varies(x) & varies(y), correlation).alias("correlation"),
+    def centred(value: Column) -> Column:
+        all_groups = Window.partitionBy()
+        return value - F.sum(n * value).over(all_groups) / F.sum(n).over(all_groups)
+
+    x_variance, y_variance = mean(F.col("xx") + dx * dx), mean(F.col("yy") + dy * dy)
+    y_varies = F.min("shortest") < F.max("longest")
+    covariance = F.when(y_varies, mean(F.col("xy") + dx * dy))
+    slope = F.try_divide(F.zeroifnull(covariance), x_variance)
+    return groups.withColumns({"dx": centred(x), "dy": centred(y)}).agg(
+        F.zeroifnull(F.sum(n)).alias("observations"),
+        slope.alias("minutes_per_pizza"),
+        (mean(y) - slope * mean(x)).alias("base_minutes"),
+        F.try_divide(covariance, F.sqrt(x_variance * y_variance)).alias("correlation"),
+    )
+
+
+def _order_waits(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """One row per timed order with timed pickups, however many, that sums up their waits."""
+    picked_up, ordered = F.col("pickup_time"), F.col("order_time")
+    pickups = (
+        deliveries.withColumn("seconds", clock_seconds(picked_up))
+        .groupBy("order_id")
+        .agg(
+            F.count(picked_up).alias("pickups"),
+            F.sum("seconds").alias("seconds"),
+            (F.var_pop("seconds") / 60**2).alias("variance"),
+            F.min(picked_up).alias("first"),
+            F.max(picked_up).alias("last"),
+        )
+    )
+    waited = F.col("seconds") - clock_seconds(ordered) * F.col("pickups")
+    return (
+        pickups.join(order_sizes(lines), "order_id")
+        .where((F.col("pickups") > 0) & ordered.isNotNull())
+        .select(
+            "pizzas",
+            "pickups",
+            (waited.cast("double") / (60 * F.col("pickups"))).alias("mean_minutes"),
+            "variance",
+            (F.col("first") - ordered).alias("shortest"),
+            (F.col("last") - ordered).alias("longest"),
+        )
     )

@@ -5,6 +5,7 @@ row that qualifies. Those pairs are never built: :func:`dispatched_lines` counts
 per order, and the reports that take its result, ``dispatched``, use the counts as weights.
 """
 
+from collections.abc import Sequence
 from typing import get_args
 
 from pyspark.sql import Column, DataFrame
@@ -28,15 +29,24 @@ def order_sizes(lines: DataFrame) -> DataFrame:
     )
 
 
-def dispatched_lines(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+def dispatched_lines(lines: DataFrame, deliveries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every line with a column per delivery rule: how many of its order's dispatch rows meet it.
 
     The counts are null for an order that was never dispatched. The flags ``customised`` and
-    ``fully_customised`` spare the reports that need no more from shuffling the lists.
+    ``fully_customised`` tell whether the line has either kind of change, or both.
+
+    A report that needs only a few columns names them in ``by``. The lines of an order that agree
+    in those are then added up before the join, which leaves little of even the largest order.
     """
     both = (F.size("exclusions") > 0) & (F.size("extras") > 0)
-    flagged = lines.withColumns({"customised": is_customised(), "fully_customised": both})
-    return skew_join(flagged, _dispatch_counts(deliveries), "order_id", how="left")
+    lines = lines.withColumns({"customised": is_customised(), "fully_customised": both})
+    if by:
+        lines = lines.groupBy("order_id", *by).agg(F.count("*").alias("lines"))
+    else:
+        lines = lines.withColumn("lines", F.lit(1))
+    dispatched = skew_join(lines, _dispatch_counts(deliveries), "order_id", how="left")
+    pizzas = {rule: F.col(rule) * F.col("lines") for rule in get_args(DeliveryRule)}
+    return dispatched.withColumns(pizzas).drop("lines")
 
 
 def items_ordered(lines: DataFrame) -> DataFrame:

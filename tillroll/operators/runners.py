@@ -44,8 +44,8 @@ def pickup_latency(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each runner's mean minutes from order to pickup, per pizza and per trip.
 
     Per trip, a pickup counts once for each distinct time at which its order was added to. The
-    waits of a pickup add up to its time times their number, less the sum of the order times, so
-    one summary row per order is all that it has to meet.
+    total wait follows from the counts and sums of the times on either side, so no line ever has
+    to meet a pickup.
     """
     ordered = clock_seconds(F.col("order_time"))
     orders = (
@@ -59,13 +59,18 @@ def pickup_latency(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
             F.sum(ordered).alias("time_seconds"),
         )
     )
-    pickups = deliveries.where("picked_up").select(
-        "order_id", "runner_id", clock_seconds(F.col("pickup_time")).alias("pickup_seconds")
+    pickups = (
+        deliveries.where("picked_up")
+        .groupBy("order_id", "runner_id")
+        .agg(
+            F.count("pickup_time").alias("pickups"),
+            F.sum(clock_seconds(F.col("pickup_time"))).alias("pickup_seconds"),
+        )
     )
 
     def mean_wait(number: str, seconds: str) -> Column:
-        waited = F.col("pickup_seconds") * F.col(number) - F.col(seconds)
-        waits = F.when(F.col("pickup_seconds").isNotNull(), F.col(number))
+        waited = F.col("pickup_seconds") * F.col(number) - F.col(seconds) * F.col("pickups")
+        waits = F.col(number) * F.col("pickups")
         return F.try_divide(F.sum(waited).cast("double"), 60 * F.sum(waits))
 
     return (

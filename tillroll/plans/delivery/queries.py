@@ -52,7 +52,8 @@ def delivered_by_product(
 ) -> DataFrame:
     """How many of each pizza were delivered."""
     feeds = Feeds(spark, data_dir)
-    return orders.delivered_by_product(feeds.dispatched, feeds.names, rule)
+    dispatched = orders.dispatched_lines(feeds.lines, feeds.deliveries, by=["pizza_id"])
+    return orders.delivered_by_product(dispatched, feeds.names, rule)
 
 
 def customer_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,14 +66,20 @@ def customisation_counts(
     spark: SparkSession, data_dir: str, rule: DeliveryRule = "ok_strict"
 ) -> DataFrame:
     """Each customer's delivered pizzas with and without changes."""
-    return orders.customisation_counts(Feeds(spark, data_dir).dispatched, rule)
+    feeds = Feeds(spark, data_dir)
+    dispatched = orders.dispatched_lines(
+        feeds.lines, feeds.deliveries, by=["customer_id", "customised"]
+    )
+    return orders.customisation_counts(dispatched, rule)
 
 
 def fully_customised_count(
     spark: SparkSession, data_dir: str, rule: DeliveryRule = "ok_strict"
 ) -> DataFrame:
     """The number of delivered pizzas with both exclusions and extras."""
-    return orders.fully_customised_count(Feeds(spark, data_dir).dispatched, rule)
+    feeds = Feeds(spark, data_dir)
+    dispatched = orders.dispatched_lines(feeds.lines, feeds.deliveries, by=["fully_customised"])
+    return orders.fully_customised_count(dispatched, rule)
 
 
 def volume_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
