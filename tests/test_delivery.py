@@ -61,7 +61,7 @@ def test_order_counts(shop):
     assert bag(orders.distinct_orders(shop.lines)) == [(4,)]
     assert bag(orders.largest_order(shop.lines)) == [(3,)]
     assert bag(orders.largest_delivered_order(shop.lines, shop.deliveries)) == [(2,)]
-    assert bag(orders.fully_customised_count(shop.dispatched)) == [(1,)]
+    assert bag(orders.fully_customised_count(shop.lines, shop.deliveries)) == [(1,)]
 
 
 @pytest.mark.parametrize(
@@ -69,9 +69,9 @@ def test_order_counts(shop):
     [("ok_strict", 1, [(11, 2, 1)]), ("ok_lenient", 2, [(11, 2, 1), (12, 1, 0)])],
 )
 def test_the_delivery_rule_can_be_chosen(shop, rule, vegetarian, customers):
-    delivered = orders.delivered_by_product(shop.dispatched, shop.names, rule)
+    delivered = orders.delivered_by_product(shop.lines, shop.deliveries, shop.names, rule)
     assert bag(delivered) == [(1, "Meatlovers", 2), (2, "Vegetarian", vegetarian)]
-    assert bag(orders.customisation_counts(shop.dispatched, rule)) == customers
+    assert bag(orders.customisation_counts(shop.lines, shop.deliveries, rule)) == customers
 
 
 def test_volumes_come_sorted(shop):
@@ -146,7 +146,7 @@ def test_ingredient_lists_per_order_and_per_line(shop):
 
 
 def test_an_exclusion_cancels_another_pizzas_topping_only_overall(shop):
-    tables = shop.dispatched, shop.recipes, shop.toppings
+    tables = shop.lines, shop.deliveries, shop.recipes, shop.toppings
     most_used = [("Anise", 4), ("Curd", 3), ("Dill", 3)]
     overall = ingredients.ingredient_usage(*tables).collect()
     assert overall == [*most_used, ("Egg", 2), ("Bean", 1)]
@@ -163,7 +163,7 @@ def test_overall_usage_is_a_bag_difference(spark, odd_dir):
     )
     used = recipe.union(extras).exceptAll(exclusions)
     counts = used.join(ingredients.topping_entries(odd.toppings), "entry").groupBy("topping_name")
-    usage = ingredients.ingredient_usage(odd.dispatched, odd.recipes, odd.toppings)
+    usage = ingredients.ingredient_usage(odd.lines, odd.deliveries, odd.recipes, odd.toppings)
     assert bag(usage) == bag(counts.count())
 
 

@@ -57,7 +57,10 @@ def heated(spark, data_dir: Path, hot_values: dict[str, dict]) -> str:
         rows = read_input(spark, sample_dir("sf0.01"), name)
         if name in hot_values:
             hot, others = rows.randomSplit([1.0, 2.0], seed=1)
-            values = {column: F.lit(value) for column, value in hot_values[name].items()}
+            values = {
+                column: F.lit(value).cast(rows.schema[column].dataType)
+                for column, value in hot_values[name].items()
+            }
             rows = hot.withColumns(values).unionByName(others).repartition(8)
         rows.write.parquet(f"{data_dir}/{name}.parquet")
     return str(data_dir)
@@ -89,9 +92,10 @@ def hot_dir(spark, trip, tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def copies_dir(spark, trip, tmp_path_factory) -> str:
-    """One purchase, dispatch, sales row and element are repeated over and over."""
+    """One purchase, line, dispatch, sales row and element are repeated over and over."""
     hot_values = {
         "purchases": sample_row(spark, "purchases"),
+        "customer_orders": sample_row(spark, "customer_orders", f"order_id != {trip['order_id']}"),
         "runner_orders": trip,
         "weekly_sales": sample_row(spark, "weekly_sales"),
         "seq_values": {"seq_id": -1, "pos": F.monotonically_increasing_id(), "value": 5},

@@ -2,7 +2,7 @@
 
 List entries match toppings as text, so a malformed entry such as ``'03'`` or ``'2,7'`` matches
 nothing and is ignored. Lines are counted per distinct pizza and changes before any recipe is
-expanded. ``dispatched`` is the result of ``orders.dispatched_lines``.
+expanded.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import week_start
 from tillroll.functions.text import join_list, split_list
+from tillroll.operators.orders import delivered_lines
 from tillroll.operators.relational import top_names
 
 
@@ -52,7 +53,9 @@ def top_exclusions(lines: DataFrame, toppings: DataFrame, k: int = 1) -> DataFra
     return _most_listed(lines, "exclusions", toppings, "exclusion_count", k)
 
 
-def ingredient_usage(dispatched: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
+def ingredient_usage(
+    lines: DataFrame, deliveries: DataFrame, recipes: DataFrame, toppings: DataFrame
+) -> DataFrame:
     """Recipe entries plus extras less exclusions over all picked-up pizzas, most used first.
 
     The subtraction is made on the totals, so an exclusion can cancel another pizza's topping.
@@ -62,7 +65,7 @@ def ingredient_usage(dispatched: DataFrame, recipes: DataFrame, toppings: DataFr
     listed = F.concat("exclusions", "extras", "recipe")
     sign = F.when(F.col("place") < F.size("exclusions"), -1).otherwise(1)
     balances = (
-        _picked_up_variants(dispatched, recipes, F.sum("picked_up"))
+        _picked_up_variants(lines, deliveries, recipes)
         .select("exclusions", "pizzas", F.posexplode(listed).alias("place", "entry"))
         .groupBy("entry")
         .agg(F.sum(sign * F.col("pizzas")).alias("portions"))
@@ -71,27 +74,27 @@ def ingredient_usage(dispatched: DataFrame, recipes: DataFrame, toppings: DataFr
 
 
 def ingredient_usage_by_line(
-    dispatched: DataFrame, recipes: DataFrame, toppings: DataFrame
+    lines: DataFrame, deliveries: DataFrame, recipes: DataFrame, toppings: DataFrame
 ) -> DataFrame:
     """Portions really used on picked-up pizzas: an exclusion acts only on its own recipe."""
-    variants = _picked_up_variants(dispatched, recipes, F.sum("picked_up"))
-    return _most_used_first(_portions(variants), toppings)
+    variants = _picked_up_variants(lines, deliveries, recipes)
+    return _most_used_first(_portions(variants, "pizzas"), toppings)
 
 
 def weekly_ingredient_demand(
-    dispatched: DataFrame, recipes: DataFrame, toppings: DataFrame
+    lines: DataFrame, deliveries: DataFrame, recipes: DataFrame, toppings: DataFrame
 ) -> DataFrame:
     """Portions of each topping per week of ordering, and over the last four calendar weeks.
 
     A picked-up pizza is made once, so here several dispatch rows do not multiply it.
     """
-    dated = dispatched.dropna(subset=["order_time"])
+    dated = lines.dropna(subset=["order_time"])
     dated = dated.withColumn("week_start", week_start(F.col("order_time")))
-    variants = _picked_up_variants(dated, recipes, F.count("*"), "week_start")
+    variants = _picked_up_variants(dated, deliveries, recipes, "week_start")
     by_day = Window.partitionBy("topping_id").orderBy(F.unix_date("week_start"))
     four_weeks = F.sum("portions").over(by_day.rangeBetween(-3 * 7, Window.currentRow))
     return (
-        _portions(variants, "week_start")
+        _portions(variants, "lines", "week_start")
         .join(topping_entries(toppings), "entry")
         .select("week_start", "topping_id", "portions", four_weeks.alias("portions_last_4_weeks"))
     )
@@ -106,21 +109,22 @@ def _most_listed(
 
 
 def _picked_up_variants(
-    dispatched: DataFrame, recipes: DataFrame, pizzas: Column, *by: str
+    lines: DataFrame, deliveries: DataFrame, recipes: DataFrame, *by: str
 ) -> DataFrame:
-    """The number of picked-up ``pizzas`` per pizza and changes, with a recipe that may be empty."""
+    """Picked-up ``lines`` and ``pizzas`` per pizza and changes, with a recipe that may be empty."""
+    variant = (*by, "pizza_id", "exclusions", "extras")
     return (
-        dispatched.where(F.col("picked_up") > 0)
-        .groupBy(*by, "pizza_id", "exclusions", "extras")
-        .agg(pizzas.alias("pizzas"))
+        delivered_lines(lines, deliveries, "picked_up", *variant)
+        .groupBy(*variant)
+        .agg(F.sum("lines").alias("lines"), F.sum("pizzas").alias("pizzas"))
         .join(recipe_lists(recipes), "pizza_id", "left")
         .withColumn("recipe", F.coalesce("recipe", F.array()))
     )
 
 
-def _portions(variants: DataFrame, *by: str) -> DataFrame:
-    entries = variants.select(*by, "pizzas", F.explode(line_portions()).alias("entry"))
-    return entries.groupBy(*by, "entry").agg(F.sum("pizzas").alias("portions"))
+def _portions(variants: DataFrame, count: str, *by: str) -> DataFrame:
+    entries = variants.select(*by, count, F.explode(line_portions()).alias("entry"))
+    return entries.groupBy(*by, "entry").agg(F.sum(count).alias("portions"))
 
 
 def _most_used_first(portions: DataFrame, toppings: DataFrame) -> DataFrame:

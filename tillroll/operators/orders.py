@@ -1,18 +1,14 @@
 """How many pizzas were ordered and delivered, by whom and when.
 
 An order may have many lines and several dispatch rows, and a line counts once for each dispatch
-row that qualifies. Those pairs are never built: :func:`dispatched_lines` counts the dispatch rows
-per order, and the reports that take its result, ``dispatched``, use the counts as weights.
+row that qualifies. Those pairs are never built: both feeds are counted per order, and the counts
+are multiplied.
 """
 
-from collections.abc import Sequence
-from typing import get_args
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import weekday_name
-from tillroll.functions.numbers import total_where
 from tillroll.operators.cleansing import DeliveryRule
 from tillroll.operators.relational import skew_join
 
@@ -29,24 +25,16 @@ def order_sizes(lines: DataFrame) -> DataFrame:
     )
 
 
-def dispatched_lines(lines: DataFrame, deliveries: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Every line with a column per delivery rule: how many of its order's dispatch rows meet it.
-
-    The counts are null for an order that was never dispatched. The flags ``customised`` and
-    ``fully_customised`` tell whether the line has either kind of change, or both.
+def delivered_lines(
+    lines: DataFrame, deliveries: DataFrame, rule: DeliveryRule, *by: str | Column
+) -> DataFrame:
+    """The lines of delivered orders, counted per order and ``by``.
 
-    A report that needs only a few columns names them in ``by``. The lines of an order that agree
-    in those are then added up before the join, which leaves little of even the largest order.
+    ``lines`` counts each line once, ``pizzas`` once per dispatch row that meets ``rule``.
     """
-    both = (F.size("exclusions") > 0) & (F.size("extras") > 0)
-    lines = lines.withColumns({"customised": is_customised(), "fully_customised": both})
-    if by:
-        lines = lines.groupBy("order_id", *by).agg(F.count("*").alias("lines"))
-    else:
-        lines = lines.withColumn("lines", F.lit(1))
-    dispatched = skew_join(lines, _dispatch_counts(deliveries), "order_id", how="left")
-    pizzas = {rule: F.col(rule) * F.col("lines") for rule in get_args(DeliveryRule)}
-    return dispatched.withColumns(pizzas).drop("lines")
+    counted = lines.groupBy("order_id", *by).agg(F.count("*").alias("lines"))
+    delivered = skew_join(counted, _dispatches(deliveries, rule), "order_id")
+    return delivered.withColumn("pizzas", F.col("lines") * F.col("dispatches")).drop("dispatches")
 
 
 def items_ordered(lines: DataFrame) -> DataFrame:
@@ -68,19 +56,18 @@ def largest_delivered_order(
     lines: DataFrame, deliveries: DataFrame, rule: DeliveryRule = "picked_up"
 ) -> DataFrame:
     """The most pizzas in one delivered order, however often it was dispatched."""
-    delivered = _dispatch_counts(deliveries).where(F.col(rule) > 0)
-    sizes = order_sizes(lines).join(delivered, "order_id")
-    return sizes.agg(F.max("pizzas").alias("max_pizzas_in_order"))
+    delivered = order_sizes(lines).join(_dispatches(deliveries, rule), "order_id")
+    return delivered.agg(F.max("pizzas").alias("max_pizzas_in_order"))
 
 
 def delivered_by_product(
-    dispatched: DataFrame, names: DataFrame, rule: DeliveryRule = "ok_strict"
+    lines: DataFrame, deliveries: DataFrame, names: DataFrame, rule: DeliveryRule = "ok_strict"
 ) -> DataFrame:
     """How many of each known pizza were delivered."""
     return (
-        dispatched.where(F.col(rule) > 0)
+        delivered_lines(lines, deliveries, rule, "pizza_id")
         .groupBy("pizza_id")
-        .agg(F.sum(rule).alias("pizzas_delivered"))
+        .agg(F.sum("pizzas").alias("pizzas_delivered"))
         .join(names, "pizza_id")
         .select("pizza_id", "pizza_name", "pizzas_delivered")
     )
@@ -92,23 +79,32 @@ def customer_product_mix(lines: DataFrame, names: DataFrame) -> DataFrame:
     return named.groupBy("customer_id", "pizza_name").agg(F.count("*").alias("pizzas_ordered"))
 
 
-def customisation_counts(dispatched: DataFrame, rule: DeliveryRule = "ok_strict") -> DataFrame:
+def customisation_counts(
+    lines: DataFrame, deliveries: DataFrame, rule: DeliveryRule = "ok_strict"
+) -> DataFrame:
     """Each customer's delivered pizzas with any exclusion or extra, and with none."""
-    changed = total_where(F.col("customised"), rule)
+    changed, dispatches = F.col("changed"), F.col("dispatches")
+    counted = lines.groupBy("order_id", "customer_id").agg(
+        F.count("*").alias("lines"), F.count_if(is_customised()).alias("changed")
+    )
     return (
-        dispatched.where(F.col(rule) > 0)
+        skew_join(counted, _dispatches(deliveries, rule), "order_id")
         .groupBy("customer_id")
         .agg(
-            changed.alias("pizzas_with_changes"),
-            (F.sum(rule) - changed).alias("pizzas_without_changes"),
+            F.sum(changed * dispatches).alias("pizzas_with_changes"),
+            F.sum((F.col("lines") - changed) * dispatches).alias("pizzas_without_changes"),
         )
     )
 
 
-def fully_customised_count(dispatched: DataFrame, rule: DeliveryRule = "ok_strict") -> DataFrame:
+def fully_customised_count(
+    lines: DataFrame, deliveries: DataFrame, rule: DeliveryRule = "ok_strict"
+) -> DataFrame:
     """The number of delivered pizzas with both an exclusion and an extra."""
-    customised = dispatched.where("fully_customised")
-    return customised.agg(F.zeroifnull(F.sum(rule)).alias("pizzas_with_both_changes"))
+    customised = lines.where((F.size("exclusions") > 0) & (F.size("extras") > 0))
+    delivered = order_sizes(customised).join(_dispatches(deliveries, rule), "order_id")
+    pizzas = F.zeroifnull(F.sum(F.col("pizzas") * F.col("dispatches")))
+    return delivered.agg(pizzas.alias("pizzas_with_both_changes"))
 
 
 def volume_by_hour(lines: DataFrame) -> DataFrame:
@@ -142,6 +138,6 @@ def hourly_order_volume(lines: DataFrame) -> DataFrame:
     )
 
 
-def _dispatch_counts(deliveries: DataFrame) -> DataFrame:
-    counts = (F.count_if(rule).alias(rule) for rule in get_args(DeliveryRule))
-    return deliveries.groupBy("order_id").agg(*counts)
+def _dispatches(deliveries: DataFrame, rule: DeliveryRule) -> DataFrame:
+    """One row per order that has dispatch rows meeting ``rule``, with their number."""
+    return deliveries.where(F.col(rule)).groupBy("order_id").agg(F.count("*").alias("dispatches"))
