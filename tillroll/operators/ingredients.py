@@ -112,11 +112,15 @@ def _picked_up_variants(
     lines: DataFrame, deliveries: DataFrame, recipes: DataFrame, *by: str
 ) -> DataFrame:
     """Picked-up ``lines`` and ``pizzas`` per pizza and changes, with a recipe that may be empty."""
-    variant = (*by, "pizza_id", "exclusions", "extras")
+    changes = ("exclusions", "extras")
+    variant = (*by, "pizza_id", *changes)
+    # As text, the lists are much cheaper to group by and to shuffle.
+    packed = lines.withColumns({name: join_list(F.col(name)) for name in changes})
     return (
-        delivered_lines(lines, deliveries, "picked_up", *variant)
+        delivered_lines(packed, deliveries, "picked_up", *variant)
         .groupBy(*variant)
         .agg(F.sum("lines").alias("lines"), F.sum("pizzas").alias("pizzas"))
+        .withColumns({name: split_list(F.col(name)) for name in changes})
         .join(recipe_lists(recipes), "pizza_id", "left")
         .withColumn("recipe", F.coalesce("recipe", F.array()))
     )
