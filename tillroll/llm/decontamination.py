@@ -31,6 +31,7 @@ from tillroll.llm.words import Words
 _TERM_BITS = 20
 _MAX_COLUMNS = 1 << 15
 _OVERSAMPLING = 16
+_NEGLIGIBLE = 1e-6
 _CLOSING_WORDS = 4
 _SCORES_AT_ONCE = 1 << 20
 
@@ -46,7 +47,7 @@ class Search:
 
     passage_words: int = 32
     rank: int = 128
-    svd_passes: int = 2
+    svd_passes: int = 1
     min_cosine: float = 0.3
     min_words: int = 8
     min_overlap: float = 0.7
@@ -211,9 +212,12 @@ def _randomised_svd(
     for _ in range(search.svd_passes):
         basis = np.linalg.qr(image).Q.astype(np.float32)
         image = gram_times(basis)
+    # Nystrom's factor of the Gram matrix gets a further power step out of the last pass.
     squares, rotation = np.linalg.eigh(basis.T @ image)
-    scaled = basis @ rotation / np.sqrt(np.maximum(squares, 1))
-    return np.ascontiguousarray(scaled[:, -search.rank :], np.float32)
+    real = squares > _NEGLIGIBLE * squares[-1]
+    factor = image @ rotation[:, real] / np.sqrt(squares[real])
+    vectors, values, _ = np.linalg.svd(factor, full_matrices=False)
+    return np.ascontiguousarray((vectors / np.maximum(values, 1))[:, : search.rank], np.float32)
 
 
 def _candidates(

@@ -19,7 +19,7 @@ from tillroll.llm.words import Words
 # Words added to a text's length before dividing by it, so that a short text is not all insult.
 LENGTH_ALLOWANCE = 100
 
-_STEM_LETTERS = range(4, 13)
+_STEM_LETTERS = range(3, 13)
 _SHORTLIST, _SHORTLIST_SIGHTINGS = 20_000, 2_000_000
 # A stem's weight is its rate of evidence as a share of the highest rate.
 _RATES = 2.0 ** np.arange(-1, 4)
