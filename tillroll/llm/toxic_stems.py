@@ -43,6 +43,21 @@ def learn_stems(sample: DataFrame, n_toxic: int, n_clean: int) -> dict[str, floa
     return {shortlist[number]: float(rate / _RATES[-1]) for number, rate in chosen.items()}
 
 
+def harmless_words(sample: DataFrame, insults: list[str]) -> frozenset[str]:
+    """Those of the supposed ``insults`` that over twice as many clean texts use as toxic ones."""
+
+    def uses(block: pa.RecordBatch) -> pa.Table:
+        words = Words(block["text"], "plain")
+        found = pa.table({"row": words.owners, "word": words.strings()})
+        found = found.filter(pc.is_in(found["word"], pa.array(insults)))
+        found = found.group_by(["row", "word"], use_threads=False).aggregate([])
+        return pa.table({"word": found["word"], "toxic": block["toxic"].take(found["row"])})
+
+    words = map_blocks(sample, uses, "word string, toxic boolean").groupBy("word")
+    balance = words.agg(F.expr("count_if(NOT toxic) > 2 * count_if(toxic) + 1 AS harmless"))
+    return frozenset(word for word, _ in balance.where("harmless").collect())
+
+
 def _stem_densities(block: pa.RecordBatch) -> Iterator[pa.Table]:
     """For each length of stem: how often per hundred words each text has each stem."""
     words = Words(block["text"], "plain")

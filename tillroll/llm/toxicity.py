@@ -1,7 +1,8 @@
 """Scores texts for toxicity by running the grammar of ``toxicity_grammar`` over their clauses.
 
-The grammar works as it is. Labelled documents add two things to it: the stems of insults that its
-word lists lack, in any language, and the curve that turns clause scores into a probability.
+The grammar works as it is. Labelled documents adapt it to a corpus: they give the stems of insults
+that its word lists lack, the listed insults that are harmless words in the corpus's languages, and
+the curve that turns clause scores into a probability.
 """
 
 from collections.abc import Mapping
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.arrays import runs
 from tillroll.llm.corpus import Corpus, map_blocks
 from tillroll.llm.scratch import Scratch
-from tillroll.llm.toxic_stems import LENGTH_ALLOWANCE, learn_stems
+from tillroll.llm.toxic_stems import LENGTH_ALLOWANCE, harmless_words, learn_stems
 from tillroll.llm.toxicity_grammar import CLAUSE_ENDS, GRAMMAR, MARKS, WORDS, Symbol, compose
 from tillroll.llm.words import Words
 
@@ -27,13 +28,14 @@ _PULL_TO_DEFAULT = 0.5
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Word beginnings that count as insults, with their weights, and the calibration.
+    """Weighted ``stems`` that begin insults, listed insults that are ``harmless``, and a curve.
 
     ``curve`` holds the logistic coefficients of a constant, of the logarithm of the clause scores
     per hundred words, and of what the worst clause scores beyond one stray insult.
     """
 
     stems: Mapping[str, float] = field(default_factory=dict)
+    harmless: frozenset[str] = frozenset()
     curve: tuple[float, ...] = (-1.5, 3.0, 3.0)
 
 
@@ -48,7 +50,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
     terms = zip(model.curve, _CURVE_TERMS, strict=True)
     log_odds = sum(coefficient * F.expr(term) for coefficient, term in terms)
     score = (1 / (1 + F.exp(-log_odds))).alias("score")
-    matched = _match_clauses(Corpus.of(docs).docs, model.stems)
+    matched = _match_clauses(Corpus.of(docs).docs, model)
     return matched.select("doc_id", score, "n_clauses", "worst_clause")
 
 
@@ -66,8 +68,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000)
         classes = dict(sample.groupBy("toxic").count().collect())
         if len(classes) < 2:
             return ToxicityModel()
-        model = ToxicityModel(learn_stems(sample, n_toxic=classes[True], n_clean=classes[False]))
-        matched = _match_clauses(sample, model.stems).join(F.broadcast(chosen), "doc_id")
+        stems = learn_stems(sample, n_toxic=classes[True], n_clean=classes[False])
+        model = ToxicityModel(stems, harmless_words(sample, WORDS[Symbol.INSULT].split()))
+        matched = _match_clauses(sample, model).join(F.broadcast(chosen), "doc_id")
         examples = np.array(sorted(matched.selectExpr(*_CURVE_TERMS, "double(toxic)").collect()))
     return replace(model, curve=_fit_curve(examples[:, :-1], examples[:, -1], model.curve))
 
@@ -88,8 +91,8 @@ def _fit_curve(
     return tuple(curve.tolist())
 
 
-def _match_clauses(docs: DataFrame, stems: Mapping[str, float]) -> DataFrame:
-    matcher = _ClauseMatcher(stems)
+def _match_clauses(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    matcher = _ClauseMatcher(model)
     schema = "doc_id long, n_clauses long, density double, peak double, worst_clause string"
     return map_blocks(docs.select("doc_id", "text"), matcher.summarise, schema)
 
@@ -97,11 +100,12 @@ def _match_clauses(docs: DataFrame, stems: Mapping[str, float]) -> DataFrame:
 class _ClauseMatcher:
     """The lexicon and the composed grammar, as plain tables."""
 
-    def __init__(self, stems: Mapping[str, float]):
+    def __init__(self, model: ToxicityModel):
         listed = {word: int(symbol) for symbol, words in WORDS.items() for word in words.split()}
+        listed |= dict.fromkeys(model.harmless, int(Symbol.WORD))
         self.words, self.classes = list(listed), np.array([*listed.values(), Symbol.WORD])
         self.marks = {mark.encode(): int(symbol) for symbol in MARKS for mark in MARKS[symbol]}
-        self.stems = dict(stems)
+        self.stems = dict(model.stems)
         self.other, self.insult = int(Symbol.WORD), int(Symbol.INSULT)
         self.can_match = np.isin(list(Symbol), [Symbol.INSULT, Symbol.VIOLENCE])
         self.ends_clause = np.isin(list(Symbol), CLAUSE_ENDS)
