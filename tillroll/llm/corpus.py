@@ -43,9 +43,9 @@ class Corpus:
             rows = rows.groupBy("doc_id").agg(last).select("doc_id", "last.*")
         return cls(rows, size or 0)
 
-    def pieces(self, piece_bytes: int = BLOCK_BYTES) -> int:
-        """Into how many pieces of this size the corpus divides; at least one."""
-        return max(1, math.ceil(self.size / piece_bytes))
+    def pieces(self, blocks_each: int = 1) -> int:
+        """Into how many pieces of so many blocks the corpus divides; at least one."""
+        return max(1, math.ceil(self.size / (blocks_each * BLOCK_BYTES)))
 
 
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

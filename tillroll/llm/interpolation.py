@@ -23,7 +23,7 @@ from tillroll.llm.scratch import Scratch
 _POWERS = 64
 # Held-out probabilities are tallied in steps of half a bit; the last level stands for zero.
 _LEVELS, _LEVELS_PER_BIT = 128, 2
-_SMALLEST_PASS_BYTES = 32 << 20
+_SMALLEST_PASS_BLOCKS = 32
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ def interpolated_scores(
     check_order(order)
     corpus = Corpus.of(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
     blocks, shards = in_blocks(corpus), corpus.pieces()
-    passes = min(passes, corpus.pieces(_SMALLEST_PASS_BYTES))
+    passes = min(passes, corpus.pieces(_SMALLEST_PASS_BLOCKS))
     with Scratch(docs.sparkSession, "interpolation") as scratch:
         parts = [range(shards * i // passes, shards * (i + 1) // passes) for i in range(passes)]
         counted = [scratch.store(_count(blocks, order, shards, part)) for part in parts]

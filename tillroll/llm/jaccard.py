@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import parcels
 from tillroll.llm.arrays import distinct, find, mix, offsets_of, runs, shard_of
 from tillroll.llm.components import smallest_reachable
-from tillroll.llm.corpus import BLOCK_BYTES, Corpus, map_blocks
+from tillroll.llm.corpus import Corpus, map_blocks
 from tillroll.llm.scratch import Scratch
 from tillroll.llm.words import Words
 from tillroll.operators.relational import computed_once, skew_join
@@ -129,7 +129,7 @@ def _private_tokens(corpus: Corpus, similarity: Similarity) -> DataFrame:
 
     Tokens travel shortened to 32 bits. A collision can only lower a count, which loses no link.
     """
-    shards, buckets = corpus.pieces(3 * BLOCK_BYTES), corpus.pieces(6 * BLOCK_BYTES)
+    shards, buckets = corpus.pieces(blocks_each=3), corpus.pieces(blocks_each=6)
 
     def send(block: pa.RecordBatch) -> pa.Table:
         sets = similarity.tokens(block["text"])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import parcels
 from tillroll.llm.arrays import distinct, find, hash_order, runs, shard_of
-from tillroll.llm.corpus import BLOCK_BYTES, Corpus, map_blocks
+from tillroll.llm.corpus import Corpus, map_blocks
 from tillroll.llm.ngrams import Grams, check_order, in_blocks, of_contexts
 from tillroll.llm.scratch import Scratch
 from tillroll.operators.relational import skew_join
@@ -23,7 +23,7 @@ from tillroll.operators.relational import skew_join
 _EMPTY_CONTEXT = 0
 _USUAL_DISCOUNTS = (0.5, 1.0, 1.5)
 _GRAMS_PER_SHARD = 1 << 20
-_SMALLEST_WAVE_BYTES = 32 << 20
+_SMALLEST_WAVE_BLOCKS = 11
 # A context's discounts travel as a whole number of these parts of a count.
 _PARTS = 1 << 16
 _STEPS_PER_DECADE = 1000
@@ -59,11 +59,11 @@ def perplexity_filter(
     """
     check_order(order)
     corpus = Corpus.of(docs, F.col("lang").cast("string"))
-    waves = min(waves, corpus.pieces(_SMALLEST_WAVE_BYTES))
+    waves = min(waves, corpus.pieces(_SMALLEST_WAVE_BLOCKS))
     with Scratch(docs.sparkSession, "perplexity") as scratch:
         with Scratch(docs.sparkSession, "kneser-ney") as training:
             model = _train(Corpus.of(trusted), order, training)
-            shards = corpus.pieces(waves * BLOCK_BYTES) + model.counts.count() // _GRAMS_PER_SHARD
+            shards = corpus.pieces(blocks_each=waves) + model.counts.count() // _GRAMS_PER_SHARD
             sharded = scratch.store(_in_shards(model.counts, shards))
         blocks = in_blocks(corpus)
         parts = [blocks.where(F.col("block") % waves == wave) for wave in range(waves)]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import parcels
 from tillroll.llm.arrays import expand, find, hash_order, mix, run_starts, runs, shard_of
-from tillroll.llm.corpus import BLOCK_BYTES, Corpus, map_blocks
+from tillroll.llm.corpus import Corpus, map_blocks
 from tillroll.llm.scratch import Scratch
 from tillroll.llm.words import Words
 from tillroll.operators.relational import skew_join
@@ -49,7 +49,7 @@ def remove_repeated_passages(
     corpus = Corpus.of(docs, F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
     texts = corpus.docs.select("doc_id", "text")
     with Scratch(docs.sparkSession, "substrings") as scratch:
-        edges = scratch.store(_repeated_edges(texts, window, corpus.pieces(2 * BLOCK_BYTES)))
+        edges = scratch.store(_repeated_edges(texts, window, corpus.pieces(blocks_each=2)))
         paths = scratch.store(_nonbranching_paths(edges, window))
         claims = scratch.keep(_with_source_digests(paths, texts))
     cut = _cut(corpus.docs.join(claims, "doc_id", "left"), window)

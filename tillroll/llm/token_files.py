@@ -7,6 +7,7 @@ where the last of them did.
 """
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,8 @@ def document_lengths(
 ) -> DataFrame:
     """Per document: its file's ``path``, ``ordinal``, ``start``, ``n_tokens`` and ``terminated``.
 
-    ``files`` has the URI (``path``) and ``length`` in bytes of each file, and ``dtype`` is the
-    NumPy type of an id. Positions count tokens from 0; the separator is not counted as a token.
+    ``files`` has the ``path``, as Spark writes it, and ``length`` in bytes of each file. ``dtype`` is
+    the NumPy type of an id. Positions count tokens from 0; ``n_tokens`` omits the separator.
 
     Two separators in a row enclose a document of 0 tokens. Tokens after a file's last separator
     are a document that is not ``terminated``; bytes too few for an id are ignored. A document may
@@ -73,7 +74,7 @@ def _find_ends(blocks: DataFrame, separator: int, dtype: np.dtype, block_tokens:
         for block in (row for batch in batches for row in batch.to_pylist()):
             first = block["block"] * block_tokens
             count = min(block_tokens, block["size"] - first)
-            store, path = FileSystem.from_uri(block["path"])
+            store, path = FileSystem.from_uri(quote(block["path"], safe="/:@"))
             with store.open_input_file(path) as file:
                 content = file.read_at(count * dtype.itemsize, first * dtype.itemsize)
             tokens = np.frombuffer(content, dtype, count)
