@@ -18,7 +18,7 @@ def menu(seed: int) -> str:
 
 CLEAN, JUNK, TABLES, TIED = range(60), range(60, 90), range(100, 160), range(200, 260)
 ROWS = [
-    *((n, prose(n, 40 + 9 * n) + ".\n" + prose(-n, 9), "en", "web") for n in CLEAN),
+    *((n, prose(n, 40 + 9 * n) + ".\n" + prose((n, "end"), 9), "en", "web") for n in CLEAN),
     *((n, menu(n) if n % 6 else shouting(n), "en", "web") for n in JUNK),
     *((n, menu(n), "de", "tables") for n in TABLES),
     *((n, prose("tie", 50), "en", None) for n in TIED),

@@ -21,7 +21,7 @@ from tillroll.llm.ngrams import MAX_ORDER, START, Grams, check_order, in_blocks,
 from tillroll.llm.scratch import Scratch
 
 _POWERS = 64
-# Held-out probabilities are tallied in steps of half a bit; the last level stands for zero.
+# Held-out tokens whose estimates agree to half a bit are pooled; the last level stands for zero.
 _LEVELS, _LEVELS_PER_BIT = 128, 2
 _SMALLEST_PASS_BLOCKS = 32
 
@@ -110,8 +110,11 @@ def _count(blocks: DataFrame, order: int, shards: int, part: range) -> DataFrame
 
 
 def _held_out_counts(blocks: DataFrame, counts: DataFrame, training: _Training) -> DataFrame:
-    """How many training tokens get each bucket and estimates once their document is deleted."""
-    cells_per_bucket = _LEVELS**training.order
+    """The training tokens, each with its document deleted, pooled by bucket and similar estimates.
+
+    A pool has the number ``n`` of its tokens, and the sum of their estimates of each order.
+    """
+    sums = ["n", *(f"order{length}" for length in range(1, training.order + 1))]
 
     def tally(block: pa.Table, answers: pa.Table) -> pa.Table:
         grams = Grams(block["text"], training.order)
@@ -119,30 +122,29 @@ def _held_out_counts(blocks: DataFrame, counts: DataFrame, training: _Training)
         other_tokens = (training.tokens - grams.n_tokens)[grams.owners]
         bucket, estimates = training.estimates(elsewhere, other_tokens)
         events = grams.predicted & ~block["held_out"].to_numpy()[grams.owners]
-        cell = bucket[events]
-        for estimate in estimates:
-            bits = -np.log2(np.maximum(estimate[events], np.finfo(float).tiny))
-            level = np.minimum(np.rint(bits * _LEVELS_PER_BIT), _LEVELS - 1)
-            cell = cell * _LEVELS + level.astype(np.int64)
-        cells, times = np.unique(cell, return_counts=True)
-        return pa.table([*np.divmod(cells, cells_per_bucket), times], ["bucket", "levels", "n"])
+        bucket, estimates = bucket[events], estimates[:, events]
+        bits = -np.log2(np.maximum(estimates, np.finfo(float).tiny))
+        levels = np.minimum(np.rint(bits * _LEVELS_PER_BIT), _LEVELS - 1).astype(np.int64)
+        pool = reduce(lambda code, level: code * _LEVELS + level, levels, bucket)
+        order = hash_order(mix(pool))
+        firsts, sizes = runs(pool[order])
+        totals = np.add.reduceat(estimates.take(order, axis=1), firsts, axis=1)
+        pools = [bucket[order[firsts]], pool[order[firsts]], sizes, *totals]
+        return pa.table(pools, ["bucket", "pool", *sums])
 
-    together = blocks.groupBy("block").cogroup(counts.groupBy("address"))
-    tallies = together.applyInArrow(tally, "bucket long, levels long, n long")
-    return tallies.groupBy("bucket", "levels").agg(F.sum("n").alias("n"))
+    schema = "bucket long, pool long, n long" + "".join(f", {name} double" for name in sums[1:])
+    tallies = blocks.groupBy("block").cogroup(counts.groupBy("address")).applyInArrow(tally, schema)
+    return tallies.groupBy("bucket", "pool").agg(*(F.sum(name).alias(name) for name in sums))
 
 
 def _learn_weights(held_out_counts: DataFrame, training: _Training) -> np.ndarray:
     """A row of mixture weights per bucket, the uniform distribution's first."""
 
-    def learn(cells: pa.Table) -> pa.Table:
-        cells = cells.sort_by("levels")
-        bucket = cells["bucket"][0].as_py()
-        levels = np.array(np.unravel_index(cells["levels"].to_numpy(), [_LEVELS] * training.order))
-        estimates = np.where(levels < _LEVELS - 1, 2.0 ** (-levels / _LEVELS_PER_BIT), 0)
-        uniform = np.full(len(cells), 1 / (training.types + 1))
-        usable = np.vstack([uniform, estimates[: bucket // _POWERS]])
-        weights = mixture_weights(usable, cells["n"].to_numpy())
+    def learn(pools: pa.Table) -> pa.Table:
+        bucket, sizes = pools["bucket"][0].as_py(), pools["n"].to_numpy()
+        uniform = np.full(len(pools), 1 / (training.types + 1))
+        seen = [pools[f"order{length + 1}"].to_numpy() for length in range(bucket // _POWERS)]
+        weights = mixture_weights(np.vstack([uniform, *(total / sizes for total in seen)]), sizes)
         return pa.table({"bucket": [bucket], "weights": [weights]})
 
     weights = training.even_weights()
