@@ -36,12 +36,19 @@ class Corpus:
         rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *columns)
         rows = rows.where(F.col("doc_id").isNotNull())
         weight = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
-        per_id = rows.groupBy("doc_id").agg(F.count("*").alias("rows"), F.max(weight).alias("size"))
-        most, size = per_id.agg(F.max("rows"), F.sum("size")).first()
+        weighed = rows.select("doc_id", weight.alias("size"), F.spark_partition_id().alias("task"))
+        per_id = weighed.groupBy("doc_id").agg(
+            F.count("*").alias("rows"), F.max("size").alias("size"), F.max("task").alias("task")
+        )
+        totals = per_id.agg(F.max("rows"), F.sum("size"), F.approx_count_distinct("task", 0.2))
+        most, size, tasks = totals.first()
         if most and most > 1:
             last = F.max(F.struct(*rows.columns[1:])).alias("last")
             rows = rows.groupBy("doc_id").agg(last).select("doc_id", "last.*")
-        return cls(rows, size or 0)
+        corpus = cls(rows, size or 0)
+        # Files that cannot be split would leave most cores idle in every pass over the text.
+        cores = min(docs.sparkSession.sparkContext.defaultParallelism, corpus.pieces())
+        return cls(rows.repartition(cores, "doc_id"), size) if 0 < 3 * tasks < cores else corpus
 
     def pieces(self, blocks_each: int = 1) -> int:
         """Into how many pieces of so many blocks the corpus divides; at least one."""
