@@ -20,7 +20,8 @@ from tillroll.llm.scratch import Scratch
 from tillroll.llm.tfidf import SparseRows
 from tillroll.llm.words import Words
 
-TEXTS = st.lists(st.none() | st.text("aAbÉ \n\x0b\x00\x1c 🙂.”", max_size=40), min_size=1, max_size=6)
+TEXT = st.text("aAbÉ \n\x0b\x00\x1c\xa0🙂.”", max_size=40)
+TEXTS = st.lists(st.none() | TEXT, min_size=1, max_size=6)
 LONGS = st.integers(-(2**63), 2**63 - 1)
 UNHURRIED = settings(deadline=None, max_examples=60)
 

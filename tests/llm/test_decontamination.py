@@ -30,7 +30,8 @@ def test_more_items_than_latent_dimensions_are_all_found(spark, small_blocks):
         texts[1000 + n] = inside(", ".join(reworded).upper(), -n)
         texts[2000 + n] = inside(" ".join(sorted(item)) + " and " + " ".join(item[3:8]), n)
     items = benchmark(spark, [(n, " ".join(item)) for n, item in items.items()])
-    found = benchmark_matches(documents(spark, texts.items()), items).where("contaminated").collect()
+    verdicts = benchmark_matches(documents(spark, texts.items()), items)
+    found = verdicts.where("contaminated").collect()
 
     assert all([match.item_id for match in row.matches] == [row.doc_id % 1000] for row in found)
     verbatim, reworded, shuffled = ([r for r in found if r.doc_id // 1000 == k] for k in range(3))
@@ -49,16 +50,18 @@ def test_answers_long_items_and_odd_rows(spark):
         1: inside(f"{loose}? Forty-two!", 1),
         2: inside(f"{loose}? Seventeen!", 1),
         3: inside(" ".join(long_item[100:250]), 3),
+        4: inside(" ".join(long_item[:27]), 4),
     }
     docs, in_parts = untidy(documents(spark, texts.items())), Search(benchmark_part_bytes=1500)
     found = benchmark_matches(docs, benchmark(spark, items), in_parts)
     assert bag(found.select("doc_id")) == bag(zip(texts))
     flagged = found.where("contaminated").select("doc_id", "matches.item_id")
-    assert dict(flagged.collect()) == {-1: [None], 1: [1], 3: [2]}
+    assert dict(flagged.collect()) == {-1: [None], 1: [1], 3: [2], 4: [2]}
 
 
 def test_an_empty_benchmark_leaves_all_documents_clean(spark):
-    found = benchmark_matches(documents(spark, [(1, prose(1, 50)), (2, None)]), benchmark(spark, []))
+    docs = documents(spark, [(1, prose(1, 50)), (2, None)])
+    found = benchmark_matches(docs, benchmark(spark, []))
     assert bag(found) == [(1, False, []), (2, False, [])]
 
 

@@ -46,16 +46,20 @@ def by_comparing_all_pairs(texts: dict, similarity: Similarity) -> list[tuple]:
 
 def test_the_query_matches_its_sql_and_brute_force(spark, data_folder):
     texts = related_texts()
-    found = queries.near_duplicates(spark, data_folder(documents=untidy(documents(spark, texts.items()))))
+    folder = data_folder(documents=untidy(documents(spark, texts.items())))
+    found = queries.near_duplicates(spark, folder)
     expected = [row[:3] for row in by_comparing_all_pairs(texts, Similarity())]
     assert bag(found) == bag(expected) == bag(by_sql("near_duplicates", texts))
 
 
-@pytest.mark.parametrize(("similarity", "count_links"), [(Similarity(), True), (Similarity(2, 55), False)])
+@pytest.mark.parametrize(
+    ("similarity", "count_links"), [(Similarity(), True), (Similarity(2, 55), False)]
+)
 def test_small_groups_and_blocks_lose_no_link(spark, small_blocks, similarity, count_links):
     texts = related_texts()
     found = near_duplicate_classes(documents(spark, texts.items()), similarity, 4, count_links)
-    assert bag(found) == bag(row[: 3 + count_links] for row in by_comparing_all_pairs(texts, similarity))
+    expected = by_comparing_all_pairs(texts, similarity)
+    assert bag(found) == bag(row if count_links else row[:3] for row in expected)
 
 
 @pytest.mark.parametrize("settings", [(0, 80), (5, 0), (5, 101)])

@@ -79,14 +79,19 @@ def kneser_ney_perplexities(trusted: list, texts: list) -> list[float]:
     def probability(gram: tuple) -> float:
         lower = probability(gram[1:]) if len(gram) > 1 else 1 / (len(levels[0]) + 1)
         context = gram[:-1]
-        return (kept.get(gram, 0) + spare[context] * lower) / total[context] if total[context] else lower
+        if not total[context]:
+            return lower
+        return (kept.get(gram, 0) + spare[context] * lower) / total[context]
 
     context = trigrams(trusted[0])[3][:2]
-    assert sum(probability(context + word) for word in [*levels[0], ("unknown",)]) == pytest.approx(1)
+    continuations = [context + word for word in [*levels[0], ("unknown",)]]
+    assert sum(map(probability, continuations)) == pytest.approx(1)
     return [np.exp(-np.log([*map(probability, trigrams(text))]).mean()) for text in texts]
 
 
-def test_interpolated_scores_follow_the_definition_and_beat_the_base(spark, data_folder, small_blocks):
+def test_interpolated_scores_follow_the_definition_and_beat_the_base(
+    spark, data_folder, small_blocks
+):
     texts = ODD_TEXTS | {-1: chatter(-1, 21_000)} | {n: chatter(n) for n in range(2, 150)}
     held_out = [n for n in texts if zlib.crc32(str(n).encode()) % 7 == 2]
     folder = data_folder(documents=untidy(documents(spark, texts.items())))
@@ -98,7 +103,8 @@ def test_interpolated_scores_follow_the_definition_and_beat_the_base(spark, data
     checked = [*held_out, *range(2, 9)]
     expected = deleted_interpolation(training, [texts[n] for n in checked])
     assert [scored[n].score for n in checked] == pytest.approx(expected, rel=0.01)
-    assert sum(scored[n].score for n in held_out) > 0.7 * sum(scored[n].base_score for n in held_out)
+    base_score, score = np.sum([scored[n][-2:] for n in held_out], axis=0)
+    assert score > 0.7 * base_score
 
 
 def test_with_nothing_to_learn_from_every_score_is_zero(spark):
@@ -125,7 +131,8 @@ def test_perplexities_follow_the_definition_and_each_language_has_its_limit(
     rows += [(n, text, None) for n, text in ODD_TEXTS.items()]
     trusted = [n for n in range(1, 60) if n % 10]
     labels = pa.table({"doc_id": [*trusted, 1, 10, 20, None], "quality": [1] * 55 + [0, None, 1]})
-    folder = data_folder(documents=untidy(documents(spark, rows)), labels=spark.createDataFrame(labels))
+    docs = untidy(documents(spark, rows))
+    folder = data_folder(documents=docs, labels=spark.createDataFrame(labels))
     found = {row.doc_id: row for row in queries.perplexity_quality(spark, folder).collect()}
 
     texts = {n: text for n, text, _ in rows if split(text)}
@@ -136,5 +143,6 @@ def test_perplexities_follow_the_definition_and_each_language_has_its_limit(
 
 
 def test_without_trusted_text_all_documents_with_words_are_kept(spark):
-    found = perplexity_filter(documents(spark, [(1, "a b"), (2, "")]), documents(spark, []), order=1)
+    docs = documents(spark, [(1, "a b"), (2, "")])
+    found = perplexity_filter(docs, trusted=documents(spark, []), order=1)
     assert bag(found) == [(1, None, 3, 1, 1, True), (2, None, 1, None, 1, False)]

@@ -29,7 +29,7 @@ def files(spark, rows: list[tuple]):
 
 
 def test_every_template_is_recognised_as_its_own_licence(spark):
-    rows = [(n, f"repo/{n}.txt", f"{prose(n, 30)}\n{text}") for n, (_, text) in enumerate(TEMPLATES)]
+    rows = [(n, f"a/{n}.txt", f"{prose(n, 30)}\n{text}") for n, (_, text) in enumerate(TEMPLATES)]
     found = scan_licenses(files(spark, rows)).orderBy("doc_id").select("license", "similarity")
     assert found.collect() == [(license, 1) for license, _ in TEMPLATES]
 

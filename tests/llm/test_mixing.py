@@ -37,7 +37,7 @@ def test_each_leaf_gives_the_first_tokens_of_its_epochs(spark):
     mixed = mix_sources(untidy(docs).withColumn("domain", F.lit(None)), Recipe(tokens=900, seed=5))
 
     draws = docs.withColumn("epoch", F.explode(F.lit([0, 1, 2, 3])))
-    draws = draws.orderBy("epoch", F.shiftrightunsigned(F.xxhash64(F.lit(5), "epoch", "doc_id"), 32))
+    draws = draws.orderBy("epoch", F.expr("shiftrightunsigned(xxhash64(5, epoch, doc_id), 32)"))
     used, expected = Counter(), []
     for doc_id, text, source, epoch in draws.select("doc_id", "text", "source", "epoch").collect():
         if taken := min(size := len(split(text)), 300 - used[source]):

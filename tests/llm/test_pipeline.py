@@ -44,7 +44,8 @@ def test_each_stage_removes_its_own_kind_of_fault(spark, data_folder, benchmark,
     assert gone == [{None, 100, *ODD_TEXTS} - {-1}, {101, 102}, {105}, {106}]
     assert all(list(rows[0].asDict()) == COLUMNS.names for rows in received[1:])
     texts[104] = prose(104, 90)
-    assert all((row.text, row.n_chars) == (texts[row.doc_id], len(row.text)) for row in received[-1])
+    assert all(row.text == texts[row.doc_id] for row in received[-1])
+    assert all(row.n_chars == len(row.text) for row in received[-1])
     readings = mixture.collect()
     assert all(row.text == texts[row.doc_id] for row in readings)
     corpus_size = sum(len(row.text.split()) for row in received[-1])

@@ -45,7 +45,8 @@ def test_the_statistics_match_their_sql(verdicts):
 
 
 def test_what_fails_the_base_rules_is_not_kept(verdicts):
-    assert {(row.kept, row.distance) for row in verdicts.values() if row.base_failed} == {(False, None)}
+    failed = [row for row in verdicts.values() if row.base_failed]
+    assert {(row.kept, row.distance) for row in failed} == {(False, None)}
 
 
 def test_junk_does_not_mask_itself_when_it_is_a_third_of_its_source(verdicts):
@@ -64,7 +65,8 @@ def test_matrices_are_inverted(spark):
     factor = np.random.default_rng(0).normal(size=(len(quality_rules.FEATURES), 9))
     matrix = factor @ factor.T
     cells = ", ".join(f"{cell}D" for cell in matrix.ravel())
-    ((inverse, log_det),) = spark.range(1).select(quality_rules._inverted(f"array({cells})")).first()
+    inverted = quality_rules._inverted(f"array({cells})")
+    ((inverse, log_det),) = spark.range(1).select(inverted).first()
     assert inverse == pytest.approx(np.linalg.inv(matrix).ravel())
     assert log_det == pytest.approx(np.linalg.slogdet(matrix).logabsdet)
 

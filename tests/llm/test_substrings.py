@@ -26,7 +26,7 @@ def test_the_query_matches_its_sql(spark, data_folder, small_blocks):
 
 
 def test_kept_text_keeps_its_layout_and_spans_name_their_source(spark):
-    rows = [(1, "x a b c d a b c", "en"), (2, " p\n\na  b c\td q\tr d a b\n", "de"), (3, None, None)]
+    rows = [(1, "x a b c d a b c", "en"), (2, " p\n\na  b c\td q\tr d a b\n", "de"), (3, None)]
     cut = remove_repeated_passages(documents(spark, rows), window=3, carry=["lang"])
     assert sorted(cut.collect()) == [
         (1, "x a b c d a b c", 8, 0, [], "en"),

@@ -33,4 +33,5 @@ def test_lengths_survive_a_round_trip(spark, tmp_path, monkeypatch, dtype, block
     odd = listed.union(listed).union(spark.sql("VALUES (NULL, 8L), ('file:/nowhere', NULL)"))
     odd = odd.withColumns(dict.fromkeys(CLASHING, F.lit(0)))
     found = document_lengths(odd, SEPARATOR, dtype, block_tokens)
-    assert bag(found.withColumn("path", F.regexp_extract("path", r"([^/]+)\.bin", 1))) == bag(expected)
+    named = found.withColumn("path", F.regexp_extract("path", r"([^/]+)\.bin", 1))
+    assert bag(named) == bag(expected)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from tillroll.crosscheck import duckdb_sql
 
 COLUMNS = pa.schema(
-    [("doc_id", "int64"), ("text", "utf8"), ("lang", "utf8"), ("source", "utf8"), ("n_chars", "int64")]
+    {"doc_id": "int64", "text": "utf8", "lang": "utf8", "source": "utf8", "n_chars": "int64"}
 )
 # Names that the operators use for columns of their own.
-CLASHING = """address block budget carried claims cohort component_id contaminated copies count epoch
+CLASHING = """address block budget carried claims cohort component_id contaminated copies epoch
     folder group held_out kept license n_tokens n_words node score size toxic words x""".split()
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo zé".split()

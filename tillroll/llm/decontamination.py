@@ -6,7 +6,7 @@
    thin sums travel. Corpus and benchmark weigh the same in it, however large the corpus is.
 3. Every passage of the corpus is compared with the items' passages by cosine in that space.
 4. A candidate is a match if the longest common subsequence of words covers most of the item's
-   passage, or about half of it with the item's answer nearby.
+   passage, or about half of it with the item's answer nearby, or has a long unbroken stretch.
 
 No text is shuffled. The benchmark is the query set, and is taken in parts of a bounded size.
 """
@@ -42,7 +42,8 @@ class Search:
 
     Documents are read in passages of ``passage_words`` that overlap by half, and items in passages
     of up to twice that. A match needs ``min_words`` words in order, making up ``min_overlap`` of
-    the item's passage, or ``min_overlap_with_answer`` if the answer stands there too.
+    the item's passage, or ``min_overlap_with_answer`` if the answer stands there too. An excerpt of
+    ``excerpt_words`` consecutive words matches however small a part it is.
     """
 
     passage_words: int = 32
@@ -52,11 +53,27 @@ class Search:
     min_words: int = 8
     min_overlap: float = 0.7
     min_overlap_with_answer: float = 0.5
+    excerpt_words: int = 13
     benchmark_part_bytes: int = 1 << 20
     seed: int = 0
 
+    def overlap(self, wanted: list[int], nearby: list[int], answered: bool) -> float | None:
+        """The share of the ``wanted`` words that stand ``nearby`` in order, if that is a match."""
+        in_order = common_subsequence_length(wanted, nearby)
+        if in_order < self.min_words:
+            return None
+        share = in_order / len(wanted)
+        if share >= (self.min_overlap_with_answer if answered else self.min_overlap):
+            return share
+        ours, theirs = (
+            zip(*(words[skip:] for skip in range(self.excerpt_words))) for words in (wanted, nearby)
+        )
+        return None if set(ours).isdisjoint(theirs) else share
+
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def benchmark_matches(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """Per document: ``doc_id``, ``contaminated``, and its ``matches``, the closest first.
 
     ``benchmark`` has ``item_id``, ``text`` and perhaps ``answer``; where there is no answer, the
@@ -75,7 +92,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, search: Search = Se
         F.col("item_id").cast("long"), F.col("text").cast("string"), answer.cast("string")
     )
     items = items.toDF("item_id", "text", "answer").distinct()
-    (size,) = items.agg(F.sum(F.octet_length(F.concat_ws("", "text", "answer")) + ROW_BYTES)).first()
+    weight = F.octet_length(F.concat_ws("", "text", "answer")) + ROW_BYTES
+    (size,) = items.agg(F.sum(weight)).first()
     parts = max(1, math.ceil((size or 0) / search.benchmark_part_bytes))
 
     with Scratch(docs.sparkSession, "decontamination") as scratch:
@@ -254,17 +272,15 @@ def _search(corpus: Corpus, index: dict, search: Search) -> DataFrame:
             text = words.hashes[words.offsets[row] : words.offsets[row + 1]]
             start = firsts[passage] - words.offsets[row]
             nearby = text[max(0, start - len(wanted)) : start + lengths[passage] + len(wanted)]
-            in_order = common_subsequence_length(wanted, nearby.tolist())
             answered = items["answers"][item] in nearby.tobytes()
-            needed = search.min_overlap_with_answer if answered else search.min_overlap
-            if in_order >= search.min_words and in_order / len(wanted) >= needed:
+            if overlap := search.overlap(wanted, nearby.tolist(), answered):
                 found.append(
                     {
                         "doc_id": block["doc_id"][row].as_py(),
                         "item_id": pa.scalar(items["item_ids"][item], pa.int64()),
                         "start": start,
                         "cosine": round(cosine, 3),
-                        "overlap": in_order / len(wanted),
+                        "overlap": overlap,
                         "answer_found": answered,
                     }
                 )

@@ -92,7 +92,7 @@ def near_duplicate_classes(
     with Scratch(docs.sparkSession, "jaccard") as scratch:
         prints = scratch.store(_fingerprints(corpus, similarity))
         equal = prints.where("n_shingles > 0").groupBy("fingerprint", "n_shingles")
-        equal = scratch.store(equal.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
+        equal = scratch.store(equal.agg(F.expr("min(doc_id) node"), F.expr("count(*) copies")))
         sets = scratch.store(_sets_within_reach(corpus, equal, similarity, scratch))
         members = _form_groups(sets, similarity, group_size, not count_links, scratch)
         matrix = _token_group_matrix(members, scratch)

@@ -18,8 +18,14 @@ _NAMES = {
     "CC0-1.0": ["CC0 1.0 Universal"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International"],
+    "CC-BY-NC-4.0": [
+        "CC BY-NC 4.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International",
+    ],
+    "CC-BY-ND-4.0": [
+        "CC BY-ND 4.0",
+        "Creative Commons Attribution-NoDerivatives 4.0 International",
+    ],
     "Unlicense": ["the Unlicense"],
 }
 _NOTICES = ["{}", "Licensed under {}", "Released under {}", "This work is licensed under {}"]

@@ -178,7 +178,8 @@ def _score(blocks: DataFrame, model: _Model, sharded: DataFrame, shards: int) ->
 
     by_block = blocks.groupBy("block")
     asked = by_block.applyInArrow(ask, parcels.schema("key")).groupBy("address")
-    answers = asked.cogroup(sharded.groupBy("address")).applyInArrow(answer, parcels.schema(*fields))
+    at_shards = asked.cogroup(sharded.groupBy("address"))
+    answers = at_shards.applyInArrow(answer, parcels.schema(*fields))
     schema = "doc_id long, lang string, n_tokens long, perplexity double"
     return by_block.cogroup(answers.groupBy("address")).applyInArrow(score, schema)
 

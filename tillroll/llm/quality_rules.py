@@ -146,7 +146,8 @@ def _repeated_words(words: Column) -> Column:
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), count).otherwise(0)
 
     starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    hashes = F.transform(starts, lambda i: F.xxhash64(*(words[i + k] for k in range(REPEAT_WINDOW))))
+    window = range(REPEAT_WINDOW)
+    hashes = F.transform(starts, lambda start: F.xxhash64(*(words[start + k] for k in window)))
     return F.when(F.size(words) > REPEAT_WINDOW, _let(hashes, covered)).otherwise(0)
 
 

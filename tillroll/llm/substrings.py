@@ -125,7 +125,8 @@ def _with_source_digests(paths: DataFrame, texts: DataFrame) -> DataFrame:
         spans = pa.Table.from_struct_array(block["spans"].flatten())
         rows, _ = expand(block["spans"].value_lengths().to_numpy())
         firsts = words.offsets[rows] + spans["source_start"].to_numpy()
-        digests = [_digest(words, *at) for at in zip(firsts, spans["words"].to_numpy(), strict=True)]
+        places = zip(firsts, spans["words"].to_numpy(), strict=True)
+        digests = [_digest(words, first, count) for first, count in places]
         return spans.append_column("digest", [digests])
 
     schema = "source_id long, source_start long, words long, digest binary"

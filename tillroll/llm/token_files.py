@@ -32,7 +32,7 @@ def document_lengths(
 ) -> DataFrame:
     """Per document: its file's ``path``, ``ordinal``, ``start``, ``n_tokens`` and ``terminated``.
 
-    ``files`` has the ``path``, as Spark writes it, and ``length`` in bytes of each file. ``dtype`` is
+    ``files`` has each file's ``path``, as Spark writes it, and ``length`` in bytes. ``dtype`` is
     the NumPy type of an id. Positions count tokens from 0; ``n_tokens`` omits the separator.
 
     Two separators in a row enclose a document of 0 tokens. Tokens after a file's last separator
@@ -92,7 +92,7 @@ def _find_ends(blocks: DataFrame, separator: int, dtype: np.dtype, block_tokens:
 
 
 def _before_each_block(found: DataFrame) -> DataFrame:
-    """An exclusive prefix scan along each file, in two levels so that no task has all its blocks."""
+    """An exclusive prefix scan along each file, in two levels so that no task has a whole one."""
 
     def scan(window: WindowSpec) -> tuple[Column, Column]:
         earlier = window.rowsBetween(Window.unboundedPreceding, -1)

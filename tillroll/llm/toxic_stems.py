@@ -74,7 +74,7 @@ def _stem_densities(block: pa.RecordBatch) -> Iterator[pa.Table]:
 
 
 def _shortlist(sample: DataFrame) -> list[str]:
-    """The stems of several toxic texts that lie mostly in such texts; the longer of equals first."""
+    """The stems that lie mostly in toxic texts, and in several; the longer of equals first."""
 
     def tally(block: pa.RecordBatch) -> pa.Table:
         found = pa.concat_tables(_stem_densities(block))

@@ -78,7 +78,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000)
 def _fit_curve(
     terms: np.ndarray, toxic: np.ndarray, default: tuple[float, ...]
 ) -> tuple[float, ...]:
-    """Logistic regression by short Newton steps, pulled towards the default where labels are few."""
+    """Logistic regression by short Newton steps, held near the default where labels are few."""
     curve = np.array(default)
     for _ in range(200):
         predicted = (1 + np.tanh(terms @ curve / 2)) / 2

@@ -24,7 +24,8 @@ WORDS = {
     Symbol.INSULT: """bastard clown coward cretin disgusting dumb dumbass fool freak idiot idiotic
         idiots imbecile jerk loser losers moron moronic morons pathetic scum scumbag stupid trash
         vermin worthless dummkopf trottel abruti connard crétin imbécile estúpido idiota imbécil""",
-    Symbol.VIOLENCE: "beat burn destroy hurt kill murder punch shoot stab strangle töten tuer matar",
+    Symbol.VIOLENCE: """beat burn destroy hurt kill murder punch shoot stab strangle töten tuer
+        matar""",
     Symbol.INTENT: "going gonna ll shall should will werde vais voy",
     Symbol.TARGET: "he her him she them they you your yourself dich dir toi tu vous eres tú usted",
     Symbol.NEGATION: "hardly never no nobody not t kein keine nicht nie jamais pas nunca",

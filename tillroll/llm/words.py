@@ -71,7 +71,7 @@ class Words:
         return mix(hashes)
 
     def windows(self, size: int) -> np.ndarray:
-        """For each word, a hash of ``size`` words from it on, or of as many as its text has left."""
+        """For each word, a hash of ``size`` words from it on, or of all that its text has left."""
         places = np.arange(len(self.starts)) + self.owners * (size - 1)
         spaced = np.zeros(len(self.starts) + (len(self.counts) + 1) * (size - 1), np.uint64)
         spaced[places] = self.hashes
