@@ -135,3 +135,18 @@ def test_customers_are_offered_the_rest_of_their_taste(spark, tmp_path):
     suggested = loyalty.product_recommendations(spark, add_files(tmp_path, tables))
     expected = {(customer, 1, int(customer[0])) for customer, _, _ in purchases}
     assert bag(suggested.where("suggestion_rank = 1")) == bag(expected)
+
+
+def test_tastes_are_found_in_the_tail_of_a_long_menu(spark, tmp_path):
+    # There are 700 tastes of three products, and the first 400 have twice as many fans.
+    purchases = [
+        (f"{untried} {fan}", date(2021, 1, 1), product)
+        for untried in range(2100)
+        for fan in range(2 if untried < 1200 else 1)
+        for product in range(untried // 3 * 3, untried // 3 * 3 + 3)
+        if product != untried
+    ]
+    tables = {"menu": [(n, None, None) for n in range(2100)], "purchases": purchases}
+    suggested = loyalty.product_recommendations(spark, add_files(tmp_path, tables))
+    expected = {(customer, 1, int(customer.split()[0])) for customer, _, _ in purchases}
+    assert bag(suggested.where("suggestion_rank = 1")) == bag(expected)

@@ -1,103 +1,100 @@
 """Suggesting menu items that a customer has not tried.
 
-The model is the linear item-to-item autoencoder of Steck, "Embarrassingly Shallow Autoencoders for
-Sparse Data" (2019). It has a closed form, so it takes one pass over the customers to learn and one
-to score, and nothing but a products-by-products matrix leaves the executors.
+The model is a sparse table of neighbours: for each product, those that its fans buy more than
+their popularity explains. It is learned and applied by joins alone, so the menu may be of any size.
 """
 
-from collections.abc import Iterator
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.relational import skew_join
 from tillroll.sources.workspace import materialize
 
+# Sums are compared to this many decimals, so that the order of adding decides no tie.
+_DECIMALS = 9
+
 
 def product_recommendations(
     purchases: DataFrame,
     menu: DataFrame,
     cutoff: date,
     suggestions: int = 3,
-    penalty: float = 100.0,
-    model_size: int = 1024,
+    favourites: int = 12,
+    neighbours: int = 30,
 ) -> DataFrame:
     """The best untried menu products of each customer who bought before ``cutoff``.
 
-    Tastes are learned for the ``model_size`` best-selling products, which bounds the matrix that
-    is broadcast (8 MB by default). Any further products rank after those, by their sales, so a
-    customer gets fewer suggestions only if the menu has no more to offer.
+    A customer is a fan of the ``favourites`` products that they bought most. All they bought is
+    evidence for those, so the work grows with their purchases and not with its square. Each
+    product keeps its closest ``neighbours``. Where these hold too few untried products, best
+    sellers follow, so a customer gets fewer suggestions only if the menu has no more to offer.
     """
     history = purchases.where(F.col("customer_id").isNotNull() & (F.col("order_date") < cutoff))
-    catalogue = materialize(_by_popularity(menu, history), "catalogue")
-    size = min(catalogue.count(), model_size)
-    profiles = materialize(
-        history.join(catalogue, "product_id")
-        .groupBy("customer_id", "slot")
-        .agg(F.log1p(F.count("*")).alias("liking"))
-        .groupBy("customer_id")
-        .agg(F.collect_list(F.struct("slot", "liking")).alias("tried")),
-        "taste-profiles",
+    tried = materialize(_tastes(history.join(menu, "product_id", "left_semi")), "tastes")
+    fans = tried.where(F.col("place") <= favourites).selectExpr(
+        "customer_id", "product_id AS favourite", "units AS devotion"
     )
-    ranked = _rank_untried(profiles, size, penalty, suggestions)
-    beyond_model = F.sequence(F.lit(size), F.size("tried") + size + suggestions)
-    offers = F.concat("favoured", F.array_except(beyond_model, "tried.slot"))
-    offered = ranked.select(
-        "customer_id", F.posexplode(F.slice(offers, 1, suggestions)).alias("place", "slot")
+    scores = skew_join(fans, _neighbours(fans, tried, neighbours), "favourite").select(
+        "customer_id", "product_id", (F.col("devotion") * F.col("closeness")).alias("score")
     )
-    return skew_join(offered, catalogue, "slot").select(
-        "customer_id", (F.col("place") + 1).alias("suggestion_rank"), "product_id"
+    known = tried.select("customer_id", "product_id", F.lit(True).alias("tried"))
+    offers = (
+        scores.unionByName(_best_sellers(tried, menu, suggestions), allowMissingColumns=True)
+        .unionByName(known, allowMissingColumns=True)
+        .groupBy("customer_id", "product_id")
+        .agg(
+            F.round(F.sum("score"), _DECIMALS).alias("score"),
+            F.min("slot").alias("slot"),
+            F.max("tried").alias("tried"),
+        )
+        .where(F.col("tried").isNull())
+    )
+    best_first = Window.partitionBy("customer_id").orderBy(
+        F.desc("score"), F.asc_nulls_last("slot"), "product_id"
+    )
+    rank = F.row_number().over(best_first).alias("suggestion_rank")
+    ranked = offers.select("customer_id", rank, "product_id")
+    return ranked.where(F.col("suggestion_rank") <= suggestions)
+
+
+def _tastes(history: DataFrame) -> DataFrame:
+    """Per customer and product: its ``units``, and its ``place`` and ``share`` in their taste."""
+    customer, liking = Window.partitionBy("customer_id"), F.log1p("units")
+    # Ties are broken by a hash, so that no part of the menu is passed over by everybody.
+    most_first = customer.orderBy(F.desc("units"), F.xxhash64("customer_id", "product_id"))
+    bought = history.groupBy("customer_id", "product_id").agg(F.count("*").alias("units"))
+    return bought.withColumns(
+        {"place": F.row_number().over(most_first), "share": liking / F.sum(liking).over(customer)}
     )
 
 
-def _by_popularity(menu: DataFrame, history: DataFrame) -> DataFrame:
-    """The menu's products numbered from 0 in ``slot``, the best-selling first."""
-    sold = history.groupBy("product_id").agg(F.count("*").alias("sold"))
-    slot = F.row_number().over(Window.orderBy(F.desc("sold"), "product_id")) - 1
-    return menu.join(sold, "product_id", "left").select("product_id", slot.alias("slot"))
-
-
-def _rank_untried(profiles: DataFrame, size: int, penalty: float, best: int) -> DataFrame:
-    """Add ``favoured``: up to ``best`` untried slots below ``size``, the most promising first.
-
-    The functions that run in tasks are nested so that they travel with the job, and executors
-    need no copy of this package.
-    """
-
-    def likings(batch: pa.RecordBatch) -> np.ndarray:
-        tried = batch.column("tried")
-        rows = np.repeat(np.arange(len(batch)), tried.value_lengths().to_numpy())
-        slots, values = (field.to_numpy() for field in tried.flatten().flatten())
-        modelled = slots < size
-        matrix = np.zeros((len(batch), size))
-        matrix[rows[modelled], slots[modelled]] = values[modelled]
-        return matrix
-
-    def partial_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gram = np.zeros((size, size))
-        for matrix in map(likings, batches):
-            gram += matrix.T @ matrix
-        cells = np.flatnonzero(gram)
-        yield pa.record_batch({"cell": cells, "value": gram.flat[cells]})
-
-    parts = profiles.select("tried").mapInArrow(partial_gram, "cell long, value double")
-    cells = parts.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
-    gram = np.zeros((size, size))
-    gram.flat[cells["cell"].to_numpy()] = cells["value"].to_numpy()
-    inverse = np.linalg.inv(gram + penalty * np.eye(size))
-    weights = profiles.sparkSession.sparkContext.broadcast(-inverse / np.diag(inverse))
+def _neighbours(fans: DataFrame, tried: DataFrame, kept: int) -> DataFrame:
+    """``closeness``: a product's share among a favourite's fans, over its popularity's root."""
+    popularity = tried.groupBy("product_id").agg(F.sum("share").alias("popularity"))
+    together = (
+        skew_join(tried, fans, "customer_id")
+        .where(F.col("favourite") != F.col("product_id"))
+        .groupBy("favourite", "product_id")
+        .agg(F.sum(F.log1p("devotion") * F.col("share")).alias("weight"))
+    )
+    favourite = Window.partitionBy("favourite")
+    closeness = F.col("weight") / F.sum("weight").over(favourite) / F.sqrt("popularity")
+    place = F.row_number().over(favourite.orderBy(F.desc("closeness"), "product_id"))
+    return (
+        skew_join(together, popularity, "product_id")
+        .withColumn("closeness", F.round(closeness, _DECIMALS))
+        .withColumn("place", place)
+        .where(F.col("place") <= kept)
+    )
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = likings(batch)
-            scores = np.where(matrix > 0, -np.inf, matrix @ weights.value)
-            top = np.argsort(-scores, axis=1, kind="stable")[:, :best]
-            untried = np.take_along_axis(matrix, top, axis=1) == 0
-            offsets = np.concatenate([[0], untried.sum(axis=1).cumsum()])
-            favoured = pa.ListArray.from_arrays(offsets, top[untried].astype(np.int32))
-            yield batch.append_column("favoured", favoured)
 
-    return profiles.mapInArrow(score, f"{profiles.schema.toDDL()}, favoured array<int>")
+def _best_sellers(tried: DataFrame, menu: DataFrame, spare: int) -> DataFrame:
+    """For each customer, ``spare`` more best sellers than they have tried, ranked in ``slot``."""
+    buyers = tried.groupBy("product_id").agg(F.count("*").alias("buyers"))
+    slot = F.row_number().over(Window.orderBy(F.desc("buyers"), "product_id")).alias("slot")
+    charts = menu.join(buyers, "product_id", "left").select("product_id", slot)
+    last = F.col("place") + spare
+    slots = F.sequence(F.when(F.col("place") == 1, 1).otherwise(last), last)
+    return skew_join(tried.select("customer_id", F.explode(slots).alias("slot")), charts, "slot")
