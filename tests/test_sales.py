@@ -1,6 +1,6 @@
 """The weekly sales operators on six rows whose results were worked out by hand."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -103,3 +103,50 @@ def test_a_week_that_nobody_reported_does_not_break_a_gap(raw):
     rows = [(day, region, None, None, None, None, None) for day, region in sent]
     gaps = sales.region_reporting_gaps(clean_weekly_sales(raw("weekly_sales", rows)))
     assert bag(gaps) == [("East", date(2020, 1, 13), date(2020, 1, 27), 2)]
+
+
+def eastern_sales(raw, amounts: dict[date, int]) -> DataFrame:
+    rows = [(f"{day:%d/%m/%y}", "East", "Retail", "C1", "New", 1, n) for day, n in amounts.items()]
+    return clean_weekly_sales(raw("weekly_sales", rows))
+
+
+@pytest.mark.parametrize("weekday", [0, 2, 6])
+def test_flat_sales_show_no_change_whatever_its_weekday(raw, weekday):
+    monday = date(2020, 6, 29)
+    amounts = {monday + timedelta(weeks=n): 1000 for n in range(-15, 15)}
+    amounts[monday - timedelta(weeks=12) + timedelta(days=4)] = 1
+    report = sales.sales_before_after(eastern_sales(raw, amounts), monday + timedelta(weekday))
+    assert bag(report.where("dimension = 'region'")) == [
+        ("region", "East", 12_001, 12_000, 12, 12, Decimal("-0.01"))
+    ]
+
+
+def test_weeks_under_half_or_over_twice_the_median_are_unusual(raw):
+    weeks = [date(2020, 1, 6) + timedelta(weeks=n) for n in range(13)]
+    odd_ones = {weeks[2]: 49, weeks[5]: 201, weeks[8]: 50, weeks[11]: 200}
+    amounts = dict.fromkeys(weeks, 100) | odd_ones
+    unusual = sales.unusual_sales_weeks(eastern_sales(raw, amounts))
+    columns = "week_start", "total_sales", "typical_sales", "percentage_of_typical"
+    assert bag(unusual.select(*columns)) == [(weeks[2], 49, 100, 49), (weeks[5], 201, 100, 201)]
+
+
+def test_week_blocks_count_the_rows_that_they_renumber(cleansed):
+    assert bag(sales.sales_by_week_block(cleansed)) == [
+        (2018, 53, 200, 201, 1),
+        (2020, 1, 14, 400, 2),
+        (2020, 2, 1, 600, 2),
+        (2020, 52, 2, 50, 1),
+    ]
+
+
+def test_subtotals_roll_up_to_one_grand_total(cleansed):
+    assert bag(sales.sales_subtotals(cleansed.where("calendar_year = 2020"))) == [
+        (3, 2020, "East", "Retail", 300, 10, 30),
+        (3, 2020, "East", "Shopify", 100, 4, 25),
+        (3, 2020, "West", "Retail", 600, 1, 600),
+        (3, 2020, "West", "Shopify", 50, 2, 25),
+        (2, 2020, "East", None, 400, 14, Decimal("28.57")),
+        (2, 2020, "West", None, 650, 3, Decimal("216.67")),
+        (1, 2020, None, None, 1050, 17, Decimal("61.76")),
+        (0, None, None, None, 1050, 17, Decimal("61.76")),
+    ]

@@ -217,13 +217,14 @@ def unusual_sales_weeks(sales: DataFrame, factor: float = 2.0, reach: int = 4) -
 
 
 def sales_before_after(sales: DataFrame, change: date, weeks: int = 12) -> DataFrame:
-    """Sales in the ``weeks`` before and from the day of a ``change``, to show whom it affected.
+    """Sales in the ``weeks`` before and from the week of a ``change``, to show whom it affected.
 
+    Both periods are whole weeks from Monday on; the week that holds ``change`` is the first after.
     There is one row for every value of every dimension with sales in either period. Weeks may be
     missing, so ``change_percentage`` compares the sales per reported week.
     """
     dimensions = ["region", "platform", "age_band", "demographic", "customer_type"]
-    day, earlier = F.datediff("week_date", F.lit(change)), F.col("earlier")
+    day, earlier = F.datediff("week_date", week_start(F.lit(change))), F.col("earlier")
     periods = {"before": earlier, "after": ~earlier}
     before = F.col("sales_before").cast("decimal(19,0)") * F.col("weeks_after")
     after = F.col("sales_after").cast("decimal(19,0)") * F.col("weeks_before")

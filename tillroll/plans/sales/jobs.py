@@ -1,5 +1,7 @@
 """Cleansing and storing the weekly sales, and the reports on the stored table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,10 @@ def clean_weekly_sales(
 
 
 def weekly_sales_reports_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    platforms: Sequence[str] = sales.MAIN_PLATFORMS,
 ) -> DataFrame:
     """Store the cleansed sales and nine reports; return transactions by year and by platform."""
     output_dir = output_dir or new_folder(spark, "sales-reports")
@@ -36,7 +41,7 @@ def weekly_sales_reports_job(
         "transactions_by_year": sales.transactions_by_year(cleansed),
         "transactions_by_platform": sales.transactions_by_platform(cleansed),
         "sales_by_region_month": sales.sales_by_region_month(cleansed),
-        "platform_share": sales.platform_share(cleansed),
+        "platform_share": sales.platform_share(cleansed, platforms),
         "demographic_share": sales.demographic_share(cleansed),
         "top_segments": sales.top_segments(cleansed),
         "average_transaction": sales.average_transaction(cleansed),

@@ -1,5 +1,6 @@
 """Questions about weekly sales, answered from the raw table."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,9 +39,11 @@ def sales_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_by_region_month(Feeds(spark, data_dir).sales)
 
 
-def platform_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def platform_share(
+    spark: SparkSession, data_dir: str, platforms: Sequence[str] = sales.MAIN_PLATFORMS
+) -> DataFrame:
     """The two main platforms' percentages of each month's sales."""
-    return sales.platform_share(Feeds(spark, data_dir).sales)
+    return sales.platform_share(Feeds(spark, data_dir).sales, platforms)
 
 
 def demographic_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 WITH spread AS (
-    SELECT week_date < DATE '2020-07-01' AS earlier, yearweek(week_date) AS week, sales,
+    SELECT yearweek(week_date) < 202027 AS earlier, yearweek(week_date) AS week, sales,
         unnest(['region', 'platform', 'age_band', 'demographic', 'customer_type']) AS dimension,
         unnest([region, platform, age_band, demographic, customer_type]) AS value
     FROM ${clean_weekly_sales}
-    WHERE week_date - DATE '2020-07-01' BETWEEN -84 AND 83 AND sales IS NOT NULL
+    -- 1 July 2020 lies in ISO week 27.
+    WHERE yearweek(week_date) BETWEEN 202015 AND 202038 AND sales IS NOT NULL
 ), periods AS (
     SELECT dimension, value,
         coalesce(sum(sales) FILTER (earlier), 0)::BIGINT AS sales_before,
