@@ -74,30 +74,33 @@ def order_ingredient_lists(
 
     A recipe topping that is also an extra is marked ``2x``, even if it is excluded as well.
     Extras outside the recipe do not appear. So the recipes fix which labels a list can hold and
-    in which order, and an order of any size needs only a counter for each.
+    in which order, and a line contributes only their numbers. It costs as much as its own recipe
+    is long, and next to nothing if it has no changes.
     """
     cookbook = inline_if_small(_possible_labels(names, recipes, toppings))
-    (longest,) = cookbook.agg(F.zeroifnull(F.max(F.size("labels")))).first()
+    numbered = F.transform("labels", lambda label, place: label.withField("place", place))
+    own = F.filter(numbered, lambda label: label["pizza_id"] == F.col("pizza_id"))
+    pizzas = (
+        cookbook.withColumn("pizza_id", F.explode(F.array_distinct("labels.pizza_id")))
+        .withColumn("labels", own)
+        .withColumn("usual", F.filter("labels", lambda label: ~label["doubled"])["place"])
+    )
 
-    def counter(place: int) -> Column:
-        label = F.get("labels", place)
+    def fits(label: Column) -> Column:
         entry, doubled = label["entry"], label["doubled"]
         as_usual = ~doubled & ~F.array_contains("exclusions", entry)
-        fits = F.when(F.array_contains("extras", entry), doubled).otherwise(as_usual)
-        # With count_if, all the conditions would share one method that is too long to be compiled.
-        return F.count(F.when((label["pizza_id"] == F.col("pizza_id")) & fits, 1))
+        return F.when(F.array_contains("extras", entry), doubled).otherwise(as_usual)
 
-    pizzas = cookbook.withColumn("pizza_id", F.explode(F.array_distinct("labels.pizza_id")))
-    counted = (
+    places = F.when(is_customised(), F.filter("labels", fits)["place"]).otherwise(F.col("usual"))
+    merged = (
         lines.join(pizzas, "pizza_id")
         .groupBy("order_id", "pizza_name")
-        .agg(F.array(*map(counter, range(longest))).cast("array<int>").alias("times"))
+        .agg(F.sort_array(F.flatten(F.collect_list(places))).alias("places"))
     )
-    separated = F.transform("labels.text", lambda text: F.concat(F.lit(LIST_SEPARATOR), text))
-    texts = cookbook.select("pizza_name", separated.alias("texts"))
-    repeated = F.array_join(F.zip_with("texts", "times", F.repeat), "")
-    listed = F.when(F.array_max("times") > 0, F.substr(repeated, F.lit(len(LIST_SEPARATOR) + 1)))
-    return skew_join(counted, texts, "pizza_name").select("order_id", _ingredients_list(listed))
+    texts = cookbook.select("pizza_name", F.col("labels.text").alias("texts"))
+    spelled = F.array_join(F.transform("places", lambda at: F.get("texts", at)), LIST_SEPARATOR)
+    listed = F.when(F.size("places") > 0, spelled)
+    return skew_join(merged, texts, "pizza_name").select("order_id", _ingredients_list(listed))
 
 
 def _possible_labels(names: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
