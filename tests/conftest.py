@@ -1,7 +1,9 @@
 from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from tests.odd_rows import odd_tables
 from tests.support import add_files, arrow_table
@@ -59,3 +61,34 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder whose tables have no rows."""
     return add_files(tmp_path_factory.mktemp("empty"), dict.fromkeys(SCHEMAS, ()))
+
+
+@pytest.fixture(scope="module")
+def outcomes(request) -> Iterator[Callable[..., None]]:
+    """Runs a check for all selected cases of a test, a few at a time, and reports each as its own.
+
+    A single case is too small to fill the cores.
+    """
+    pool, started = ThreadPoolExecutor(4), {}
+
+    def report(test: pytest.Function, check: Callable[..., None]) -> None:
+        for case in request.session.items:
+            if case not in started and getattr(case, "function", None) is test.function:
+                started[case] = pool.submit(check, **case.callspec.params)
+        started[test].result()
+
+    yield report
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def written() -> Iterator[list[DataFrame]]:
+    """Every DataFrame that is written as Parquet during the test."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        frames.append(writer._df)
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield frames

@@ -153,4 +153,6 @@ def _sequences(random: Random) -> dict:
     positions |= {-1: range(120), 20: [0, 1, 2, 4, 5], 21: [3], 22: [-2, 3, 10]}
     rows = [(seq, pos, random.choice(values)) for seq in positions for pos in positions[seq]]
     random.shuffle(rows)
-    return {"seq_values": rows}
+    edits = [(1, 0, 9), (2, 2, 9), (3, -1, 9), (4, None, 9), (5, 4, None), (6, 2**40, 9)]
+    edits += [(-1, 60, 0), (20, 3, 9), (22, -2, 9), (99, 0, 9)]
+    return {"seq_values": rows, "seq_edits": edits}

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import add_files, assert_matches_sql, bag
 from tillroll.catalog import PLANS
 from tillroll.cli import SESSION_DEFAULTS, build_parser, main
 from tillroll.sources.tables import Table
@@ -59,3 +59,24 @@ def test_a_job_stores_its_tables(spark, odd_dir, tmp_path):
     main(["clean_deliveries", odd_dir, "--output-dir", str(tmp_path), "--show", "0"])
     stored = Table(spark, str(tmp_path / "deliveries")).read()
     assert_matches_sql(stored, "clean_deliveries", odd_dir)
+
+
+def test_business_rules_and_lists_can_be_given(spark, tmp_path):
+    tables = {
+        "pizza_names": [(1, "Special")],
+        "customer_orders": [(1, 1, 1, None, None, None)],
+        "runner_orders": [(1, 1, "now", "2km", None, None)],
+        "menu": [(1, "soup", 5)],
+        "loyalty_members": [("A", date(2021, 1, 20)), ("B", date(2021, 1, 20))],
+        "purchases": [("A", date(2021, 1, 1), 1), ("B", date(2021, 1, 1), 1)],
+    }
+    data_dir = add_files(tmp_path, tables)
+
+    def result(name: str, *options: str) -> list[tuple]:
+        main([name, data_dir, "--output-dir", str(tmp_path), "--show", "0", *options])
+        return bag(Table(spark, str(tmp_path / name)).read())
+
+    tariff = '{"prices": {"Special": 11.5}, "per_km": 0.25}'
+    assert result("delivery_profit", "--tariff", tariff) == [(11.5, 0.5, 11)]
+    scheme = '{"rate": 1, "bonus": {"soup": 3}}'
+    assert result("promo_points", "--scheme", scheme, "--customers", "B") == [("B", 15, 15)]

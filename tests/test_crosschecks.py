@@ -1,8 +1,5 @@
 """Every query with an exact result returns what its DuckDB statement returns."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from tests.support import assert_matches_sql, sample_dir
@@ -10,21 +7,12 @@ from tillroll.catalog import PLANS
 from tillroll.crosscheck import sql_files
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, odd_dir, empty_dir) -> Iterator[dict[str, Future]]:
-    """The selected comparisons, run a few at a time because each is too small to fill the cores."""
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("name", [name for name in PLANS if name in sql_files()])
+def test_query_matches_its_sql(request, outcomes, spark, odd_dir, empty_dir, tables, name):
     folders = {"sample": sample_dir("sf0.01"), "odd": odd_dir, "empty": empty_dir}
 
     def compare(tables: str, name: str) -> None:
         assert_matches_sql(PLANS[name](spark, folders[tables]), name, folders[tables])
 
-    selected = [test for test in request.session.items if test.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
-@pytest.mark.parametrize("name", [name for name in PLANS if name in sql_files()])
-def test_query_matches_its_sql(request, comparisons, tables, name):
-    comparisons[request.node.name].result()
+    outcomes(request.node, compare)

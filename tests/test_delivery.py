@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.support import add_files, assert_same_rows, bag
 from tillroll.operators import audit, ingredients, labels, orders, pricing, ratings, runners
+from tillroll.operators.cleansing import clean_deliveries, clean_order_lines
+from tillroll.operators.pickups import peak_rides_in_progress
 from tillroll.plans.feeds import Feeds
 
 
@@ -190,3 +192,57 @@ def test_delivery_report_keeps_unrated_orders(shop):
         (11, 3, 2, 2, 12, 20, 12, 1),
         (12, 2, 1, None, 10.5, 15, 30, 1),
     ]
+
+
+def test_the_product_mix_includes_cancelled_orders(shop):
+    assert bag(orders.customer_product_mix(shop.lines, shop.names)) == [
+        (11, "Meatlovers", 2),
+        (11, "Vegetarian", 1),
+        (12, "Vegetarian", 1),
+        (13, "Meatlovers", 2),
+        (13, "Vegetarian", 1),
+    ]
+
+
+def test_rides_overlap_across_midnight_but_not_at_their_end(raw):
+    rides = [("01 23:50", 30), ("02 00:05", 5), ("02 00:10", 20), ("02 00:15", 1), ("02 00:15", 0)]
+    rows = [(1, 1, f"2021-02-{time}:00", None, str(minutes), None) for time, minutes in rides]
+    assert bag(peak_rides_in_progress(clean_deliveries(raw("runner_orders", rows)))) == [
+        (date(2021, 2, 1), 1, 1, feb(1, 23, 50)),
+        (date(2021, 2, 2), 3, 3, feb(2, 0, 15)),
+    ]
+
+
+def test_speed_is_distance_over_time_and_compares_with_the_last_month_worked(raw):
+    rides = [("01", "10", "30"), ("01", "2", "10"), ("01", "50", "0"), ("03", "10", "20")]
+    rows = [(1, 1, f"2021-{month}-09 12:00:00", km, minutes, None) for month, km, minutes in rides]
+    assert bag(runners.runner_speed_trend(clean_deliveries(raw("runner_orders", rows)))) == [
+        (1, date(2021, 3, 1), 1, 30, 12),
+        (1, date(2021, 1, 1), 2, 18, None),
+    ]
+
+
+def test_demand_is_summed_over_four_calendar_weeks(shop, raw):
+    days = [feb(1, 12), feb(7, 23), feb(22, 12), datetime(2021, 3, 1)]
+    lines = clean_order_lines(raw("customer_orders", [(1, 1, 1, "2, 3", "1", day) for day in days]))
+    dispatched_twice = shop.deliveries.union(shop.deliveries)
+    catalogues = shop.recipes, shop.toppings
+    demand = ingredients.weekly_ingredient_demand(lines, dispatched_twice, *catalogues)
+    assert bag(demand) == [
+        (date(2021, 2, 1), 1, 4, 4),
+        (date(2021, 2, 22), 1, 2, 6),
+        (date(2021, 3, 1), 1, 2, 4),
+    ]
+
+
+def test_comment_terms_count_each_review_once(raw):
+    # These comments are made up for the test.
+    twice = (1, 1, "COLD, cold!\nΟΔΟΣ", None)
+    others = [(2, 4, "cold οδος", None), (3, 9, "cold", None), (4, 2, "null", None)]
+    terms = ratings.rating_comment_terms(raw("rating_feed", [twice, twice, *others]), min_reviews=1)
+    assert bag(terms) == [
+        ("cold", 2, 1, 2.5),
+        ("cold cold", 1, 1, 1),
+        ("cold οδος", 2, 1, 2.5),
+        ("οδος", 2, 1, 2.5),
+    ]

@@ -1,6 +1,7 @@
 """The batch jobs: what they store, and how they behave when stopped or run again."""
 
 from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 from random import Random
 
@@ -53,6 +54,8 @@ def test_a_rerun_after_a_stop_leaves_every_report_right(
         "delivery_report",
         "delivery_feed_audit",
         "latest_ratings_upsert",
+        "append_ratings",
+        "delivery_settlement_job",
     ],
 )
 def test_a_rerun_doubles_nothing(spark, odd_dir, tmp_path, name):
@@ -68,10 +71,9 @@ def test_a_rerun_doubles_nothing(spark, odd_dir, tmp_path, name):
         ("delivery_reports_job", "pizza_toppings"),
     ],
 )
-def test_a_bad_input_stops_the_job_before_it_writes(spark, tmp_path, name, table):
-    others = {other: rows for other, rows in odd_tables().items() if other != table}
-    data_dir = add_files(tmp_path / "in", others)
-    pq.write_table(pa.table({"unrelated": [1]}), f"{data_dir}/{table}.parquet")
+def test_a_bad_last_file_stops_the_job_before_it_writes(spark, tmp_path, name, table):
+    data_dir = add_files(tmp_path / "in", odd_tables())
+    pq.write_table(pa.table({"unrelated": [1]}), f"{data_dir}/{table}.parquet/z-last.parquet")
     with pytest.raises(SchemaError, match=table):
         JOBS[name](spark, data_dir, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
@@ -107,7 +109,7 @@ def test_latest_ratings_do_not_depend_on_the_batches(spark, raw, odd_dir, tmp_pa
     for batch in (feed[:30], feed[30:70], [], feed[70:], feed[:30]):
         rating_tables.merge_batch(table, raw("rating_feed", batch))
     assert_matches_sql(table.read(), "latest_ratings_upsert", odd_dir)
-    assert spark.read.parquet(f"{tmp_path}/version=5").isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/_data/version=5").isEmpty()
 
 
 def test_the_audit_sets_rows_aside_unchanged_with_their_rules(spark, tmp_path):
@@ -137,3 +139,25 @@ def test_the_audit_sets_rows_aside_unchanged_with_their_rules(spark, tmp_path):
     ]
     ratings = stored(spark, output / "bad_rating_feed")
     assert ratings == [(1, 9, "?", MONDAY, ["rating_out_of_range"])]
+
+
+def test_a_settlement_bills_once_pays_every_trip_and_sets_unpriced_pizzas_aside(spark, tmp_path):
+    trip, unpriced = (1, 7, "soon", "2km", None, "cancelled"), (1, 5, 3, "null", "1", MONDAY)
+    tables = {
+        "pizza_names": [(1, "Orchard Blue"), (3, "Special")],
+        "customer_orders": [(1, 5, 1, None, "1, x", None), unpriced, (2, 5, 3, None, None, None)],
+        "runner_orders": [
+            *(trip, trip),
+            (1, None, "later", "1.5", None, None),
+            (9, 7, "", None, None, None),
+        ],
+    }
+    data_dir, output = add_files(tmp_path / "in", tables), tmp_path / "out"
+    with stop_before_commit("runner_settlements"), pytest.raises(Stopped):
+        jobs.delivery_settlement_job(spark, data_dir, str(output))
+
+    settled = jobs.delivery_settlement_job(spark, data_dir, str(output))
+    assert bag(settled) == [(1, 2, 1, 14.5, Decimal("1.05"), Decimal("13.45")), (9, 0, 0, 0, 0, 0)]
+    pay = [(7, 2, 2, Decimal("0.6")), (None, 1, 1.5, Decimal("0.45"))]
+    assert stored(spark, output / "runner_settlements") == pay
+    assert stored(spark, output / "unpriced_lines") == [unpriced]

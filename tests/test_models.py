@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import add_files, assert_same_rows, bag, duck, sample_dir
 from tillroll.crosscheck import duckdb_sql
-from tillroll.models import duration, forecast, low_rating, recommendations, runner_effects
+from tillroll.models import duration, forecast, lapse, low_rating, recommendations, runner_effects
 from tillroll.plans.delivery import queries as delivery
 from tillroll.plans.feeds import Feeds
 from tillroll.plans.loyalty import queries as loyalty
@@ -161,11 +161,11 @@ def test_recommendations_beat_the_most_popular_products(spark, data_dir, realist
         assert hits(offers) > 1.2 * hits(baseline)
 
 
-@pytest.mark.parametrize("model_size", [1, 4])
-def test_products_beyond_the_model_are_still_offered(spark, odd_dir, model_size):
+@pytest.mark.parametrize("few", [1, 4])
+def test_best_sellers_make_up_for_too_few_neighbours(spark, odd_dir, few):
     feeds = Feeds(spark, odd_dir)
     suggested = recommendations.product_recommendations(
-        feeds.purchases, feeds.menu, loyalty.HISTORY_CUTOFF, model_size=model_size
+        feeds.purchases, feeds.menu, loyalty.HISTORY_CUTOFF, favourites=few, neighbours=few
     )
     checked_suggestions(suggested, odd_dir)
 
@@ -179,6 +179,31 @@ def test_recommendations_ignore_later_purchases(feeds):
     assert first == second
 
 
+def test_lapses_are_ranked_and_calibrated(spark, data_dir, realistic):
+    scored = frame(loyalty.customer_lapse_model(spark, data_dir))
+    facts = duck(data_dir).sql(
+        "SELECT customer_id, -max(day) FILTER (day < 0) AS since, "
+        "NOT bool_or(day BETWEEN 0 AND 59) "
+        "FROM (SELECT *, order_date - DATE '2021-05-01' AS day FROM purchases) "
+        "WHERE customer_id IS NOT NULL GROUP BY 1 HAVING since > 0"
+    )
+    assert bag(scored.drop(columns="risk").values) == bag(facts.fetchall())
+    assert scored.risk.between(0, 1).all()
+    if realistic:
+        ranks, lapsed = scored.risk.rank(), scored.lapsed
+        assert (ranks[lapsed].mean() - (lapsed.sum() + 1) / 2) / (~lapsed).sum() > 0.87
+        assert abs(scored.risk.mean() - lapsed.mean()) < 0.05
+
+
+def test_lapse_risks_ignore_later_purchases(feeds):
+    cutoff = loyalty.HISTORY_CUTOFF
+    first, second = (
+        lapse.customer_lapse_model(purchases, cutoff).select("customer_id", F.round("risk", 6))
+        for purchases in (feeds.purchases, feeds.purchases.where(F.col("order_date") < cutoff))
+    )
+    assert bag(first) == bag(second)
+
+
 def test_forecasts_beat_the_mean(spark, data_dir, realistic):
     forecasts = sales.weekly_sales_forecast(spark, data_dir).collect()
     weeks = duck(data_dir).sql(

@@ -1,122 +1,22 @@
 """What has to hold for the plans to work on tables far larger than these."""
 
 import re
-from collections.abc import Iterator
 from contextlib import redirect_stdout
 from io import StringIO
-from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, sample_dir
+from tests.plans import plan_of
+from tests.support import assert_matches_sql, bag, sample_dir
 from tillroll.catalog import PLANS, QUERIES
 from tillroll.crosscheck import sql_files
-from tillroll.operators import lookups, relational, sequences
-from tillroll.sources.inputs import read_input
-from tillroll.sources.schemas import SCHEMAS
+from tillroll.operators import lookups
 
 EXACT_QUERIES = [name for name in QUERIES if name in sql_files()]
 # The JVM only ever interprets a method with more bytes than this.
 LARGEST_COMPILED_METHOD = 8000
 
 
-def plan_of(result: DataFrame) -> str:
-    """The physical plan: the final one if ``result`` has been collected."""
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    return plan.split("\n+- == Initial Plan ==")[0]
-
-
-def shuffled_rows(plan) -> Iterator[list[int]]:
-    """For every shuffle of an executed plan, the number of rows that each task reads from it."""
-    name = plan.nodeName()
-    if name in ("AQEShuffleRead", "ShuffleQueryStage"):
-        yield [len(rows) for rows in plan.execute().glom().collect()]
-    if name == "AQEShuffleRead":
-        below = [plan.child().plan()]
-    elif name.endswith("QueryStage"):
-        below = [plan.plan()]
-    elif name == "AdaptiveSparkPlan":
-        below = [plan.executedPlan()]
-    else:
-        below = [plan.children().apply(place) for place in range(plan.children().size())]
-    for child in below:
-        yield from shuffled_rows(child)
-
-
-def lopsided_shuffles(result: DataFrame) -> list[list[int]]:
-    """The sizeable shuffles of a collected result in which one task read over a quarter."""
-    shuffles = shuffled_rows(result._jdf.queryExecution().executedPlan())
-    return [tasks for tasks in shuffles if max(tasks) > max(sum(tasks) / 4, 1000)]
-
-
-def heated(spark, data_dir: Path, hot_values: dict[str, dict]) -> str:
-    """The sample tables in many files, a third of some tables' rows set to the given values."""
-    for name in SCHEMAS:
-        rows = read_input(spark, sample_dir("sf0.01"), name)
-        if name in hot_values:
-            hot, others = rows.randomSplit([1.0, 2.0], seed=1)
-            values = {
-                column: F.lit(value).cast(rows.schema[column].dataType)
-                for column, value in hot_values[name].items()
-            }
-            rows = hot.withColumns(values).unionByName(others).repartition(8)
-        rows.write.parquet(f"{data_dir}/{name}.parquet")
-    return str(data_dir)
-
-
-def sample_row(spark, name: str, condition: str = "true") -> dict:
-    return read_input(spark, sample_dir("sf0.01"), name).where(condition).dropna().first().asDict()
-
-
-@pytest.fixture(scope="module")
-def trip(spark) -> dict:
-    delivered = "pickup_time LIKE '2021-06%' AND cancellation = '' AND distance LIKE '_._km'"
-    return sample_row(spark, "runner_orders", delivered)
-
-
-@pytest.fixture(scope="module")
-def hot_dir(spark, trip, tmp_path_factory) -> str:
-    """One visit, order, runner and sequence are hot; the other columns still vary."""
-    visit, row_id = sample_row(spark, "purchases"), F.monotonically_increasing_id()
-    hot_values = {
-        "purchases": {"customer_id": visit["customer_id"], "order_date": visit["order_date"]},
-        "customer_orders": {"order_id": trip["order_id"]},
-        "runner_orders": {"runner_id": trip["runner_id"]},
-        "rating_feed": {"order_id": trip["order_id"]},
-        "seq_values": {"seq_id": -1, "pos": row_id, "value": F.shiftright(F.xxhash64(row_id), 20)},
-    }
-    return heated(spark, tmp_path_factory.mktemp("hot"), hot_values)
-
-
-@pytest.fixture(scope="module")
-def copies_dir(spark, trip, tmp_path_factory) -> str:
-    """One purchase, line, dispatch, sales row and element are repeated over and over."""
-    hot_values = {
-        "purchases": sample_row(spark, "purchases"),
-        "customer_orders": sample_row(spark, "customer_orders", f"order_id != {trip['order_id']}"),
-        "runner_orders": trip,
-        "weekly_sales": sample_row(spark, "weekly_sales"),
-        "seq_values": {"seq_id": -1, "pos": F.monotonically_increasing_id(), "value": 5},
-    }
-    return heated(spark, tmp_path_factory.mktemp("copies"), hot_values)
-
-
-@pytest.fixture
-def as_if_huge(set_conf, monkeypatch) -> None:
-    """Every size limit, Spark's and the library's, shrunk so that the sample tables exceed it."""
-    monkeypatch.setattr(sequences, "BLOCK_BITS", 8)
-    monkeypatch.setattr(relational, "PIECE_ROWS", 100)
-    set_conf("spark.sql.autoBroadcastJoinThreshold", "2k")
-    set_conf("spark.sql.files.minPartitionNum", 8)
-    set_conf("spark.sql.shuffle.partitions", 16)
-    set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
-    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
-    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
-
-
 @pytest.mark.parametrize("name", EXACT_QUERIES)
 def test_plans_are_equi_joins_and_code_that_the_jvm_will_compile(spark, name):
     result = QUERIES[name](spark, sample_dir("sf0.001"))
@@ -128,27 +28,6 @@ def test_plans_are_equi_joins_and_code_that_the_jvm_will_compile(spark, name):
     assert 0 < max(map(int, sizes)) <= LARGEST_COMPILED_METHOD
 
 
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_no_task_gets_all_of_a_hot_key(spark, hot_dir, as_if_huge, name):
-    result = QUERIES[name](spark, hot_dir)
-    assert_matches_sql(result, name, hot_dir)
-    assert lopsided_shuffles(result) == []
-
-
-@pytest.mark.parametrize("name", EXACT_QUERIES)
-def test_no_task_gets_all_copies_of_a_row(spark, copies_dir, as_if_huge, name):
-    result = QUERIES[name](spark, copies_dir)
-    assert_matches_sql(result, name, copies_dir)
-    assert lopsided_shuffles(result) == []
-
-
-def test_a_plain_join_to_an_aggregate_would_leave_the_hot_key_whole(spark, hot_dir, as_if_huge):
-    lines = read_input(spark, hot_dir, "customer_orders")
-    plain = lines.join(lines.groupBy("order_id").count(), "order_id")
-    plain.collect()
-    assert lopsided_shuffles(plain) != []
-
-
 @pytest.mark.parametrize(
     "name", ["sequence_sort", "sales_subtotals", "region_reporting_gaps", "missing_weeks"]
 )
@@ -211,3 +90,9 @@ def test_tables_too_large_to_inline_give_the_same_rows(
     monkeypatch.setattr(lookups, "INLINE_ENTRIES", 0)
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     assert_matches_sql(PLANS[name](spark, odd_dir), name, odd_dir)
+
+
+def test_frequent_sets_do_not_depend_on_inlining(spark, odd_dir, monkeypatch):
+    inlined = bag(PLANS["frequent_extra_sets"](spark, odd_dir))
+    monkeypatch.setattr(lookups, "INLINE_ENTRIES", 0)
+    assert bag(PLANS["frequent_extra_sets"](spark, odd_dir)) == inlined

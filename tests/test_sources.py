@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import bag
-from tillroll.sources.inputs import SchemaError, read_input, stream_input
+from tillroll.sources import inputs
+from tillroll.sources.inputs import RawTable, SchemaError, read_input
 from tillroll.sources.workspace import materialize, new_folder, shared_folder
 
 
@@ -27,7 +28,7 @@ def fake_session(master: str, **conf: str) -> SimpleNamespace:
     return SimpleNamespace(conf=conf, sparkContext=FakeContext(master))
 
 
-@pytest.mark.parametrize("read", [read_input, lambda *table: stream_input(*table, 1)])
+@pytest.mark.parametrize("read", [read_input, lambda *table: RawTable(*table).stream(1)])
 def test_missing_and_mistyped_columns_stop_the_read(spark, tmp_path, read):
     pq.write_table(pa.table({"product_id": [1], "price": ["8"]}), tmp_path / "menu.parquet")
     problems = "product_name should be string but is missing; price should be int but is string"
@@ -35,6 +36,22 @@ def test_missing_and_mistyped_columns_stop_the_read(spark, tmp_path, read):
         read(spark, str(tmp_path), "menu")
 
 
+@pytest.mark.parametrize("without_a_job", [0, 32])
+@pytest.mark.parametrize("last", [{}, {"value": ["3"]}, {"value": [3]}])
+def test_every_file_is_checked(spark, tmp_path, monkeypatch, without_a_job, last):
+    monkeypatch.setattr(inputs, "FOOTERS_WITHOUT_A_JOB", without_a_job)
+    folder = tmp_path / "raw data" / "seq_values.parquet"
+    folder.mkdir(parents=True)
+    for number, value in enumerate([{"value": [3]}, {"value": [3]}, last]):
+        stored = pa.table({"seq_id": [1], "pos": [number]} | value)
+        pq.write_table(stored, folder / f"{number}.parquet")
+    if last == {"value": [3]}:
+        assert read_input(spark, str(folder.parent), "seq_values").count() == 3
+    else:
+        with pytest.raises(SchemaError, match="2.parquet: value should be bigint"):
+            read_input(spark, str(folder.parent), "seq_values")
+
+
 def test_column_order_and_further_columns_do_not_matter(spark, tmp_path):
     stored = pa.table({"value": [3], "note": ["x"], "pos": [2], "seq_id": [1]})
     pq.write_table(stored, tmp_path / "seq_values.parquet")

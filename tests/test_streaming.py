@@ -8,15 +8,24 @@ from datetime import date, datetime
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.odd_rows import odd_tables
-from tests.support import Stopped, add_files, assert_matches_sql, bag, stop_before_commit
+from tests.support import (
+    Stopped,
+    add_files,
+    arrow_table,
+    assert_matches_sql,
+    bag,
+    stop_before_commit,
+)
 from tillroll.catalog import STREAMS
 from tillroll.sources.tables import Table
 from tillroll.streaming import loads, pickups, totals
+from tillroll.streaming.batches import Intake
 
 FEEDS = ("purchases", "customer_orders", "runner_orders", "rating_feed", "weekly_sales")
 PARTS = 5
@@ -29,6 +38,7 @@ LAST_TABLE = {
     "stream_weekly_sales_load": "monthly_platform_totals",
     "stream_order_pickup_match": "pickup_matches",
     "stream_runner_shifts": "runner_shifts",
+    "stream_order_status": "order_status",
 }
 
 
@@ -81,6 +91,36 @@ def test_a_stream_may_start_before_its_first_file(spark, tmp_path, name):
     assert bag(STREAMS[name](spark, str(tmp_path))) == []
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_partitioned_feed_is_resumed_when_a_partition_arrives(spark, odd_dir, tmp_path, name):
+    tables = odd_tables()
+    data_dir = add_files(tmp_path, {name: tables[name] for name in ("menu", "loyalty_members")})
+    for part in range(2):
+        for feed in FEEDS:
+            folder = tmp_path / f"{feed}.parquet" / f"arrived={part}"
+            folder.mkdir(parents=True)
+            pq.write_table(arrow_table(feed, tables[feed][part::2]), folder / "rows.parquet")
+        result = STREAMS[name](spark, data_dir, str(tmp_path / "out"))
+    assert_matches_sql(result, name, odd_dir)
+
+
+def test_a_feed_may_be_partitioned_by_a_declared_column(spark, raw, tmp_path):
+    rows = raw("rating_feed", [(1, 5, "fine", None), (2, 9, None, None)])
+    rows.write.partitionBy("rating").parquet(str(tmp_path / "rating_feed.parquet"))
+    assert bag(loads.stream_ratings_ingest(spark, str(tmp_path)).drop("destination")) == bag(rows)
+
+
+def test_a_bad_file_that_arrives_after_the_start_stops_the_stream(spark, tmp_path):
+    intake, handled = Intake(spark, deliver(tmp_path, 0)), []
+    feed = intake.feed("rating_feed")
+    Table(spark, str(tmp_path / "ratings")).create(feed.schema)
+    without_rating = arrow_table("rating_feed", [(1, 5, None, None)]).drop_columns("rating")
+    pq.write_table(without_rating, tmp_path / "rating_feed.parquet" / "z-last.parquet")
+    with pytest.raises(StreamingQueryException, match="rating should be int but is missing"):
+        intake.run(feed, lambda *batch: handled.append(batch), str(tmp_path), "ratings", None)
+    assert handled == []
+
+
 def test_a_file_that_was_written_long_before_it_arrives_counts(spark, tmp_path):
     def ratings_after(order_id: int, written: datetime) -> list[tuple]:
         before = set(tmp_path.glob("rating_feed.parquet/*"))

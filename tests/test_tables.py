@@ -3,7 +3,7 @@
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +48,22 @@ def test_appends_add_and_a_replace_starts_afresh(table, rows):
     assert bag(table.read()) == [("c", 3)]
 
 
+def test_a_plain_read_fails_rather_than_return_replaced_rows(spark, table, rows):
+    table.replace(rows(("a", 1)))
+    table.replace(rows(("a", 1)))
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.path)
+
+
+def test_a_narrowed_read_sees_only_the_newest_state(table, rows):
+    table.upsert(rows(("a", 1), ("b", 1), ("c", 1), ("d", 1)), ["name"])
+    table.upsert(rows(("a", 2), ("b", 0)), ["name"], delete_where=F.col("amount") == 0)
+    keys = rows(("a", 0), ("b", 0), ("d", 0), (None, 0)).select("name")
+    assert bag(table.lookup(keys)) == [("a", 2), ("d", 1)]
+    assert bag(table.lookup(keys.limit(0))) == []
+    assert bag(table.read(lambda found: found.where("amount = 1"))) == [("c", 1), ("d", 1)]
+
+
 def test_a_labelled_write_happens_once_even_after_compaction(table, rows):
     label = "loads/2021.03: north"
     table.append(rows(("a", 1)), label)
@@ -89,7 +105,7 @@ def test_upserts_insert_update_and_delete(table, rows, monkeypatch, compact_afte
 def test_an_upsert_writes_only_the_changes(spark, table, rows):
     table.replace(rows(*((str(number), number) for number in range(50))))
     table.upsert(rows(("7", 70)), ["name"])
-    assert spark.read.parquet(f"{table.path}/version=2").count() == 1
+    assert spark.read.parquet(f"{table.path}/_data/version=2").count() == 1
     assert table.read().count() == 50
 
 

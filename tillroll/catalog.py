@@ -12,7 +12,7 @@ from tillroll.plans.loyalty import queries as loyalty_queries
 from tillroll.plans.sales import jobs as sales_jobs
 from tillroll.plans.sales import queries as sales_queries
 from tillroll.plans.sequences import queries as sequence_queries
-from tillroll.streaming import loads, pickups, totals
+from tillroll.streaming import loads, pickups, status, totals
 
 Plan = Callable[..., DataFrame]
 
@@ -31,5 +31,5 @@ def _plans_in(*modules: object) -> dict[str, Plan]:
 
 QUERIES = _plans_in(loyalty_queries, delivery_queries, sales_queries, sequence_queries)
 JOBS = _plans_in(loyalty_jobs, delivery_jobs, sales_jobs)
-STREAMS = _plans_in(totals, loads, pickups)
+STREAMS = _plans_in(totals, loads, pickups, status)
 PLANS = QUERIES | JOBS | STREAMS

@@ -1,12 +1,16 @@
 """The command line: ``python -m tillroll NAME DATA_DIR [options]``.
 
-Every query and job is a command, and its keyword parameters are its options.
+Every query and job is a command, and its keyword parameters are its options. Business rules
+such as a tariff are given as JSON: ``--tariff '{"prices": {"Vegetarian": 11.5}, "per_km": 0.35}'``.
 """
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass, replace
 from datetime import date
+from decimal import Decimal
 from typing import Literal, get_args, get_origin
 
 from pyspark.sql import SparkSession
@@ -69,8 +73,18 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     kind = parameter.annotation
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",
-        type=_READERS.get(kind, str),
+        type=_rules_reader(parameter.default) if is_dataclass(kind) else _READERS.get(kind, str),
+        nargs="+" if Sequence[str] in (kind, *get_args(kind)) else None,
         choices=get_args(kind) if get_origin(kind) is Literal else None,
         default=parameter.default,
         help="default: %(default)s",
     )
+
+
+def _rules_reader(standard: object) -> Callable[[str], object]:
+    """Reads a JSON object of the fields in which a set of rules differs from the ``standard``."""
+
+    def rules(text: str) -> object:
+        return replace(standard, **json.loads(text, parse_float=Decimal))
+
+    return rules

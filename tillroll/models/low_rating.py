@@ -2,13 +2,12 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import minutes_between
 from tillroll.functions.numbers import clamp
+from tillroll.models.risk import with_risk
 from tillroll.operators.orders import order_sizes
 from tillroll.operators.ratings import FIVE_STARS
 from tillroll.sources.workspace import materialize
@@ -25,18 +24,10 @@ def low_rating_model(
     A logistic regression on wait, ride, size and how the dispatch went. Where the history holds
     only one outcome or none, every order gets the smoothed share of low ratings.
     """
-    examples = materialize(_examples(lines, deliveries, ratings, low), "rated-orders").withColumns(
-        {"features": array_to_vector(F.col("features")), "label": F.col("rated_low").cast("int")}
-    )
+    examples = materialize(_examples(lines, deliveries, ratings, low), "rated-orders")
     earlier = F.col("order_time").cast("date") < cutoff
-    history, later = examples.where(earlier), examples.where(~earlier)
-    orders, low_orders = history.agg(F.count("*"), F.count_if("rated_low")).first()
-    if 0 < low_orders < orders:
-        later = LogisticRegression(regParam=1 / orders, tol=1e-5).fit(history).transform(later)
-        risk = vector_to_array(F.col("probability"))[1]
-    else:
-        risk = F.lit((low_orders + 1) / (orders + 2))
-    return later.select("order_id", "rated_low", risk.alias("risk"))
+    scored = with_risk(examples.where(~earlier), examples.where(earlier), "rated_low")
+    return scored.select("order_id", "rated_low", "risk")
 
 
 def _examples(lines: DataFrame, deliveries: DataFrame, ratings: DataFrame, low: int) -> DataFrame:

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import week_start
 from tillroll.functions.text import join_list, split_list
-from tillroll.operators.orders import delivered_lines
+from tillroll.operators.orders import dispatched_lines
 from tillroll.operators.relational import top_names
 
+_CHANGES = ("exclusions", "extras")
+
 
 def topping_entries(toppings: DataFrame) -> DataFrame:
     """The toppings, each with the list ``entry`` that stands for it."""
@@ -36,6 +38,13 @@ def line_portions() -> Column:
     return F.concat(F.when(F.size("exclusions") > 0, kept).otherwise(F.col("recipe")), "extras")
 
 
+def dispatched_variants(lines: DataFrame, deliveries: DataFrame, *by: str) -> DataFrame:
+    """Lines dispatched by pizza and changes as well as ``by``."""
+    # As text, the lists are much cheaper to group by and to shuffle.
+    packed = (join_list(F.col(name)).alias(f"packed_{name}") for name in _CHANGES)
+    return dispatched_lines(lines, deliveries, *by, "pizza_id", *packed)
+
+
 def standard_ingredients(names: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """The recipe of each pizza name as a sorted list of topping names."""
     listed = join_list(F.sort_array(F.collect_list("topping_name")))
@@ -61,11 +70,16 @@ def ingredient_usage(
     The subtraction is made on the totals, so an exclusion can cancel another pizza's topping.
     Toppings that end at 0 or below are left out.
     """
+    return sum_ingredients(dispatched_variants(lines, deliveries), recipes, toppings)
+
+
+def sum_ingredients(dispatched: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
+    """:func:`ingredient_usage`, from :func:`dispatched_variants`."""
     # Exclusions are listed first, so an entry's place tells whether it is taken away.
     listed = F.concat("exclusions", "extras", "recipe")
     sign = F.when(F.col("place") < F.size("exclusions"), -1).otherwise(1)
     balances = (
-        _picked_up_variants(lines, deliveries, recipes)
+        _picked_up_variants(dispatched, recipes)
         .select("exclusions", "pizzas", F.posexplode(listed).alias("place", "entry"))
         .groupBy("entry")
         .agg(F.sum(sign * F.col("pizzas")).alias("portions"))
@@ -77,7 +91,7 @@ def ingredient_usage_by_line(
     lines: DataFrame, deliveries: DataFrame, recipes: DataFrame, toppings: DataFrame
 ) -> DataFrame:
     """Portions really used on picked-up pizzas: an exclusion acts only on its own recipe."""
-    variants = _picked_up_variants(lines, deliveries, recipes)
+    variants = _picked_up_variants(dispatched_variants(lines, deliveries), recipes)
     return _most_used_first(_portions(variants, "pizzas"), toppings)
 
 
@@ -90,7 +104,8 @@ def weekly_ingredient_demand(
     """
     dated = lines.dropna(subset=["order_time"])
     dated = dated.withColumn("week_start", week_start(F.col("order_time")))
-    variants = _picked_up_variants(dated, deliveries, recipes, "week_start")
+    dispatched = dispatched_variants(dated, deliveries, "week_start")
+    variants = _picked_up_variants(dispatched, recipes, "week_start")
     by_day = Window.partitionBy("topping_id").orderBy(F.unix_date("week_start"))
     four_weeks = F.sum("portions").over(by_day.rangeBetween(-3 * 7, Window.currentRow))
     return (
@@ -108,19 +123,14 @@ def _most_listed(
     return top_names(counts.join(topping_entries(toppings), "entry"), "topping_name", count, k)
 
 
-def _picked_up_variants(
-    lines: DataFrame, deliveries: DataFrame, recipes: DataFrame, *by: str
-) -> DataFrame:
+def _picked_up_variants(dispatched: DataFrame, recipes: DataFrame, *by: str) -> DataFrame:
     """Picked-up ``lines`` and ``pizzas`` per pizza and changes, with a recipe that may be empty."""
-    changes = ("exclusions", "extras")
-    variant = (*by, "pizza_id", *changes)
-    # As text, the lists are much cheaper to group by and to shuffle.
-    packed = lines.withColumns({name: join_list(F.col(name)) for name in changes})
+    pizzas = F.col("lines") * F.col("picked_up")
     return (
-        delivered_lines(packed, deliveries, "picked_up", *variant)
-        .groupBy(*variant)
-        .agg(F.sum("lines").alias("lines"), F.sum("pizzas").alias("pizzas"))
-        .withColumns({name: split_list(F.col(name)) for name in changes})
+        dispatched.where(F.col("picked_up") > 0)
+        .groupBy(*by, "pizza_id", *(f"packed_{name}" for name in _CHANGES))
+        .agg(F.sum("lines").alias("lines"), F.sum(pizzas).alias("pizzas"))
+        .withColumns({name: split_list(F.col(f"packed_{name}")) for name in _CHANGES})
         .join(recipe_lists(recipes), "pizza_id", "left")
         .withColumn("recipe", F.coalesce("recipe", F.array()))
     )

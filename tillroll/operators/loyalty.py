@@ -41,11 +41,11 @@ STANDARD_SCHEME = PointsScheme()
 def priced_purchases(
     purchases: DataFrame, menu: DataFrame, scheme: PointsScheme = STANDARD_SCHEME
 ) -> DataFrame:
-    """Every purchase with measures that can be summed.
+    """Every row of purchases or units with measures that can be summed.
 
-    ``items`` is 1, and ``priced_items`` too if the product has a price. ``spend`` is that price,
-    ``points`` what it ordinarily earns, and the two ``welcome_`` columns what it would earn in a
-    welcome period. All are null for a product that is not on the menu.
+    Per unit, ``items`` is 1, and ``priced_items`` too if the product has a price. ``spend`` is
+    that price, ``points`` what it ordinarily earns, and the two ``welcome_`` columns what it would
+    earn in a welcome period. All are null for a product that is not on the menu.
     """
     base = F.col("price").cast("long") * scheme.rate
     factor = value_for(F.col("product_name"), scheme.bonus, 1)
@@ -60,7 +60,8 @@ def priced_purchases(
         (base * F.greatest(factor, welcome)).alias("welcome_unstacked"),
     )
     priced = purchases.join(products, "product_id", "left")
-    return priced.select("customer_id", "order_date", *_MEASURES)
+    measures = ((F.col(measure) * _units(purchases)).alias(measure) for measure in _MEASURES)
+    return priced.select("customer_id", "order_date", *measures)
 
 
 def daily_visits(priced: DataFrame) -> DataFrame:
@@ -96,18 +97,18 @@ def visit_days(purchases: DataFrame) -> DataFrame:
 
 
 def top_products(purchases: DataFrame, menu: DataFrame, k: int = 1) -> DataFrame:
-    """The ``k`` most purchased product names."""
-    counts = purchases.groupBy("product_id").agg(F.count("*").alias("purchase_count"))
+    """The ``k`` most purchased product names, from purchases or units."""
+    counts = purchases.groupBy("product_id").agg(F.sum(_units(purchases)).alias("purchase_count"))
     return top_names(counts.join(menu, "product_id"), "product_name", "purchase_count", k)
 
 
 def customer_favourites(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """Each customer's most purchased product name; tied names all stay."""
+    """Each customer's most purchased product name, from purchases or units; tied names all stay."""
     most_bought = Window.partitionBy("customer_id").orderBy(F.desc("purchase_count"))
     return (
         purchases.join(menu, "product_id")
         .groupBy("customer_id", "product_name")
-        .agg(F.count("*").alias("purchase_count"))
+        .agg(F.sum(_units(purchases)).alias("purchase_count"))
         .withColumn("place", F.rank().over(most_bought))
         .where(F.col("place") == 1)
         .drop("place")
@@ -249,22 +250,29 @@ def member_cohort_retention(purchases: DataFrame, members: DataFrame) -> DataFra
     )
 
 
-def miskeyed_cards(priced: DataFrame, members: DataFrame) -> DataFrame:
-    """Ordinary points that members miss because their card was keyed in lower case or with spaces.
+def miskeyed_cards(
+    visits: DataFrame, members: DataFrame, welcome_days: int = WELCOME_DAYS
+) -> DataFrame:
+    """The points that members miss because their card was keyed in lower case or with spaces.
 
-    All other reports take such a spelling for a customer of its own.
+    They are what the member's balance would gain, welcome offer included. All other reports take
+    such a spelling for a customer of its own.
     """
     return (
-        priced.groupBy("customer_id")
-        .agg(F.zeroifnull(F.sum("points")).alias("missed_points"))
-        .select(F.upper(F.trim("customer_id")).alias("member_id"), "*")
+        visits.withColumn("member_id", F.upper(F.trim("customer_id")))
         .where(F.col("member_id") != F.col("customer_id"))
         .join(members, "customer_id", "left_anti")
-        .join(members.withColumnRenamed("customer_id", "member_id"), "member_id", "left_semi")
-        .select("member_id", F.col("customer_id").alias("keyed_as"), "missed_points")
+        .join(members.withColumnRenamed("customer_id", "member_id"), "member_id")
+        .groupBy("member_id", F.col("customer_id").alias("keyed_as"))
+        .agg(F.zeroifnull(F.sum(_earned(welcome_days))).alias("missed_points"))
     )
 
 
+def _units(purchases: DataFrame) -> Column:
+    """How many purchases a row stands for: one, unless it comes from :func:`purchase_units`."""
+    return F.col("units") if "units" in purchases.columns else F.lit(1)
+
+
 def _days_since_joining() -> Column:
     return F.datediff("order_date", "join_date")
 

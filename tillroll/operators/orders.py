@@ -5,6 +5,8 @@ row that qualifies. Those pairs are never built: both feeds are counted per orde
 are multiplied.
 """
 
+from typing import get_args
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,16 +27,29 @@ def order_sizes(lines: DataFrame) -> DataFrame:
     )
 
 
-def delivered_lines(
-    lines: DataFrame, deliveries: DataFrame, rule: DeliveryRule, *by: str | Column
-) -> DataFrame:
-    """The lines of delivered orders, counted per order and ``by``.
+def dispatched_lines(lines: DataFrame, deliveries: DataFrame, *by: str | Column) -> DataFrame:
+    """The lines counted per order and ``by``, each count beside a summary of the order's dispatch.
 
-    ``lines`` counts each line once, ``pizzas`` once per dispatch row that meets ``rule``.
+    Of the ``lines``, ``changed`` have any change and ``fully_changed`` both kinds; ``n_extras`` is
+    their extras. The summary has the number of dispatch rows that meet each delivery rule, under
+    the rule's name, the ``picked_up_km``, and all ``measured`` trips with their ``km``. It is null
+    for an order that was never dispatched. Any finer ``by`` gives the same reports, so a job can
+    store one such table and draw all of them from it.
     """
-    counted = lines.groupBy("order_id", *by).agg(F.count("*").alias("lines"))
-    delivered = skew_join(counted, _dispatches(deliveries, rule), "order_id")
-    return delivered.withColumn("pizzas", F.col("lines") * F.col("dispatches")).drop("dispatches")
+    fully_changed = (F.size("exclusions") > 0) & (F.size("extras") > 0)
+    counted = lines.groupBy("order_id", *by).agg(
+        F.count("*").alias("lines"),
+        F.count_if(is_customised()).alias("changed"),
+        F.count_if(fully_changed).alias("fully_changed"),
+        F.sum(F.size("extras")).alias("n_extras"),
+    )
+    summary = deliveries.groupBy("order_id").agg(
+        *(F.count_if(rule).alias(rule) for rule in get_args(DeliveryRule)),
+        F.sum(F.when(F.col("picked_up"), F.col("distance_km"))).alias("picked_up_km"),
+        F.count("distance_km").alias("measured"),
+        F.sum("distance_km").alias("km"),
+    )
+    return skew_join(counted, summary, "order_id", how="left")
 
 
 def items_ordered(lines: DataFrame) -> DataFrame:
@@ -49,25 +64,37 @@ def distinct_orders(lines: DataFrame) -> DataFrame:
 
 def largest_order(lines: DataFrame) -> DataFrame:
     """The most pizzas in one order, delivered or not."""
-    return order_sizes(lines).agg(F.max("pizzas").alias("max_pizzas_in_order"))
+    return most_pizzas(order_sizes(lines))
+
+
+def most_pizzas(orders: DataFrame) -> DataFrame:
+    """The largest number of ``pizzas`` in a table with one row per order."""
+    return orders.agg(F.max("pizzas").alias("max_pizzas_in_order"))
 
 
 def largest_delivered_order(
     lines: DataFrame, deliveries: DataFrame, rule: DeliveryRule = "picked_up"
 ) -> DataFrame:
     """The most pizzas in one delivered order, however often it was dispatched."""
-    delivered = order_sizes(lines).join(_dispatches(deliveries, rule), "order_id")
-    return delivered.agg(F.max("pizzas").alias("max_pizzas_in_order"))
+    delivered = deliveries.where(F.col(rule)).select("order_id").distinct()
+    return most_pizzas(order_sizes(lines).join(delivered, "order_id"))
 
 
 def delivered_by_product(
     lines: DataFrame, deliveries: DataFrame, names: DataFrame, rule: DeliveryRule = "ok_strict"
 ) -> DataFrame:
     """How many of each known pizza were delivered."""
+    return sum_by_product(dispatched_lines(lines, deliveries, "pizza_id"), names, rule)
+
+
+def sum_by_product(
+    dispatched: DataFrame, names: DataFrame, rule: DeliveryRule = "ok_strict"
+) -> DataFrame:
+    """:func:`delivered_by_product`, from lines that are dispatched by ``pizza_id``."""
     return (
-        delivered_lines(lines, deliveries, rule, "pizza_id")
+        dispatched.where(F.col(rule) > 0)
         .groupBy("pizza_id")
-        .agg(F.sum("pizzas").alias("pizzas_delivered"))
+        .agg(F.sum(F.col("lines") * F.col(rule)).alias("pizzas_delivered"))
         .join(names, "pizza_id")
         .select("pizza_id", "pizza_name", "pizzas_delivered")
     )
@@ -83,12 +110,14 @@ def customisation_counts(
     lines: DataFrame, deliveries: DataFrame, rule: DeliveryRule = "ok_strict"
 ) -> DataFrame:
     """Each customer's delivered pizzas with any exclusion or extra, and with none."""
-    changed, dispatches = F.col("changed"), F.col("dispatches")
-    counted = lines.groupBy("order_id", "customer_id").agg(
-        F.count("*").alias("lines"), F.count_if(is_customised()).alias("changed")
-    )
+    return sum_customisations(dispatched_lines(lines, deliveries, "customer_id"), rule)
+
+
+def sum_customisations(dispatched: DataFrame, rule: DeliveryRule = "ok_strict") -> DataFrame:
+    """:func:`customisation_counts`, from lines that are dispatched by ``customer_id``."""
+    changed, dispatches = F.col("changed"), F.col(rule)
     return (
-        skew_join(counted, _dispatches(deliveries, rule), "order_id")
+        dispatched.where(dispatches > 0)
         .groupBy("customer_id")
         .agg(
             F.sum(changed * dispatches).alias("pizzas_with_changes"),
@@ -101,10 +130,13 @@ def fully_customised_count(
     lines: DataFrame, deliveries: DataFrame, rule: DeliveryRule = "ok_strict"
 ) -> DataFrame:
     """The number of delivered pizzas with both an exclusion and an extra."""
-    customised = lines.where((F.size("exclusions") > 0) & (F.size("extras") > 0))
-    delivered = order_sizes(customised).join(_dispatches(deliveries, rule), "order_id")
-    pizzas = F.zeroifnull(F.sum(F.col("pizzas") * F.col("dispatches")))
-    return delivered.agg(pizzas.alias("pizzas_with_both_changes"))
+    return sum_fully_customised(dispatched_lines(lines.where(is_customised()), deliveries), rule)
+
+
+def sum_fully_customised(dispatched: DataFrame, rule: DeliveryRule = "ok_strict") -> DataFrame:
+    """:func:`fully_customised_count`, from dispatched lines."""
+    pizzas = F.zeroifnull(F.sum(F.col("fully_changed") * F.col(rule)))
+    return dispatched.agg(pizzas.alias("pizzas_with_both_changes"))
 
 
 def volume_by_hour(lines: DataFrame) -> DataFrame:
@@ -136,8 +168,3 @@ def hourly_order_volume(lines: DataFrame) -> DataFrame:
         )
         .select(F.col("window.start").alias("hour_start"), "pizzas_ordered", "pizzas_with_changes")
     )
-
-
-def _dispatches(deliveries: DataFrame, rule: DeliveryRule) -> DataFrame:
-    """One row per order that has dispatch rows meeting ``rule``, with their number."""
-    return deliveries.where(F.col(rule)).groupBy("order_id").agg(F.count("*").alias("dispatches"))

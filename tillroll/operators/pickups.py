@@ -1,5 +1,6 @@
 """Pickups on the clock: the pizzas they collect, the shifts they form, the rides that overlap."""
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +11,7 @@ from tillroll.operators.relational import computed_once
 
 LONGEST_WAIT_MINUTES = 120
 LONGEST_PAUSE_MINUTES = 120
-SHIFT_KEY = ("runner_id", "shift_start")
+SHIFT_KEY = ("shift_start", "runner_id")
 _KM_TYPE = "decimal(22,3)"
 
 
@@ -96,29 +97,39 @@ def work_spells(deliveries: DataFrame, break_minutes: int = LONGEST_PAUSE_MINUTE
     )
 
 
+def shifts_near(
+    spells: DataFrame, break_minutes: int = LONGEST_PAUSE_MINUTES
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that picks from any shifts those that the ``spells`` might touch.
+
+    The spells' range of time is looked up at once, so that it can reach the scan of the shifts.
+    """
+    pause, start, end = timedelta(minutes=break_minutes), F.col("shift_start"), F.col("shift_end")
+    reach = spells.select("runner_id", start - pause, end + pause)
+    reach = reach.toDF("runner", "earliest", "latest")
+    overall = reach.selectExpr("string(min(earliest))", "string(max(latest))").first()
+    earliest, latest = (F.lit(time).cast("timestamp_ntz") for time in overall)
+    in_range = (end >= earliest) & (start <= latest)
+    touches = F.expr("runner_id = runner AND shift_end >= earliest AND shift_start <= latest")
+    return lambda shifts: shifts.where(in_range).join(reach, touches, "left_semi")
+
+
 def shift_changes(
     shifts: DataFrame, spells: DataFrame, break_minutes: int = LONGEST_PAUSE_MINUTES
 ) -> DataFrame:
-    """The upserts that work new ``spells`` into the known ``shifts``.
+    """The upserts that work new ``spells`` into the known ``shifts``, or those near them.
 
     A shift ends at a pause of more than ``break_minutes``. A late spell may start a shift, extend
     one at either end or join several; a known shift that loses its start is ``superseded``.
     """
     pause = timedelta(minutes=break_minutes)
     start, end, opens, new = F.col("shift_start"), F.col("shift_end"), F.col("opens"), F.col("new")
-    reach = spells.groupBy("runner_id").agg(
-        (F.min(start) - pause).alias("earliest"), (F.max(end) + pause).alias("latest")
-    )
-    nearby = (
-        shifts.join(reach, "runner_id")
-        .where((end >= F.col("earliest")) & (start <= F.col("latest")))
-        .select(*shifts.columns, F.lit(False).alias("new"))
-    )
+    known = shifts.withColumn("new", F.lit(False))
     in_order = Window.partitionBy("runner_id").orderBy(start, new)
     worked_until = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     whole_shift = Window.partitionBy("runner_id", "opened")
     return (
-        nearby.unionByName(spells.withColumn("new", F.lit(True)))
+        known.unionByName(spells.withColumn("new", F.lit(True)))
         .withColumn("opens", F.coalesce(start > worked_until + pause, F.lit(True)))
         .withColumn("opened", F.max(F.when(opens, start)).over(in_order))
         .withColumns(

@@ -21,8 +21,10 @@ MONEY_TYPE = "decimal(28,5)"
 class Tariff:
     """List prices by pizza name (0 for other names), the fee per extra and the pay per km."""
 
-    prices: Mapping[str, int] = field(default_factory=lambda: {"Meatlovers": 12, "Vegetarian": 10})
-    extra_fee: int = 1
+    prices: Mapping[str, int | Decimal] = field(
+        default_factory=lambda: {"Meatlovers": 12, "Vegetarian": 10}
+    )
+    extra_fee: int | Decimal = 1
     per_km: Decimal = Decimal("0.30")
 
     def pay(self, km: Column) -> Column:
@@ -41,7 +43,31 @@ def takings(
     ``list_price`` and ``extra_fees`` are what came in, ``runner_pay`` is what went out.
     """
     trips = _trips(deliveries.where("picked_up"))
-    return trips.join(_order_prices(lines, names, tariff), "order_id").agg(
+    return sum_takings(trips.join(_order_prices(lines, names, tariff), "order_id"), tariff)
+
+
+def priced_orders(
+    dispatched: DataFrame, names: DataFrame, tariff: Tariff = STANDARD_TARIFF
+) -> DataFrame:
+    """Every order's ``pizzas``, prices and pickups, from lines dispatched by ``pizza_id``."""
+    price = value_for(F.col("pizza_name"), tariff.prices, 0).alias("price")
+    known = names.select("pizza_id", price, F.lit(tariff.extra_fee).alias("fee"))
+    return (
+        dispatched.join(known, "pizza_id", "left")
+        .groupBy("order_id")
+        .agg(
+            F.sum("lines").alias("pizzas"),
+            F.sum(F.col("price") * F.col("lines")).alias("list_price"),
+            F.sum(F.col("fee") * F.col("n_extras")).alias("extra_fees"),
+            F.max("picked_up").alias("trips"),
+            F.max("picked_up_km").alias("km"),
+        )
+    )
+
+
+def sum_takings(orders: DataFrame, tariff: Tariff = STANDARD_TARIFF) -> DataFrame:
+    """:func:`takings`, from :func:`priced_orders`."""
+    return orders.where((F.col("trips") > 0) & F.col("list_price").isNotNull()).agg(
         F.sum(F.col("list_price") * F.col("trips")).alias("list_price"),
         F.sum(F.col("extra_fees") * F.col("trips")).alias("extra_fees"),
         tariff.pay(F.sum("km")).alias("runner_pay"),

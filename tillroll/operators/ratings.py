@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import seconds_between
 from tillroll.functions.numbers import rounded_ratio, speed_per_hour
+from tillroll.functions.text import NULL_TEXT
 from tillroll.operators.relational import skew_join
 
 
@@ -54,21 +55,43 @@ def latest_ratings(ratings: DataFrame, scale: RatingScale = FIVE_STARS) -> DataF
     )
 
 
-def rating_changes(
-    current: DataFrame, batch: DataFrame, scale: RatingScale = FIVE_STARS
-) -> DataFrame:
-    """The ratings of ``batch`` that are an order's first or that beat its ``current`` one."""
+def rating_changes(current: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The ``candidates``, one per order, that are its first rating or beat its ``current`` one."""
     held = F.col("held")
-    candidates = latest_ratings(batch, scale)
-    # Cut down to the batch's orders first, the table need not be shuffled for a small batch.
-    rivals = current.join(candidates, "order_id", "left_semi")
     return (
-        candidates.join(rivals.select("order_id", _precedence().alias("held")), "order_id", "left")
+        candidates.join(current.select("order_id", _precedence().alias("held")), "order_id", "left")
         .where(held.isNull() | (_precedence() > held))
         .drop("held")
     )
 
 
+def rating_comment_terms(
+    ratings: DataFrame, min_reviews: int = 5, low: int = 2, scale: RatingScale = FIVE_STARS
+) -> DataFrame:
+    """The words and pairs of successive words in comments, with the ratings that they go with.
+
+    A review is a rating on the scale that has a comment; one that was sent twice counts once. A
+    word is a run of letters, marks and numbers of any script, lower-cased.
+    """
+    reviews = ratings.where(scale.holds() & (F.col("comment") != NULL_TEXT)).distinct()
+    # Under this collation, lower-casing does not depend on the machine's locale.
+    lowered = F.collate(F.lower(F.collate("comment", "UNICODE")), "UTF8_BINARY")
+    words = F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0).alias("words")
+    pairs = F.transform("words", lambda word, i: F.concat(word, F.lit(" "), F.get("words", i + 1)))
+    terms = F.array_distinct(F.concat("words", F.array_compact(pairs)))
+    return (
+        reviews.select("rating", words)
+        .select("rating", F.explode(terms).alias("term"))
+        .groupBy("term")
+        .agg(
+            F.count("*").alias("reviews"),
+            F.count_if(F.col("rating") <= low).alias("low_reviews"),
+            rounded_ratio(F.sum("rating"), F.count("*"), precision=3).alias("avg_rating"),
+        )
+        .where(F.col("reviews") >= min_reviews)
+    )
+
+
 def delivery_report(lines: DataFrame, deliveries: DataFrame, ratings: DataFrame) -> DataFrame:
     """Picked-up orders with their rating, wait, duration, speed and size; unrated ones stay.
 

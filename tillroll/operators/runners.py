@@ -7,6 +7,7 @@ from tillroll.functions.dates import clock_seconds, month_start, week_block
 from tillroll.functions.numbers import percentage, rounded_ratio, speed_per_hour
 from tillroll.functions.text import MEASURE_TYPE
 from tillroll.operators.cleansing import DeliveryRule
+from tillroll.operators.orders import dispatched_lines
 from tillroll.operators.pricing import STANDARD_TARIFF, Tariff
 from tillroll.operators.ratings import FIVE_STARS
 from tillroll.operators.relational import computed_once, skew_join
@@ -40,92 +41,98 @@ def runner_success_rate(deliveries: DataFrame, rule: DeliveryRule = "ok_lenient"
     return deliveries.groupBy("runner_id").agg(rate.alias("success_percentage"))
 
 
-def pickup_latency(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each runner's mean minutes from order to pickup, per pizza and per trip.
+def pickup_waits(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The waits from order to pickup, counted and summed per runner and ``pizza_count``.
 
-    Per trip, a pickup counts once for each distinct time at which its order was added to. The
-    total wait follows from the counts and sums of the times on either side, so no line ever has
-    to meet a pickup.
+    A wait is counted in three ways: per line and dispatch row (``pizza``), per time at which the
+    order was added to and dispatch row (``trip``), and per such time and pickup time (``time``).
+    ``pizza_count`` is the identified pizzas of that order time, times the rows of that pickup time.
+    Order times of equal size are summed before they meet the pickups, so an order with many of
+    both never gives all their pairs.
     """
-    ordered = clock_seconds(F.col("order_time"))
+    ordered, picked_up = clock_seconds(F.col("order_time")), clock_seconds(F.col("pickup_time"))
     orders = (
         lines.groupBy("order_id", "order_time")
-        .agg(F.count("order_time").alias("pizzas"))
-        .groupBy("order_id")
+        .agg(F.count("pizza_id").alias("order_size"), F.count("order_time").alias("pizzas"))
+        .groupBy("order_id", "order_size")
         .agg(
             F.sum("pizzas").alias("pizzas"),
-            F.sum(ordered * F.col("pizzas")).alias("pizza_seconds"),
+            F.sum(ordered * F.col("pizzas")).alias("pizzas_ordered_at"),
             F.count("order_time").alias("times"),
-            F.sum(ordered).alias("time_seconds"),
+            F.sum(ordered).alias("times_ordered_at"),
         )
     )
+    same_time = Window.partitionBy("order_id", "pickup_time").orderBy("runner_id")
+    whole = same_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     pickups = (
         deliveries.where("picked_up")
-        .groupBy("order_id", "runner_id")
-        .agg(
-            F.count("pickup_time").alias("pickups"),
-            F.sum(clock_seconds(F.col("pickup_time"))).alias("pickup_seconds"),
-        )
+        .groupBy("order_id", "pickup_time", "runner_id")
+        .agg(F.count("*").alias("rows"))
+        .withColumn("pickup_size", F.sum("rows").over(whole))
+        .withColumn("first", (F.row_number().over(same_time) == 1).cast("int"))
     )
 
-    def mean_wait(number: str, seconds: str) -> Column:
-        waited = F.col("pickup_seconds") * F.col(number) - F.col(seconds) * F.col("pickups")
-        waits = F.col(number) * F.col("pickups")
-        return F.try_divide(F.sum(waited).cast("double"), 60 * F.sum(waits))
+    def waits(way: str, of_order: str, of_pickup: str) -> tuple[Column, Column]:
+        number, weight = F.col(of_order), F.when(picked_up.isNotNull(), F.col(of_pickup))
+        seconds = (picked_up * number - F.col(f"{of_order}_ordered_at")) * weight
+        return F.sum(number * weight).alias(f"{way}_waits"), F.sum(seconds).alias(f"{way}_seconds")
 
     return (
         skew_join(pickups, orders, "order_id")
-        .groupBy("runner_id")
+        .groupBy("runner_id", (F.col("order_size") * F.col("pickup_size")).alias("pizza_count"))
         .agg(
-            mean_wait("pizzas", "pizza_seconds").alias("avg_pickup_time"),
-            mean_wait("times", "time_seconds").alias("avg_pickup_time_per_trip"),
+            *waits("pizza", "pizzas", "rows"),
+            *waits("trip", "times", "rows"),
+            *waits("time", "times", "first"),
         )
     )
 
 
+def pickup_latency(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each runner's mean minutes from order to pickup, per pizza and per trip.
+
+    Per trip, a pickup counts once for each distinct time at which its order was added to.
+    """
+    return waits_by_runner(pickup_waits(lines, deliveries))
+
+
+def waits_by_runner(waits: DataFrame) -> DataFrame:
+    """:func:`pickup_latency`, from :func:`pickup_waits`."""
+    return waits.groupBy("runner_id").agg(
+        _mean_minutes("pizza").alias("avg_pickup_time"),
+        _mean_minutes("trip").alias("avg_pickup_time_per_trip"),
+    )
+
+
 def prep_time_by_order_size(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Mean minutes from order to pickup for each number of pizzas.
 
     Every order time of an order, taken with every pickup time of it, counts once; its size is
-    the lines at that time times the dispatch rows at that pickup. Times of equal size are summed
-    before they meet, so an order with many of both never gives all their pairs.
+    the lines at that time times the dispatch rows at that pickup.
     """
+    return waits_by_size(pickup_waits(lines, deliveries))
 
-    def times_by_size(rows: DataFrame, time: str, counted: str, side: str) -> DataFrame:
-        return (
-            rows.groupBy("order_id", time)
-            .agg(F.count(counted).alias(f"{side}_size"))
-            .groupBy("order_id", f"{side}_size")
-            .agg(
-                F.count(time).alias(f"{side}_times"),
-                F.sum(clock_seconds(F.col(time))).alias(f"{side}_seconds"),
-            )
-        )
 
-    ordered = times_by_size(lines, "order_time", "pizza_id", "order")
-    picked_up = times_by_size(deliveries.where("picked_up"), "pickup_time", "*", "pickup")
-    order_times, pickup_times = F.col("order_times"), F.col("pickup_times")
-    waited = F.col("pickup_seconds") * order_times - F.col("order_seconds") * pickup_times
-    minutes = F.try_divide(F.sum(waited).cast("double"), 60 * F.sum(order_times * pickup_times))
-    return (
-        ordered.join(picked_up, "order_id")
-        .groupBy((F.col("order_size") * F.col("pickup_size")).alias("pizza_count"))
-        .agg(minutes.alias("avg_prep_time_minutes"))
-        .orderBy("pizza_count")
-    )
+def waits_by_size(waits: DataFrame) -> DataFrame:
+    """:func:`prep_time_by_order_size`, from :func:`pickup_waits`."""
+    minutes = _mean_minutes("time").alias("avg_prep_time_minutes")
+    return waits.groupBy("pizza_count").agg(minutes).orderBy("pizza_count")
+
+
+def _mean_minutes(way: str) -> Column:
+    return F.try_divide(F.sum(f"{way}_seconds").cast("double"), 60 * F.sum(f"{way}_waits"))
 
 
 def customer_distance(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Each customer's mean delivery distance, per pizza and per trip."""
-    pizzas, trips, km = F.col("pizzas"), F.col("trips"), F.col("km")
-    ordered = lines.groupBy("order_id", "customer_id").agg(F.count("*").alias("pizzas"))
-    travelled = (
-        deliveries.groupBy("order_id")
-        .agg(F.count("distance_km").alias("trips"), F.sum("distance_km").alias("km"))
-        .where(trips > 0)
-    )
+    return mean_distances(dispatched_lines(lines, deliveries, "customer_id"))
+
+
+def mean_distances(dispatched: DataFrame) -> DataFrame:
+    """:func:`customer_distance`, from lines that are dispatched by ``customer_id`` alone."""
+    pizzas, trips, km = F.col("lines"), F.col("measured"), F.col("km")
     return (
-        skew_join(ordered, travelled, "order_id")
+        dispatched.where(trips > 0)
         .groupBy("customer_id")
         .agg(
             rounded_ratio(F.sum(km * pizzas), F.sum(trips * pizzas), 18).alias("avg_distance_km"),

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import total_where
-from tillroll.operators.lookups import inline_if_small
 from tillroll.operators.relational import computed_once, repeat_rows, skew_join
+from tillroll.sources.workspace import materialize
 
 # No window of the sort sees more than 2 ** BLOCK_BITS rows, however long a sequence is.
 BLOCK_BITS = 16
@@ -94,8 +94,11 @@ def sequence_delete_each(seqs: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def sequence_insert_each(seqs: DataFrame, edits: DataFrame) -> DataFrame:
-    """As :func:`sequence_insert_at`, by at most one ``(seq_id, idx, element)`` per sequence."""
-    return _insert(_mark_each(seqs, edits))
+    """As :func:`sequence_insert_at`, by at most one ``(seq_id, idx, element)`` per sequence.
+
+    An edit without an element does nothing.
+    """
+    return _insert(_mark_each(seqs, edits.dropna(subset=["element"])))
 
 
 def _with_starts(runs: DataFrame, key_bits: int) -> DataFrame:
@@ -129,7 +132,7 @@ def _mark_all(seqs: DataFrame, index: int) -> DataFrame:
     """Add ``idx``: ``index``, or null in a sequence whose positions skip it.
 
     Such sequences are rare, so looking for them rather than for the others usually leaves the
-    elements where they are, without a shuffle.
+    elements where they are, without a shuffle. They are stored, so that Spark knows their size.
     """
     skipping = (
         seqs.where(F.col("pos") >= index)
@@ -137,7 +140,7 @@ def _mark_all(seqs: DataFrame, index: int) -> DataFrame:
         .agg(F.min("pos").alias("resumes_at"))
         .where(F.col("resumes_at") > index)
     )
-    marked = skew_join(seqs, inline_if_small(skipping), "seq_id", how="left")
+    marked = skew_join(seqs, materialize(skipping, "skipping-sequences"), "seq_id", how="left")
     return marked.withColumn("idx", F.when(F.col("resumes_at").isNull(), index))
 
 

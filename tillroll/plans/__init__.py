@@ -2,7 +2,8 @@
 
 Each is a function of ``(spark, data_dir)`` that returns a DataFrame. Those that store tables also
 take an ``output_dir``; without one they use a new folder under ``spark.checkpoint.dir``. A job can
-be run again at any time, also after a failure: each table is replaced whole or not at all.
+be run again at any time, also after a failure: each table is replaced whole or not at all, and a
+load of the same files is appended only once.
 
 The ``sql`` folders state the same results in DuckDB's SQL; see :mod:`tillroll.crosscheck`.
 """

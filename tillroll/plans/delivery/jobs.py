@@ -6,7 +6,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import audit, ingredients, labels, orders, pricing, ratings, runners
+from tillroll.operators import (
+    audit,
+    ingredients,
+    labels,
+    orders,
+    pricing,
+    ratings,
+    runners,
+    settlement,
+)
 from tillroll.operators.relational import side_by_side
 from tillroll.plans.delivery.rating_tables import append_batch, merge_batch, ratings_table
 from tillroll.plans.feeds import Feeds
@@ -41,11 +50,13 @@ def append_ratings(
     """Append the rating feed's daily batches to the table ``accepted_ratings``, and return it.
 
     A batch with any rating off the scale is left out whole, and listed in the table
-    ``rejected_batches``. All batches are checked in one pass. A load with a ``load_id`` is applied
-    only once, so it can safely be run again.
+    ``rejected_batches``. All batches are checked in one pass. A load is applied only once, so it
+    can safely be run again. It is known by its ``load_id``, or else by the names, sizes and times
+    of the feed's files. To follow a folder that keeps growing, use ``stream_ratings_ingest``.
     """
     output_dir = output_dir or new_folder(spark, "ratings")
     feed = Feeds(spark, data_dir).ratings
+    load_id = load_id or _files_digest(feed)
     table = ratings_table(spark, f"{output_dir}/accepted_ratings")
     rejected = ratings.rejected_batches(feed)
     rejections = Table(spark, f"{output_dir}/rejected_batches").create(rejected.schema)
@@ -102,13 +113,40 @@ def delivery_feed_audit(
     return audit.rule_counts(*store_tables(spark, output_dir, offenders).values())
 
 
+def delivery_settlement_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tariff: pricing.Tariff = settlement.SETTLEMENT_TARIFF,
+) -> DataFrame:
+    """Bill each picked-up order once and work out the runners' pay; return the orders' accounts.
+
+    Stores ``order_settlements``, ``runner_settlements``, and in ``unpriced_lines`` the pizzas that
+    went out but have no price in the tariff.
+    """
+    output_dir = output_dir or new_folder(spark, "settlement")
+    feeds = Feeds(spark, data_dir)
+    raw_lines, names = feeds.customer_orders, feeds.names
+    trips = materialize(settlement.distinct_trips(feeds.runner_orders), "trips")
+    tables = {
+        "order_settlements": settlement.order_settlements(feeds.lines, trips, names, tariff),
+        "runner_settlements": settlement.runner_settlements(trips, tariff),
+        "unpriced_lines": settlement.unpriced_lines(raw_lines, trips, names, tariff),
+    }
+    return store_tables(spark, output_dir, tables)["order_settlements"]
+
+
 def delivery_reports_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tariff: pricing.Tariff = pricing.STANDARD_TARIFF,
 ) -> DataFrame:
     """Store the cleansed feeds and the 27 delivery reports, and return the six headline numbers.
 
     All inputs are checked before anything is written. The feeds' text is parsed only once: every
-    report reads the stored tables ``order_lines``, ``deliveries`` and ``ratings``.
+    report reads the stored tables ``order_lines``, ``deliveries`` and ``ratings``. Lines meet
+    their order's dispatch summary once too, and most reports are plain sums of that table.
     """
     output_dir = output_dir or new_folder(spark, "delivery-reports")
     feeds = Feeds(spark, data_dir)
@@ -119,13 +157,22 @@ def delivery_reports_job(
         "ratings": _storable_ratings(feeds),
     }
     lines, deliveries, rated = store_tables(spark, output_dir, cleansed).values()
-    takings = materialize(pricing.takings(lines, deliveries, names), "takings")
+    shared = {
+        "dispatched": ingredients.dispatched_variants(lines, deliveries, "customer_id"),
+        "waits": runners.pickup_waits(lines, deliveries),
+    }
+    dispatched, waits = store_tables(spark, new_folder(spark, "delivery-facts"), shared).values()
+    per_order = materialize(pricing.priced_orders(dispatched, names, tariff), "priced-orders")
+    takings = pricing.sum_takings(per_order, tariff)
+    per_customer = dispatched.groupBy("order_id", "customer_id", "measured", "km").agg(
+        F.sum("lines").alias("lines")
+    )
 
     headlines = {
         "items_ordered": orders.items_ordered(lines),
-        "distinct_orders": orders.distinct_orders(lines),
-        "largest_order": orders.largest_order(lines),
-        "fully_customised_count": orders.fully_customised_count(lines, deliveries),
+        "distinct_orders": per_order.agg(F.count("order_id").alias("unique_customer_orders")),
+        "largest_order": orders.most_pizzas(per_order),
+        "fully_customised_count": orders.sum_fully_customised(dispatched),
         "duration_spread": runners.duration_spread(deliveries),
         "base_revenue": pricing.base_revenue(takings),
     }
@@ -133,20 +180,20 @@ def delivery_reports_job(
         "delivery_report": ratings.delivery_report(lines, deliveries, rated),
         "order_ingredient_lists": labels.order_ingredient_lists(lines, names, recipes, toppings),
         "order_labels": labels.order_labels(lines, names, toppings),
-        "ingredient_usage": ingredients.ingredient_usage(lines, deliveries, recipes, toppings),
+        "ingredient_usage": ingredients.sum_ingredients(dispatched, recipes, toppings),
         "standard_ingredients": ingredients.standard_ingredients(names, recipes, toppings),
         "top_extras": ingredients.top_extras(lines, toppings),
         "top_exclusions": ingredients.top_exclusions(lines, toppings),
-        "pickup_latency": runners.pickup_latency(lines, deliveries),
-        "prep_time_by_order_size": runners.prep_time_by_order_size(lines, deliveries),
-        "customer_distance": runners.customer_distance(lines, deliveries),
+        "pickup_latency": runners.waits_by_runner(waits),
+        "prep_time_by_order_size": runners.waits_by_size(waits),
+        "customer_distance": runners.mean_distances(per_customer),
         "delivery_speed": runners.delivery_speed(deliveries),
         "deliveries_by_runner": runners.deliveries_by_runner(deliveries),
         "runner_success_rate": runners.runner_success_rate(deliveries),
         "weekly_signups": runners.weekly_signups(staff),
-        "delivered_by_product": orders.delivered_by_product(lines, deliveries, names),
+        "delivered_by_product": orders.sum_by_product(dispatched, names),
         "customer_product_mix": orders.customer_product_mix(lines, names),
-        "customisation_counts": orders.customisation_counts(lines, deliveries),
+        "customisation_counts": orders.sum_customisations(dispatched),
         "volume_by_hour": orders.volume_by_hour(lines),
         "volume_by_weekday": orders.volume_by_weekday(lines),
         "revenue_with_extras": pricing.revenue_with_extras(takings),
@@ -158,3 +205,10 @@ def delivery_reports_job(
 
 def _storable_ratings(feeds: Feeds) -> DataFrame:
     return feeds.ratings.where(~ratings.FIVE_STARS.broken())
+
+
+def _files_digest(feed: DataFrame) -> str:
+    """A name for the files that ``feed`` reads, which changes if any of them does."""
+    traits = (f"_metadata.file_{trait}" for trait in ("name", "size", "modification_time"))
+    files = feed.select(F.xxhash64(*traits).alias("file")).distinct()
+    return f"files-{files.agg(F.bit_xor('file')).first()[0]}"

@@ -14,9 +14,11 @@ from tillroll.operators import (
     orders,
     pickups,
     pricing,
+    ratings,
     runners,
 )
 from tillroll.operators.cleansing import DeliveryRule
+from tillroll.operators.pricing import STANDARD_TARIFF, Tariff
 from tillroll.plans.feeds import Feeds
 
 # The models learn from before this day and score from it on.
@@ -149,10 +151,17 @@ def runner_speed_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return runners.runner_speed_trend(Feeds(spark, data_dir).deliveries)
 
 
-def runner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def runner_scorecard(
+    spark: SparkSession, data_dir: str, tariff: Tariff = STANDARD_TARIFF
+) -> DataFrame:
     """Workload, distance, pay and mean rating of every registered runner."""
     feeds = Feeds(spark, data_dir)
-    return runners.runner_scorecard(feeds.runners, feeds.deliveries, feeds.ratings)
+    return runners.runner_scorecard(feeds.runners, feeds.deliveries, feeds.ratings, tariff)
+
+
+def rating_comment_terms(spark: SparkSession, data_dir: str, min_reviews: int = 5) -> DataFrame:
+    """The words and two-word phrases of customers' comments, and how low their ratings are."""
+    return ratings.rating_comment_terms(Feeds(spark, data_dir).ratings, min_reviews)
 
 
 def peak_rides_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,28 +257,37 @@ def approx_frequent_customisations(spark: SparkSession, data_dir: str) -> DataFr
 # Money
 
 
-def base_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def base_revenue(
+    spark: SparkSession, data_dir: str, tariff: Tariff = STANDARD_TARIFF
+) -> DataFrame:
     """Revenue from picked-up pizzas at list prices."""
-    feeds = Feeds(spark, data_dir)
-    return pricing.base_revenue(pricing.takings(feeds.lines, feeds.deliveries, feeds.names))
+    return pricing.base_revenue(_takings(Feeds(spark, data_dir), tariff))
 
 
-def revenue_with_extras(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_with_extras(
+    spark: SparkSession, data_dir: str, tariff: Tariff = STANDARD_TARIFF
+) -> DataFrame:
     """Revenue from picked-up pizzas when every extra is charged."""
-    feeds = Feeds(spark, data_dir)
-    return pricing.revenue_with_extras(pricing.takings(feeds.lines, feeds.deliveries, feeds.names))
+    return pricing.revenue_with_extras(_takings(Feeds(spark, data_dir), tariff))
 
 
-def delivery_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_profit(
+    spark: SparkSession, data_dir: str, tariff: Tariff = STANDARD_TARIFF
+) -> DataFrame:
     """Revenue at list prices, and what is left after paying runners by the kilometre."""
-    feeds = Feeds(spark, data_dir)
-    return pricing.delivery_profit(pricing.takings(feeds.lines, feeds.deliveries, feeds.names))
+    return pricing.delivery_profit(_takings(Feeds(spark, data_dir), tariff))
 
 
-def daily_delivery_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_delivery_profit(
+    spark: SparkSession, data_dir: str, tariff: Tariff = STANDARD_TARIFF
+) -> DataFrame:
     """Each day's profit and its running total."""
     feeds = Feeds(spark, data_dir)
-    return pricing.daily_delivery_profit(feeds.lines, feeds.deliveries, feeds.names)
+    return pricing.daily_delivery_profit(feeds.lines, feeds.deliveries, feeds.names, tariff)
+
+
+def _takings(feeds: Feeds, tariff: Tariff) -> DataFrame:
+    return pricing.takings(feeds.lines, feeds.deliveries, feeds.names, tariff)
 
 
 # Models

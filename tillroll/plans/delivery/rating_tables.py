@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.ratings import FIVE_STARS, RatingScale, rating_changes
+from tillroll.operators.ratings import FIVE_STARS, RatingScale, latest_ratings, rating_changes
 from tillroll.sources.inputs import check_schema
 from tillroll.sources.schemas import SCHEMAS
 from tillroll.sources.tables import Table
@@ -33,4 +33,5 @@ def merge_batch(table: Table, batch: DataFrame, scale: RatingScale = FIVE_STARS)
     Only ratings that beat the stored ones are written, so batches may be late or come twice.
     """
     check_schema("batch of ratings", batch.schema, SCHEMAS["rating_feed"])
-    table.upsert(rating_changes(table.read(), batch, scale), key=["order_id"])
+    current = table.lookup(batch.select("order_id").distinct())
+    table.upsert(rating_changes(current, latest_ratings(batch, scale)), key=["order_id"])

@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import cleansing, loyalty
+from tillroll.operators.loyalty import STANDARD_SCHEME, PointsScheme
 from tillroll.sources.inputs import read_input
 
 
@@ -15,9 +16,10 @@ def _raw(table: str) -> cached_property:
 class Feeds:
     """Raw and prepared tables as lazy DataFrames. Each is opened and checked on first use."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, scheme: PointsScheme = STANDARD_SCHEME):
         self.spark = spark
         self.data_dir = data_dir
+        self.scheme = scheme
 
     purchases = _raw("purchases")
     menu = _raw("menu")
@@ -31,10 +33,11 @@ class Feeds:
     toppings = _raw("pizza_toppings")
     weekly_sales = _raw("weekly_sales")
     seqs = _raw("seq_values")
+    edits = _raw("seq_edits")
 
     @cached_property
     def priced_purchases(self) -> DataFrame:
-        return loyalty.priced_purchases(self.purchases, self.menu)
+        return loyalty.priced_purchases(self.purchases, self.menu, self.scheme)
 
     @cached_property
     def visits(self) -> DataFrame:

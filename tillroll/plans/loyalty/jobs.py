@@ -1,5 +1,6 @@
 """The loyalty analysis as one job, from raw tables to stored reports."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,21 +14,31 @@ from tillroll.sources.workspace import materialize, new_folder
 
 
 def loyalty_reports_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, until: date = PROMOTION_END
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    until: date = PROMOTION_END,
+    scheme: loyalty.PointsScheme = loyalty.STANDARD_SCHEME,
+    customers: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Store the ten loyalty reports, and return each customer's spend, visit days and points."""
+    """Store the ten loyalty reports, and return each customer's spend, visit days and points.
+
+    The purchases are read once. ``customers`` narrows the report on the promotion.
+    """
     output_dir = output_dir or new_folder(spark, "loyalty-reports")
     feeds = Feeds(spark, data_dir)
-    purchases, menu, members = feeds.purchases, feeds.menu, feeds.members
-    visits, units = materialize(feeds.visits, "visits"), materialize(feeds.units, "units")
+    menu, members = feeds.menu, feeds.members
+    units = materialize(feeds.units, "units")
+    priced = loyalty.priced_purchases(units, menu, scheme)
+    visits = materialize(loyalty.daily_visits(priced), "visits")
     reports = {
         "customer_spend": loyalty.customer_spend(visits),
         "visit_days": loyalty.visit_days(visits),
         "loyalty_points": loyalty.loyalty_points(visits),
         "spend_before_joining": loyalty.spend_before_joining(visits, members),
-        "promo_points": loyalty.promo_points(visits, members, until),
-        "top_products": loyalty.top_products(purchases, menu),
-        "customer_favourites": loyalty.customer_favourites(purchases, menu),
+        "promo_points": loyalty.promo_points(visits, members, until, customers),
+        "top_products": loyalty.top_products(units, menu),
+        "customer_favourites": loyalty.customer_favourites(units, menu),
         "first_purchases": loyalty.first_purchases(units, menu),
         "first_purchase_as_member": loyalty.first_purchase_as_member(units, menu, members),
         "last_purchase_before_joining": loyalty.last_purchase_before_joining(units, menu, members),

@@ -1,11 +1,13 @@
 """Questions about the loyalty scheme's customers, answered from the raw tables."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.models import recommendations, segments
+from tillroll.models import lapse, recommendations, segments
 from tillroll.operators import baskets, loyalty
+from tillroll.operators.loyalty import STANDARD_SCHEME, PointsScheme
 from tillroll.plans.feeds import Feeds
 
 # The last day of the promotion, and the day from which purchases are held out of learning.
@@ -23,9 +25,11 @@ def visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.visit_days(Feeds(spark, data_dir).purchases)
 
 
-def loyalty_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyalty_points(
+    spark: SparkSession, data_dir: str, scheme: PointsScheme = STANDARD_SCHEME
+) -> DataFrame:
     """Each customer's points, without the welcome offer."""
-    return loyalty.loyalty_points(Feeds(spark, data_dir).priced_purchases)
+    return loyalty.loyalty_points(Feeds(spark, data_dir, scheme).priced_purchases)
 
 
 def first_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,15 +68,23 @@ def spend_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.spend_before_joining(feeds.visits, feeds.members)
 
 
-def promo_points(spark: SparkSession, data_dir: str, until: date = PROMOTION_END) -> DataFrame:
+def promo_points(
+    spark: SparkSession,
+    data_dir: str,
+    until: date = PROMOTION_END,
+    scheme: PointsScheme = STANDARD_SCHEME,
+    customers: Sequence[str] | None = None,
+) -> DataFrame:
     """Members' points at the end of the promotion, with double points in their first week."""
-    feeds = Feeds(spark, data_dir)
-    return loyalty.promo_points(feeds.visits, feeds.members, until)
+    feeds = Feeds(spark, data_dir, scheme)
+    return loyalty.promo_points(feeds.visits, feeds.members, until, customers)
 
 
-def points_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def points_ledger(
+    spark: SparkSession, data_dir: str, scheme: PointsScheme = STANDARD_SCHEME
+) -> DataFrame:
     """Every customer's day-by-day points statement with a running balance."""
-    feeds = Feeds(spark, data_dir)
+    feeds = Feeds(spark, data_dir, scheme)
     return loyalty.points_ledger(feeds.visits, feeds.members)
 
 
@@ -88,10 +100,12 @@ def member_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.member_cohort_retention(feeds.purchases, feeds.members)
 
 
-def miskeyed_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def miskeyed_cards(
+    spark: SparkSession, data_dir: str, scheme: PointsScheme = STANDARD_SCHEME
+) -> DataFrame:
     """The points that members miss because their card number was keyed in wrongly."""
-    feeds = Feeds(spark, data_dir)
-    return loyalty.miskeyed_cards(feeds.priced_purchases, feeds.members)
+    feeds = Feeds(spark, data_dir, scheme)
+    return loyalty.miskeyed_cards(feeds.visits, feeds.members)
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,3 +125,10 @@ def product_recommendations(
     """Three untried menu items for each customer, learned from purchases before the cutoff."""
     feeds = Feeds(spark, data_dir)
     return recommendations.product_recommendations(feeds.purchases, feeds.menu, cutoff)
+
+
+def customer_lapse_model(
+    spark: SparkSession, data_dir: str, cutoff: date = HISTORY_CUTOFF, days: int = 60
+) -> DataFrame:
+    """Each customer's risk of staying away after the cutoff, learned from purchases before it."""
+    return lapse.customer_lapse_model(Feeds(spark, data_dir).purchases, cutoff, days)

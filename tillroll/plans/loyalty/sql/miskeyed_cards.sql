@@ -1,4 +1,9 @@
-SELECT upper(trim(customer_id, ' ')) AS member_id, customer_id AS keyed_as,
-    coalesce(total_points, 0) AS missed_points
-FROM ${loyalty_points} ANTI JOIN loyalty_members USING (customer_id)
-WHERE member_id IN (SELECT customer_id FROM loyalty_members)
+SELECT members.customer_id AS member_id, bought.customer_id AS keyed_as,
+    coalesce(sum(
+        10 * price::BIGINT * if(product_name = 'sushi', 2, 1)
+            * if(order_date BETWEEN join_date AND join_date + 6, 2, 1)
+    ), 0)::BIGINT AS missed_points
+FROM (FROM purchases ANTI JOIN loyalty_members USING (customer_id)) AS bought
+JOIN loyalty_members AS members ON members.customer_id = upper(trim(bought.customer_id, ' '))
+LEFT JOIN menu USING (product_id)
+GROUP BY ALL

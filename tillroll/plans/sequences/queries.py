@@ -51,3 +51,15 @@ def sequence_insert_at(
 ) -> DataFrame:
     """Every sequence with an element put in before a position."""
     return sequences.sequence_insert_at(Feeds(spark, data_dir).seqs, index, element)
+
+
+def sequence_delete_each(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sequence without the element at the position that its own edit names."""
+    feeds = Feeds(spark, data_dir)
+    return sequences.sequence_delete_each(feeds.seqs, feeds.edits)
+
+
+def sequence_insert_each(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sequence with its own edit's element put in before the position that the edit names."""
+    feeds = Feeds(spark, data_dir)
+    return sequences.sequence_insert_each(feeds.seqs, feeds.edits)

@@ -3,12 +3,23 @@
 Table ``NAME`` is the Parquet file, or folder of Parquet files, ``NAME.parquet`` in the data folder.
 """
 
-from pyspark.errors import AnalysisException
+import math
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.sources.schemas import SCHEMAS
 
+# Up to this many footers are read on the spot, which is quicker than starting a job for them.
+FOOTERS_WITHOUT_A_JOB = 32
+_FOOTERS_PER_TASK = 256
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column or holds it with another type."""
@@ -26,27 +37,74 @@ def check_schema(table: str, found: StructType, declared: StructType) -> None:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
 
 
+class RawTable:
+    """The files of one raw table. Further columns, also in the names of folders, are ignored."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str):
+        self._spark = spark
+        self._path = f"{data_dir}/{name}.parquet"
+        # A stream refuses the path of a single file, but takes a pattern that matches it.
+        self._pattern = f"{data_dir}/{{{name}.parquet}}"
+        self._schema = SCHEMAS[name]
+        self._checked: set[str] = set()
+
+    def read(self) -> DataFrame:
+        """The table as it is now. Raises :class:`SchemaError` if any file does not fit its schema.
+
+        Spark itself looks at one file, and fills a column that another lacks with nulls. A file
+        is checked only by the first call that finds it.
+        """
+        rows = self._spark.read.schema(self._schema).parquet(self._path)
+        new = sorted(set(rows.inputFiles()) - self._checked)
+        for file in map(unquote, _one_of_each_layout(self._spark, new)):
+            base = {"basePath": self._path} if self._has_column_in_path(file) else {}
+            check_schema(file, self._spark.read.options(**base).parquet(file).schema, self._schema)
+        self._checked.update(new)
+        return rows.select(self._schema.names)
+
+    def stream(self, files_per_batch: int) -> DataFrame:
+        """The table as a stream of its files. Its folder may still be empty."""
+        self.read()
+        # By default Spark would skip a file that was written a week before the newest one.
+        options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        reader = self._spark.readStream.schema(self._schema).options(**options)
+        if any(map(self._has_column_in_path, self._checked)):
+            return reader.parquet(self._path).select(self._schema.names)
+        # Partition folders that hold no declared column are just folders, whenever they appear.
+        return reader.parquet(self._pattern, recursiveFileLookup=True)
+
+    def _has_column_in_path(self, file: str) -> bool:
+        return any(f"/{name}=" in file for name in self._schema.names)
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw table with its declared schema; further columns are ignored.
+    """A raw table with its declared schema, after checking all its files."""
+    return RawTable(spark, data_dir, name).read()
+
+
+def _one_of_each_layout(spark: SparkSession, files: Sequence[str]) -> list[str]:
+    """One file for each distinct Parquet schema among ``files``.
 
-    The stored schema is checked first, because Spark would fill a missing column with nulls.
-    In a folder, one file stands for all.
+    The functions that run in tasks are nested so that they travel with the job, and executors
+    need no copy of this package.
     """
-    path = f"{data_dir}/{name}.parquet"
-    check_schema(path, spark.read.parquet(path).schema, SCHEMAS[name])
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
-
-
-def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
-    """A raw table as a stream of its files. Its folder may still be empty."""
-    path = f"{data_dir}/{name}.parquet"
-    try:
-        check_schema(path, spark.read.parquet(path).schema, SCHEMAS[name])
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-    # By default Spark would skip a file that was written a week before the newest one.
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**options)
-    # The file source refuses the path of a single file, but takes a pattern that matches it.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+    def layout(file: str) -> str:
+        try:
+            store, path = FileSystem.from_uri(file)
+            columns = pq.read_metadata(path, filesystem=store).schema
+        except (pa.ArrowException, OSError):
+            # A file that only Spark can open, or nobody, stands for itself and is left to Spark.
+            return file
+        return repr([(c.path, c.physical_type, str(c.logical_type)) for c in columns])
+
+    def layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("layout", pa.array(map(layout, batch["file"].to_pylist())))
+
+    if len(files) <= FOOTERS_WITHOUT_A_JOB:
+        return list({layout(file): file for file in files}.values())
+    listed = spark.createDataFrame(pa.table({"file": files}))
+    listed = listed.repartition(math.ceil(len(files) / _FOOTERS_PER_TASK))
+    described = listed.mapInArrow(layouts, "file string, layout string")
+    return [file for _, file in described.groupBy("layout").agg(F.min("file")).collect()]

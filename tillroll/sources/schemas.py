@@ -65,4 +65,6 @@ SCHEMAS: dict[str, StructType] = {
     ),
     # One row per seq_id and pos; no column is null.
     "seq_values": _schema(seq_id=_LONG, pos=_LONG, value=_LONG),
+    # At most one row per seq_id: where to delete or insert, and what.
+    "seq_edits": _schema(seq_id=_LONG, idx=_LONG, element=_LONG),
 }

@@ -4,16 +4,19 @@ Spark's ``overwrite`` destroys a table before its replacement exists, and its ``
 rows when a job is run again. So every write goes to a folder of its own, and counts only once a
 marker file holding its schema has been put beside it::
 
-    ratings/version=1/part-....parquet
-    ratings/version=2/part-....parquet
+    ratings/_data/version=1/part-....parquet
+    ratings/_data/version=2/part-....parquet
     ratings/_commits/1.replace
     ratings/_commits/2.append.batch-7
 
 A table is its last ``replace`` and all that follows. Nothing is overwritten or deleted, so a
 stopped job leaves the earlier table readable. A table has one writer at a time.
+
+Parquet readers skip names that start with an underscore. So a plain read of the table's folder
+fails for want of files, and cannot return replaced rows together with the current ones.
 """
 
-from collections.abc import Mapping, Sequence, Set
+from collections.abc import Callable, Mapping, Sequence, Set
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from typing import NamedTuple, Self
@@ -32,6 +35,9 @@ COMPACT_AFTER = 16
 _DELETED = "_deleted"
 _VERSION = "version"
 _COMMITS = "_commits"
+_DATA = "_data"
+
+Narrowing = Callable[[DataFrame], DataFrame]
 
 
 class _Commit(NamedTuple):
@@ -51,7 +57,7 @@ class _Commit(NamedTuple):
 
     @property
     def folder(self) -> str:
-        return f"{_VERSION}={self.version}"
+        return f"{_DATA}/{_VERSION}={self.version}"
 
 
 _CREATED = _Commit(0, "replace")
@@ -100,35 +106,52 @@ class Table:
         """Insert or update one row per ``key``; a row that meets ``delete_where`` removes it.
 
         Only the changes are written. Readers lay them over the older rows, until
-        ``COMPACT_AFTER`` sets of changes have piled up and the table is rewritten as one.
+        ``COMPACT_AFTER`` sets of changes have piled up and the table is rewritten as one, sorted by
+        key so that :meth:`lookup` can skip most of it.
         """
         live = self._live()
         schema = self._schema(live[0])
         check_schema(self.path, changes.schema, schema)
         deleted = F.lit(delete_where).eqNullSafe(True)
         if live == [_CREATED]:
-            self.replace(changes.where(~deleted).select(schema.names), label)
+            rows = changes.where(~deleted).select(schema.names)
+            self.replace(rows.sortWithinPartitions(*key), label)
             return
         self._write(changes.select(*schema.names, deleted.alias(_DELETED)), "upsert", label, key)
         if len(live) >= COMPACT_AFTER:
-            self.compact()
+            self.replace(self.read().orderBy(*key))
 
     def compact(self) -> None:
         """Rewrite the table as a single version with the same rows."""
         self.replace(self.read())
 
-    def read(self) -> DataFrame:
-        """The table as it is now; later writes do not change the returned rows."""
+    def read(self, narrow: Narrowing = lambda rows: rows) -> DataFrame:
+        """The table as it is now; later writes do not change the returned rows.
+
+        ``narrow`` picks the wanted rows, each on its own merits. It acts before pending changes are
+        laid over the older rows, so that those it leaves out are never shuffled.
+        """
         live = self._live()
         if live == [_CREATED]:
             # Told that a new table is empty, the optimizer drops joins to it.
             return self._scan(live).drop(_VERSION).limit(0)
-        upserts = [commit for commit in live if commit.mode == "upsert"]
-        if not upserts:
-            return self._scan(live).drop(_VERSION)
-        key = self._folder.read_json(upserts[0].marker)["key"]
-        first = live.index(upserts[0])
-        return _overlay(self._scan(live[:first]).drop(_VERSION), self._scan(live[first:]), key)
+        first = next((at for at, commit in enumerate(live) if commit.mode == "upsert"), len(live))
+        rows = narrow(self._scan(live[:first]).drop(_VERSION))
+        if first == len(live):
+            return rows
+        key = self._folder.read_json(live[first].marker)["key"]
+        return _overlay(rows, self._scan(live[first:]), key, narrow)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows that have one of the distinct, non-null values of the one column of ``keys``.
+
+        The range of those values reaches the Parquet scan.
+        """
+        if self.is_new():
+            return self.read()
+        (name,) = keys.columns
+        in_range = F.col(name).between(*keys.agg(F.min(name), F.max(name)).first())
+        return self.read(lambda rows: rows.where(in_range).join(keys, name, "left_semi"))
 
     def read_partitions(self, numbers: Set[int]) -> DataFrame:
         """The rows of a table without upserts whose first partition column is in ``numbers``.
@@ -145,7 +168,7 @@ class Table:
         """Folders that were replaced or never finished, for housekeeping to clear away."""
         live = {commit.version for commit in self._live()}
         return [
-            f"{self.path}/{_VERSION}={version}"
+            f"{self.path}/{_DATA}/{_VERSION}={version}"
             for version in sorted(self._versions())
             if version not in live and version < max(live)
         ]
@@ -165,7 +188,7 @@ class Table:
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         schema = self._schema(commits[0]).add(_VERSION, "long")
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/{_DATA}")
         return reader.parquet(*(f"{self.path}/{c.folder}" for c in commits)).select(schema.names)
 
     def _schema(self, commit: _Commit) -> StructType:
@@ -173,7 +196,7 @@ class Table:
 
     def _versions(self) -> list[int]:
         prefix = f"{_VERSION}="
-        names = self._folder.names()
+        names = self._folder.names(_DATA)
         return [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
 
     def _commits(self) -> list[_Commit]:
@@ -187,13 +210,15 @@ class Table:
         return commits[start:]
 
 
-def _overlay(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+def _overlay(
+    rows: DataFrame, changes: DataFrame, key: Sequence[str], narrow: Narrowing
+) -> DataFrame:
     """``rows`` with every changed key brought to its newest state."""
     newest_first = Window.partitionBy(*key).orderBy(F.desc(_VERSION))
     newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
     same_key = [rows[name].eqNullSafe(changes[name]) for name in key]
     return rows.join(changes, same_key, "left_anti").unionByName(
-        newest.where(~F.col(_DELETED).eqNullSafe(True)).select(rows.columns)
+        narrow(newest.where(~F.col(_DELETED).eqNullSafe(True)).select(rows.columns))
     )
 
 

@@ -5,38 +5,59 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.sources.folders import Folder
+from tillroll.sources.inputs import RawTable
 from tillroll.sources.tables import Table
 
 FILES_PER_BATCH = 1000
 
 
-def run_stream(
-    rows: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    output_dir: str,
-    name: str,
-    interval: str | None,
-    mode: str = "append",
-) -> None:
-    """Pass every batch of ``rows`` and its number to ``handle``, which must bear a replay.
+class Intake:
+    """One stream over feeds of a data folder."""
 
-    ``name`` is the main table that ``handle`` writes in ``output_dir``. With an ``interval`` such
-    as ``'1 minute'`` this runs until it is stopped. Without one it works off the files that have
-    arrived and returns.
-    """
-    checkpoint = _checkpoint(rows.sparkSession, output_dir, name)
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = (
-        rows.writeStream.outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .foreachBatch(handle)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    def __init__(self, spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH):
+        self._spark = spark
+        self._data_dir = data_dir
+        self._files_per_batch = files_per_batch
+        self._feeds: list[RawTable] = []
+
+    def feed(self, name: str) -> DataFrame:
+        """The raw table ``name`` as a stream."""
+        self._feeds.append(RawTable(self._spark, self._data_dir, name))
+        return self._feeds[-1].stream(self._files_per_batch)
+
+    def run(
+        self,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        output_dir: str,
+        name: str,
+        interval: str | None,
+        mode: str = "append",
+    ) -> None:
+        """Pass every batch of ``rows`` and its number to ``handle``, which must bear a replay.
+
+        ``name`` is the main table that ``handle`` writes in ``output_dir``. With an ``interval``
+        such as ``'1 minute'`` this runs until it is stopped. Otherwise it works off the files that
+        have arrived and returns. A file that does not fit its feed's schema stops the stream.
+        """
+
+        def check_and_handle(batch: DataFrame, number: int) -> None:
+            for feed in self._feeds:
+                feed.read()
+            handle(batch, number)
+
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        query = (
+            rows.writeStream.outputMode(mode)
+            .option("checkpointLocation", _checkpoint(self._spark, output_dir, name))
+            .trigger(**trigger)
+            .foreachBatch(check_and_handle)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def batch_label(number: int) -> str:

@@ -8,10 +8,9 @@ from tillroll.operators.ratings import FIVE_STARS
 from tillroll.operators.sales import monthly_platform_totals
 from tillroll.plans.delivery.rating_tables import merge_batch, ratings_table
 from tillroll.plans.sales.jobs import sales_table
-from tillroll.sources.inputs import stream_input
 from tillroll.sources.tables import Table
 from tillroll.sources.workspace import new_folder
-from tillroll.streaming.batches import FILES_PER_BATCH, batch_label, run_stream
+from tillroll.streaming.batches import FILES_PER_BATCH, Intake, batch_label
 
 
 def stream_ratings_ingest(
@@ -26,7 +25,8 @@ def stream_ratings_ingest(
     Returns the rows of both tables, with the table's name in ``destination``.
     """
     output_dir = output_dir or new_folder(spark, "ratings-ingest")
-    feed = stream_input(spark, data_dir, "rating_feed", files_per_batch)
+    intake = Intake(spark, data_dir, files_per_batch)
+    feed = intake.feed("rating_feed")
     routes = {"ratings": ~FIVE_STARS.broken(), "quarantine": FIVE_STARS.broken()}
     tables = {name: ratings_table(spark, f"{output_dir}/{name}") for name in routes}
 
@@ -34,7 +34,7 @@ def stream_ratings_ingest(
         for name, belongs in routes.items():
             tables[name].append(batch.where(belongs), batch_label(number))
 
-    run_stream(feed, store, output_dir, "ratings", interval)
+    intake.run(feed, store, output_dir, "ratings", interval)
     valid, quarantined = (
         table.read().withColumn("destination", F.lit(name)) for name, table in tables.items()
     )
@@ -50,13 +50,14 @@ def stream_latest_ratings(
 ) -> DataFrame:
     """Keep each order's current rating in ``latest_ratings`` as submissions arrive."""
     output_dir = output_dir or new_folder(spark, "latest-ratings")
-    feed = stream_input(spark, data_dir, "rating_feed", files_per_batch)
+    intake = Intake(spark, data_dir, files_per_batch)
+    feed = intake.feed("rating_feed")
     table = ratings_table(spark, f"{output_dir}/latest_ratings")
 
     def store(batch: DataFrame, _: int) -> None:
         merge_batch(table, batch)
 
-    run_stream(feed, store, output_dir, "latest_ratings", interval)
+    intake.run(feed, store, output_dir, "latest_ratings", interval)
     return table.read()
 
 
@@ -69,7 +70,8 @@ def stream_weekly_sales_load(
 ) -> DataFrame:
     """Append weekly sales to ``clean_weekly_sales``, and keep ``monthly_platform_totals``."""
     output_dir = output_dir or new_folder(spark, "weekly-sales-load")
-    cleansed = clean_weekly_sales(stream_input(spark, data_dir, "weekly_sales", files_per_batch))
+    intake = Intake(spark, data_dir, files_per_batch)
+    cleansed = clean_weekly_sales(intake.feed("weekly_sales"))
     sales = sales_table(spark, output_dir).create(cleansed.schema)
     totals = Table(spark, f"{output_dir}/monthly_platform_totals")
     totals.create(monthly_platform_totals(cleansed).schema)
@@ -78,5 +80,5 @@ def stream_weekly_sales_load(
         loaded = sales.append(batch, batch_label(number))
         totals.replace(monthly_platform_totals(loaded, totals.read()), batch_label(number))
 
-    run_stream(cleansed, store, output_dir, "clean_weekly_sales", interval)
+    intake.run(cleansed, store, output_dir, "clean_weekly_sales", interval)
     return totals.read()

@@ -11,13 +11,13 @@ from tillroll.operators.pickups import (
     SHIFT_KEY,
     match_pickups,
     shift_changes,
+    shifts_near,
     work_spells,
 )
-from tillroll.operators.relational import computed_once
-from tillroll.sources.inputs import stream_input
+from tillroll.operators.relational import computed_once, skew_join
 from tillroll.sources.tables import Table
 from tillroll.sources.workspace import new_folder
-from tillroll.streaming.batches import FILES_PER_BATCH, batch_label, run_stream
+from tillroll.streaming.batches import FILES_PER_BATCH, Intake, batch_label
 
 # The days in one partition of the stored arrivals.
 _PERIOD_DAYS = 32
@@ -34,11 +34,12 @@ def stream_order_pickup_match(
 
     A row's partner may be any time late, so a stream-to-stream join would hold both feeds in the
     state store for ever. They are kept in the table ``pickup_arrivals`` instead, of which a batch
-    reads only the days that it touches.
+    reads only the days that it touches, and shuffles only its own orders.
     """
     output_dir = output_dir or new_folder(spark, "pickup-matches")
-    lines = stream_input(spark, data_dir, "customer_orders", files_per_batch)
-    pickups = clean_deliveries(stream_input(spark, data_dir, "runner_orders", files_per_batch))
+    intake = Intake(spark, data_dir, files_per_batch)
+    lines = intake.feed("customer_orders")
+    pickups = clean_deliveries(intake.feed("runner_orders"))
     arrivals = _as_one_feed(lines, pickups)
     history = Table(spark, f"{output_dir}/pickup_arrivals", partition_by=["period", "feed"])
     history.create(arrivals.withColumn("batch", F.lit(0)).schema)
@@ -46,14 +47,15 @@ def stream_order_pickup_match(
     matches.create(match_pickups(lines, pickups).schema)
 
     def store(batch: DataFrame, number: int) -> None:
-        new = history.append(batch.withColumn("batch", F.lit(number)), batch_label(number))
+        in_order = batch.sortWithinPartitions(*history.partition_by, "day", "order_id")
+        new = history.append(in_order.withColumn("batch", F.lit(number)), batch_label(number))
         found = _matches(new, new)
         if number > 0:
             old = _within_reach(history, new).where(F.col("batch") < number)
             found = found.unionByName(_matches(new, old)).unionByName(_matches(old, new))
         matches.append(found, batch_label(number))
 
-    run_stream(arrivals, store, output_dir, "pickup_matches", interval)
+    intake.run(arrivals, store, output_dir, "pickup_matches", interval)
     return matches.read()
 
 
@@ -69,16 +71,18 @@ def stream_runner_shifts(
     A batch writes only the shifts that it starts, extends or joins.
     """
     output_dir = output_dir or new_folder(spark, "runner-shifts")
-    pickups = clean_deliveries(
-        stream_input(spark, data_dir, "runner_orders", files_per_batch)
-    ).select("runner_id", "pickup_time", "distance_km")
+    intake = Intake(spark, data_dir, files_per_batch)
+    deliveries = clean_deliveries(intake.feed("runner_orders"))
+    pickups = deliveries.select("runner_id", "pickup_time", "distance_km")
     shifts = Table(spark, f"{output_dir}/runner_shifts").create(work_spells(pickups).schema)
 
     def store(batch: DataFrame, number: int) -> None:
-        changes = shift_changes(shifts.read(), work_spells(batch))
+        spells = work_spells(batch)
+        nearby = shifts.read() if shifts.is_new() else shifts.read(shifts_near(spells))
+        changes = shift_changes(nearby, spells)
         shifts.upsert(changes, SHIFT_KEY, batch_label(number), delete_where=F.col("superseded"))
 
-    run_stream(pickups, store, output_dir, "runner_shifts", interval)
+    intake.run(pickups, store, output_dir, "runner_shifts", interval)
     return shifts.read()
 
 
@@ -102,7 +106,7 @@ def _matches(lines_from: DataFrame, pickups_from: DataFrame) -> DataFrame:
 
 
 def _within_reach(history: Table, new: DataFrame) -> DataFrame:
-    """The ``history`` of the days on which a partner of a ``new`` row could lie.
+    """The ``history`` of the orders in ``new``, on the days on which a partner could lie.
 
     The days, which the calendar bounds, become constants so that they reach the Parquet scan.
     """
@@ -110,4 +114,5 @@ def _within_reach(history: Table, new: DataFrame) -> DataFrame:
     reach = math.ceil(LONGEST_WAIT_MINUTES / (24 * 60))
     days = {day + step for day in touched for step in range(-reach, reach + 1)}
     periods = {day // _PERIOD_DAYS for day in days}
-    return history.read_partitions(periods).where(F.col("day").isin(days))
+    on_those_days = history.read_partitions(periods).where(F.col("day").isin(days))
+    return skew_join(on_those_days, new.select("order_id").distinct(), "order_id", how="left_semi")

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillroll.operators import cleansing, loyalty, orders
-from tillroll.sources.inputs import read_input, stream_input
+from tillroll.sources.inputs import read_input
 from tillroll.sources.tables import Table
 from tillroll.sources.workspace import new_folder
-from tillroll.streaming.batches import FILES_PER_BATCH, batch_label, run_stream
+from tillroll.streaming.batches import FILES_PER_BATCH, Intake, batch_label
 
 _BALANCES = "customer_id string, total_items bigint, total_points bigint, last_order_date date"
 
@@ -21,7 +21,8 @@ def stream_hourly_order_volume(
 ) -> DataFrame:
     """Keep the pizzas ordered and customised in every clock hour in ``hourly_order_volume``."""
     output_dir = output_dir or new_folder(spark, "hourly-order-volume")
-    feed = stream_input(spark, data_dir, "customer_orders", files_per_batch)
+    intake = Intake(spark, data_dir, files_per_batch)
+    feed = intake.feed("customer_orders")
     volume = orders.hourly_order_volume(cleansing.clean_order_lines(feed))
     table = Table(spark, f"{output_dir}/hourly_order_volume").create(volume.schema)
 
@@ -29,7 +30,7 @@ def stream_hourly_order_volume(
         # These are totals, not increments, so a replayed batch can simply be written again.
         table.upsert(changed_hours, ["hour_start"])
 
-    run_stream(volume, store, output_dir, "hourly_order_volume", interval, mode="update")
+    intake.run(volume, store, output_dir, "hourly_order_volume", interval, mode="update")
     return table.read()
 
 
@@ -39,6 +40,7 @@ def stream_loyalty_points(
     output_dir: str | None = None,
     interval: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
+    scheme: loyalty.PointsScheme = loyalty.STANDARD_SCHEME,
 ) -> DataFrame:
     """Keep every customer's points in ``points_balances``.
 
@@ -47,18 +49,18 @@ def stream_loyalty_points(
     streaming aggregate would have to join first.
     """
     output_dir = output_dir or new_folder(spark, "points-balances")
-    purchases = stream_input(spark, data_dir, "purchases", files_per_batch)
+    intake = Intake(spark, data_dir, files_per_batch)
+    purchases = intake.feed("purchases")
     balances = Table(spark, f"{output_dir}/points_balances").create(StructType.fromDDL(_BALANCES))
 
     def store(batch: DataFrame, number: int) -> None:
         menu, members = (read_input(spark, data_dir, name) for name in ("menu", "loyalty_members"))
-        visits = loyalty.daily_visits(loyalty.priced_purchases(batch, menu))
+        visits = loyalty.daily_visits(loyalty.priced_purchases(batch, menu, scheme))
         # Cut down to the batch's customers first, neither table is shuffled for a small batch.
         buyers = batch.select("customer_id").distinct()
         members = members.join(buyers, "customer_id", "left_semi")
-        earlier = balances.read().join(buyers, "customer_id", "left_semi")
-        changed = loyalty.points_balances(visits, members, earlier)
+        changed = loyalty.points_balances(visits, members, balances.lookup(buyers))
         balances.upsert(changed, ["customer_id"], batch_label(number))
 
-    run_stream(purchases, store, output_dir, "points_balances", interval)
+    intake.run(purchases, store, output_dir, "points_balances", interval)
     return balances.read()
