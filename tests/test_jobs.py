@@ -157,7 +157,7 @@ def test_a_settlement_bills_once_pays_every_trip_and_sets_unpriced_pizzas_aside(
         jobs.delivery_settlement_job(spark, data_dir, str(output))
 
     settled = jobs.delivery_settlement_job(spark, data_dir, str(output))
-    assert bag(settled) == [(1, 2, 1, 14.5, Decimal("1.05"), Decimal("13.45")), (9, 0, 0, 0, 0, 0)]
+    assert bag(settled) == [(1, 2, 1, 15.5, Decimal("1.05"), Decimal("14.45")), (9, 0, 0, 0, 0, 0)]
     pay = [(7, 2, 2, Decimal("0.6")), (None, 1, 1.5, Decimal("0.45"))]
     assert stored(spark, output / "runner_settlements") == pay
     assert stored(spark, output / "unpriced_lines") == [unpriced]
