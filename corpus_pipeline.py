@@ -5,6 +5,8 @@ the last return the columns of ``documents``; other columns are dropped. A row w
 no document, rows that share one are one document, and no documents give an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,3 +73,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return Corpus.of(docs, *DETAILS).docs.join(kept.select("doc_id"), "doc_id", "semi")
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="a new folder for the mixture")
+    options = parser.parse_args()
+    session = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(session, options.data_dir).write.parquet(options.output_dir)

@@ -1,4 +1,4 @@
-"""The Jaccard join finds exactly what comparing all pairs finds."""
+"""The Jaccard join finds exactly what comparing all pairs finds, without doing so."""
 
 from random import Random
 
@@ -8,6 +8,7 @@ from tests.llm.texts import ODD_TEXTS, by_sql, documents, prose, split, untidy,
 from tests.support import bag
 from tillroll.llm import queries
 from tillroll.llm.jaccard import Similarity, near_duplicate_classes
+from tillroll.llm.scratch import Scratch
 
 
 def related_texts() -> dict[int, str | None]:
@@ -62,6 +63,21 @@ def test_small_groups_and_blocks_lose_no_link(spark, small_blocks, similarity, c
     assert bag(found) == bag(row if count_links else row[:3] for row in expected)
 
 
+def test_a_flood_of_near_copies_is_not_compared_group_by_group(spark, monkeypatch):
+    original, sizes, store = words("flood", 120), [], Scratch.store
+
+    def store_and_count(scratch: Scratch, rows):
+        stored = store(scratch, rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", store_and_count)
+    copies = [[*original[: n % 120], f"edit{n}", *original[n % 120 + 1 :]] for n in range(2000)]
+    found = near_duplicate_classes(documents(spark, enumerate(map(" ".join, copies))), group_size=8)
+    assert bag(found.groupBy("component_id").count()) == [(0, 2000)]
+    assert max(sizes) <= 3 * len(copies)
+
+
 @pytest.mark.parametrize("settings", [(0, 80), (5, 0), (5, 101)])
 def test_a_senseless_similarity_is_refused(settings):
     with pytest.raises(ValueError):

@@ -1,9 +1,12 @@
 """The statistics match their SQL, and junk is an outlier however much of it there is."""
 
+import re
+
 import numpy as np
 import pytest
 
 from tests.llm.texts import ODD_TEXTS, by_sql, documents, prose, untidy, words
+from tests.plans import plan_of
 from tests.support import bag
 from tillroll.llm import quality_rules
 
@@ -61,6 +64,12 @@ def test_a_small_cohort_takes_a_wider_norm(verdicts):
     assert [verdicts[n].kept for n in (300, 301, -1)] == [True, False, True]
 
 
+def test_a_lone_document_is_its_own_norm_and_no_step_runs_python(spark, written):
+    found = quality_rules.quality_verdicts(documents(spark, [(1, prose(1, 30))]))
+    assert bag(found.select("kept")) == [(True,)]
+    assert not re.search("Python|Pandas|InArrow", "".join(map(plan_of, written)))
+
+
 def test_matrices_are_inverted(spark):
     factor = np.random.default_rng(0).normal(size=(len(quality_rules.FEATURES), 9))
     matrix = factor @ factor.T
