@@ -17,6 +17,7 @@ from tillroll.llm.mixing import mix_sources
 from tillroll.llm.quality_rules import quality_verdicts
 from tillroll.llm.queries import RECIPE, read_table, with_domain
 from tillroll.llm.scratch import Scratch
+from tillroll.llm.selection import drop_listed
 from tillroll.llm.substrings import remove_repeated_passages
 
 DETAILS = ("lang", "source", "n_chars")
@@ -24,12 +25,12 @@ DETAILS = ("lang", "source", "n_chars")
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, which includes null and empty texts."""
-    return _only(docs, quality_verdicts(docs).where("kept"))
+    return _without(docs, quality_verdicts(docs).where("NOT kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class of near duplicates. Texts without words all stay."""
-    return _only(docs, near_duplicate_classes(docs).where("doc_id = component_id"))
+    return _without(docs, near_duplicate_classes(docs).where("doc_id != component_id"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of ``benchmark``. Texts without words all stay."""
     verdicts = benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"))
-    return _only(docs, verdicts.where("NOT contaminated"))
+    return _without(docs, verdicts.where("contaminated"))
 
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,8 +72,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return scratch.keep(last(spark, docs, sf_dir))
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    return Corpus.of(docs, *DETAILS).docs.join(kept.select("doc_id"), "doc_id", "semi")
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    return drop_listed(Corpus.of(docs, *DETAILS).docs, rejected)
 
 
 if __name__ == "__main__":

@@ -11,8 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.texts import documents, split
+from tests.plans import shuffled_rows
 from tests.support import bag
-from tillroll.llm import parcels
+from tillroll.llm import parcels, selection
 from tillroll.llm.arrays import hash_order
 from tillroll.llm.components import smallest_reachable
 from tillroll.llm.corpus import Corpus
@@ -76,6 +77,20 @@ def test_rows_that_share_an_id_are_one_document(spark):
     assert bag(Corpus.of(rows, "lang").docs) == [(1, "b", "de"), (2, None, None)]
 
 
+@pytest.mark.parametrize(("bitmap_words", "most_shuffled"), [(1, 3000), (1000, 320)])
+def test_selection_is_exact_however_crowded_the_bitmap(
+    spark, set_conf, monkeypatch, bitmap_words, most_shuffled
+):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(selection, "BITMAP_WORDS", bitmap_words)
+    docs, listed = (spark.range(-1500, 1500, step).toDF("doc_id") for step in (1, 10))
+    for select, remains in ((selection.join_listed, True), (selection.drop_listed, False)):
+        found = select(docs, listed)
+        assert bag(found) == [(n,) for n in range(-1500, 1500) if (n % 10 == 0) == remains]
+        shuffles = shuffled_rows(found._jdf.queryExecution().executedPlan())
+        assert max(map(sum, shuffles)) <= most_shuffled
+
+
 def test_a_long_chain_and_a_star_are_one_component_each(spark):
     chain = [(n * 37 % 101, (n + 1) * 37 % 101) for n in range(24)]
     star = [(n, 300) for n in range(200, 230)]

@@ -30,6 +30,7 @@ from tillroll.llm.arrays import distinct, find, mix, offsets_of, runs, shard_of
 from tillroll.llm.components import smallest_reachable
 from tillroll.llm.corpus import Corpus, map_blocks
 from tillroll.llm.scratch import Scratch
+from tillroll.llm.selection import join_listed
 from tillroll.llm.words import Words
 from tillroll.operators.relational import computed_once, skew_join
 
@@ -183,7 +184,7 @@ def _sets_within_reach(
 
     schema = "doc_id long, copies long, oddity double, size long"
     schema += ", tokens array<long>, min_hashes array<long>"
-    return map_blocks(corpus.docs.join(suspects, "doc_id"), describe, schema)
+    return map_blocks(join_listed(corpus.docs, suspects), describe, schema)
 
 
 def _form_groups(
