@@ -279,7 +279,8 @@ def _open_groups(
         ids, sizes, copies = (tile[name].to_numpy() for name in ("doc_id", "size", "copies"))
         a, b = np.ix_(np.flatnonzero(asks), np.flatnonzero(~asks))
         smaller = (sizes[a] < sizes[b]) | (sizes[a] == sizes[b]) & (ids[a] < ids[b])
-        overlaps = _overlaps(tile["tokens"].filter(asks), tile["tokens"].filter(~asks))
+        tokens = tile["tokens"].combine_chunks()
+        overlaps = _overlaps(tokens.filter(asks), tokens.filter(~asks))
         rows, columns = np.nonzero(smaller & similarity.links(overlaps, sizes[a] + sizes[b]))
         ends = np.stack([a.ravel()[rows], b.ravel()[columns]])
         return _summarise_links(ids[ends], copies[ends])
@@ -288,7 +289,7 @@ def _open_groups(
     return tiles.groupBy("group", "target").applyInArrow(compare, schema)
 
 
-def _overlaps(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+def _overlaps(left: pa.Array, right: pa.Array) -> np.ndarray:
     """How many tokens each left set shares with each right set, as products of 0/1 matrices."""
     tokens = [pc.list_flatten(side).to_numpy() for side in (left, right)]
     owners = [pc.list_parent_indices(side).to_numpy() for side in (left, right)]

@@ -5,9 +5,11 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.llm import corpus
 from tillroll.sources.workspace import materialize, new_folder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Scratch:
@@ -15,7 +17,8 @@ class Scratch:
 
     Inside the block Spark frees a step's shuffle files as soon as its table is written, rather
     than at some later garbage collection. A job then needs the disk of its largest step, not of
-    all its steps together.
+    all its steps together. Spark also hands Python under one block of rows at a time, because a
+    batch is held several times over in memory that lies outside the executor's heap.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
@@ -24,12 +27,13 @@ class Scratch:
         self._folder = new_folder(spark, f"{purpose}-steps")
 
     def __enter__(self) -> Self:
-        self._setting = self._spark.conf.get(_FREE_SHUFFLES)
-        self._spark.conf.set(_FREE_SHUFFLES, "true")
+        wanted = {_FREE_SHUFFLES: "true", _BATCH_BYTES: str(corpus.BLOCK_BYTES * 9 // 10)}
+        self._before = {key: self._spark.conf.get(key) for key in wanted}
+        self._apply(wanted)
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._spark.conf.set(_FREE_SHUFFLES, self._setting)
+        self._apply(self._before)
         folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
         settings = self._spark._jsparkSession.sessionState().newHadoopConf()
         folder.getFileSystem(settings).delete(folder, True)
@@ -43,3 +47,7 @@ class Scratch:
     def keep(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`store`, for a result that is still readable after the block."""
         return materialize(rows, self._purpose)
+
+    def _apply(self, settings: dict[str, str]) -> None:
+        for key, value in settings.items():
+            self._spark.conf.set(key, value)
