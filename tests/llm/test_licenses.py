@@ -34,6 +34,22 @@ def test_every_template_is_recognised_as_its_own_licence(spark):
     assert found.collect() == [(license, 1) for license, _ in TEMPLATES]
 
 
+def test_a_file_has_its_own_licence_and_not_that_of_the_code_it_bundles(spark):
+    bundled = "SPDX-License-Identifier: GPL-3.0", "The MIT License", "SPDX-License-Identifier: MIT"
+    text = f"\n\n{prose('bundled', 12)}\n\n".join([APACHE_HEADER, *bundled])
+    rows = [(1, "a/LICENSE", text), (2, "a/x.c", ""), (3, "a/y.c", GPL_HEADER), (4, "b/x.c", "")]
+    found = scan_licenses(files(spark, rows)).orderBy("doc_id").select("license", "other_licenses")
+    with_bundled = ("Apache-2.0", ["GPL-3.0", "MIT"])
+    assert found.collect() == [with_bundled, with_bundled, ("GPL-2.0", []), (None, None)]
+
+
+def test_a_reservation_of_rights_does_not_hide_the_licence_that_it_opens(spark):
+    wording = max((text for name, text in TEMPLATES if name == "BSD-3-Clause"), key=len)
+    paragraphs = wording.replace("This software", "\n\nThis software").replace("holder", "owner")
+    found = scan_licenses(files(spark, [(1, "a/LICENSE", f"All rights reserved.\n\n{paragraphs}")]))
+    assert bag(found.select("license", "other_licenses")) == bag([("BSD-3-Clause", [])])
+
+
 def test_own_notices_come_first_and_then_the_nearest_licence_file(spark):
     expected = [
         ("a/LICENSE", "MIT License\n\nCopyright (c) Somebody", "MIT", "own"),

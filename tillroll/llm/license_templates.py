@@ -9,12 +9,20 @@ _NAMES = {
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
     "Apache-2.0": ["the Apache License, Version 2.0"],
+    "PSF-2.0": ["the Python Software Foundation License, version 2"],
+    "BSL-1.0": ["the Boost Software License, version 1.0"],
+    "EPL-2.0": ["the Eclipse Public License, version 2.0"],
+    "MPL-1.1": ["the Mozilla Public License, version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
+    "GPL-1.0": ["the GNU General Public License, version 1"],
     "GPL-2.0": ["the GNU General Public License, version 2", "the GPLv2"],
     "GPL-3.0": ["the GNU General Public License, version 3", "the GPLv3"],
+    "LGPL-2.0": ["the GNU Library General Public License, version 2"],
     "LGPL-2.1": ["the GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
+    "GFDL-1.2": ["the GNU Free Documentation License, version 1.2"],
+    "GFDL-1.3": ["the GNU Free Documentation License, version 1.3"],
     "CC0-1.0": ["CC0 1.0 Universal"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International"],
@@ -34,6 +42,9 @@ _NOTICES = ["{}", "Licensed under {}", "Released under {}", "This work is licens
 _GNU = """This program is free software: you can redistribute it and/or modify it under the terms of
 the GNU {} Public License as published by the Free Software Foundation, either version {} of the
 License, or (at your option) any later version."""
+_GFDL = """Permission is granted to copy, distribute and/or modify this document under the terms of
+the GNU Free Documentation License, Version {} or any later version published by the Free Software
+Foundation; with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts."""
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are
 permitted provided that the following conditions are met: 1. Redistributions of source code must
 retain the above copyright notice, this list of conditions and the following disclaimer.
@@ -68,11 +79,15 @@ _TEXTS = {
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License,
         v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
         https://mozilla.org/MPL/2.0/.""",
+    "GPL-1.0": _GNU.format("General", "1"),
     "GPL-2.0": _GNU.format("General", "2"),
     "GPL-3.0": _GNU.format("General", "3"),
+    "LGPL-2.0": _GNU.format("Library General", "2"),
     "LGPL-2.1": _GNU.format("Lesser General", "2.1"),
     "LGPL-3.0": _GNU.format("Lesser General", "3"),
     "AGPL-3.0": _GNU.format("Affero General", "3"),
+    "GFDL-1.2": _GFDL.format("1.2"),
+    "GFDL-1.3": _GFDL.format("1.3"),
     "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
 
@@ -80,5 +95,6 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     *((key, form.format(name)) for key in _NAMES for name in _NAMES[key] for form in _NOTICES),
     *((key, f"SPDX-License-Identifier: {key}") for key in _NAMES),
     *_TEXTS.items(),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
     (ALL_RIGHTS_RESERVED, "All rights reserved."),
 )

@@ -6,6 +6,7 @@ the fewer licences use it, so a file's result does not depend on what else is sc
 """
 
 from collections.abc import Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,20 +24,28 @@ from tillroll.operators.relational import skew_join
 LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying)([-_][\w.-]*?)??(\.(txt|md|rst|lesser))?$"
 UNRECOGNISED = "NOASSERTION"
 
+# Names and years filled into a notice lower its similarity by up to this much.
+_FILLED_IN = 0.08
+_FINDING = ("license", "similarity", "other_licenses")
+
 
 def scan_licenses(
     files: DataFrame,
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     min_similarity: float = 0.75,
 ) -> DataFrame:
-    """Per file: ``doc_id``, ``path``, ``license``, ``similarity``, ``origin``, ``license_path``.
+    """Per file: ``doc_id``, ``path``, ``license``, its ``similarity``, ``other_licenses``,
+    ``origin`` and ``license_path``.
 
     ``files`` has ``doc_id``, ``text`` and a ``path`` that starts with the repository's name.
     ``templates`` are pairs of a licence and a wording. ``origin`` is ``own`` for a notice in the
     file itself, ``inherited`` for the licence file of the nearest folder at or above it, or
     ``none``. A licence file that matches no template says ``NOASSERTION``, and hides those above.
-    Among several notices or licence files the most similar wins, then the first; a bare
-    reservation of rights in a file yields to a licence that the file grants.
+    Among a folder's licence files the most similar wins, then the first.
+
+    A file states its own licence before those of the code that it bundles. So of the notices that
+    match about as well as its best, the first is its ``license`` and the rest are its
+    ``other_licenses``. A bare reservation of rights yields to a licence that the file grants.
 
     Every row comes back once, also with a null id or as a repeat. A null or empty text has no
     notice, a long one is searched whole, and a null path inherits nothing. Empty parts of a path
@@ -49,6 +58,7 @@ def scan_licenses(
 
     rows = files.selectExpr("bigint(doc_id) doc_id", "string(path) path", "string(text) text")
     schema = "doc_id long, path string, license string, similarity double"
+    schema += ", other_licenses array<string>"
     parts = F.array_remove(F.split("path", "/"), "")
     governs = F.coalesce(F.try_element_at(parts, F.lit(-1)).rlike(LICENSE_FILE), F.lit(False))
     scanned = map_blocks(rows, recognise, schema).withColumns(
@@ -62,11 +72,11 @@ def scan_licenses(
         scanned = scratch.store(scanned)
         joined = skew_join(scanned, _nearest_license_files(scanned), "folder", how="left")
         has_own = F.col("license").isNotNull()
-        found = F.when(has_own, F.struct("license", "similarity", "path")).otherwise(F.col("above"))
+        found = F.when(has_own, F.struct(*_FINDING, "path")).otherwise(F.col("above"))
         origin = F.when(has_own, "own").when(F.col("above").isNotNull(), "inherited")
         result = joined.select(
             *("doc_id", "path"),
-            *(found[name].alias(name) for name in ("license", "similarity")),
+            *(found[name].alias(name) for name in _FINDING),
             origin.otherwise("none").alias("origin"),
             found["path"].alias("license_path"),
         )
@@ -76,7 +86,7 @@ def scan_licenses(
 def _nearest_license_files(scanned: DataFrame) -> DataFrame:
     """Per folder, the licence file ``above`` it. A folder is resolved once for all its files."""
     rank = F.struct(-F.coalesce("similarity", F.lit(0.0)), "path", "license")
-    best = F.min_by(F.struct("license", "similarity", "path"), rank).alias("above")
+    best = F.min_by(F.struct(*_FINDING, "path"), rank).alias("above")
     governed = scanned.where("governs").groupBy(F.col("folder").alias("ancestor")).agg(best)
     folders = scanned.where("folder IS NOT NULL").select("folder").distinct()
     depths = folders.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("folder"))))
@@ -113,16 +123,22 @@ class _Matcher:
         license, similarity = self.licenses[cosines.argmax(axis=1)], cosines.max(axis=1)
         similarity = similarity.astype(float).round(4)
 
+        reserves = license == ALL_RIGHTS_RESERVED
+        best_first = np.lexsort((-similarity, reserves))
+        best_first = best_first[similarity[best_first] >= self.min_similarity]
+        chosen, others = [None] * len(texts), [None] * len(texts)
         owner = words.owners[firsts]
-        ranked = np.lexsort((firsts, -similarity, license == ALL_RIGHTS_RESERVED, owner))
-        ranked = ranked[similarity[ranked] >= self.min_similarity]
-        winners = ranked[runs(owner[ranked])[0]]
-        chosen = np.full(len(texts), -1)
-        chosen[owner[winners]] = winners
-        chosen = pa.array(chosen, mask=chosen < 0)
+        for row, of_text in groupby(_disjoint(best_first, firsts, lengths), owner.item):
+            notices = list(of_text)
+            notices = [at for at in notices if not reserves[at]] or notices
+            clear = similarity[notices].max() - _FILLED_IN
+            chosen[row], *later = (at for at in notices if similarity[at] >= clear)
+            others[row] = sorted(set(license[later].tolist()) - {license[chosen[row]]})
+        chosen = pa.array(chosen, pa.int64())
         return {
             "license": pa.array(license, texts.type).take(chosen),
             "similarity": pa.array(similarity).take(chosen),
+            "other_licenses": pa.array(others, pa.list_(texts.type)),
         }
 
     def _cosines(
@@ -139,6 +155,17 @@ class _Matcher:
         return counts.tfidf(idf).renumbered(known) @ self.vectors
 
 
+def _disjoint(best_first: np.ndarray, firsts: np.ndarray, lengths: np.ndarray) -> list[int]:
+    """Those of the notices that overlap no better one, in the order in which they stand."""
+    taken, kept = np.zeros((firsts + lengths).max(initial=0), bool), []
+    for notice in best_first.tolist():
+        its_words = taken[firsts[notice] : firsts[notice] + lengths[notice]]
+        if not its_words.any():
+            its_words[:] = True
+            kept.append(notice)
+    return sorted(kept)
+
+
 def _notices(words: Words, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first word and the length of every line, paragraph and passage of mostly known words."""
     breaks = np.flatnonzero(np.frombuffer(words.data, np.uint8) == ord("\n"))
