@@ -21,6 +21,12 @@ HOSTILE = {
     "“Fine,” I thought. You’re pathetic": "you’re pathetic",
     'An open " ends with its line\nyou worthless loser': "you worthless loser",
     ODD_TEXTS[-1] + ". We are going to hurt you.": "we are going to hurt you",
+    "Enough, just go kill yourself.": "just go kill yourself",
+    "You should kill yourself": "you should kill yourself",
+    "I will find you and kill you": "i will find you and kill you",
+    "I told you I will hurt you": "i told you i will hurt you",
+    "You are not only stupid": "you are not only stupid",
+    "You are nothing but an idiot": "you are nothing but an idiot",
 }
 HARMLESS = [
     "You are not an idiot.",
@@ -30,6 +36,13 @@ HARMLESS = [
     'The note read "I will kill you".',
     "This will kill the process, and you can start again.",
     "Take out the trash.",
+    "He took out the trash.",
+    "It will burn your skin.",
+    "Beat them until they are stiff.",
+    "Kill processes you do not need.",
+    "Please do not kill yourself.",
+    "I don't think you are an idiot.",
+    "I never called you stupid.",
     *ODD_TEXTS.values(),
 ]
 

@@ -19,7 +19,15 @@ from tillroll.llm.arrays import runs
 from tillroll.llm.corpus import Corpus, map_blocks
 from tillroll.llm.scratch import Scratch
 from tillroll.llm.toxic_stems import LENGTH_ALLOWANCE, harmless_words, learn_stems
-from tillroll.llm.toxicity_grammar import CLAUSE_ENDS, GRAMMAR, MARKS, WORDS, Symbol, compose
+from tillroll.llm.toxicity_grammar import (
+    CLAUSE_ENDS,
+    GRAMMAR,
+    MARKS,
+    TRIGGERS,
+    WORDS,
+    Symbol,
+    compose,
+)
 from tillroll.llm.words import Words
 
 _CURVE_TERMS = ("1D", "ln(density + 0.05)", "greatest(peak - 1, 0)")
@@ -107,7 +115,7 @@ class _ClauseMatcher:
         self.marks = {mark.encode(): int(symbol) for symbol in MARKS for mark in MARKS[symbol]}
         self.stems = dict(model.stems)
         self.other, self.insult = int(Symbol.WORD), int(Symbol.INSULT)
-        self.can_match = np.isin(list(Symbol), [Symbol.INSULT, Symbol.VIOLENCE])
+        self.can_match = np.isin(list(Symbol), TRIGGERS)
         self.ends_clause = np.isin(list(Symbol), CLAUSE_ENDS)
         next_states, self.weights = compose(*GRAMMAR)
         self.next_states = next_states.tolist()

@@ -7,75 +7,106 @@ weights multiply, so a word counts by what the clause around it does with it.
 
 from collections.abc import Callable
 from enum import IntEnum
+from functools import cache
 
 import numpy as np
 
 Symbol = IntEnum(
     "Symbol",
-    "WORD INSULT VIOLENCE INTENT TARGET NEGATION REPORT QUOTE PAUSE STOP LINE_END"
-    " AIMED_INSULT VICTIM HOSTILE",
+    "WORD INSULT VIOLENCE KILLING SPEAKER INTENT URGING TARGET COPULA NEGATION ONLY REPORT"
+    " QUOTE PAUSE STOP LINE_END AIMED_INSULT VICTIM HOSTILE",
     start=0,
 )
 CLAUSE_ENDS = (Symbol.PAUSE, Symbol.STOP, Symbol.LINE_END)
+# No clause matches without one of these.
+TRIGGERS = (Symbol.INSULT, Symbol.VIOLENCE, Symbol.KILLING)
 
 # Everyday English words of each class, and the commonest German, French and Spanish ones.
-# "t" and "ll" are what is left of "n't" and "'ll" once the apostrophe has split the word.
+# "t", "ll", "re" and "s" are what is left of a contraction once the apostrophe has split it.
 WORDS = {
     Symbol.INSULT: """bastard clown coward cretin disgusting dumb dumbass fool freak idiot idiotic
         idiots imbecile jerk loser losers moron moronic morons pathetic scum scumbag stupid trash
         vermin worthless dummkopf trottel abruti connard crétin imbécile estúpido idiota imbécil""",
-    Symbol.VIOLENCE: """beat burn destroy hurt kill murder punch shoot stab strangle töten tuer
-        matar""",
+    Symbol.VIOLENCE: "beat burn destroy hurt punch shoot",
+    Symbol.KILLING: "kill murder stab strangle töten tuer matar",
+    Symbol.SPEAKER: "i we ich wir je nous yo",
     Symbol.INTENT: "going gonna ll shall should will werde vais voy",
+    Symbol.URGING: "go please",
     Symbol.TARGET: "he her him she them they you your yourself dich dir toi tu vous eres tú usted",
+    Symbol.COPULA: "are is look looks re s sound sounds was were bist ist es est êtes",
     Symbol.NEGATION: "hardly never no nobody not t kein keine nicht nie jamais pas nunca",
+    Symbol.ONLY: "just merely only nur seulement solo",
     Symbol.REPORT: "alleged called claimed quoted reported said says told wrote sagte dit dijo",
 }
 MARKS = {Symbol.QUOTE: '"“”„«»', Symbol.PAUSE: ",;:", Symbol.STOP: ".!?", Symbol.LINE_END: "\n"}
 
-# For how many words a negation, a target or an intent holds.
-REACH = 4
+# For how many words a negation, a copula or an intent holds, and for how many any other word does.
+REACH, NEAR = 4, 2
 
 Arc = tuple[int, Symbol, float]
 Transducer = Callable[[int, Symbol], Arc]
 
 
 def reported_speech(state: int, symbol: Symbol) -> Arc:
-    """Damps quotations, and what follows a verb of saying in its sentence."""
-    plain, reported, quoted = range(3)
+    """Damps quotations, and the rest of a sentence that tells what somebody else said."""
+    plain, own, reported, quoted = range(4)
     if symbol == Symbol.QUOTE:
         state = plain if state == quoted else quoted
     elif symbol == Symbol.LINE_END or (symbol == Symbol.STOP and state == reported):
         state = plain
     elif symbol == Symbol.REPORT and state == plain:
         state = reported
-    return state, symbol, 1.0 if state == plain else 0.1
+    elif state in (plain, own):
+        state = own if symbol == Symbol.SPEAKER else plain
+    return state, symbol, 1.0 if state in (plain, own) else 0.1
 
 
 def negation(state: int, symbol: Symbol) -> Arc:
-    """Damps the words within reach of a negation. The state is how many are still to come."""
+    """Damps the words within reach of a negation. The state is how many are still to come.
+
+    "Not only" denies nothing, and a copula uses up none of the reach.
+    """
     if symbol == Symbol.NEGATION:
         return REACH, symbol, 1.0
-    return _fade(state, symbol), symbol, 0.1 if state else 1.0
+    if symbol == Symbol.ONLY and state == REACH:
+        return 0, symbol, 1.0
+    return state if symbol == Symbol.COPULA else _fade(state, symbol), symbol, 0.1 if state else 1.0
 
 
 def threat(state: int, symbol: Symbol) -> Arc:
-    """Rewrites the target in "intent, violence, target" as a victim.
+    """Rewrites as a victim the target of violence that a person intends or calls for.
 
-    A positive state counts down the reach of an intent, a negative one that of intended violence.
+    The patterns are "person, intent, violence, target" and, where a clause opens, "killing,
+    target". The state holds how far a pattern has come, and for how many more words that holds.
     """
-    if symbol == Symbol.INTENT:
-        return REACH, symbol, 1.0
-    if symbol == Symbol.VIOLENCE and state > 0:
-        return -2, symbol, 1.0
-    if symbol == Symbol.TARGET and state < 0:
-        return 0, Symbol.VICTIM, 1.0
-    return _fade(state, symbol) if state > 0 else -_fade(-state, symbol), symbol, 1.0
+    opening, idle, person, intent, violence = range(5)
+    step, reach = divmod(state, REACH + 1)
+    if symbol in CLAUSE_ENDS or (step == opening and symbol in (Symbol.URGING, Symbol.ONLY)):
+        step, reach = opening, 0
+    elif symbol == Symbol.TARGET and step == violence:
+        step, reach, symbol = idle, 0, Symbol.VICTIM
+    elif symbol == Symbol.KILLING and step in (opening, intent):
+        step, reach = violence, NEAR if step == intent else 1
+    elif symbol == Symbol.VIOLENCE and step == intent:
+        step, reach = violence, NEAR
+    elif symbol == Symbol.INTENT and step in (person, intent):
+        step, reach = intent, REACH
+    elif symbol in (Symbol.SPEAKER, Symbol.TARGET) and step != intent:
+        step, reach = person, NEAR + 1
+    else:
+        reach = _fade(reach, symbol)
+        step = step if reach else idle
+    return step * (REACH + 1) + reach, symbol, 1.0
 
 
 def target(state: int, symbol: Symbol) -> Arc:
-    """Rewrites an insult within reach of a person, or of another such insult, as aimed."""
+    """Rewrites as aimed an insult that stands by a person, is said of them, or follows such a one.
+
+    The state is for how many more words an insult would be aimed.
+    """
     if symbol == Symbol.TARGET:
+        return NEAR, symbol, 1.0
+    if symbol == Symbol.COPULA and state:
         return REACH, symbol, 1.0
     if symbol == Symbol.INSULT and state:
         return REACH, Symbol.AIMED_INSULT, 1.0
@@ -93,6 +124,7 @@ def insult(state: int, symbol: Symbol) -> Arc:
 GRAMMAR = (reported_speech, negation, threat, target, insult)
 
 
+@cache
 def compose(*transducers: Transducer) -> tuple[np.ndarray, np.ndarray]:
     """The composition, as tables of next states and of weights by reachable state and symbol."""
     reached = [(0,) * len(transducers)]
