@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tests.plans import plan_of, shuffled_rows
 from tests.support import add_files, assert_matches_sql, sample_dir
 from tillroll.catalog import PLANS
+from tillroll.models import runner_effects
 from tillroll.operators import labels
 from tillroll.plans.delivery import rating_tables
 from tillroll.plans.feeds import Feeds
@@ -60,6 +61,19 @@ def test_a_long_recipe_does_not_widen_the_ingredient_lists(spark, raw):
     assert aggregates(feeds.recipes) == aggregates(feeds.recipes.union(long_recipe)) == 1
 
 
+def test_a_step_of_the_runner_effects_moves_no_pairs(spark, set_conf, monkeypatch):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    monkeypatch.setattr(runner_effects, "PAIRS_PER_PIECE", 50)
+    one_is_hot = "if(id % 3 = 0, 0, id % 200) AS runner_id"
+    pairs = spark.range(HISTORY).selectExpr(one_is_hot, "id AS customer_id")
+    with runner_effects._laid_out(runner_effects._with_pieces(pairs), "runner") as layout:
+        runners = spark.createDataFrame(layout["runner_id", "runner_pieces"].distinct().toArrow())
+        joined = runner_effects._join(layout, runners, "runner")
+        assert len(joined.collect()) == HISTORY
+        assert largest_shuffle([joined]) < 300
+        assert max(map(len, layout.rdd.glom().collect())) < HISTORY / 4
+
+
 def test_a_small_merge_shuffles_no_stored_ratings(spark, raw, tmp_path, written, set_conf):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "3k")
     table = rating_tables.ratings_table(spark, str(tmp_path / "ratings"))

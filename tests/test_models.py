@@ -264,6 +264,13 @@ def test_runner_effects_solve_the_least_squares_problem(spark, data_dir):
     assert adjusted == pytest.approx(np.array(directly_solved_ratings(data_dir)), abs=1e-8)
 
 
+def test_runner_effects_are_the_same_when_runners_and_customers_are_cut(spark, monkeypatch):
+    monkeypatch.setattr(runner_effects, "PAIRS_PER_PIECE", 3)
+    data_dir = sample_dir("sf0.01")
+    adjusted = np.array(bag(delivery.adjusted_runner_ratings(spark, data_dir)))
+    assert adjusted == pytest.approx(np.array(directly_solved_ratings(data_dir)), abs=1e-8)
+
+
 def test_runner_effects_of_no_or_equal_ratings(spark, empty_dir, feeds):
     assert bag(delivery.adjusted_runner_ratings(spark, empty_dir)) == []
     equal = feeds.ratings.withColumn("rating", F.lit(4))

@@ -1,5 +1,8 @@
 """Rating runners fairly, by telling their effect apart from how harshly each customer rates."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +10,9 @@ from tillroll.operators.ratings import FIVE_STARS
 from tillroll.operators.relational import skew_join
 from tillroll.sources.workspace import materialize
 
+# A runner or a customer with more pairs than this is spread over several tasks.
+PAIRS_PER_PIECE = 100_000
+
 
 def adjusted_runner_ratings(
     lines: DataFrame,
@@ -24,7 +30,11 @@ def adjusted_runner_ratings(
     """
     pairs = materialize(_rated_pairs(lines, deliveries, ratings), "rated-pairs")
     (mean,) = pairs.agg(F.zeroifnull(F.sum("stars") / F.sum("ratings"))).first()
-    effects = _solve(pairs, mean, penalty, tolerance, max_steps)
+    with (
+        _laid_out(_with_pieces(pairs), "runner") as by_runner,
+        _laid_out(by_runner, "customer") as by_customer,
+    ):
+        effects = _solve(by_runner, by_customer, mean, penalty, tolerance, max_steps)
     return effects.select(
         "runner_id",
         "ratings",
@@ -51,8 +61,48 @@ def _rated_pairs(lines: DataFrame, deliveries: DataFrame, ratings: DataFrame) ->
     )
 
 
+def _with_pieces(pairs: DataFrame) -> DataFrame:
+    """Add into how many pieces the pairs of each runner, and those of each customer, are cut."""
+    sized = pairs
+    for side in ("runner", "customer"):
+        key, pieces = f"{side}_id", f"{side}_pieces"
+        counted = pairs.groupBy(key).agg(F.ceil(F.count("*") / PAIRS_PER_PIECE).alias(pieces))
+        sized = skew_join(sized, counted.where(F.col(pieces) > 1), key, how="left")
+        sized = sized.fillna({pieces: 1})
+    return sized
+
+
+@contextmanager
+def _laid_out(pairs: DataFrame, side: str) -> Iterator[DataFrame]:
+    """The pairs, partitioned and sorted once for all joins with a value per runner or customer.
+
+    A cache remembers its partitioning, which a Parquet folder does not. What a lost executor held
+    is made again from the stored pairs.
+    """
+    tasks = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    piece = F.pmod(F.xxhash64("runner_id", "customer_id"), f"{side}_pieces")
+    place = [f"{side}_id", "piece"]
+    rows = pairs.withColumn("piece", piece).repartition(tasks, *place).sortWithinPartitions(*place)
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def _join(layout: DataFrame, values: DataFrame, side: str) -> DataFrame:
+    """Send the ``values`` of each runner or customer to all its pieces; the pairs stay put."""
+    pieces = f"{side}_pieces"
+    repeated = values.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col(pieces) - 1)))
+    return layout.join(repeated.drop(pieces), [f"{side}_id", "piece"])
+
+
 def _solve(
-    pairs: DataFrame, mean: float, penalty: float, tolerance: float, max_steps: int
+    by_runner: DataFrame,
+    by_customer: DataFrame,
+    mean: float,
+    penalty: float,
+    tolerance: float,
+    max_steps: int,
 ) -> DataFrame:
     """The runners' ``effect``, by preconditioned conjugate gradients.
 
@@ -65,8 +115,10 @@ def _solve(
     ratings = F.col("ratings")
     weight, surplus = ratings + penalty, F.col("stars") - ratings * mean
 
-    start = _through_customers(pairs, pairs, penalty, absorbed=surplus, shared=ratings).select(
+    start = _through_customers(by_customer, by_runner, penalty, absorbed=surplus, shared=ratings)
+    start = start.select(
         "runner_id",
+        "runner_pieces",
         "ratings",
         "stars",
         (weight - F.col("shared")).alias("margin"),
@@ -83,8 +135,8 @@ def _solve(
             return state
 
         state = state.withColumn("direction", residual / weight + norm / last_norm * direction)
-        moved = skew_join(pairs, state.select("runner_id", direction), "runner_id")
-        echo = _through_customers(pairs, moved, penalty, absorbed=ratings * direction)
+        moved = _join(by_runner, state.select("runner_id", "runner_pieces", direction), "runner")
+        echo = _through_customers(by_customer, moved, penalty, absorbed=ratings * direction)
         state = state.join(echo.select("runner_id", "absorbed"), "runner_id")
         state = state.withColumn("image", weight * direction - F.col("absorbed"))
         state = materialize(state.drop("absorbed"), "runner-effects")
@@ -98,19 +150,19 @@ def _solve(
 
 
 def _through_customers(
-    pairs: DataFrame, source: DataFrame, penalty: float, **amounts: Column
+    by_customer: DataFrame, source: DataFrame, penalty: float, **amounts: Column
 ) -> DataFrame:
     """Per runner, how much of each of the ``amounts`` their customers' effects take up.
 
-    ``source`` is ``pairs`` with whatever further columns the amounts need.
+    ``source`` is the pairs with whatever further columns the amounts need.
     """
     weight = F.sum("ratings") + penalty
-    customers = source.groupBy("customer_id").agg(
+    customers = source.groupBy("customer_id", "customer_pieces").agg(
         *((F.sum(amount) / weight).alias(name) for name, amount in amounts.items())
     )
     return (
-        skew_join(pairs, customers, "customer_id")
-        .groupBy("runner_id")
+        _join(by_customer, customers, "customer")
+        .groupBy("runner_id", "runner_pieces")
         .agg(
             F.sum("ratings").alias("ratings"),
             F.sum("stars").alias("stars"),
