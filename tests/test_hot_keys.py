@@ -11,10 +11,11 @@ from tests.plans import lopsided_shuffles
 from tests.support import assert_matches_sql, sample_dir
 from tillroll.catalog import PLANS, QUERIES
 from tillroll.crosscheck import sql_files
-from tillroll.operators import relational, sequences
+from tillroll.operators import pickups, relational, sequences
 from tillroll.sources.inputs import read_input
 from tillroll.sources.schemas import SCHEMAS
 
+EXACT_QUERIES = [name for name in QUERIES if name in sql_files()]
 SHRUNK_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": "2k",
     "spark.sql.files.minPartitionNum": 8,
@@ -92,7 +93,7 @@ def as_if_huge(spark, hot_dir, copies_dir) -> Iterator[None]:
 
 
 @pytest.mark.parametrize("tables", ["hot", "copies"])
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in sql_files()])
+@pytest.mark.parametrize("name", EXACT_QUERIES)
 def test_no_task_of_a_query_is_overloaded(
     request, outcomes, spark, hot_dir, copies_dir, tables, name
 ):
@@ -113,18 +114,18 @@ def test_a_plain_join_to_an_aggregate_would_leave_the_hot_key_whole(spark, hot_d
     assert lopsided_shuffles(plain) != []
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "loyalty_reports_job",
-        "delivery_settlement_job",
-        "latest_ratings_upsert",
-        "stream_loyalty_points",
-        "stream_order_status",
-        "customer_lapse_model",
-        "product_recommendations",
-    ],
-)
+def test_the_calendar_bounds_what_a_hot_runner_sends_to_the_task_of_their_shifts(spark):
+    days, minutes_a_day = 5, 24 * 60
+    every_minute = spark.range(days * minutes_a_day).selectExpr(
+        "1L AS runner_id",
+        "timestamp_ntz '2021-06-01' + make_dt_interval(0, 0, int(id)) AS pickup_time",
+        "1.0 AS distance_km",
+    )
+    spells = pickups.work_spells(every_minute)
+    assert spells.count() == days * minutes_a_day / pickups.LONGEST_PAUSE_MINUTES
+
+
+@pytest.mark.parametrize("name", sorted({*PLANS} - {*EXACT_QUERIES, "stream_runner_shifts"}))
 def test_no_step_leaves_a_hot_key_in_one_task(spark, hot_dir, written, name):
     result = PLANS[name](spark, hot_dir)
     if name in sql_files():
