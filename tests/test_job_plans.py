@@ -10,7 +10,7 @@ from tests.plans import plan_of, shuffled_rows
 from tests.support import add_files, assert_matches_sql, sample_dir
 from tillroll.catalog import PLANS
 from tillroll.models import runner_effects
-from tillroll.operators import labels
+from tillroll.operators import cleansing, labels
 from tillroll.plans.delivery import rating_tables
 from tillroll.plans.feeds import Feeds
 
@@ -61,6 +61,23 @@ def test_a_long_recipe_does_not_widen_the_ingredient_lists(spark, raw):
     assert aggregates(feeds.recipes) == aggregates(feeds.recipes.union(long_recipe)) == 1
 
 
+def test_lines_are_sorted_without_their_recipes_for_the_ingredient_lists(raw, set_conf):
+    set_conf("spark.sql.adaptive.enabled", False)
+    ordered = [(1, 1, 1, "1", "2", NOON), (1, 1, 1, None, None, NOON)]
+    lists = labels.order_ingredient_lists(
+        cleansing.clean_order_lines(raw("customer_orders", ordered)),
+        raw("pizza_names", [(1, "Garden")]),
+        raw("pizza_recipes", [(1, "1, 2")]),
+        raw("pizza_toppings", [(1, "Egg"), (2, "Fig")]),
+    )
+    assert lists.collect() == [(1, "Garden: Egg, 2xFig, Fig")]
+    plan = lists._jdf.queryExecution().sparkPlan()
+    steps = plan.toString().splitlines()
+    (place,) = (at for at, step in enumerate(steps) if "partial_collect_list" in step)
+    sorted_rows = plan.p(place).child().schema().catalogString()
+    assert sorted_rows == "struct<order_id:bigint,pizza_name:string,places:array<int>>"
+
+
 def test_a_step_of_the_runner_effects_moves_no_pairs(spark, set_conf, monkeypatch):
     set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
     monkeypatch.setattr(runner_effects, "PAIRS_PER_PIECE", 50)

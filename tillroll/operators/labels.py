@@ -92,10 +92,12 @@ def order_ingredient_lists(
         return F.when(F.array_contains("extras", entry), doubled).otherwise(as_usual)
 
     places = F.when(is_customised(), F.filter("labels", fits)["place"]).otherwise(F.col("usual"))
+    # To collect lists, Spark sorts whole input rows. So the labels are left behind beforehand.
     merged = (
         lines.join(pizzas, "pizza_id")
+        .select("order_id", "pizza_name", places.alias("places"))
         .groupBy("order_id", "pizza_name")
-        .agg(F.sort_array(F.flatten(F.collect_list(places))).alias("places"))
+        .agg(F.sort_array(F.flatten(F.collect_list("places"))).alias("places"))
     )
     texts = cookbook.select("pizza_name", F.col("labels.text").alias("texts"))
     spelled = F.array_join(F.transform("places", lambda at: F.get("texts", at)), LIST_SEPARATOR)
