@@ -6,13 +6,17 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.odd_rows import odd_tables
 from tests.plans import plan_of, shuffled_rows
 from tests.support import add_files, assert_matches_sql, sample_dir
 from tillroll.catalog import PLANS
+from tillroll.crosscheck import sql_files
 from tillroll.models import runner_effects
 from tillroll.operators import cleansing, labels
 from tillroll.plans.delivery import rating_tables
 from tillroll.plans.feeds import Feeds
+from tillroll.sources import workspace
+from tillroll.sources.tables import Table
 
 HISTORY, PENDING = 6000, 1000
 NOON = datetime(2021, 1, 1, 12)
@@ -43,6 +47,39 @@ def test_the_delivery_job_shares_its_joins_on_orders(spark, written, set_conf):
     assert len(shuffles) <= 21
 
 
+def test_the_delivery_reports_shuffle_only_ratings_by_order(spark, tmp_path, written, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "10k")
+    data_dir = add_files(tmp_path, odd_tables() | feeds_of(range(HISTORY)))
+    result = PLANS["delivery_reports_job"](spark, data_dir)
+    assert_matches_sql(result, "delivery_reports_job", data_dir)
+    plans = "\n".join(map(plan_of, written))
+    shuffled = re.findall(r"\bExchange hashpartitioning.*order_id.*\n(.*)", plans)
+    assert [step for step in shuffled if "rating#" not in step] == []
+    assert spark.sql("SHOW TABLES LIKE 'tillroll_*'").isEmpty()
+
+
+def test_an_order_too_large_for_a_bucket_is_not_put_in_one(spark, tmp_path, written, monkeypatch):
+    monkeypatch.setattr(workspace, "BUCKET_ROWS", 400)
+    data_dir = add_files(tmp_path / "in", odd_tables())
+    add_files(data_dir, {"customer_orders": [(1, 1, 1, None, None, NOON)] * 801})
+    PLANS["delivery_reports_job"](spark, data_dir, str(tmp_path / "out"))
+    assert "Bucketed: true" not in "".join(map(plan_of, written))
+    reports = [folder for folder in (tmp_path / "out").iterdir() if folder.name in sql_files()]
+    assert len(reports) == 27
+    for folder in reports:
+        assert_matches_sql(Table(spark, str(folder)).read(), folder.name, data_dir)
+
+
+def test_buckets_grow_in_number_and_take_no_hot_or_null_key(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "BUCKET_ROWS", 100)
+    cores = spark.sparkContext.defaultParallelism
+    keys = spark.range(100 * cores)
+    assert workspace.even_buckets("id", keys.limit(0)) == cores
+    assert workspace.even_buckets("id", keys, spark.range(200 * cores)) == 3 * cores
+    assert workspace.even_buckets("id", keys, spark.range(201).selectExpr("7L AS id")) is None
+    assert workspace.even_buckets("id", keys.selectExpr("nullif(id, 7) AS id")) is None
+
+
 def test_the_loyalty_job_reads_the_purchases_once(spark, written, set_conf):
     set_conf("spark.sql.maxMetadataStringLength", 1000)
     PLANS["loyalty_reports_job"](spark, sample_dir("sf0.001"))

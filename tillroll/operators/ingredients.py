@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import week_start
 from tillroll.functions.text import join_list, split_list
 from tillroll.operators.orders import dispatched_lines
-from tillroll.operators.relational import top_names
+from tillroll.operators.relational import Join, skew_join, top_names
 
 _CHANGES = ("exclusions", "extras")
 
@@ -38,11 +38,13 @@ def line_portions() -> Column:
     return F.concat(F.when(F.size("exclusions") > 0, kept).otherwise(F.col("recipe")), "extras")
 
 
-def dispatched_variants(lines: DataFrame, deliveries: DataFrame, *by: str) -> DataFrame:
+def dispatched_variants(
+    lines: DataFrame, deliveries: DataFrame, *by: str, join: Join = skew_join
+) -> DataFrame:
     """Lines dispatched by pizza and changes as well as ``by``."""
     # As text, the lists are much cheaper to group by and to shuffle.
     packed = (join_list(F.col(name)).alias(f"packed_{name}") for name in _CHANGES)
-    return dispatched_lines(lines, deliveries, *by, "pizza_id", *packed)
+    return dispatched_lines(lines, deliveries, *by, "pizza_id", *packed, join=join)
 
 
 def standard_ingredients(names: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import weekday_name
 from tillroll.operators.cleansing import DeliveryRule
-from tillroll.operators.relational import skew_join
+from tillroll.operators.relational import Join, skew_join
 
 
 def is_customised() -> Column:
@@ -27,7 +27,9 @@ def order_sizes(lines: DataFrame) -> DataFrame:
     )
 
 
-def dispatched_lines(lines: DataFrame, deliveries: DataFrame, *by: str | Column) -> DataFrame:
+def dispatched_lines(
+    lines: DataFrame, deliveries: DataFrame, *by: str | Column, join: Join = skew_join
+) -> DataFrame:
     """The lines counted per order and ``by``, each count beside a summary of the order's dispatch.
 
     Of the ``lines``, ``changed`` have any change and ``fully_changed`` both kinds; ``n_extras`` is
@@ -49,7 +51,7 @@ def dispatched_lines(lines: DataFrame, deliveries: DataFrame, *by: str | Column)
         F.count("distance_km").alias("measured"),
         F.sum("distance_km").alias("km"),
     )
-    return skew_join(counted, summary, "order_id", how="left")
+    return join(counted, summary, "order_id", how="left")
 
 
 def items_ordered(lines: DataFrame) -> DataFrame:

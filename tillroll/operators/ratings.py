@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import seconds_between
 from tillroll.functions.numbers import rounded_ratio, speed_per_hour
 from tillroll.functions.text import NULL_TEXT
-from tillroll.operators.relational import skew_join
+from tillroll.operators.relational import Join, skew_join
 
 
 @dataclass(frozen=True)
@@ -92,7 +92,9 @@ def rating_comment_terms(
     )
 
 
-def delivery_report(lines: DataFrame, deliveries: DataFrame, ratings: DataFrame) -> DataFrame:
+def delivery_report(
+    lines: DataFrame, deliveries: DataFrame, ratings: DataFrame, join: Join = skew_join
+) -> DataFrame:
     """Picked-up orders with their rating, wait, duration, speed and size; unrated ones stay.
 
     There is one row per distinct customer and order time, trip and rating of an order. Equal rows
@@ -109,7 +111,7 @@ def delivery_report(lines: DataFrame, deliveries: DataFrame, ratings: DataFrame)
     )
     votes = ratings.groupBy("order_id", "rating").agg(F.count("*").alias("votes"))
     waited = seconds_between(F.col("order_time"), F.col("pickup_time"))
-    return skew_join(ordered, trips.join(votes, "order_id", "left"), "order_id").select(
+    return join(ordered, trips.join(votes, "order_id", "left"), "order_id").select(
         "customer_id",
         "order_id",
         "runner_id",

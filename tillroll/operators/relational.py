@@ -1,6 +1,6 @@
 """Steps that several analyses share, written to hold up when one key owns much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # The most copies of a row that are made in one go.
 PIECE_ROWS = 100_000
 
+# How an operator joins two large tables: skew_join or bucket_join.
+Join = Callable[..., DataFrame]
+
 
 def skew_join(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """An equi-join whose hot keys adaptive execution can split over many tasks. Null matches null.
@@ -24,6 +27,11 @@ def skew_join(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner")
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def bucket_join(left: DataFrame, right: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
+    """An equi-join that moves no rows if both sides are bucketed alike by the non-null ``keys``."""
+    return left.join(right, list(keys), how)
+
+
 def computed_once(rows: DataFrame, *columns: str | Column) -> DataFrame:
     """Like ``select``, but later filters test the computed columns instead of computing them anew.
 

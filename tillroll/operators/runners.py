@@ -10,7 +10,7 @@ from tillroll.operators.cleansing import DeliveryRule
 from tillroll.operators.orders import dispatched_lines
 from tillroll.operators.pricing import STANDARD_TARIFF, Tariff
 from tillroll.operators.ratings import FIVE_STARS
-from tillroll.operators.relational import computed_once, skew_join
+from tillroll.operators.relational import Join, computed_once, skew_join
 
 
 def weekly_signups(runners: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def runner_success_rate(deliveries: DataFrame, rule: DeliveryRule = "ok_lenient"
     return deliveries.groupBy("runner_id").agg(rate.alias("success_percentage"))
 
 
-def pickup_waits(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+def pickup_waits(lines: DataFrame, deliveries: DataFrame, join: Join = skew_join) -> DataFrame:
     """The waits from order to pickup, counted and summed per runner and ``pizza_count``.
 
     A wait is counted in three ways: per line and dispatch row (``pizza``), per time at which the
@@ -78,7 +78,7 @@ def pickup_waits(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
         return F.sum(number * weight).alias(f"{way}_waits"), F.sum(seconds).alias(f"{way}_seconds")
 
     return (
-        skew_join(pickups, orders, "order_id")
+        join(pickups, orders, "order_id")
         .groupBy("runner_id", (F.col("order_size") * F.col("pickup_size")).alias("pizza_count"))
         .agg(
             *waits("pizza", "pizzas", "rows"),

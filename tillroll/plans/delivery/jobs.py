@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,11 @@ from tillroll.operators import (
     runners,
     settlement,
 )
-from tillroll.operators.relational import side_by_side
+from tillroll.operators.relational import bucket_join, side_by_side, skew_join
 from tillroll.plans.delivery.rating_tables import append_batch, merge_batch, ratings_table
 from tillroll.plans.feeds import Feeds
 from tillroll.sources.tables import Table, store_tables
-from tillroll.sources.workspace import materialize, new_folder
+from tillroll.sources.workspace import even_buckets, materialize, materialize_bucketed, new_folder
 
 log = logging.getLogger(__name__)
 
@@ -147,6 +148,9 @@ def delivery_reports_job(
     All inputs are checked before anything is written. The feeds' text is parsed only once: every
     report reads the stored tables ``order_lines``, ``deliveries`` and ``ratings``. Lines meet
     their order's dispatch summary once too, and most reports are plain sums of that table.
+
+    Lines and deliveries are shuffled by order once, into buckets that all steps per order share.
+    If an order is too large for a bucket, each step has shuffles of its own, which can split it.
     """
     output_dir = output_dir or new_folder(spark, "delivery-reports")
     feeds = Feeds(spark, data_dir)
@@ -157,11 +161,13 @@ def delivery_reports_job(
         "ratings": _storable_ratings(feeds),
     }
     lines, deliveries, rated = store_tables(spark, output_dir, cleansed).values()
-    shared = {
-        "dispatched": ingredients.dispatched_variants(lines, deliveries, "customer_id"),
-        "waits": runners.pickup_waits(lines, deliveries),
-    }
-    dispatched, waits = store_tables(spark, new_folder(spark, "delivery-facts"), shared).values()
+    keep, join = materialize, skew_join
+    if buckets := even_buckets("order_id", lines, deliveries):
+        keep, join = partial(materialize_bucketed, key="order_id", buckets=buckets), bucket_join
+        lines, deliveries = keep(lines, "lines-by-order"), keep(deliveries, "deliveries-by-order")
+    variants = ingredients.dispatched_variants(lines, deliveries, "customer_id", join=join)
+    dispatched = keep(variants, "dispatched")
+    waits = materialize(runners.pickup_waits(lines, deliveries, join), "waits")
     per_order = materialize(pricing.priced_orders(dispatched, names, tariff), "priced-orders")
     takings = pricing.sum_takings(per_order, tariff)
     per_customer = dispatched.groupBy("order_id", "customer_id", "measured", "km").agg(
@@ -177,7 +183,7 @@ def delivery_reports_job(
         "base_revenue": pricing.base_revenue(takings),
     }
     details = {
-        "delivery_report": ratings.delivery_report(lines, deliveries, rated),
+        "delivery_report": ratings.delivery_report(lines, deliveries, rated, join),
         "order_ingredient_lists": labels.order_ingredient_lists(lines, names, recipes, toppings),
         "order_labels": labels.order_labels(lines, names, toppings),
         "ingredient_usage": ingredients.sum_ingredients(dispatched, recipes, toppings),

@@ -1,9 +1,15 @@
 """Working space in the cluster's shared folder, ``spark.checkpoint.dir``."""
 
+import math
 import tempfile
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The rows that a bucket is meant to hold: few enough for a task to group and sort in memory.
+BUCKET_ROWS = 750_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,3 +42,36 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     path = new_folder(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_bucketed(rows: DataFrame, purpose: str, key: str, buckets: int) -> DataFrame:
+    """Like :func:`materialize`, but later groupings by ``key`` need no shuffle.
+
+    Nor do joins on it between tables with the same number of ``buckets``.
+    """
+    spark = rows.sparkSession
+    name = f"tillroll_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, format="parquet", path=new_folder(spark, purpose))
+    try:
+        return spark.table(name)
+    finally:
+        # The name is needed only to open the buckets. The table is external, so its files stay.
+        spark.sql(f"DROP TABLE {name}")
+
+
+def even_buckets(key: str, *tables: DataFrame) -> int | None:
+    """A number of buckets by ``key`` of which none gets over twice ``BUCKET_ROWS`` of the tables.
+
+    None if a hot key overfills its bucket, which no later step could split. None also if a key is
+    null, as a join of buckets cannot match nulls.
+    """
+    keys = reduce(lambda a, b: a.union(b), (table.select(key) for table in tables))
+    cores = keys.sparkSession.sparkContext.defaultParallelism
+    buckets = max(cores, math.ceil(keys.count() / BUCKET_ROWS))
+    unfit = (
+        keys.groupBy(F.pmod(F.hash(key), F.lit(buckets)))
+        .agg(F.count("*").alias("rows"), F.count(key).alias("keyed"))
+        .where((F.col("rows") > 2 * BUCKET_ROWS) | (F.col("keyed") < F.col("rows")))
+    )
+    return buckets if unfit.isEmpty() else None
